@@ -60,6 +60,12 @@ def count_keys(rows: DataFrame, column: str = "category_name", by: Sequence[str]
 
     Each task counts its own rows first, so a name that fills the table shuffles one row per task.
     """
+    return count_keys_and_blanks(rows, column, by).where("n_rows > 0")
+
+
+def count_keys_and_blanks(
+    rows: DataFrame, column: str = "category_name", by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`count_keys`, plus the blank key with 0 rows, so that no group goes missing."""
     keyed = rows.selectExpr(*by, f"{key_of(quoted(column))} AS {KEY}")
-    counts = aggregate(keyed, [*by, KEY], f"count_if({KEY} <> '') AS n_rows")
-    return counts.where("n_rows > 0")
+    return aggregate(keyed, [*by, KEY], f"count_if({KEY} <> '') AS n_rows")

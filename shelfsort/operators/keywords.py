@@ -12,7 +12,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import aggregate, literal, records_literal
+from shelfsort.functions.sql import aggregate, literal, records_literal, unpack
 from shelfsort.functions.text import normal_text
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.keys import KEY
@@ -48,7 +48,7 @@ def _hits_in_place(keys: DataFrame, entries: list[dict], labels: Sequence[str])
     is_whole = f"contains('|' || {_cut('normal_text')} || '|', '|' || {_cut('form')} || '|')"
     is_hit = f"contains(normal_text, e.stem) AND exists({_forms('e.stem')}, form -> {is_whole})"
     hits = f"sort_array(transform(filter({known}, e -> {is_hit}), e -> {_hit('e', labels)}))"
-    return _with_normal_text(keys).selectExpr("*", f"{hits} AS hits")
+    return _with_normal_text(keys).selectExpr("*", unpack(f"struct({hits})", "hits"))
 
 
 def _hits_by_join(keys: DataFrame, dictionary: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -165,9 +165,8 @@ def prototype_vocabulary(corpus: Corpus, taxonomy: Taxonomy) -> DataFrame:
 
 def by_label(scored: DataFrame, labels: Sequence[str], values: str, name: str) -> DataFrame:
     """One row per key and ``label``, with that label's element of the array ``values``."""
-    return scored.selectExpr(KEY, f"posexplode({values}) AS (at, {name})").selectExpr(
-        KEY, f"string({literal(labels)}[at]) AS label", name
-    )
+    pairs = f"arrays_zip({literal(labels)}, {values})"
+    return scored.selectExpr(KEY, f"inline({pairs}) AS (label, {name})")
 
 
 def nearest_labels(similarities: DataFrame, labels: Sequence[str], count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfsort.functions.sql import aggregate
 from shelfsort.operators import reports
 from shelfsort.operators.annotation import attach_answers
 from shelfsort.operators.decision import DECISION_COLUMNS, decide
-from shelfsort.operators.keys import KEY, count_keys
+from shelfsort.operators.keys import KEY, count_keys, count_keys_and_blanks
 from shelfsort.plans.backfill import MonthlyBackfill
 from shelfsort.plans.category_map import CategoryMap
 from shelfsort.plans.scoring import classify_without_model, score_keys
@@ -27,8 +27,9 @@ def key_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retailer_keys_and_votes(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """Row counts per retailer and key, and the votes over all retailers, from a single scan."""
-    per_retailer = materialize(count_keys(catalog.table("category_rows"), by=["retailer"]))
-    keys = aggregate(per_retailer, [KEY], "count(*) AS n_retailers")
+    rows = catalog.table("category_rows")
+    per_retailer = materialize(count_keys_and_blanks(rows, by=["retailer"]))
+    keys = aggregate(per_retailer.where("n_rows > 0"), [KEY], "count(*) AS n_retailers")
     return per_retailer, score_keys(keys, catalog.taxonomy())
 
 

@@ -27,7 +27,7 @@ _CSV_DIALECT = {
 }
 
 # A mark that no text holds. With it as the null value, a quoted empty field stays empty text.
-_CSV_NULL = "￿￾"
+_CSV_NULL = "\uffff\ufffe"
 
 
 def format_of(path: str) -> str:

@@ -22,7 +22,7 @@ _LINE = literal(rf"\G{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)")
 _NEXT_FIELD = literal(rf"\G,({_FIELD})")
 _QUOTED_PART = literal(rf'\A"({_IN_QUOTES})"')
 _EMPTY_LINES = literal(["", "\n", "\r\n"])
-_BYTE_ORDER_MARK = literal("﻿")
+_BYTE_ORDER_MARK = literal("\ufeff")
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:

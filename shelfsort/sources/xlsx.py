@@ -23,7 +23,7 @@ _DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 
 # XML cannot hold control characters; the format spells them as _x001F_ and so on.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # The fixed parts of a workbook with one sheet, as the Office Open XML standard defines them.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"

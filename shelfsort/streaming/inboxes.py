@@ -69,7 +69,9 @@ class ReplyInbox(StreamJob):
             " category_key string, llm_label string, llm_confidence double, llm_rationale string>>",
             merge=_newest_versions,
         )
-        self.quarantine = self.table("quarantine", "batch_id bigint, attempt int, response string")
+        self.quarantine = self.table(
+            "quarantine", "batch_id bigint, attempt int, response string", merge=DataFrame.distinct
+        )
 
     @staticmethod
     def combine(requests: DataFrame, replies: DataFrame) -> DataFrame:
