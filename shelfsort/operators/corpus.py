@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.numbers import run_length
-from shelfsort.functions.text import fold, grams_of
+from shelfsort.functions.sql import aggregate
+from shelfsort.functions.text import grams_of, independent_pieces, padded
 from shelfsort.operators.keys import KEY
+from shelfsort.operators.lookup import Lookup, SingleRow
 from shelfsort.session import materialize_with_totals
 
 DOC = "_doc"
 
 # A character becomes about three grams, so tasks are sized by text, far below Spark's usual sizes.
-MIN_CHARS_PER_TASK = 16_000
-MAX_CHARS_PER_TASK = 4_000_000
+MIN_CHARS_PER_TASK = 64_000
+MAX_CHARS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,12 @@ class Corpus:
     Attributes:
         stored: The numbered rows.
         size: How many rows were stored.
-        tasks: How many tasks share the work on their text.
+        chars: The length of all their keys.
     """
 
     stored: DataFrame
     size: int
-    tasks: int
+    chars: int
 
     @classmethod
     def of(cls, keys: DataFrame | Corpus) -> Corpus:
@@ -45,25 +48,43 @@ class Corpus:
             "count(*) AS size",
             f"coalesce(sum(octet_length({KEY})), 0) AS chars",
         )
-        cores = keys.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, totals["chars"] // MIN_CHARS_PER_TASK)
-        needed = math.ceil(totals["chars"] / MAX_CHARS_PER_TASK)
-        return cls(stored, totals["size"], max(1, worthwhile, needed))
+        return cls(stored, **totals)
 
     @property
+    def tasks(self) -> int:
+        """How many tasks share the work on the text."""
+        cores = self.stored.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, self.chars // MIN_CHARS_PER_TASK)
+        return max(1, worthwhile, math.ceil(self.chars / MAX_CHARS_PER_TASK))
+
+    @cached_property
     def keys(self) -> DataFrame:
         """The rows as they were given."""
         return self.stored.drop(DOC)
 
-    @property
+    @cached_property
     def documents(self) -> DataFrame:
         """The rows partitioned by number, so that grouping and joining on it need no shuffle."""
         return self.stored.repartition(self.tasks, DOC)
 
+    @cached_property
+    def pieces(self) -> DataFrame:
+        """One row per ``_doc`` and piece of its key, mostly a word; no two pieces share a gram."""
+        return self.documents.selectExpr(DOC, f"explode({independent_pieces(KEY)}) AS {KEY}")
+
+    @cached_property
+    def distinct_pieces(self) -> Corpus:
+        """Each piece once, with the number of keys that have it as ``_uses``."""
+        return Corpus.of(aggregate(self.pieces, [KEY], "count(*) AS _uses"))
+
     def subset(self, condition: str) -> Corpus:
-        """The rows that meet ``condition``, neither stored nor counted again."""
+        """The rows that meet ``condition``, neither stored nor measured again."""
         return replace(self, stored=self.stored.where(condition))
 
+    def enriched(self, table: Lookup | SingleRow, *columns: str) -> Corpus:
+        """The same rows with ``columns`` of ``table``."""
+        return replace(self, stored=table.attach(self.stored, *columns))
+
     def grams(self, *keep: str) -> DataFrame:
         """One row per key and distinct ``gram``, with its count ``tf`` and the columns ``keep``."""
         return gram_counts(self.documents, *keep)
@@ -80,7 +101,7 @@ def gram_counts(texts: DataFrame, *keep: str) -> DataFrame:
     counting needs neither a shuffle nor a hash table with an entry per key and gram.
     """
     return (
-        texts.selectExpr(*keep, f"concat(' ', {fold(KEY)}, ' ') AS _padded")
+        texts.selectExpr(*keep, f"{padded(KEY)} AS _padded")
         .selectExpr(*keep, f"sort_array({grams_of('_padded')}) AS _grams")
         .selectExpr("*", "posexplode_outer(_grams) AS (_at, gram)")
         .where("NOT get(_grams, _at + 1) <=> gram")

@@ -82,7 +82,7 @@ def spread_labels(
             "if(min(label) = max(label), min(label), NULL) AS label",
         )
         decided, totals = materialize_with_totals(
-            still_open.join(verdicts.hint("shuffle_hash"), DOC, "left"), "count(label) AS labelled"
+            still_open.join(verdicts, DOC, "left"), "count(label) AS labelled"
         )
         steps.append(decided.selectExpr("*", f"{step} AS labelled_round"))
         if totals["labelled"] == 0:

@@ -6,20 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsort.functions.sql import aggregate, columns_of, literal, quoted
 from shelfsort.session import materialize_with_totals
-
-BROADCAST_SETTING = "spark.shelfsort.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
-
-def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes that a single broadcast may hold."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+from shelfsort.tuning import BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -64,7 +57,7 @@ class Lookup:
         which no key is left that could overload a task.
         """
         on, wanted = list(self.on), [*self.on, *columns]
-        budget = broadcast_budget(rows.sparkSession)
+        budget = BROADCAST_BYTES.get(rows.sparkSession)
         if self.totals["bytes"] <= budget:
             joined = rows.join(F.broadcast(self.table.selectExpr(*wanted)), on, "left")
         else:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfsort.functions.numbers import arg_max, round4
-from shelfsort.functions.sql import aggregate, columns_of, unpack
+from shelfsort.functions.sql import columns_of, unpack
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.evaluation import score_labels
 from shelfsort.operators.holdout import (
@@ -25,17 +25,18 @@ from shelfsort.operators.holdout import (
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup, SingleRow, per_group
 from shelfsort.operators.regression import INTERCEPT_SLOT, fit_regressions
-from shelfsort.operators.tfidf import dot_products, raw_weights, smoothed_idf, unit_vectors
+from shelfsort.operators.tfidf import (
+    document_frequencies,
+    smoothed_idf,
+    unit_vectors,
+    with_dot_products,
+)
 from shelfsort.session import collect_bounded, materialize
+from shelfsort.tuning import MODEL_SLOTS, TRAINING_BLOCK_CHARS
 
 MODEL_COLUMNS = ("ml_label", "ml_confidence")
 METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples")
 
-BLOCK_SETTING = "spark.shelfsort.trainingBlockChars"
-DEFAULT_BLOCK_CHARS = 1_000_000
-SLOTS_SETTING = "spark.shelfsort.modelSlots"
-DEFAULT_SLOTS = 1 << 20
-
 _SLOT_LANES = 64
 _MAX_LARGE_MODELS = 100_000
 
@@ -77,16 +78,17 @@ class TextModel:
         heads = self.grams.table.where("gram = ''").selectExpr(
             *by, "labels AS _labels", "loadings AS _intercepts"
         )
-        dots = dot_products(raw_weights(corpus, self.grams, "loadings"), self.grams.totals["width"])
-        margins = "transform(_intercepts, (intercept, at) -> intercept + coalesce(_dots[at], 0))"
+        scored = with_dot_products(
+            corpus.enriched(per_group(heads, by), "_labels", "_intercepts"),
+            lambda grams: self.grams.attach(grams, "idf", "loadings"),
+            self.grams.totals["width"],
+            by,
+        )
+        margins = "transform(_intercepts, (intercept, at) -> intercept + _dots[at])"
         odds = "aggregate(_margins, 0D, (total, m) -> total + exp(m - array_max(_margins)))"
         vote = f"struct({arg_max('_margins', '_labels')}, {round4('_probability')})"
-        return (
-            per_group(heads, by)
-            .attach(corpus.join(dots.drop("unseen_grams")), "_labels", "_intercepts")
-            .selectExpr("*", f"{margins} AS _margins", f"1 / {odds} AS _probability")
-            .selectExpr(*columns_of(corpus.keys), unpack(vote, *MODEL_COLUMNS))
-        )
+        ranked = scored.selectExpr("*", f"{margins} AS _margins", f"1 / {odds} AS _probability")
+        return ranked.selectExpr(*columns_of(corpus.keys), unpack(vote, *MODEL_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,7 @@ class TrainingSet:
     ) -> TrainingSet:
         """Prepare distinct ``keys``. With a ``holdout_seed``, a fifth of each label is held out."""
         stored = Corpus.of(keys).keys
-        block = int(stored.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_CHARS)))
+        block = TRAINING_BLOCK_CHARS.get(stored.sparkSession)
         planned = label_census(stored, label, by, holdout_seed is not None, min_seeds).selectExpr(
             "*", f"int(if({IS_TRAINABLE}, seed_chars DIV {block} + 1, 0)) AS blocks"
         )
@@ -183,11 +185,10 @@ def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[s
     vocabulary. Grams beyond the configured number of slots share half as many more by hash. That
     bounds the vector which training broadcasts, and still lets every gram count.
     """
-    own = int(learners.stored.sparkSession.conf.get(SLOTS_SETTING, str(DEFAULT_SLOTS)))
+    own = MODEL_SLOTS.get(learners.stored.sparkSession)
     lane = f"pmod(xxhash64(gram), {_SLOT_LANES})"
     rank = f"row_number() OVER (PARTITION BY {', '.join([*by, lane])} ORDER BY df DESC, gram)"
-    frequencies = aggregate(learners.grams(*by), [*by, "gram"], "count(*) AS df")
-    numbered = census.attach(frequencies, "train_samples").selectExpr(
+    numbered = census.attach(document_frequencies(learners, by), "train_samples").selectExpr(
         "*", f"({rank} - 1L) * {_SLOT_LANES} + {lane} AS number"
     )
     vocabulary = numbered.selectExpr(
@@ -203,9 +204,8 @@ def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[s
 def _examples(
     learners: Corpus, vocabulary: Lookup, census: Lookup | SingleRow, label: str, by: Sequence[str]
 ) -> DataFrame:
-    vectors = unit_vectors(raw_weights(learners, vocabulary, "slot"), "slot")
-    narrow = replace(learners, stored=learners.stored.selectExpr(DOC, KEY, label, "split", *by))
-    return census.attach(narrow.join(vectors), "labels", "class_weights", "blocks").selectExpr(
+    planned = learners.enriched(census, "labels", "class_weights", "blocks")
+    return planned.join(unit_vectors(learners, vocabulary, "slot")).selectExpr(
         *by,
         "blocks",
         f"xxhash64({KEY}) AS draw",

@@ -19,7 +19,7 @@ from shelfsort.functions.sql import aggregate, literal
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
-from shelfsort.operators.tfidf import fit_vocabulary, raw_weights, unit_vectors
+from shelfsort.operators.tfidf import fit_vocabulary, unit_vectors
 from shelfsort.session import materialize
 
 _BANDS = 32
@@ -45,10 +45,10 @@ def nearest_labelled(
     it may return a neighbour slightly farther than the best, or miss one near the limit.
     """
     corpus = Corpus.of(keys.selectExpr(KEY, f"{label} AS label"))
-    vocabulary = Lookup.store(fit_vocabulary(corpus), ["gram"], uses="df")
-    vectors = unit_vectors(raw_weights(corpus, vocabulary), "xxhash64(gram)")
+    coded = fit_vocabulary(corpus).selectExpr("*", "xxhash64(gram) AS code")
+    vectors = unit_vectors(corpus, Lookup.store(coded, ["gram"], uses="df"), "code")
     signed = vectors.mapInArrow(_sign, _SIGNED_SCHEMA)
-    documents = materialize(signed.join(corpus.stored.hint("shuffle_hash"), DOC))
+    documents = materialize(signed.join(corpus.documents.hint("shuffle_hash"), DOC))
 
     known = documents.where("label IS NOT NULL").selectExpr(
         f"{DOC} AS neighbour",
@@ -58,7 +58,7 @@ def nearest_labelled(
         "weights AS other_weights",
     )
     pairs = _promising_pairs(_buckets(documents, bucket_size), min_similarity)
-    asked = pairs.hint("shuffle_hash").join(documents.where("label IS NULL"), DOC)
+    asked = pairs.join(documents.where("label IS NULL"), DOC)
     products = """map_values(map_zip_with(
         map_from_arrays(features, weights), map_from_arrays(other_features, other_weights),
         (feature, own, other) -> coalesce(own * other, 0D)))"""
@@ -114,7 +114,7 @@ def _promising_pairs(buckets: DataFrame, min_similarity: float) -> DataFrame:
     at_limit = round(64 * _SKETCH_WORDS * np.arccos(min_similarity) / np.pi)
     close = (
         buckets.where("NOT is_known")
-        .join(known.hint("shuffle_hash"), "bucket")
+        .join(known.hint("merge"), "bucket")
         .selectExpr(DOC, "neighbour", f"{distance} AS distance")
         .where(f"distance <= {at_limit + _SKETCH_SLACK}")
         .distinct()

@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.labels import OTHER
 from shelfsort.functions.numbers import arg_max, lead_margin, round4, share
-from shelfsort.functions.sql import aggregate, columns_of, literal, unpack
-from shelfsort.operators.corpus import DOC, Corpus, gram_counts
+from shelfsort.functions.sql import aggregate, literal, unpack
+from shelfsort.operators.corpus import Corpus, gram_counts
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
-from shelfsort.operators.tfidf import TERM_WEIGHT, dot_products, smoothed_idf
+from shelfsort.operators.tfidf import (
+    TERM_WEIGHT,
+    document_frequencies,
+    smoothed_idf,
+    with_dot_products,
+)
 from shelfsort.session import collect_bounded, constant_frame, materialize
 from shelfsort.sources.filesystem import Storage
 from shelfsort.taxonomy import Taxonomy
@@ -105,12 +110,14 @@ class PrototypeScorer:
 
     def similarities(self, keys: DataFrame | Corpus) -> DataFrame:
         """Add ``similarities``, an array in label order, and the number of ``unseen_grams``."""
-        corpus = Corpus.of(keys)
-        weights = self.vocabulary.attach(corpus.grams(DOC), "idf", "loadings").selectExpr(
-            "*", f"{TERM_WEIGHT} * coalesce(idf, {literal(self.rare_idf)}) AS weight"
-        )
-        scored = corpus.join(dot_products(weights, len(self.labels), loading_scale="idf"))
-        return _cosines(scored, columns_of(corpus.keys), list(map(literal, self.lengths)))
+
+        def describe(grams: DataFrame) -> DataFrame:
+            return self.vocabulary.attach(grams, "idf", "loadings").selectExpr(
+                "* EXCEPT (idf)", f"coalesce(idf, {literal(self.rare_idf)}) AS idf"
+            )
+
+        scored = with_dot_products(Corpus.of(keys), describe, len(self.labels), scale="idf")
+        return _cosines(scored, list(map(literal, self.lengths)))
 
     def vote(self, keys: DataFrame | Corpus) -> DataFrame:
         """Add the three ``semantic_*`` columns and ``unseen_grams``."""
@@ -135,7 +142,7 @@ class PrototypeScorer:
 
 
 def prototype_vote(
-    keys: DataFrame | Corpus, taxonomy: Taxonomy, within: str | None = None, only: str = "true"
+    keys: DataFrame | Corpus, taxonomy: Taxonomy, within: str | None = None, only: str | None = None
 ) -> DataFrame:
     """Fit on distinct ``keys`` and add their three ``semantic_*`` columns.
 
@@ -143,7 +150,7 @@ def prototype_vote(
     All keys shape the weights, but just those that meet the condition ``only`` are returned.
     """
     corpus = Corpus.of(keys)
-    wanted = corpus.subset(only)
+    wanted = corpus.subset(only) if only else corpus
     if within is None:
         similarities = PrototypeScorer.fit_for_own_keys(corpus, taxonomy).similarities(wanted)
     else:
@@ -153,7 +160,7 @@ def prototype_vote(
 
 def prototype_vocabulary(corpus: Corpus, taxonomy: Taxonomy) -> DataFrame:
     """``df``, ``idf`` and prototype ``loadings`` of every ``gram`` of the keys or prototypes."""
-    in_keys = aggregate(corpus.grams(), ["gram"], "count(*) AS key_df")
+    in_keys = document_frequencies(corpus).withColumnRenamed("df", "key_df")
     in_prototypes = _prototype_grams(in_keys.sparkSession, taxonomy).hint("shuffle_hash")
     return in_keys.join(in_prototypes, "gram", "full").selectExpr(
         "gram",
@@ -217,20 +224,20 @@ def _similarities_within(
             for power in range(3)
         ],
     )
-    in_keys = aggregate(corpus.grams(group), [group, "gram"], "count(*) AS key_df")
+    in_keys = document_frequencies(corpus, [group])
     frequencies = prototypes.attach(in_keys, "prototype_df", "loadings").selectExpr(
-        "* EXCEPT (key_df)", "key_df + coalesce(prototype_df, 0) AS df"
+        "* EXCEPT (df)", "df + coalesce(prototype_df, 0) AS df"
     )
     vocabulary = Lookup.store(frequencies.where("df > 1"), [group, "gram"], uses="df")
     groups = _group_constants(corpus, vocabulary, prototypes, group, width)
 
-    grams = gram_counts(groups.attach(wanted.documents, "_base"), DOC, group, "_base")
-    weights = vocabulary.attach(grams, "df", "loadings").selectExpr(
-        DOC, "loadings", "_base - ln(1 + coalesce(df, 1)) AS idf", f"{TERM_WEIGHT} * idf AS weight"
-    )
-    scored = wanted.join(dot_products(weights, width, loading_scale="idf"))
-    lengths = [f"_lengths[{at}]" for at in range(width)]
-    return _cosines(groups.attach(scored, "_lengths"), columns_of(corpus.keys), lengths)
+    def describe(grams: DataFrame) -> DataFrame:
+        known = vocabulary.attach(grams, "df", "loadings")
+        return known.selectExpr("*", "_base - ln(1 + coalesce(df, 1)) AS idf")
+
+    with_constants = wanted.enriched(groups, "_base", "_lengths")
+    scored = with_dot_products(with_constants, describe, width, [group, "_base"], scale="idf")
+    return _cosines(scored, [f"_lengths[{at}]" for at in range(width)]).drop("_base", "_lengths")
 
 
 def _group_constants(
@@ -277,12 +284,10 @@ def _idf(documents: int, df: int) -> float:
     return math.log((1 + documents) / (1 + df)) + 1
 
 
-def _cosines(scored: DataFrame, keep: Sequence[str], lengths: Sequence[str]) -> DataFrame:
+def _cosines(scored: DataFrame, lengths: Sequence[str]) -> DataFrame:
     cosines = (f"least(1D, {share(f'_dots[{at}]', length)})" for at, length in enumerate(lengths))
     return scored.selectExpr(
-        *keep,
-        f"CAST(array({', '.join(cosines)}) AS array<double>) AS similarities",
-        "coalesce(unseen_grams, 0) AS unseen_grams",
+        "* EXCEPT (_dots)", f"CAST(array({', '.join(cosines)}) AS array<double>) AS similarities"
     )
 
 

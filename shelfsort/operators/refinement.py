@@ -13,7 +13,7 @@ from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
 from shelfsort.operators.prototypes import MIN_SIMILARITY, PrototypeScorer
-from shelfsort.operators.tfidf import ENTRIES, raw_weights, unit_vectors
+from shelfsort.operators.tfidf import ENTRIES, unit_vectors
 from shelfsort.session import materialize
 from shelfsort.taxonomy import Taxonomy
 
@@ -27,7 +27,7 @@ def refine_prototypes(keys: DataFrame, taxonomy: Taxonomy, steps: int = 5) -> Da
     """
     corpus = Corpus.of(keys.selectExpr(KEY))
     scorer = PrototypeScorer.fit(corpus, taxonomy)
-    stored = materialize(unit_vectors(raw_weights(corpus, scorer.vocabulary), "gram"))
+    stored = materialize(unit_vectors(corpus, scorer.vocabulary))
     vectors = stored.repartition(corpus.tasks, DOC)
     scaled = (share(f"idf * loadings[{at}]", literal(n)) for at, n in enumerate(scorer.lengths))
     originals = scorer.vocabulary.table.where("loadings IS NOT NULL").selectExpr(

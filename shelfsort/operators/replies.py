@@ -17,6 +17,7 @@ ATTEMPT_COUNTS = f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _BRACED_SPAN = r"(?s)\A[^{]*+(\{.*\})"
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _ITEM_SCHEMA = "index variant, label string, confidence string, rationale string"
 
@@ -31,7 +32,8 @@ def read_replies(replies: DataFrame) -> DataFrame:
     framed = f"""from_json('[' || _span || ',"' || md5(_span) || '"]', 'array<string>', {_STRICT})"""
     texts = f"from_json(_span, 'items array<string>', {_STRICT}).items"
     # Read as text, an item that is a string loses its quotes and could pass for an object.
-    typed = "try_variant_get(try_parse_json(_span), '$.items', 'array<variant>')"
+    suspect = f"if(_span RLIKE {literal(_QUOTED_BRACE)}, _span, NULL)"
+    typed = f"try_variant_get(try_parse_json({suspect}), '$.items', 'array<variant>')"
     objects = f"""zip_with({texts}, coalesce({typed}, array()), (text, item) ->
         if(schema_of_variant(item) = 'STRING', NULL, text))"""
     outcome = f"struct(_readable, if(_readable, {objects}, NULL))"

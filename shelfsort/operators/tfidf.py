@@ -1,13 +1,22 @@
-"""TF-IDF over character grams: the vector space of the prototype scorer and of the model."""
+"""TF-IDF over character grams: the vector space of the prototype scorer and of the model.
+
+Names recombine far fewer words than there are names, and grams never span words. So in a large
+corpus, frequencies and inner products are worked out once per distinct word and then summed per
+key. That is exact, because a key in which some gram repeats is left in one piece.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.numbers import share
 from shelfsort.functions.sql import aggregate
 from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
+from shelfsort.tuning import WORDWISE_CHARS
 
 TERM_WEIGHT = "if(tf = 1, 1D, 1 + ln(tf))"
 
@@ -17,31 +26,33 @@ ENTRIES = "inline(arrays_zip(features, weights)) AS (gram, weight)"
 
 def smoothed_idf(documents: int | str, df: str = "df") -> str:
     """The weight of a gram that ``df`` of so many ``documents`` contain."""
-    return f"(ln((1 + {documents}) / (1 + {df})) + 1)"
+    return f"(ln((1L + {documents}) / (1 + {df})) + 1)"
 
 
-def fit_vocabulary(corpus: Corpus) -> DataFrame:
-    """One row per ``gram`` of the corpus, with its document frequency ``df`` and its ``idf``."""
-    frequencies = aggregate(corpus.grams(), ["gram"], "count(*) AS df")
-    return frequencies.selectExpr("*", f"{smoothed_idf(corpus.size)} AS idf")
+def document_frequencies(corpus: Corpus, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``gram``, the number ``df`` of keys that contain it."""
+    if _goes_by_words(corpus, by):
+        return aggregate(corpus.distinct_pieces.grams("_uses"), ["gram"], "sum(_uses) AS df")
+    return aggregate(corpus.grams(*by), [*by, "gram"], "count(*) AS df")
 
 
-def raw_weights(corpus: Corpus, vocabulary: Lookup, *columns: str) -> DataFrame:
-    """One row per ``_doc`` and known ``gram`` with its unscaled ``weight``.
+def fit_vocabulary(corpus: Corpus) -> DataFrame:
+    """One row per ``gram`` of the corpus, with its ``df`` and ``idf``."""
+    return document_frequencies(corpus).selectExpr("*", f"{smoothed_idf(corpus.size)} AS idf")
 
-    The vocabulary may be keyed by columns of the corpus too. Its ``columns`` are passed along.
-    """
-    groups = [name for name in vocabulary.on if name != "gram"]
-    grams = vocabulary.attach(corpus.grams(DOC, *groups), "idf", *columns).where("idf IS NOT NULL")
-    return grams.selectExpr(DOC, "gram", *columns, f"{TERM_WEIGHT} * idf AS weight")
 
+def unit_vectors(corpus: Corpus, vocabulary: Lookup, feature: str = "gram") -> DataFrame:
+    """One row per ``_doc`` with known grams: sorted ``features``, their ``weights``, raw ``norm``.
 
-def unit_vectors(weights: DataFrame, feature: str) -> DataFrame:
-    """One row per ``_doc``: its sorted ``features``, unit-length ``weights`` and raw ``norm``."""
+    The vocabulary's column ``feature`` names the grams. Besides the gram, the vocabulary may be
+    keyed by columns of the corpus.
+    """
+    grams = corpus.grams(DOC, *(name for name in vocabulary.on if name != "gram"))
+    known = vocabulary.attach(grams, *sorted({"idf", feature} - {"gram"})).where("idf IS NOT NULL")
     gathered = aggregate(
-        weights,
+        known.selectExpr(DOC, f"{feature} AS feature", f"{TERM_WEIGHT} * idf AS weight"),
         [DOC],
-        f"sort_array(collect_list(struct({feature} AS feature, weight))) AS entries",
+        "sort_array(collect_list(struct(feature, weight))) AS entries",
         "sqrt(sum(weight * weight)) AS norm",
     )
     return gathered.selectExpr(
@@ -52,20 +63,40 @@ def unit_vectors(weights: DataFrame, feature: str) -> DataFrame:
     )
 
 
-def dot_products(weights: DataFrame, width: int, loading_scale: str = "1") -> DataFrame:
-    """Multiply each document's unit vector with ``width`` other vectors in one aggregation.
+def with_dot_products(
+    corpus: Corpus,
+    describe: Callable[[DataFrame], DataFrame],
+    width: int,
+    by: Sequence[str] = (),
+    scale: str = "1",
+) -> DataFrame:
+    """Add ``_dots``, the key's unit vector times each of ``width`` vectors, and ``unseen_grams``.
 
-    ``weights`` has a row per ``_doc`` and gram with the raw ``weight``, null for a gram to ignore,
-    and ``loadings``, the gram's value in each other vector, to be multiplied by ``loading_scale``.
-    The result has ``_doc``, the array ``_dots`` and the number of ``unseen_grams``.
+    ``describe`` gets rows with a ``gram`` and the corpus's columns ``by``. It adds ``idf``, null
+    for a gram to ignore, and ``loadings``: the gram's value in each vector, before ``scale``.
     """
-    dots = (
-        share(f"sum(weight * {loading_scale} * get(loadings, {at}))", "sqrt(sum(weight * weight))")
-        for at in range(width)
-    )
-    return aggregate(
-        weights,
-        [DOC],
+
+    def sums_per_document(texts: Corpus) -> DataFrame:
+        grams = describe(texts.grams(DOC, *by)).selectExpr("*", f"{TERM_WEIGHT} * idf AS weight")
+        dots = (f"sum(weight * {scale} * get(loadings, {at}))" for at in range(width))
+        sums = ", ".join([*dots, "sum(weight * weight)", "double(count_if(weight IS NULL))"])
+        return aggregate(grams, [DOC], f"array({sums}) AS _sums")
+
+    if _goes_by_words(corpus, by):
+        pieces = corpus.distinct_pieces
+        per_piece = Lookup.store(pieces.join(sums_per_document(pieces)), [KEY], uses="_uses")
+        added = ", ".join(f"sum(_sums[{at}])" for at in range(width + 2))
+        sums = aggregate(per_piece.attach(corpus.pieces, "_sums"), [DOC], f"array({added}) _sums")
+    else:
+        sums = sums_per_document(corpus)
+    dots = (share(f"_sums[{at}]", f"sqrt(_sums[{width}])") for at in range(width))
+    return corpus.join(sums).selectExpr(
+        "* EXCEPT (_sums)",
         f"CAST(array({', '.join(dots)}) AS array<double>) AS _dots",
-        "count_if(weight IS NULL) AS unseen_grams",
+        f"bigint(coalesce(_sums[{width + 1}], 0)) AS unseen_grams",
     )
+
+
+def _goes_by_words(corpus: Corpus, by: Sequence[str]) -> bool:
+    """Groups weigh a word each in their own way, and a small corpus is not worth the extra jobs."""
+    return not by and corpus.chars > WORDWISE_CHARS.get(corpus.stored.sparkSession)

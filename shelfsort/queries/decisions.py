@@ -51,6 +51,11 @@ def classify_table_without_model(spark: SparkSession, data_dir: str) -> DataFram
     return written(classified, new_folder(spark, "classified"))
 
 
+def classify_with_builtin_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per key under the built-in grocery taxonomy, for users who bring none."""
+    return decide(score_keys(unique_keys(spark, data_dir))).selectExpr(KEY, *DECISION_COLUMNS)
+
+
 def classify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row classified by its product name, for when category names say too little."""
     catalog = Catalog(spark, data_dir)

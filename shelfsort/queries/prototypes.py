@@ -18,7 +18,7 @@ from shelfsort.operators.prototypes import (
     prototype_vote,
 )
 from shelfsort.operators.refinement import refine_prototypes
-from shelfsort.operators.tfidf import ENTRIES, raw_weights, unit_vectors
+from shelfsort.operators.tfidf import ENTRIES, unit_vectors
 from shelfsort.queries.inputs import unique_keys
 from shelfsort.session import new_folder
 from shelfsort.sources.catalog import Catalog
@@ -49,8 +49,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key as a unit-length vector of weighted grams, one row per gram."""
     corpus = Corpus.of(unique_keys(spark, data_dir))
     scorer = PrototypeScorer.fit(corpus, Catalog(spark, data_dir).taxonomy())
-    vectors = unit_vectors(raw_weights(corpus, scorer.vocabulary), "gram")
-    return corpus.join(vectors).selectExpr(KEY, ENTRIES)
+    return corpus.join(unit_vectors(corpus, scorer.vocabulary)).selectExpr(KEY, ENTRIES)
 
 
 def prototype_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,22 @@ _RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine most stages are tiny. These settings cut what each costs regardless of its data:
+# clearing huge memory pages, and compiling and describing its plan.
+_SINGLE_MACHINE = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("shelfsort").config(map={**_RECOMMENDED, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelfsort").config(map=_RECOMMENDED)
+    if master:
+        builder = builder.master(master).config(map=_SINGLE_MACHINE if _is_local(master) else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfsort-"))
     return context.getCheckpointDir()
@@ -89,3 +100,7 @@ def run_concurrently(
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -286,6 +286,11 @@ class DecisionResults(Facts):
     def classify_table_without_model(self):
         return [(*r, *self.decisions.get(brute.key(r.category_name), NO_VOTE)) for r in self.rows]
 
+    def classify_with_builtin_taxonomy(self):
+        prototypes = brute.Prototypes(self.keys, GROCERY)
+        for key in self.keys:
+            yield key, *brute.decision(brute.rule_vote(key, GROCERY), prototypes.vote(key))
+
     def classify_product_names(self):
         decisions = self.decide_on(counted(row.product_name for row in self.rows))
         for row in self.rows:

@@ -1,8 +1,28 @@
 """Building small frames and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-from shelfsort.session import constant_frame
+from shelfsort.session import constant_frame, materialize
+
+
+class SideBySide:
+    """Results of ``compute`` for several cases at once, as tiny jobs mostly wait for planning.
+
+    A case that failed raises when it is looked up, so it fails only its own test.
+    """
+
+    def __init__(self, compute, cases):
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {case: pool.submit(compute, case) for case in cases}
+
+    def __getitem__(self, case):
+        return self._results[case].result()
+
+
+def run_jobs(spark, folder, jobs):
+    """The computed DataFrame of each ready-made job on the tables in ``folder``."""
+    return SideBySide(lambda job: materialize(job(spark, folder)), jobs)
 
 
 def frame(spark, schema, rows):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from shelfsort.operators.lookup import BROADCAST_SETTING
 from shelfsort.queries import (
     annotation,
     decisions,
@@ -13,7 +12,8 @@ from shelfsort.queries import (
     streams,
     uploads,
 )
-from tests.helpers import assert_rows
+from shelfsort.tuning import BROADCAST_BYTES, WORDWISE_CHARS
+from tests.helpers import assert_rows, run_jobs
 
 EXACT_JOBS = [
     rules.rule_classify_custom_taxonomy,
@@ -32,6 +32,7 @@ EXACT_JOBS = [
     decisions.final_decision,
     decisions.final_decision_annotated,
     decisions.classify_table_without_model,
+    decisions.classify_with_builtin_taxonomy,
     decisions.classify_product_names,
     decisions.classify_per_retailer,
     decisions.classify_monthly_backfill,
@@ -61,25 +62,38 @@ EXACT_JOBS = [
     streams.stream_csv_uploads,
 ]
 
+JOBS_WITH_LARGE_PLANS = [
+    decisions.classify_table_without_model,
+    decisions.dictionary_change_impact,
+    decisions.review_queue,
+    prototypes.gram_idf,
+    prototypes.prototype_similarity,
+    prototypes.prototype_classify_frozen_idf,
+    uploads.classify_csv_uploads,
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_tables):
+    return run_jobs(spark, odd_tables, EXACT_JOBS)
+
+
+@pytest.fixture(scope="module")
+def results_of_large_plans(spark, odd_tables):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.name, 1000)
+    session.conf.set(WORDWISE_CHARS.name, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return run_jobs(session, odd_tables, JOBS_WITH_LARGE_PLANS)
+
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_job_equals_brute_force(spark, odd_tables, expected, job):
+def test_job_equals_brute_force(results, expected, job):
     wanted = list(getattr(expected, job.__name__)())
     assert wanted
-    assert_rows(job(spark, odd_tables), wanted)
+    assert_rows(results[job], wanted)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        decisions.classify_table_without_model,
-        decisions.dictionary_change_impact,
-        prototypes.prototype_classify_frozen_idf,
-        uploads.classify_csv_uploads,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_tables_too_large_to_broadcast_give_the_same(spark, odd_tables, expected, set_conf, job):
-    set_conf(BROADCAST_SETTING, 1000)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_rows(job(spark, odd_tables), getattr(expected, job.__name__)())
+@pytest.mark.parametrize("job", JOBS_WITH_LARGE_PLANS, ids=lambda job: job.__name__)
+def test_the_plans_for_large_inputs_give_the_same(results_of_large_plans, expected, job):
+    assert_rows(results_of_large_plans[job], getattr(expected, job.__name__)())

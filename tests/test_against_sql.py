@@ -16,7 +16,7 @@ from shelfsort.queries import (
     streams_sql,
 )
 from shelfsort.sources.catalog import SCHEMAS
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, run_jobs
 
 STATED_IN_SQL = {
     inputs.unique_keys: inputs_sql.UNIQUE_KEYS_SQL,
@@ -40,14 +40,21 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
+@pytest.fixture(scope="module", params=["odd_tables", "sample_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_jobs(spark, folder, STATED_IN_SQL)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
+def test_job_equals_its_sql(folder, results, job):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = database.sql(STATED_IN_SQL[job])
-        result = job(spark, folder)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        assert results[job].columns == expected.columns
+        assert_rows(results[job], expected.fetchall())

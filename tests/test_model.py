@@ -5,12 +5,13 @@ from statistics import fmean
 
 import pytest
 
-from shelfsort.operators.model import BLOCK_SETTING, SLOTS_SETTING, TrainingSet
+from shelfsort.operators.model import TrainingSet
 from shelfsort.operators.training import cross_validate
 from shelfsort.queries import models, streams
+from shelfsort.tuning import BROADCAST_BYTES, MODEL_SLOTS, TRAINING_BLOCK_CHARS, WORDWISE_CHARS
 from tests import brute_force as brute
 from tests.expected import grouped
-from tests.helpers import frame
+from tests.helpers import frame, run_jobs
 
 LABELLED = "category_key string, label string"
 
@@ -29,8 +30,22 @@ def training_side(rows, label="seed_label"):
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, odd_tables):
-    return models.text_model_predict(spark, odd_tables).collect()
+def results(spark, odd_tables):
+    jobs = [
+        models.text_model_predict,
+        models.stratified_holdout,
+        models.text_model_metrics,
+        models.text_model_score_saved,
+        models.text_model_cross_validation,
+        models.repeated_self_training,
+        streams.stream_model_scoring,
+    ]
+    return run_jobs(spark, odd_tables, jobs)
+
+
+@pytest.fixture(scope="module")
+def predictions(results):
+    return results[models.text_model_predict].collect()
 
 
 def test_the_self_trained_model_is_the_optimum(predictions, expected):
@@ -40,8 +55,8 @@ def test_the_self_trained_model_is_the_optimum(predictions, expected):
     assert_optimal(predictions, training_side(predictions))
 
 
-def test_the_holdout_is_stratified_and_weights_balance(spark, odd_tables, predictions, expected):
-    rows = models.stratified_holdout(spark, odd_tables).collect()
+def test_the_holdout_is_stratified_and_weights_balance(results, predictions, expected):
+    rows = results[models.stratified_holdout].collect()
     assert {row[:3] for row in rows} == {row[:3] for row in predictions if row.split}
     kept = Counter(training_side(rows).values())
     for label, seeds in Counter(expected.seeds.values()).items():
@@ -51,14 +66,14 @@ def test_the_holdout_is_stratified_and_weights_balance(spark, odd_tables, predic
         assert row.class_weight == (balanced if row.split == "train" else None)
 
 
-def test_metrics_measure_the_held_out_seeds(spark, odd_tables, predictions, expected):
+def test_metrics_measure_the_held_out_seeds(results, predictions, expected):
     pairs = [(row.seed_label, row.ml_label) for row in predictions if row.split == "validation"]
     wanted = (len(expected.seeds), 5, True, len(training_side(predictions)), *brute.scores(pairs))
-    assert tuple(models.text_model_metrics(spark, odd_tables).first()) == pytest.approx(wanted)
+    assert tuple(results[models.text_model_metrics].first()) == pytest.approx(wanted)
 
 
-def test_a_saved_model_scores_as_before(spark, odd_tables, predictions, expected):
-    rows = models.text_model_score_saved(spark, odd_tables).collect()
+def test_a_saved_model_scores_as_before(results, predictions, expected):
+    rows = results[models.text_model_score_saved].collect()
     before = {row.category_key: row[-2:] for row in predictions}
     assert {row.category_key for row in rows} == set(expected.labelled_keys)
     assert all(not row.is_new and row[-2:] == before[row.category_key] for row in rows)
@@ -70,10 +85,10 @@ def test_a_supervised_model_is_accurate_on_held_out_names(spark, sample_tables):
     assert fmean(right["train"]) >= 0.9 and fmean(right["validation"]) >= 0.7
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 1500], ids=["in tasks", "some in passes"])
-def test_each_retailer_gets_its_own_optimum(spark, odd_tables, expected, set_conf, block_chars):
-    set_conf(BLOCK_SETTING, block_chars)
-    rows = grouped((r.retailer, r) for r in models.text_model_per_retailer(spark, odd_tables).collect())
+def test_large_and_small_retailers_get_their_own_models(spark, odd_tables, expected, set_conf):
+    set_conf(TRAINING_BLOCK_CHARS.name, 1500)
+    result = models.text_model_per_retailer(spark, odd_tables)
+    rows = grouped((row.retailer, row) for row in result.collect())
     modes = {retailer: mode for retailer, *_, mode in expected.training_guards()}
     assert set(modes.values()) == {"too_few", "one_label", "holdout", "fit_all"}
     for retailer, keys in expected.retailers.items():
@@ -88,15 +103,17 @@ def test_each_retailer_gets_its_own_optimum(spark, odd_tables, expected, set_con
             assert all(row[-2:] == (None, None) for row in rows[retailer])
 
 
-def test_training_in_distributed_passes_reaches_the_optimum(spark, expected, set_conf):
-    set_conf(BLOCK_SETTING, 700)
+def test_the_plans_for_large_inputs_reach_the_optimum(spark, expected, set_conf):
+    set_conf(BROADCAST_BYTES.name, 20_000)
+    set_conf(WORDWISE_CHARS.name, 0)
+    set_conf(TRAINING_BLOCK_CHARS.name, 700)
     training = TrainingSet.of(frame(spark, LABELLED, expected.truth.items()), "label")
     assert training.large
     assert_optimal(training.fit().predict(training.corpus).collect(), expected.truth)
 
 
 def test_grams_beyond_the_slots_share_and_still_count(spark, expected, set_conf):
-    set_conf(SLOTS_SETTING, 512)
+    set_conf(MODEL_SLOTS.name, 512)
     training = TrainingSet.of(frame(spark, LABELLED, expected.seeds.items()), "label")
     slots = [row.slot for row in training.vocabulary.table.collect()]
     assert len(slots) == len(brute.Space(list(expected.seeds)).df) > 768 > max(slots)
@@ -104,33 +121,28 @@ def test_grams_beyond_the_slots_share_and_still_count(spark, expected, set_conf)
     assert fmean(row.ml_label == row.label for row in rows) > 0.95
 
 
-@pytest.mark.parametrize(
-    "sizes, trained, held_out",
-    [
-        ((), False, None),
-        ((6, 5), False, None),
-        ((25,), False, None),
-        ((6, 6), True, 0),
-        ((10, 9), True, 0),
-        ((20, 1), True, 0),
-        ((4, 4, 4, 4, 4), True, 5),
-    ],
-)
-def test_guards_decide_whether_to_train_and_to_hold_out(spark, sizes, trained, held_out):
-    seeds = [(f"kind{at} {n}", f"L{at}") for at, size in enumerate(sizes) for n in range(size)]
-    training = TrainingSet.of(frame(spark, LABELLED, [*seeds, ("x", None)]), "label", holdout_seed=1)
-    model = training.fit()
-    predictions = model.predict(training.corpus)
-    metrics = training.metrics(predictions).first()
-    assert (model.is_trained, metrics.trained, metrics.val_samples) == (trained, trained, held_out)
-    assert (metrics.val_accuracy == -1) == (held_out == 0)
-    assert {row.ml_label is not None for row in predictions.collect()} == {trained}
-
-
-def test_cross_validation_measures_each_fold_with_its_own_model(spark, odd_tables, expected):
+def test_guards_decide_whether_to_train_and_to_hold_out(spark):
+    held_out_by_label_sizes = {
+        "": None, "6 5": None, "25": None, "6 6": 0, "10 9": 0, "20 1": 0, "4 4 4 4 4": 5,
+    }
+    rows = [(case, "unlabelled", None) for case in held_out_by_label_sizes]
+    for case in held_out_by_label_sizes:
+        for label, size in zip("abcde", case.split()):
+            rows += [(case, f"{label * 3} {number}", label) for number in range(int(size))]
+    keys = frame(spark, f"sizes string, {LABELLED}", rows)
+    training = TrainingSet.of(keys, "label", holdout_seed=1, by=["sizes"])
+    predictions = training.fit().predict(training.corpus)
+    metrics = training.metrics(predictions).collect()
+    assert {row.sizes: row.val_samples for row in metrics} == held_out_by_label_sizes
+    assert all((row.val_accuracy == -1) == (row.val_samples == 0) for row in metrics)
+    predicted = {(row.sizes, row.ml_label is not None) for row in predictions.collect()}
+    assert predicted == {(row.sizes, row.val_samples is not None) for row in metrics}
+
+
+def test_cross_validation_measures_each_fold_with_its_own_model(results, expected):
     dealt = grouped((label, key) for key, label in expected.truth.items()).values()
     folds = {key: at % 3 for keys in dealt for at, key in enumerate(keys)}
-    rows = models.text_model_cross_validation(spark, odd_tables).collect()
+    rows = results[models.text_model_cross_validation].collect()
     assert sorted(row[:2] for row in rows) == [(c, f) for c in (0.1, 1, 10) for f in range(3)]
     for row in rows:
         known = {key: label for key, label in expected.truth.items() if folds[key] != row.fold}
@@ -147,8 +159,8 @@ def test_cross_validation_needs_enough_keys_and_labels(spark, labels):
     assert cross_validate(keys, "label").isEmpty()
 
 
-def test_self_training_adds_the_confident_keys_step_by_step(spark, odd_tables, expected):
-    rows = models.repeated_self_training(spark, odd_tables).collect()
+def test_self_training_adds_the_confident_keys_step_by_step(results, expected):
+    rows = results[models.repeated_self_training].collect()
     steps = grouped((row.joined_round, row) for row in rows)
     known = {row.category_key: row.label for row in steps[0]}
     assert len(rows) == len(expected.keys) and known == expected.seeds and steps[1]
@@ -161,9 +173,9 @@ def test_self_training_adds_the_confident_keys_step_by_step(spark, odd_tables, e
         assert all(optimum(key).confidence < 0.575 for key in expected.keys if key not in known)
 
 
-def test_a_stream_is_scored_by_the_model_of_all_hand_labels(spark, odd_tables, expected):
+def test_a_stream_is_scored_by_the_model_of_all_hand_labels(results, expected):
     optimum = brute.optimal_model(expected.truth)
-    rows = streams.stream_model_scoring(spark, odd_tables).collect()
+    rows = results[streams.stream_model_scoring].collect()
     assert Counter(row[:2] for row in rows) == Counter((r[0], r[3]) for r in expected.rows)
     for _, name, label, confidence in rows:
         if key := brute.key(name):

@@ -22,7 +22,7 @@ from shelfsort.sources.files import read_table
 from tests import brute_force as brute
 from tests.brute_force import NO_VOTE, Vote
 from tests.expected import counted
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, run_jobs
 
 SHEET = "id,note,Category,truth\n1,,Tea,drink\n2,,Pet Food,toys\n3,NA,N/A,food\n4,, ,food\n5,,Soap,NA\n"
 
@@ -39,8 +39,22 @@ def assert_follows_cascade(names, predictions, decisions):
 
 
 @pytest.fixture(scope="module")
-def classified(spark, odd_tables):
-    return runs.classify_table(spark, odd_tables).collect()
+def results(spark, odd_tables):
+    jobs = [
+        runs.classify_table,
+        runs.run_summary,
+        runs.unique_predictions,
+        runs.classify_table_annotated,
+        runs.classify_and_evaluate,
+        runs.classify_enforced_target,
+        runs.reclassify_reviewed_table,
+    ]
+    return run_jobs(spark, odd_tables, jobs)
+
+
+@pytest.fixture(scope="module")
+def classified(results):
+    return results[runs.classify_table].collect()
 
 
 @pytest.fixture
@@ -63,8 +77,8 @@ def test_order_padding_and_repeats_change_nothing(catalog, taxonomy, classified)
     assert set(map(tuple, again)) == {(row.row_id, *row[7:]) for row in classified}
 
 
-def test_the_summary_counts_rows(spark, odd_tables, classified, expected):
-    summary = runs.run_summary(spark, odd_tables).first()
+def test_the_summary_counts_rows(results, classified, expected):
+    summary = results[runs.run_summary].first()
     decided = [row for row in classified if row.super_category]
     assert summary[:5] == ("category_name", len(classified), len(expected.keys), False, True)
     assert summary.source_counts == Counter(row.super_category_source for row in decided)
@@ -72,9 +86,9 @@ def test_the_summary_counts_rows(spark, odd_tables, classified, expected):
     assert summary.train_samples + summary.val_samples == len(expected.seeds)
 
 
-def test_the_annotated_run_and_its_audit_trail_agree(spark, odd_tables, expected):
+def test_the_annotated_run_and_its_audit_trail_agree(results, expected):
     votes = expected.with_answers(expected.votes)
-    trail = runs.unique_predictions(spark, odd_tables).collect()
+    trail = results[runs.unique_predictions].collect()
     assert [row[0] for row in trail] == sorted(votes)
     for row in trail:
         rule, near, answer = votes[row[0]]
@@ -83,22 +97,22 @@ def test_the_annotated_run_and_its_audit_trail_agree(spark, odd_tables, expected
         assert model.label and row[-3:] == brute.decision(rule, near, answer, model)
     decisions = {row[0]: row[-3:] for row in trail}
     wanted = [(*r, *decisions.get(brute.key(r.category_name), NO_VOTE)) for r in expected.rows]
-    assert_rows(runs.classify_table_annotated(spark, odd_tables), wanted)
+    assert_rows(results[runs.classify_table_annotated], wanted)
 
 
-def test_a_labelled_run_is_measured_and_gated(spark, odd_tables, expected):
-    cells = runs.classify_and_evaluate(spark, odd_tables).collect()
+def test_a_labelled_run_is_measured_and_gated(results, expected):
+    cells = results[runs.classify_and_evaluate].collect()
     pairs = [cell[:2] for cell in cells for _ in range(cell.n_rows)]
     samples, accuracy, f1 = brute.scores(pairs)
     assert Counter(truth for truth, _ in pairs) == Counter(truth for _, truth in expected.samples)
     assert all(cell[4:] == pytest.approx((samples, accuracy, f1, False)) for cell in cells)
     sizes = (len(expected.labelled), samples, accuracy)
     wanted = [(0.3, *sizes, False, True, True), (0.9, *sizes, True, True, False)]
-    assert_rows(runs.classify_enforced_target(spark, odd_tables), wanted)
+    assert_rows(results[runs.classify_enforced_target], wanted)
 
 
-def test_old_predictions_are_backed_up_and_replaced(spark, odd_tables, taxonomy, expected):
-    result = runs.reclassify_reviewed_table(spark, odd_tables)
+def test_old_predictions_are_backed_up_and_replaced(results, taxonomy, expected):
+    result = results[runs.reclassify_reviewed_table]
     rows, entries = sorted(result.collect()), expected.table("reviewed_categories")
     assert [row[:5] for row in rows] == [(*e[:3], e.updated_at, e.super_category) for e in entries]
     names = [entry.category for entry in entries]

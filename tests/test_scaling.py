@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from shelfsort.operators.keys import KEY
-from shelfsort.operators.lookup import BROADCAST_SETTING, Lookup
+from shelfsort.operators.lookup import Lookup
 from shelfsort.operators.ordering import in_key_order, in_random_order
 from shelfsort.operators.sketches import distinct_key_cube, frequent_keys
 from shelfsort.queries import annotation, decisions, inputs, rules
 from shelfsort.session import collect_bounded, shared_folder
+from shelfsort.tuning import BROADCAST_BYTES
 from tests import brute_force as brute
 from tests.expected import grouped, month
 from tests.helpers import assert_rows, key_frame
@@ -24,7 +25,7 @@ def plan_of(result, capsys):
 
 @pytest.mark.parametrize("uses", ["n", None], ids=["uses known", "uses counted"])
 def test_a_large_lookup_keeps_the_hot_key_spread_out(spark, set_conf, uses):
-    set_conf(BROADCAST_SETTING, 1000)
+    set_conf(BROADCAST_BYTES.name, 1000)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
