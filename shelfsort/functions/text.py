@@ -100,7 +100,7 @@ def independent_pieces(text: str) -> str:
     That test is quadratic and seldom passed by long texts, so these stay whole untested.
     """
     repeats = f"{padded(text)} RLIKE {literal(_REPEATED_GRAM)}"
-    words = f"sort_array(split(lower({text}), ' +'))"
+    words = f"sort_array(split(lower({text}), ' '))"
     return f"if(octet_length({text}) > 100 OR {repeats}, array({text}), {words})"
 
 

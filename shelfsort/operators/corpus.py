@@ -94,16 +94,17 @@ class Corpus:
         return self.documents.join(per_document.hint("shuffle_hash"), DOC, "left").drop(DOC)
 
 
-def gram_counts(texts: DataFrame, *keep: str) -> DataFrame:
+def gram_counts(texts: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     """Cut every ``category_key`` into its distinct character grams and count them.
 
     Sorting a key's grams puts repeats side by side. The last of each run stands for the run, so
     counting needs neither a shuffle nor a hash table with an entry per key and gram.
+    With ``outer``, a key without grams keeps one row, whose gram is null.
     """
     return (
         texts.selectExpr(*keep, f"{padded(KEY)} AS _padded")
         .selectExpr(*keep, f"sort_array({grams_of('_padded')}) AS _grams")
         .selectExpr("*", "posexplode_outer(_grams) AS (_at, gram)")
-        .where("NOT get(_grams, _at + 1) <=> gram")
+        .where(f"NOT get(_grams, _at + 1) <=> gram OR ({outer} AND gram IS NULL)")
         .selectExpr(*keep, "gram", f"{run_length('_grams', '_at')} AS tf")
     )

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsort.functions.sql import aggregate, columns_of, literal, quoted
-from shelfsort.session import materialize_with_totals
+from shelfsort.session import constant_frame, materialize_with_totals
 from shelfsort.tuning import BROADCAST_BYTES
 
 
@@ -91,19 +91,22 @@ class SingleRow:
     """A table without key columns, and so with at most one row, that is attached as constants."""
 
     table: DataFrame
-    row: Row | None
+    values: dict[str, Any]
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``columns`` of the row to all ``rows``; they are null if there is no row."""
-        values = self.row.asDict() if self.row else {}
         kinds = dict(self.table.dtypes)
-        constants = (f"CAST({literal(values.get(c))} AS {kinds[c]}) AS {c}" for c in columns)
+        constants = (f"CAST({literal(self.values.get(c))} AS {kinds[c]}) AS {c}" for c in columns)
         return rows.selectExpr("*", *constants)
 
 
 def per_group(table: DataFrame, by: Sequence[str]) -> Lookup | SingleRow:
     """Make a table with one row per group attachable; without ``by`` there is a single group."""
-    return Lookup.store(table, by) if by else SingleRow(table, table.first())
+    if by:
+        return Lookup.store(table, by)
+    rows = [row.asDict() for row in table.take(1)]
+    schema = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+    return SingleRow(constant_frame(table.sparkSession, rows, schema), rows[0] if rows else {})
 
 
 def _row_bytes(schema: T.StructType) -> str:

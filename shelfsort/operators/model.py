@@ -9,30 +9,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.numbers import arg_max, round4
 from shelfsort.functions.sql import columns_of, unpack
-from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.evaluation import score_labels
-from shelfsort.operators.holdout import (
-    IS_TRAINABLE,
-    MIN_SEEDS,
-    class_weight,
-    label_census,
-    with_split,
-)
+from shelfsort.operators.holdout import IS_TRAINABLE, MIN_SEEDS, label_census, with_split
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup, SingleRow, per_group
-from shelfsort.operators.regression import INTERCEPT_SLOT, fit_regressions
+from shelfsort.operators.regression import fit_regressions, pack_blocks
+from shelfsort.operators.softmax import INTERCEPT_SLOT
 from shelfsort.operators.tfidf import (
     document_frequencies,
+    gram_weights,
     smoothed_idf,
-    unit_vectors,
     with_dot_products,
 )
 from shelfsort.session import collect_bounded, materialize
-from shelfsort.tuning import MODEL_SLOTS, TRAINING_BLOCK_CHARS
+from shelfsort.tuning import MODEL_SLOTS, TASK_MODEL_CHARS
 
 MODEL_COLUMNS = ("ml_label", "ml_confidence")
 METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples")
@@ -99,10 +94,9 @@ class TrainingSet:
         label: The column to learn; null for keys that are only to be predicted.
         by: Never-null columns whose every value gets a model of its own.
         corpus: All the keys, with their group's ``train_mode`` and their ``split``.
-        census: The :func:`label_census` of each group.
-        vocabulary: The ``idf`` and ``slot`` of each gram of the training keys.
-        examples: The training keys' vectors, as :func:`fit_regressions` takes them.
-        large: The groups whose examples fill more than one block.
+        census: The :func:`label_census` of each group, which it numbers as ``_model``.
+        vocabulary: The ``idf`` and ``slot`` of each model's grams.
+        blocks: The training keys' vectors.
     """
 
     label: str
@@ -110,8 +104,7 @@ class TrainingSet:
     corpus: Corpus
     census: Lookup | SingleRow
     vocabulary: Lookup
-    examples: DataFrame
-    large: list[Row]
+    blocks: DataFrame
 
     @classmethod
     def of(
@@ -123,40 +116,37 @@ class TrainingSet:
         min_seeds: int = MIN_SEEDS,
     ) -> TrainingSet:
         """Prepare distinct ``keys``. With a ``holdout_seed``, a fifth of each label is held out."""
-        stored = Corpus.of(keys).keys
-        block = TRAINING_BLOCK_CHARS.get(stored.sparkSession)
-        planned = label_census(stored, label, by, holdout_seed is not None, min_seeds).selectExpr(
-            "*", f"int(if({IS_TRAINABLE}, seed_chars DIV {block} + 1, 0)) AS blocks"
-        )
-        census = per_group(planned, by)
-        split = with_split(census.attach(stored, "holds_out", "train_mode"), label, holdout_seed, by)
-        corpus = Corpus.of(split.drop("holds_out"))
+        corpus = Corpus.of(keys)
+        counted = label_census(corpus.keys, label, by, holdout_seed is not None, min_seeds)
+        census = per_group(counted.selectExpr("*", "monotonically_increasing_id() AS _model"), by)
+        planned = census.attach(corpus.stored, "holds_out", "train_mode")
+        split = with_split(planned, label, holdout_seed, by).drop("holds_out")
+        corpus = replace(corpus, stored=split if holdout_seed is None else materialize(split))
 
-        learners = corpus.subset(f"split = 'train' AND {IS_TRAINABLE}")
+        learners = _learners(corpus, census, label)
         vocabulary = _fit_vocabulary(learners, census, by)
-        examples = _examples(learners, vocabulary, census, label, by)
-        prepared = cls(label, tuple(by), corpus, census, vocabulary, examples, _large(census))
-        return prepared.for_many_fits() if prepared.large and by else prepared
-
-    def for_many_fits(self) -> TrainingSet:
-        """Store the vectors, so that several fits share them."""
-        return replace(self, examples=materialize(self.examples))
+        weights = gram_weights(learners, vocabulary, "slot", "_model", "_target", "_draw")
+        # Several models read the blocks several times; a single one is spared storing them.
+        blocks = materialize(pack_blocks(weights)) if by else pack_blocks(weights)
+        return cls(label, tuple(by), corpus, census, vocabulary, blocks)
+
+    def large_models(self) -> list[int]:
+        """The models with too much training text for one task."""
+        table = self.census.table
+        is_large = f"{IS_TRAINABLE} AND seed_chars > {TASK_MODEL_CHARS.get(table.sparkSession)}"
+        large = table.where(is_large).selectExpr("_model")
+        return [model for (model,) in collect_bounded(large, _MAX_LARGE_MODELS, "large models")]
 
     def fit(self, c: float = 1.0) -> TextModel:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients."""
-        coefficients = fit_regressions(self.examples, self.by, c, self.large)
-        return TextModel.of(
-            coefficients.join(self.vocabulary.table.hint("merge"), [*self.by, "slot"], "left")
-            .where(f"gram IS NOT NULL OR slot = {INTERCEPT_SLOT}")
-            .transform(self.census.attach, "labels")
-            .selectExpr(
-                *self.by,
-                "coalesce(gram, '') AS gram",
-                "idf",
-                "loadings",
-                f"if(slot = {INTERCEPT_SLOT}, labels, NULL) AS labels",
-            )
+        models = self.census.totals["rows"] if self.by else 1
+        coefficients = fit_regressions(self.blocks, c, models, self.large_models())
+        heads = self.census.table.selectExpr(
+            *self.by, "_model", "'' AS gram", f"{INTERCEPT_SLOT} AS slot", "labels"
         )
+        slots = self.vocabulary.table.unionByName(heads, allowMissingColumns=True)
+        fitted = slots.join(coefficients.hint("merge"), ["_model", "slot"])
+        return TextModel.of(fitted.selectExpr(*self.by, "gram", "idf", "loadings", "labels"))
 
     def metrics(self, predictions: DataFrame) -> DataFrame:
         """Per group, its seed counts and how well ``predictions`` match the held-out labels.
@@ -188,12 +178,12 @@ def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[s
     own = MODEL_SLOTS.get(learners.stored.sparkSession)
     lane = f"pmod(xxhash64(gram), {_SLOT_LANES})"
     rank = f"row_number() OVER (PARTITION BY {', '.join([*by, lane])} ORDER BY df DESC, gram)"
-    numbered = census.attach(document_frequencies(learners, by), "train_samples").selectExpr(
-        "*", f"({rank} - 1L) * {_SLOT_LANES} + {lane} AS number"
-    )
+    frequencies = census.attach(document_frequencies(learners, by), "_model", "train_samples")
+    numbered = frequencies.selectExpr("*", f"({rank} - 1L) * {_SLOT_LANES} + {lane} + 1 AS number")
     vocabulary = numbered.selectExpr(
         *by,
         "gram",
+        "_model",
         "df",
         f"{smoothed_idf('train_samples')} AS idf",
         f"int(if(number < {own}, number, {own} + pmod(hash(gram), {own // 2}))) AS slot",
@@ -201,24 +191,10 @@ def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[s
     return Lookup.store(vocabulary, [*by, "gram"], uses="df")
 
 
-def _examples(
-    learners: Corpus, vocabulary: Lookup, census: Lookup | SingleRow, label: str, by: Sequence[str]
-) -> DataFrame:
-    planned = learners.enriched(census, "labels", "class_weights", "blocks")
-    return planned.join(unit_vectors(learners, vocabulary, "slot")).selectExpr(
-        *by,
-        "blocks",
-        f"xxhash64({KEY}) AS draw",
-        "int(pmod(draw, greatest(blocks, 1))) AS block",
-        f"array_position(labels, {label}) - 1 AS target",
-        f"{class_weight(label)} AS class_weight",
-        "coalesce(features, array()) AS features",
-        "coalesce(weights, array()) AS weights",
+def _learners(corpus: Corpus, census: Lookup | SingleRow, label: str) -> Corpus:
+    """The keys to learn from, with their ``_model``, the ``_target`` and an ordering ``_draw``."""
+    chosen = corpus.stored.where(f"split = 'train' AND {IS_TRAINABLE}")
+    numbered = census.attach(chosen, "_model", "labels").selectExpr(
+        "*", f"int(array_position(labels, {label})) - 1 AS _target", f"xxhash64({KEY}) AS _draw"
     )
-
-
-def _large(census: Lookup | SingleRow) -> list[Row]:
-    if isinstance(census, SingleRow):
-        return [census.row] if census.row.blocks > 1 else []
-    large = census.table.where("blocks > 1").selectExpr(*census.on, "blocks")
-    return collect_bounded(large, _MAX_LARGE_MODELS, "models that need distributed training")
+    return replace(corpus, stored=numbered)

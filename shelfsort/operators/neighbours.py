@@ -10,30 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import aggregate, literal
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
-from shelfsort.operators.tfidf import fit_vocabulary, unit_vectors
+from shelfsort.operators.tfidf import UnitVectors, fit_vocabulary, gram_weights
 from shelfsort.session import materialize
 
 _BANDS = 32
 _DEPTHS = (3, 4, 6, 9, 16, 32, 96)
 _HASHES = _BANDS * _DEPTHS[0]
 _SKETCH_WORDS = 4
+_ROWS_PER_BATCH = 4096
 
 # Sketch distances scatter by about seven bits, so pairs get twice that benefit of the doubt.
 _SKETCH_SLACK = 14
 
-_SIGNED_SCHEMA = (
-    f"{DOC} bigint, features array<bigint>, weights array<double>, norm double, "
-    "hashes array<int>, sketch array<bigint>"
-)
+_SIGNED_SCHEMA = f"{DOC} bigint, norm double, vector binary, hashes array<int>, sketch array<bigint>"
+_ENTRY = np.dtype([("gram", np.uint64), ("weight", np.float64)])
 
 
 def nearest_labelled(
@@ -46,26 +47,22 @@ def nearest_labelled(
     """
     corpus = Corpus.of(keys.selectExpr(KEY, f"{label} AS label"))
     coded = fit_vocabulary(corpus).selectExpr("*", "xxhash64(gram) AS code")
-    vectors = unit_vectors(corpus, Lookup.store(coded, ["gram"], uses="df"), "code")
-    signed = vectors.mapInArrow(_sign, _SIGNED_SCHEMA)
+    weights = gram_weights(corpus, Lookup.store(coded, ["gram"], uses="df"), "code")
+    signed = weights.mapInArrow(_sign, _SIGNED_SCHEMA)
     documents = materialize(signed.join(corpus.documents.hint("shuffle_hash"), DOC))
 
     known = documents.where("label IS NOT NULL").selectExpr(
         f"{DOC} AS neighbour",
         f"{KEY} AS neighbour_key",
         "label AS neighbour_label",
-        "features AS other_features",
-        "weights AS other_weights",
+        "vector AS other",
     )
-    pairs = _promising_pairs(_buckets(documents, bucket_size), min_similarity)
-    asked = pairs.join(documents.where("label IS NULL"), DOC)
-    products = """map_values(map_zip_with(
-        map_from_arrays(features, weights), map_from_arrays(other_features, other_weights),
-        (feature, own, other) -> coalesce(own * other, 0D)))"""
-    measured = Lookup.store(known, ["neighbour"]).attach(asked, *known.columns[1:]).selectExpr(
-        DOC,
-        f"struct(least(1D, aggregate({products}, 0D, (a, b) -> a + b)) AS similarity,"
-        f" neighbour_key, neighbour_label, {KEY}) AS pair",
+    pairs = materialize(_promising_pairs(_buckets(documents, bucket_size), min_similarity))
+    asked_for = known.join(aggregate(pairs, ["neighbour"], "count(*) AS uses"), "neighbour")
+    both = Lookup.store(asked_for, ["neighbour"], "uses").attach(pairs, *known.columns[1:])
+    cosine = F.arrow_udf(_cosines, "double")("vector", "other").alias("similarity")
+    measured = both.join(documents.where("label IS NULL").hint("merge"), DOC).select(
+        DOC, F.struct(cosine, "neighbour_key", "neighbour_label", KEY).alias("pair")
     )
     best = aggregate(measured, [DOC], "max(pair) AS pair").selectExpr("pair.*")
     return best.where(f"similarity >= {literal(min_similarity)}").selectExpr(
@@ -124,20 +121,43 @@ def _promising_pairs(buckets: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``hashes`` and ``sketch`` to unit vectors."""
+    """Each document with grams as its ``vector``, sorted by gram, its ``hashes`` and ``sketch``."""
+    if not (vectors := UnitVectors.gather(batches)):
+        return
     salts = _scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
-    for batch in batches:
-        hashes, sketches = [], []
-        for features, weights in zip(batch["features"], batch["weights"]):
-            grams, values = features.values.to_numpy(), weights.values.to_numpy()
-            noise = _scramble(grams.view(np.uint64)[:, None] ^ salts)
-            # Grams race with exponential times; a gram wins as often as its squared weight.
-            times = -np.log((noise[:, :_HASHES] + 0.5) / 2.0**64) / (values * values)[:, None]
-            hashes.append(grams[times.argmin(axis=0)].astype(np.int32))
-            bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
-            sketches.append(np.packbits(values @ bits > values.sum() / 2).view(np.int64))
-        batch = batch.append_column("hashes", pa.array(hashes, pa.list_(pa.int32())))
-        yield batch.append_column("sketch", pa.array(sketches, pa.list_(pa.int64())))
+    entries = np.empty(len(vectors.features), _ENTRY)
+    entries["gram"], entries["weight"] = vectors.features, vectors.weights
+    parts = np.split(entries, np.cumsum(vectors.sizes)[:-1])
+    signed = (
+        {DOC: number, "norm": norm, **_signature(part[np.argsort(part["gram"])], salts)}
+        for number, norm, part in zip(vectors.column(DOC), vectors.norms, parts)
+        if len(part)
+    )
+    for rows in batched(signed, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _signature(vector: np.ndarray, salts: np.ndarray) -> dict:
+    grams, weights = vector["gram"], vector["weight"].astype(np.float32)
+    noise = _scramble(grams[:, None] ^ salts)
+    # Grams race with exponential times; a gram wins as often as its squared weight says.
+    uniform = ((noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32) + 1).astype(np.float32) / 2**24
+    winners = (np.log(uniform) / (weights * weights)[:, None]).argmax(axis=0)
+    bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
+    return {
+        "vector": vector.tobytes(),
+        "hashes": grams[winners].astype(np.int32),
+        "sketch": np.packbits(weights @ bits > weights.sum() / 2).view(np.int64),
+    }
+
+
+def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
+    def cosine(*pair: bytes) -> float:
+        a, b = (np.frombuffer(vector, _ENTRY) for vector in pair)
+        facing = b.take(np.searchsorted(b["gram"], a["gram"]), mode="clip")
+        return min(1.0, a["weight"] @ (facing["weight"] * (facing["gram"] == a["gram"])))
+
+    return pa.array(map(cosine, vectors.to_pylist(), others.to_pylist()), pa.float64())
 
 
 def _scramble(numbers: np.ndarray) -> np.ndarray:

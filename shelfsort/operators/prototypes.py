@@ -109,7 +109,7 @@ class PrototypeScorer:
         Storage(table.sparkSession).write_json(f"{folder}/prototypes.json", header)
 
     def similarities(self, keys: DataFrame | Corpus) -> DataFrame:
-        """Add ``similarities``, an array in label order, and the number of ``unseen_grams``."""
+        """Add ``similarities``, an array in label order, with ``norm`` and ``unseen_grams``."""
 
         def describe(grams: DataFrame) -> DataFrame:
             return self.vocabulary.attach(grams, "idf", "loadings").selectExpr(
@@ -170,13 +170,19 @@ def prototype_vocabulary(corpus: Corpus, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
+def nearest_label(cosines: str, labels: Sequence[str]) -> str:
+    """The label with the largest of ``cosines``, or Other if even that one is too far away."""
+    is_near = f"array_max({cosines}) >= {literal(MIN_SIMILARITY)}"
+    return f"if({is_near}, {arg_max(cosines, literal(labels))}, '{OTHER}')"
+
+
 def by_label(scored: DataFrame, labels: Sequence[str], values: str, name: str) -> DataFrame:
     """One row per key and ``label``, with that label's element of the array ``values``."""
     pairs = f"arrays_zip({literal(labels)}, {values})"
     return scored.selectExpr(KEY, f"inline({pairs}) AS (label, {name})")
 
 
-def nearest_labels(similarities: DataFrame, labels: Sequence[str], count: int) -> DataFrame:
+def top_labels(similarities: DataFrame, labels: Sequence[str], count: int) -> DataFrame:
     """Each key's up to ``count`` most similar labels above 0, with ``place`` counted from 1."""
     ranked = "sort_array(transform(similarities, (value, at) -> (-value AS distance, at AS at)))"
     return (
@@ -292,13 +298,15 @@ def _cosines(scored: DataFrame, lengths: Sequence[str]) -> DataFrame:
 
 
 def _vote(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The nearest prototype wins, unless even that one is too far away."""
+    """Confidence grows with the best cosine and with its lead over the next."""
     is_near = f"_best >= {literal(MIN_SIMILARITY)}"
     blend = f"least(0.99D, 0.85D * _best + 0.65D * {lead_margin('similarities')})"
-    label = f"if({is_near}, {arg_max('similarities', literal(labels))}, '{OTHER}')"
+    label = nearest_label("similarities", labels)
     vote = f"struct({label}, {round4('_confidence')}, {round4('_best')})"
     return scored.selectExpr(
         "*",
         "array_max(similarities) AS _best",
         f"if({is_near}, {blend}, 0.2D + _best) AS _confidence",
-    ).selectExpr("* EXCEPT (similarities, _best, _confidence)", unpack(vote, *SEMANTIC_COLUMNS))
+    ).selectExpr(
+        "* EXCEPT (similarities, norm, _best, _confidence)", unpack(vote, *SEMANTIC_COLUMNS)
+    )

@@ -7,86 +7,70 @@ import math
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.labels import OTHER
-from shelfsort.functions.numbers import arg_max, share
+from shelfsort.functions.numbers import share
 from shelfsort.functions.sql import aggregate, literal, unpack
-from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.corpus import Corpus, gram_counts
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
-from shelfsort.operators.prototypes import MIN_SIMILARITY, PrototypeScorer
-from shelfsort.operators.tfidf import ENTRIES, unit_vectors
-from shelfsort.session import materialize
+from shelfsort.operators.prototypes import PrototypeScorer, nearest_label
+from shelfsort.operators.tfidf import TERM_WEIGHT, with_dot_products
 from shelfsort.taxonomy import Taxonomy
 
 
 def refine_prototypes(keys: DataFrame, taxonomy: Taxonomy, steps: int = 5) -> DataFrame:
     """Each key's ``initial_label``, and its ``final_label`` and ``similarity`` after ``steps``.
 
-    A step replaces each prototype by the unit vector halfway between its original and the mean
-    direction of its keys. Prototypes then span the whole vocabulary, so they stay a table by gram,
-    with the arrays ``original`` and ``pull``, the summed vectors of each label's keys.
+    A step replaces each prototype by the unit vector halfway between its original and the direction
+    of its pull, the summed vectors of its keys. Cosines are linear, so those with the originals are
+    computed once and each step adds only the products with the pulls.
     """
-    corpus = Corpus.of(keys.selectExpr(KEY))
-    scorer = PrototypeScorer.fit(corpus, taxonomy)
-    stored = materialize(unit_vectors(corpus, scorer.vocabulary))
-    vectors = stored.repartition(corpus.tasks, DOC)
-    scaled = (share(f"idf * loadings[{at}]", literal(n)) for at, n in enumerate(scorer.lengths))
-    originals = scorer.vocabulary.table.where("loadings IS NOT NULL").selectExpr(
-        "gram", f"array({', '.join(scaled)}) AS original"
-    )
-
-    nothing = originals.selectExpr("*", "CAST(NULL AS array<double>) AS pull")
-    assigned = _assign(vectors, _store(nothing, taxonomy), taxonomy)
+    plain = Corpus.of(keys.selectExpr(KEY))
+    scorer = PrototypeScorer.fit(plain, taxonomy)
+    corpus = Corpus.of(scorer.similarities(plain).selectExpr(KEY, "norm AS length", "similarities"))
+    assigned = _assign(corpus.documents, "similarities", scorer)
     for _ in range(steps):
-        members = vectors.join(assigned.where(f"final_label <> '{OTHER}'").hint("shuffle_hash"), DOC)
-        sums = (f"sum(if(final_label = {literal(label)}, weight, 0))" for label in taxonomy.labels)
-        pulls = aggregate(
-            members.selectExpr("final_label", ENTRIES),
-            ["gram"],
-            f"array({', '.join(sums)}) AS pull",
-        )
-        moved = pulls.join(originals.hint("shuffle_hash"), "gram", "full")
-        assigned = _assign(vectors, _store(moved, taxonomy), taxonomy)
-    wordless = {"initial_label": OTHER, "final_label": OTHER, "similarity": 0.0}
-    return corpus.join(assigned).fillna(wordless)
+        assigned = _reassign(corpus, _pulls(assigned, scorer), scorer)
+    initial = nearest_label("similarities", scorer.labels)
+    return assigned.selectExpr(KEY, f"{initial} AS initial_label", "final_label", "similarity")
 
 
-def _store(prototypes: DataFrame, taxonomy: Taxonomy) -> Lookup:
-    """Store the prototypes with the inner products that scale them."""
-    pairs = (("original", "original"), ("original", "pull"), ("pull", "pull"))
-    products = [
-        f"coalesce(sum({a}[{at}] * {b}[{at}]), 0D) AS {a}_{b}_{at}"
-        for at in range(len(taxonomy.labels))
-        for a, b in pairs
-    ]
-    return Lookup.store(prototypes, ["gram"], totals=products)
+def _assign(keys: DataFrame, cosines: str, scorer: PrototypeScorer) -> DataFrame:
+    outcome = f"struct({nearest_label(cosines, scorer.labels)}, array_max({cosines}))"
+    return keys.selectExpr("*", unpack(outcome, "final_label", "similarity"))
 
 
-def _assign(vectors: DataFrame, prototypes: Lookup, taxonomy: Taxonomy) -> DataFrame:
-    """Per ``_doc``, the nearest original prototype, and the nearest moved one with its cosine."""
+def _pulls(assigned: DataFrame, scorer: PrototypeScorer) -> Lookup:
+    """The pulls as ``loadings`` by gram. They span the vocabulary, so they stay a table."""
+    members = assigned.where(f"final_label <> '{OTHER}'")
+    sums = (
+        f"sum(if(final_label = {literal(label)}, {TERM_WEIGHT} / length, 0))"
+        for label in scorer.labels
+    )
+    grams = gram_counts(members, "final_label", "length")
+    pulls = aggregate(grams, ["gram"], f"array({', '.join(sums)}) AS pull")
+    described = scorer.vocabulary.table.join(pulls, "gram", "left").selectExpr(
+        "gram", "df", "idf", "loadings AS original", "pull AS loadings"
+    )
+    products = [
+        f"coalesce(sum(idf * idf * loadings[{at}] * {other}[{at}]), 0D) AS {other}_{at}"
+        for at in range(len(scorer.labels))
+        for other in ("loadings", "original")
+    ]
+    return Lookup.store(described, ["gram"], "df", products)
 
-    def dot(part: str, at: int) -> str:
-        return f"coalesce(sum(weight * {part}[{at}]), 0D)"
 
-    def moved(at: int) -> str:
-        totals = prototypes.totals
-        pull_length = math.sqrt(totals[f"pull_pull_{at}"])
+def _reassign(corpus: Corpus, pulls: Lookup, scorer: PrototypeScorer) -> DataFrame:
+    def cosine(at: int) -> str:
+        pull_length = math.sqrt(pulls.totals[f"loadings_{at}"])
         if pull_length == 0:
-            return dot("original", at)
-        overlap = totals[f"original_pull_{at}"] / pull_length
-        length = math.sqrt(totals[f"original_original_{at}"] + 2 * overlap + 1)
-        both = f"{dot('original', at)} + {dot('pull', at)} / {literal(pull_length)}"
-        return f"({both}) / {literal(length)}"
-
-    def nearest(cosines: str) -> str:
-        is_near = f"array_max({cosines}) >= {literal(MIN_SIMILARITY)}"
-        return f"if({is_near}, {arg_max(cosines, literal(taxonomy.labels))}, '{OTHER}')"
-
-    positions = range(len(taxonomy.labels))
-    cosines = aggregate(
-        prototypes.attach(vectors.selectExpr(DOC, ENTRIES), "original", "pull"),
-        [DOC],
-        f"array({', '.join(dot('original', at) for at in positions)}) AS before",
-        f"array({', '.join(map(moved, positions))}) AS after",
+            return f"similarities[{at}]"
+        overlap = pulls.totals[f"original_{at}"] / pull_length / scorer.lengths[at]
+        toward_keys = share(f"_dots[{at}]", literal(pull_length))
+        return f"(similarities[{at}] + {toward_keys}) / {literal(math.sqrt(2 + 2 * overlap))}"
+
+    width = len(scorer.labels)
+    scored = with_dot_products(
+        corpus, lambda grams: pulls.attach(grams, "idf", "loadings"), width, scale="idf"
     )
-    outcome = f"struct({nearest('before')}, {nearest('after')}, array_max(after))"
-    return cosines.selectExpr(DOC, unpack(outcome, "initial_label", "final_label", "similarity"))
+    moved = scored.selectExpr("*", f"array({', '.join(map(cosine, range(width)))}) AS moved")
+    return _assign(moved, "moved", scorer)

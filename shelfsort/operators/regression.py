@@ -1,8 +1,8 @@
 """Fitting logistic regressions on Spark: any number of models, each of any size.
 
-Examples are dealt into blocks of bounded size. The models that fill a single block are solved side
-by side in one job, each by the task that holds it. A larger model is solved by passes over all its
-blocks, whose gradients are summed in a tree.
+Each task packs its examples into one sparse block per model. A large model is solved by passes over
+its blocks, whose gradients are summed in a tree. Models of a checked, small size would spend their
+time on starting those passes, so they are solved side by side in one job, a task for each.
 """
 
 from __future__ import annotations
@@ -13,125 +13,89 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import literal
-from shelfsort.operators.softmax import Block, LossAndGradient, minimize
+from shelfsort.functions.sql import literals
+from shelfsort.operators.softmax import Block, LossAndGradient, add_summaries, minimize
+from shelfsort.operators.tfidf import UnitVectors
 from shelfsort.session import run_concurrently
 
-INTERCEPT_SLOT = -1
+_COEFFICIENT_SCHEMA = "_model bigint, slot int, loadings array<double>"
 
-_COEFFICIENTS = "slot int, loadings array<double>"
 
+def pack_blocks(weights: DataFrame) -> DataFrame:
+    """One row per partition and ``_model`` with the ``block`` of its examples.
 
-def fit_regressions(
-    examples: DataFrame, by: Sequence[str], c: float, large: Sequence[Row]
-) -> DataFrame:
-    """One row per model and ``slot`` with ``loadings``, its coefficient for each label.
+    ``weights`` are :func:`gram_weights` by slot that carry the number of their ``_model``, a
+    ``_target`` from 0, and a ``_draw`` that orders the examples.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if vectors := UnitVectors.gather(batches):
+            models, targets, draws = map(vectors.column, ("_model", "_target", "_draw"))
+            whole = Block(vectors.sizes, vectors.features, vectors.weights, targets, draws)
+            for model in np.unique(models):
+                block = whole.take(np.flatnonzero(models == model))
+                yield pa.record_batch({"_model": [model], "block": [block.to_bytes()]})
+
+    return weights.mapInArrow(pack, "_model bigint, block binary")
+
+
+def fit_regressions(blocks: DataFrame, c: float, models: int, large: Sequence[int]) -> DataFrame:
+    """One row per ``_model`` and ``slot`` with ``loadings``, its coefficient for each label.
 
-    ``examples`` have the model's key ``by``, its number of ``blocks``, their own ``block``, a
-    ``draw`` that orders them, a ``target`` from 0, a ``class_weight``, and the arrays ``features``
-    and ``weights``. ``large`` lists the models of several blocks: their key and ``blocks``.
+    There are at most so many ``models``, and ``large`` lists those that one task must not hold.
     """
-    spark = examples.sparkSession
-    kinds = dict(examples.dtypes)
-    schema = ", ".join([*(f"{name} {kinds[name]}" for name in by), _COEFFICIENTS])
-
-    def solve_in_task(table: pa.Table) -> pa.Table:
-        block = _to_block(table)
-        solved = _to_coefficients(minimize(block.loss, *_extent(block), c))
-        key = {name: pa.repeat(table[name][0], solved.num_rows) for name in by}
-        return pa.table(key | dict(zip(solved.column_names, solved.columns)))
-
-    def solve_in_passes(model: Row) -> DataFrame:
-        values = {name: f"CAST({literal(str(model[name]))} AS {kinds[name]})" for name in by}
-        own = examples.where(" AND ".join(["true", *(f"{n} = {v}" for n, v in values.items())]))
-        solved = spark.createDataFrame(_to_coefficients(_descend(own, model.blocks, c)))
-        return solved.selectExpr(*(f"{value} AS {name}" for name, value in values.items()), "*")
-
-    small = examples.where("blocks = 1")
-    if by:
-        # Solving costs far more than its few bytes suggest, so Spark must not merge the tasks.
-        small = small.repartition(_solver_tasks(examples), *by, "block")
-    solved = [small.groupBy(*by, "block").applyInArrow(solve_in_task, schema)]
-    solved += run_concurrently(spark, (partial(solve_in_passes, model) for model in large), 2)
+    spark = blocks.sparkSession
+    solved = run_concurrently(spark, (partial(_solve_in_passes, blocks, m, c) for m in large), 2)
+    if not large or len(large) < models:
+        # Solving costs far more than its bytes suggest, so Spark must not merge these tasks.
+        tasks = max(1, min(models, 4 * spark.sparkContext.defaultParallelism))
+        small = blocks.where(f"_model NOT IN ({literals(large)})") if large else blocks
+        by_model = small.repartition(tasks, "_model").groupBy("_model")
+        solved.append(by_model.applyInArrow(lambda own: _solve(own, c), _COEFFICIENT_SCHEMA))
     return reduce(DataFrame.unionByName, solved)
 
 
-def _solver_tasks(examples: DataFrame) -> int:
-    spark = examples.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+def _solve(own: pa.Table, c: float) -> pa.Table:
+    block = Block.merge(map(Block.from_bytes, own["block"].to_pylist()))
+    return _to_table(own["_model"][0].as_py(), minimize(block.loss, block.summary(), c))
 
 
-def _descend(examples: DataFrame, block_count: int, c: float) -> np.ndarray:
-    """Solve one large model. Its blocks are cached, and rebuilt if an executor is lost."""
-    context = examples.sparkSession.sparkContext
-    tasks = min(block_count, _solver_tasks(examples))
-    blocks = (
-        examples.repartitionById(tasks, "block")
-        .groupBy("block")
-        .applyInArrow(_pack, "block binary")
-        .rdd.map(lambda row: _to_block(pa.ipc.open_stream(row.block).read_all()))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+def _solve_in_passes(blocks: DataFrame, model: int, c: float) -> DataFrame:
+    """The model's blocks stay cached on the executors, and are rebuilt if one is lost."""
+    context = blocks.sparkSession.sparkContext
+    own = blocks.where(f"_model = {model}").rdd.map(lambda row: Block.from_bytes(row.block))
+    own = own.coalesce(context.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    # With about eight gradients meeting at every node, no process ever holds many of them.
+    depth = max(1, int(np.ceil(np.log2(own.getNumPartitions()) / 3)))
 
-    def loss(theta: np.ndarray) -> LossAndGradient:
-        shared = context.broadcast(theta)
+    def loss(theta: np.ndarray, class_weights: np.ndarray) -> LossAndGradient:
+        shared = context.broadcast((theta, class_weights))
         try:
-            return blocks.mapPartitions(partial(_partition_loss, shared)).treeReduce(_add, depth)
+            return own.mapPartitions(partial(_partition_loss, shared)).treeReduce(_add, depth)
         finally:
             shared.destroy()
 
-    # With about eight gradients meeting at every node, no process ever holds many of them.
-    depth = max(1, int(np.ceil(np.log2(tasks) / 3)))
     try:
-        extent = blocks.map(_extent).treeReduce(_combine_extents, depth)
-        return minimize(loss, *extent, c)
+        theta = minimize(loss, own.map(Block.summary).treeReduce(add_summaries, depth), c)
     finally:
-        blocks.unpersist()
+        own.unpersist()
+    return blocks.sparkSession.createDataFrame(_to_table(model, theta))
 
 
-def _pack(table: pa.Table) -> pa.Table:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return pa.table({"block": [sink.getvalue().to_pybytes()]})
+def _partition_loss(point: Broadcast, blocks: Iterable[Block]) -> Iterator[LossAndGradient]:
+    losses = (block.loss(*point.value) for block in blocks)
+    if first := next(losses, None):
+        yield reduce(_add, losses, first)
 
 
-def _to_block(table: pa.Table) -> Block:
-    """Sorting first makes every sum, and so the model, independent of the order of arrival."""
-    table = table.sort_by("draw")
-    features, weights = (table[name].combine_chunks() for name in ("features", "weights"))
-    return Block(
-        sizes=features.value_lengths().to_numpy(),
-        slots=features.flatten().to_numpy().astype(np.intp),
-        values=weights.flatten().to_numpy(),
-        targets=table["target"].to_numpy(),
-        weights=table["class_weight"].to_numpy(),
-    )
+def _add(a: LossAndGradient, b: LossAndGradient) -> LossAndGradient:
+    return a[0] + b[0], a[1] + b[1]
 
 
-def _to_coefficients(theta: np.ndarray) -> pa.Table:
+def _to_table(model: int, theta: np.ndarray) -> pa.Table:
     labels, width = theta.shape
-    slots = np.append(np.arange(width - 1), INTERCEPT_SLOT).astype(np.int32)
-    offsets = np.arange(width + 1, dtype=np.int32) * labels
-    return pa.table({"slot": slots, "loadings": pa.ListArray.from_arrays(offsets, theta.T.ravel())})
-
-
-def _extent(block: Block) -> tuple[int, int, int]:
-    """How many labels, slots and examples a block spans."""
-    return int(block.targets.max()) + 1, int(block.slots.max(initial=0)) + 1, len(block.sizes)
-
-
-def _combine_extents(a: tuple[int, int, int], b: tuple[int, int, int]) -> tuple[int, int, int]:
-    return max(a[0], b[0]), max(a[1], b[1]), a[2] + b[2]
-
-
-def _partition_loss(theta: Broadcast, blocks: Iterable[Block]) -> Iterator[LossAndGradient]:
-    zero = (0.0, np.zeros_like(theta.value))
-    yield reduce(_add, (block.loss(theta.value) for block in blocks), zero)
-
-
-def _add(a: LossAndGradient, b: LossAndGradient) -> LossAndGradient:
-    return a[0] + b[0], a[1] + b[1]
+    slots = np.arange(width + 1, dtype=np.int32)
+    loadings = pa.ListArray.from_arrays(slots * labels, theta.T.ravel())
+    return pa.table({"_model": np.full(width, model), "slot": slots[:-1], "loadings": loadings})

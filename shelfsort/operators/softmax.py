@@ -7,14 +7,18 @@ in the natural scale used here it takes a few dozen.
 
 from __future__ import annotations
 
+import io
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 MAX_ITERATIONS = 2000
 
+# The first slot holds the intercept; features start at 1.
+INTERCEPT_SLOT = 0
+
 # The penalty makes half the squared gradient a measure of how far the objective is above its
 # minimum. The search stops when that falls below this share of the objective.
 TOLERANCE = 1e-6
@@ -26,61 +30,111 @@ LossAndGradient = tuple[float, np.ndarray]
 
 @dataclass(frozen=True)
 class Block:
-    """Weighted examples as a sparse matrix: example ``i`` owns the next ``sizes[i]`` entries."""
+    """Examples as a sparse matrix: example ``i`` owns the next ``sizes[i]`` slots and values."""
 
     sizes: np.ndarray
     slots: np.ndarray
     values: np.ndarray
     targets: np.ndarray
-    weights: np.ndarray
-
-    def loss(self, theta: np.ndarray) -> LossAndGradient:
-        """The weighted log loss. ``theta`` has a row per label: coefficients, then the intercept."""
-        count, width = len(self.sizes), theta.shape[1]
+    draws: np.ndarray
+
+    @classmethod
+    def merge(cls, blocks: Iterable[Block]) -> Block:
+        """One block in the order of the draws, so that no sum depends on the order of arrival."""
+        whole = cls(*map(np.concatenate, zip(*(vars(block).values() for block in blocks))))
+        return whole.take(np.argsort(whole.draws))
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Block:
+        """The block that :meth:`to_bytes` wrote."""
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        """The block as the value of a binary column."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        return content.getvalue()
+
+    def take(self, examples: np.ndarray) -> Block:
+        """The given examples, in the given order."""
+        sizes = self.sizes[examples]
+        shifts = _starts(self.sizes)[examples] - _starts(sizes)
+        entries = np.arange(sizes.sum()) + shifts.repeat(sizes)
+        slots, values = self.slots[entries].astype(np.intp), self.values[entries]
+        return Block(sizes, slots, values, self.targets[examples], self.draws[examples])
+
+    def summary(self) -> np.ndarray:
+        """A row per label: the number of its examples, then the sum of their vectors."""
+        is_label = np.eye(self.targets.max() + 1)[:, self.targets]
+        return self._weighted_sums(is_label, self.slots.max(initial=0) + 1)
+
+    def loss(self, theta: np.ndarray, class_weights: np.ndarray) -> LossAndGradient:
+        """The weighted log loss. ``theta`` has a row per label: its intercept, then coefficients."""
         filled = self.sizes > 0
-        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
-        margins = np.repeat(theta[:, -1:], count, axis=1)
+        starts = _starts(self.sizes)[filled]
+        margins = theta[:, [INTERCEPT_SLOT]].repeat(len(self.sizes), axis=1)
         for margin, coefficients in zip(margins, theta):
             margin[filled] += np.add.reduceat(coefficients.take(self.slots) * self.values, starts)
         margins -= margins.max(axis=0)
         log_shares = margins - np.log(np.exp(margins).sum(axis=0))
 
-        truth = (self.targets, np.arange(count))
+        truth, weights = (self.targets, np.arange(len(self.sizes))), class_weights[self.targets]
         errors = np.exp(log_shares)
         errors[truth] -= 1
-        errors *= self.weights
-        gradient = np.empty_like(theta)
-        for row, error in zip(gradient, errors):
-            row[:] = np.bincount(self.slots, error.repeat(self.sizes) * self.values, width)
-        gradient[:, -1] = errors.sum(axis=1)
-        return float(-log_shares[truth] @ self.weights), gradient
+        gradient = self._weighted_sums(errors * weights, theta.shape[1])
+        return float(-log_shares[truth] @ weights), gradient
+
+    def _weighted_sums(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each row of per-example ``weights``, their total and the weighted sum of vectors."""
+        sums = np.empty((len(weights), width))
+        for row, per_example in zip(sums, weights):
+            row[:] = np.bincount(self.slots, per_example.repeat(self.sizes) * self.values, width)
+        sums[:, INTERCEPT_SLOT] = weights.sum(axis=1)
+        return sums
+
+
+def add_summaries(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The summary of two blocks, which need not span the same labels and slots."""
+    total = np.zeros(np.maximum(a.shape, b.shape))
+    for part in (a, b):
+        total[: part.shape[0], : part.shape[1]] += part
+    return total
 
 
 def minimize(
-    loss: Callable[[np.ndarray], LossAndGradient], labels: int, slots: int, examples: int, c: float
+    loss: Callable[[np.ndarray, np.ndarray], LossAndGradient], summary: np.ndarray, c: float
 ) -> np.ndarray:
-    """The ``theta`` that minimises ``c * loss`` plus half the squared coefficients."""
-    if labels == 2:
+    """The ``theta`` that minimises ``c`` times the balanced loss plus half its squared coefficients.
+
+    The search runs on centred features, and with smaller steps for the intercepts, which act on
+    every example. Neither moves the optimum, but together they save two passes in three.
+    """
+    counts = summary[:, INTERCEPT_SLOT]
+    class_weights = counts.mean() / counts
+    centre = class_weights @ summary[:, 1:] / counts.sum()
+    if len(counts) == 2:
         # Two opposite rows share one binomial coefficient between them, which halves its penalty.
         c /= 2
-    # An intercept acts on every example, so it moves in smaller steps than a gram's coefficient.
-    intercept_scale = (1 + c * examples / 200) ** -0.5
+    intercept_step = (1 + c * counts.sum() / 200) ** -0.5
 
-    def unscaled(point: np.ndarray) -> np.ndarray:
-        theta = point.reshape(labels, slots + 1).copy()
-        theta[:, -1] *= intercept_scale
+    def to_theta(point: np.ndarray) -> np.ndarray:
+        theta = point.reshape(summary.shape).copy()
+        theta[:, 0] = theta[:, 0] * intercept_step - theta[:, 1:] @ centre
         return theta
 
     def objective(point: np.ndarray) -> LossAndGradient:
-        theta = unscaled(point)
-        value, gradient = loss(theta)
-        coefficients = theta[:, :-1]
+        theta = to_theta(point)
+        value, gradient = loss(theta, class_weights)
         gradient = c * gradient
-        gradient[:, :-1] += coefficients
-        gradient[:, -1] *= intercept_scale
-        return c * value + np.einsum("ij,ij", coefficients, coefficients) / 2, gradient.ravel()
+        gradient[:, 1:] += theta[:, 1:] - gradient[:, :1] * centre
+        gradient[:, 0] *= intercept_step
+        return c * value + np.einsum("ij,ij", theta[:, 1:], theta[:, 1:]) / 2, gradient.ravel()
+
+    return to_theta(_lbfgs(objective, np.zeros(summary.size)))
+
 
-    return unscaled(_lbfgs(objective, np.zeros(labels * (slots + 1))))
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
 
 
 def _lbfgs(objective: Callable[[np.ndarray], LossAndGradient], point: np.ndarray) -> np.ndarray:

@@ -7,22 +7,22 @@ key. That is exact, because a key in which some gram repeats is left in one piec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.numbers import share
 from shelfsort.functions.sql import aggregate
-from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.corpus import DOC, Corpus, gram_counts
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
 from shelfsort.tuning import WORDWISE_CHARS
 
 TERM_WEIGHT = "if(tf = 1, 1D, 1 + ln(tf))"
 
-# Unfolds a row of ``unit_vectors`` into one row per gram.
-ENTRIES = "inline(arrays_zip(features, weights)) AS (gram, weight)"
-
 
 def smoothed_idf(documents: int | str, df: str = "df") -> str:
     """The weight of a gram that ``df`` of so many ``documents`` contain."""
@@ -41,26 +41,63 @@ def fit_vocabulary(corpus: Corpus) -> DataFrame:
     return document_frequencies(corpus).selectExpr("*", f"{smoothed_idf(corpus.size)} AS idf")
 
 
-def unit_vectors(corpus: Corpus, vocabulary: Lookup, feature: str = "gram") -> DataFrame:
-    """One row per ``_doc`` with known grams: sorted ``features``, their ``weights``, raw ``norm``.
+def gram_weights(corpus: Corpus, vocabulary: Lookup, feature: str, *keep: str) -> DataFrame:
+    """The raw ``weight`` of each ``_doc`` and gram, which the vocabulary's ``feature`` numbers.
 
-    The vocabulary's column ``feature`` names the grams. Besides the gram, the vocabulary may be
-    keyed by columns of the corpus.
+    The rows of a document lie in one partition, of bounded size, for :class:`UnitVectors` to gather.
+    A document without grams has one row of weight 0.
     """
-    grams = corpus.grams(DOC, *(name for name in vocabulary.on if name != "gram"))
-    known = vocabulary.attach(grams, *sorted({"idf", feature} - {"gram"})).where("idf IS NOT NULL")
-    gathered = aggregate(
-        known.selectExpr(DOC, f"{feature} AS feature", f"{TERM_WEIGHT} * idf AS weight"),
-        [DOC],
-        "sort_array(collect_list(struct(feature, weight))) AS entries",
-        "sqrt(sum(weight * weight)) AS norm",
-    )
-    return gathered.selectExpr(
+    groups = [name for name in vocabulary.on if name != "gram"]
+    grams = gram_counts(corpus.documents, *dict.fromkeys([DOC, *groups, *keep]), outer=True)
+    weights = vocabulary.attach(grams, "idf", feature).selectExpr(
         DOC,
-        "entries.feature AS features",
-        "transform(entries.weight, weight -> weight / norm) AS weights",
-        "norm",
+        f"coalesce({feature}, 0) AS feature",
+        f"coalesce({TERM_WEIGHT} * idf, 0) AS weight",
+        *keep,
     )
+    return weights.repartition(corpus.tasks, DOC)
+
+
+@dataclass(frozen=True)
+class UnitVectors:
+    """A partition of :func:`gram_weights` as sparse vectors, inside a task.
+
+    Gathering them here is several times cheaper than ``collect_list``, which sorts every gram row.
+    Document ``i`` is row ``i`` of ``documents`` and owns the next ``sizes[i]`` entries.
+    """
+
+    documents: pa.Table
+    sizes: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def gather(cls, batches: Iterable[pa.RecordBatch]) -> UnitVectors | None:
+        """The vectors in ``batches``, or None if the partition is empty."""
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
+            return None
+        rows = pa.Table.from_batches(filled)
+        documents = rows[DOC].to_numpy()
+        order = np.argsort(documents, kind="stable")
+        starts = np.flatnonzero(np.diff(documents[order], prepend=-1))
+        features, raw = (rows[name].to_numpy()[order] for name in ("feature", "weight"))
+        norms = np.sqrt(np.add.reduceat(raw * raw, starts))
+        sizes = np.add.reduceat(raw > 0, starts, dtype=np.intp)
+        weights = raw[raw > 0] / norms.repeat(sizes)
+        return cls(rows.take(order[starts]), sizes, features[raw > 0], weights, norms)
+
+    def column(self, name: str) -> np.ndarray:
+        """Each document's value in one of the kept columns."""
+        return self.documents[name].to_numpy()
+
+
+def unit_weights(corpus: Corpus, vocabulary: Lookup) -> DataFrame:
+    """One row per key and known ``gram``, with its ``weight`` in the key's unit-length vector."""
+    measured = with_dot_products(corpus, lambda grams: vocabulary.attach(grams, "idf"), width=0)
+    known = vocabulary.attach(gram_counts(measured, KEY, "norm"), "idf").where("idf IS NOT NULL")
+    return known.selectExpr(KEY, "gram", f"{TERM_WEIGHT} * idf / norm AS weight")
 
 
 def with_dot_products(
@@ -70,8 +107,9 @@ def with_dot_products(
     by: Sequence[str] = (),
     scale: str = "1",
 ) -> DataFrame:
-    """Add ``_dots``, the key's unit vector times each of ``width`` vectors, and ``unseen_grams``.
+    """Add ``_dots``: the key's unit vector times each of ``width`` other vectors.
 
+    Also added are ``norm``, the vector's length before scaling, and the count of ``unseen_grams``.
     ``describe`` gets rows with a ``gram`` and the corpus's columns ``by``. It adds ``idf``, null
     for a gram to ignore, and ``loadings``: the gram's value in each vector, before ``scale``.
     """
@@ -93,6 +131,7 @@ def with_dot_products(
     return corpus.join(sums).selectExpr(
         "* EXCEPT (_sums)",
         f"CAST(array({', '.join(dots)}) AS array<double>) AS _dots",
+        f"sqrt(_sums[{width}]) AS norm",
         f"bigint(coalesce(_sums[{width + 1}], 0)) AS unseen_grams",
     )
 

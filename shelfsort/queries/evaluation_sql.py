@@ -28,6 +28,7 @@ SELECT
     coalesce(avg(2 * n_correct / nullif(support + n_predicted, 0)), 0) AS f1_macro,
     accuracy >= 0.9 AS target_met
 FROM ({_tallies(pairs, f"{group},")})
+WHERE {group} IS NOT NULL
 GROUP BY {group}
 """
 

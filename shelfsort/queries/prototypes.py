@@ -13,12 +13,12 @@ from shelfsort.operators.prototypes import (
     SEMANTIC_COLUMNS,
     PrototypeScorer,
     by_label,
-    nearest_labels,
     prototype_vocabulary,
     prototype_vote,
+    top_labels,
 )
 from shelfsort.operators.refinement import refine_prototypes
-from shelfsort.operators.tfidf import ENTRIES, unit_vectors
+from shelfsort.operators.tfidf import unit_weights
 from shelfsort.queries.inputs import unique_keys
 from shelfsort.session import new_folder
 from shelfsort.sources.catalog import Catalog
@@ -49,7 +49,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key as a unit-length vector of weighted grams, one row per gram."""
     corpus = Corpus.of(unique_keys(spark, data_dir))
     scorer = PrototypeScorer.fit(corpus, Catalog(spark, data_dir).taxonomy())
-    return corpus.join(unit_vectors(corpus, scorer.vocabulary)).selectExpr(KEY, ENTRIES)
+    return unit_weights(corpus, scorer.vocabulary)
 
 
 def prototype_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def prototype_top_aisles(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus.of(unique_keys(spark, data_dir))
     aisles = Catalog(spark, data_dir).custom_taxonomy("aisle")
     similarities = PrototypeScorer.fit_for_own_keys(corpus, aisles).similarities(corpus)
-    return nearest_labels(similarities, aisles.labels, count=3)
+    return top_labels(similarities, aisles.labels, count=3)
 
 
 def prototype_refinement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ BROADCAST_BYTES = Size("spark.shelfsort.broadcastBytes", 64 << 20)
 # Keys with more text than this are scored through their distinct words.
 WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 1_000_000)
 
-# The text of the training keys in one block, which a task holds in memory as a sparse matrix.
-TRAINING_BLOCK_CHARS = Size("spark.shelfsort.trainingBlockChars", 1_000_000)
+# A model with more training text than this is fitted by distributed passes, not within one task.
+TASK_MODEL_CHARS = Size("spark.shelfsort.taskModelChars", 1_000_000)
 
 # How many of a model's grams get a coefficient of their own; rarer ones share.
 MODEL_SLOTS = Size("spark.shelfsort.modelSlots", 1 << 20)

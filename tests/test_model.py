@@ -8,7 +8,7 @@ import pytest
 from shelfsort.operators.model import TrainingSet
 from shelfsort.operators.training import cross_validate
 from shelfsort.queries import models, streams
-from shelfsort.tuning import BROADCAST_BYTES, MODEL_SLOTS, TRAINING_BLOCK_CHARS, WORDWISE_CHARS
+from shelfsort.tuning import BROADCAST_BYTES, MODEL_SLOTS, TASK_MODEL_CHARS, WORDWISE_CHARS
 from tests import brute_force as brute
 from tests.expected import grouped
 from tests.helpers import frame, run_jobs
@@ -86,7 +86,7 @@ def test_a_supervised_model_is_accurate_on_held_out_names(spark, sample_tables):
 
 
 def test_large_and_small_retailers_get_their_own_models(spark, odd_tables, expected, set_conf):
-    set_conf(TRAINING_BLOCK_CHARS.name, 1500)
+    set_conf(TASK_MODEL_CHARS.name, 1500)
     result = models.text_model_per_retailer(spark, odd_tables)
     rows = grouped((row.retailer, row) for row in result.collect())
     modes = {retailer: mode for retailer, *_, mode in expected.training_guards()}
@@ -103,12 +103,13 @@ def test_large_and_small_retailers_get_their_own_models(spark, odd_tables, expec
             assert all(row[-2:] == (None, None) for row in rows[retailer])
 
 
-def test_the_plans_for_large_inputs_reach_the_optimum(spark, expected, set_conf):
+def test_the_plans_for_large_inputs_reach_the_optimum(spark, expected, set_conf, monkeypatch):
+    monkeypatch.setattr("shelfsort.operators.corpus.MAX_CHARS_PER_TASK", 1000)
     set_conf(BROADCAST_BYTES.name, 20_000)
     set_conf(WORDWISE_CHARS.name, 0)
-    set_conf(TRAINING_BLOCK_CHARS.name, 700)
+    set_conf(TASK_MODEL_CHARS.name, 700)
     training = TrainingSet.of(frame(spark, LABELLED, expected.truth.items()), "label")
-    assert training.large
+    assert training.large_models()
     assert_optimal(training.fit().predict(training.corpus).collect(), expected.truth)
 
 
