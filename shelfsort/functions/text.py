@@ -22,8 +22,6 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A decimal number with optional sign and exponent.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-_REPEATED_GRAM = r"(?s)(?=(.[^ ].)).+?\1"
-
 
 def strip(text: str) -> str:
     """``text`` without leading and trailing Unicode white space.
@@ -93,23 +91,12 @@ def padded(text: str) -> str:
     return f"concat(' ', {fold(text)}, ' ')"
 
 
-def independent_pieces(text: str) -> str:
-    """Texts whose grams, taken together, are those of ``text`` without any in common.
-
-    They are its words if no gram repeats, which shows in the shortest grams, and else the whole.
-    That test is quadratic and seldom passed by long texts, so these stay whole untested.
-    """
-    repeats = f"{padded(text)} RLIKE {literal(_REPEATED_GRAM)}"
-    words = f"sort_array(split(lower({text}), ' '))"
-    return f"if(octet_length({text}) > 100 OR {repeats}, array({text}), {words})"
-
-
-def grams_of(text: str) -> str:
+def grams_of(text: str, sizes: Iterable[int] = GRAM_SIZES) -> str:
     """All character grams of a :func:`padded` text, with repeats.
 
     A gram may have a space at either end but none inside, so it never spans two words.
     """
-    patterns = (f"(?s)(?=(.{'[^ ]' * (size - 2)}.))." for size in GRAM_SIZES)
+    patterns = (f"(?s)(?=(.{'[^ ]' * (size - 2)}.))." for size in sizes)
     found = (f"regexp_extract_all({text}, {literal(pattern)}, 1)" for pattern in patterns)
     return f"concat({', '.join(found)})"
 

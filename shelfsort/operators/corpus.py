@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfsort.functions.numbers import run_length
 from shelfsort.functions.sql import aggregate
-from shelfsort.functions.text import grams_of, independent_pieces, padded
+from shelfsort.functions.text import GRAM_SIZES, grams_of, padded
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup, SingleRow
 from shelfsort.session import materialize_with_totals
@@ -69,8 +69,14 @@ class Corpus:
 
     @cached_property
     def pieces(self) -> DataFrame:
-        """One row per ``_doc`` and piece of its key, mostly a word; no two pieces share a gram."""
-        return self.documents.selectExpr(DOC, f"explode({independent_pieces(KEY)}) AS {KEY}")
+        """One row per ``_doc`` and piece of its key; no two pieces of a key share a gram.
+
+        The pieces are the words, unless some gram repeats, which then shows in the shortest grams.
+        """
+        shortest = f"{grams_of(padded(KEY), [min(GRAM_SIZES)])} AS shortest"
+        words = f"sort_array(split(lower({KEY}), ' '))"
+        pieces = f"if(size(array_distinct(shortest)) = size(shortest), {words}, array({KEY}))"
+        return self.documents.selectExpr("*", shortest).selectExpr(DOC, f"explode({pieces}) {KEY}")
 
     @cached_property
     def distinct_pieces(self) -> Corpus:
