@@ -58,7 +58,7 @@ def number_batches(keys: DataFrame, size: int = DEFAULT_SETTINGS.llm_batch_size)
 
 
 def build_prompts(batches: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """One row per ``batch_no`` with its ordered ``category_names``, its ``prompt`` and the parts."""
+    """Per ``batch_no``: its ordered ``category_names``, its ``prompt`` and the prompt's parts."""
     definitions = "\n".join(f"- {label}: {text}" for label, text in taxonomy.definitions.items())
     labels = ", ".join([*taxonomy.labels, OTHER])
     preamble = _INSTRUCTIONS.format(labels=labels, definitions=definitions)
@@ -83,10 +83,11 @@ def attach_answers(
 
 def keep_answers_of_candidates(votes: DataFrame, settings: Settings | str) -> DataFrame:
     """Add ``is_candidate`` and blank the answers of keys that would not have been sent."""
+    present = [name for name in ANSWER_COLUMNS if name in votes.columns]
     return votes.selectExpr(
-        f"* EXCEPT ({', '.join(ANSWER_COLUMNS)})",
+        f"* EXCEPT ({', '.join(present)})",
         f"{is_candidate(settings)} AS is_candidate",
-        *(f"if(is_candidate, {name}, NULL) AS {name}" for name in ANSWER_COLUMNS),
+        *(f"if(is_candidate, {name}, NULL) AS {name}" for name in present),
     )
 
 

@@ -10,7 +10,11 @@ from shelfsort.settings import THRESHOLDS, Settings, SettingsError
 
 MAX_TRIALS = 10_000
 
-_REPORTED = dict.fromkeys(THRESHOLDS, "double") | {"random_state": "bigint", "llm_batch_size": "int"}
+_REPORTED = {
+    **dict.fromkeys(THRESHOLDS, "double"),
+    "random_state": "bigint",
+    "llm_batch_size": "int",
+}
 _SCHEMA = ", ".join(["status string", *(f"{name} {kind}" for name, kind in _REPORTED.items())])
 
 

@@ -106,7 +106,8 @@ def _first_that_applies(votes: DataFrame, steps: list[tuple[str, str, str, str]]
     """A CASE over ``(source, condition, label, confidence)`` steps, without absent scorers."""
     absent = {scorer for scorer in ("llm", "ml") if f"{scorer}_label" not in votes.columns}
     cases = (
-        f"WHEN {condition} THEN ({label} AS label, {confidence} AS confidence, '{source}' AS source)"
+        f"WHEN {condition} "
+        f"THEN ({label} AS label, {confidence} AS confidence, '{source}' AS source)"
         for source, condition, label, confidence in steps
         if source not in absent
     )

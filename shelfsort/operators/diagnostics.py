@@ -85,19 +85,23 @@ def sweep_settings(
 ) -> DataFrame:
     """Decide under each of the ``trials``, by ``config_id``, and mark the most accurate.
 
-    The scorers run once. Only the cascade is repeated, and each task sums up its own outcomes.
+    The scorers run once. Only the cascade is repeated, and only for each distinct set of votes.
     """
     fields = ", ".join(["config_id bigint", *(f"{name} double" for name in THRESHOLDS)])
     listed = ({"config_id": number, **asdict(settings)} for number, settings in trials.items())
-    tried = votes.join(answers.selectExpr(KEY, *ANSWER_COLUMNS), KEY, "left").selectExpr(
-        "*", f"explode({records_literal(listed, fields)}) AS trial"
-    )
     sums = ", ".join(f"sum(truth_rows[{at}])" for at in range(len(LABELS)))
+    alike = aggregate(
+        votes.join(answers.selectExpr(KEY, "llm_label", "llm_confidence"), KEY, "left"),
+        list(map("_".join, product(("rule", "semantic", "llm"), ("label", "confidence")))),
+        "count(*) AS keys",
+        f"array({sums}) AS truth_rows",
+    )
+    tried = alike.selectExpr("*", f"explode({records_literal(listed, fields)}) AS trial")
     outcomes = materialize(
         aggregate(
             decide(keep_answers_of_candidates(tried, "trial"), "trial"),
             ["trial.config_id AS config_id", "super_category"],
-            "count_if(is_candidate) AS candidates",
+            "sum(if(is_candidate, keys, 0)) AS candidates",
             f"array({sums}) AS truth_rows",
         )
     )

@@ -87,7 +87,7 @@ def _with_normal_text(keys: DataFrame) -> DataFrame:
 
 
 def _cut(text: str) -> str:
-    """``text`` with a bar on both sides of each separator, so that words and separators alternate."""
+    """``text`` with bars around each separator, so that words and separators alternate."""
     return f"regexp_replace({text}, '[^a-z0-9]', '|$0|')"
 
 

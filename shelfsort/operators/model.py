@@ -27,6 +27,7 @@ from shelfsort.operators.tfidf import (
     with_dot_products,
 )
 from shelfsort.session import collect_bounded, materialize
+from shelfsort.sources.fitted import load_fitted, save_fitted
 from shelfsort.tuning import MODEL_SLOTS, TASK_MODEL_CHARS
 
 MODEL_COLUMNS = ("ml_label", "ml_confidence")
@@ -55,7 +56,8 @@ class TextModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextModel:
         """Read a model that :meth:`save` wrote."""
-        return cls.of(spark.read.parquet(folder))
+        table, _ = load_fitted(spark, folder, "model")
+        return cls.of(table)
 
     @property
     def is_trained(self) -> bool:
@@ -64,7 +66,7 @@ class TextModel:
 
     def save(self, folder: str) -> None:
         """Write vocabulary, weights and labels to ``folder``."""
-        self.grams.table.write.mode("overwrite").parquet(folder)
+        save_fitted(self.grams.table, folder, "model")
 
     def predict(self, keys: DataFrame | Corpus) -> DataFrame:
         """Add the most probable ``ml_label`` and its ``ml_confidence``; null without a model."""
@@ -132,9 +134,10 @@ class TrainingSet:
 
     def large_models(self) -> list[int]:
         """The models with too much training text for one task."""
-        table = self.census.table
-        is_large = f"{IS_TRAINABLE} AND seed_chars > {TASK_MODEL_CHARS.get(table.sparkSession)}"
-        large = table.where(is_large).selectExpr("_model")
+        limit = TASK_MODEL_CHARS.get(self.blocks.sparkSession)
+        if self.corpus.chars <= limit:
+            return []
+        large = self.census.table.where(f"{IS_TRAINABLE} AND seed_chars > {limit}").select("_model")
         return [model for (model,) in collect_bounded(large, _MAX_LARGE_MODELS, "large models")]
 
     def fit(self, c: float = 1.0) -> TextModel:

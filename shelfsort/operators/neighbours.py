@@ -33,7 +33,9 @@ _ROWS_PER_BATCH = 4096
 # Sketch distances scatter by about seven bits, so pairs get twice that benefit of the doubt.
 _SKETCH_SLACK = 14
 
-_SIGNED_SCHEMA = f"{DOC} bigint, norm double, vector binary, hashes array<int>, sketch array<bigint>"
+_SIGNED_SCHEMA = (
+    f"{DOC} bigint, norm double, vector binary, hashes array<int>, sketch array<bigint>"
+)
 _ENTRY = np.dtype([("gram", np.uint64), ("weight", np.float64)])
 
 
@@ -141,7 +143,8 @@ def _signature(vector: np.ndarray, salts: np.ndarray) -> dict:
     grams, weights = vector["gram"], vector["weight"].astype(np.float32)
     noise = _scramble(grams[:, None] ^ salts)
     # Grams race with exponential times; a gram wins as often as its squared weight says.
-    uniform = ((noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32) + 1).astype(np.float32) / 2**24
+    high_bits = (noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32)
+    uniform = (high_bits + 1).astype(np.float32) / 2**24
     winners = (np.log(uniform) / (weights * weights)[:, None]).argmax(axis=0)
     bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
     return {

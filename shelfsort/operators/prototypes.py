@@ -26,13 +26,12 @@ from shelfsort.operators.tfidf import (
     with_dot_products,
 )
 from shelfsort.session import collect_bounded, constant_frame, materialize
-from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.fitted import load_fitted, save_fitted
 from shelfsort.taxonomy import Taxonomy
 
 SEMANTIC_COLUMNS = ("semantic_label", "semantic_confidence", "semantic_similarity")
 MIN_SIMILARITY = 0.11
 
-_VOCABULARY_SCHEMA = "gram string, df bigint, idf double, loadings array<double>"
 _MAX_DISTINCT_FREQUENCIES = 10_000_000
 
 
@@ -95,18 +94,13 @@ class PrototypeScorer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PrototypeScorer:
         """Read a scorer that :meth:`save` wrote; fails if nothing was fitted there."""
-        header = Storage(spark).read_json(f"{folder}/prototypes.json")
-        if header is None:
-            raise FileNotFoundError(f"No fitted vocabulary in {folder}; fit and save one first.")
-        vocabulary = spark.read.schema(_VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
-        return cls._of(header["labels"], vocabulary, header["rare_idf"])
+        vocabulary, details = load_fitted(spark, folder, "vocabulary")
+        return cls._of(details["labels"], vocabulary, details["rare_idf"])
 
     def save(self, folder: str) -> None:
-        """Write vocabulary and prototypes to ``folder``. The header comes last and marks success."""
+        """Write vocabulary and prototypes to ``folder``."""
         table = self.vocabulary.table
-        table.write.mode("overwrite").parquet(f"{folder}/vocabulary")
-        header = {"labels": self.labels, "rare_idf": self.rare_idf}
-        Storage(table.sparkSession).write_json(f"{folder}/prototypes.json", header)
+        save_fitted(table, folder, "vocabulary", labels=self.labels, rare_idf=self.rare_idf)
 
     def similarities(self, keys: DataFrame | Corpus) -> DataFrame:
         """Add ``similarities``, an array in label order, with ``norm`` and ``unseen_grams``."""

@@ -29,7 +29,8 @@ def read_replies(replies: DataFrame) -> DataFrame:
     Spark's parser stops after one value, so the span is parsed as the head of a two-element array:
     the end mark is reached only if nothing follows the object.
     """
-    framed = f"""from_json('[' || _span || ',"' || md5(_span) || '"]', 'array<string>', {_STRICT})"""
+    with_mark = """concat('[', _span, ',"', md5(_span), '"]')"""
+    framed = f"from_json({with_mark}, 'array<string>', {_STRICT})"
     texts = f"from_json(_span, 'items array<string>', {_STRICT}).items"
     # Read as text, an item that is a string loses its quotes and could pass for an object.
     suspect = f"if(_span RLIKE {literal(_QUOTED_BRACE)}, _span, NULL)"

@@ -147,7 +147,7 @@ def changed_by_dictionary(votes: DataFrame, taxonomy: Taxonomy, dictionary: Data
 
 
 def stratified_sample(keys: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """Up to ``size`` keys per stratum, repeatably, with the ``sample_weight`` that each stands for."""
+    """Up to ``size`` keys per stratum, drawn repeatably, each with its ``sample_weight``."""
     drawn = in_random_order(keys, [stratum], seed).where(f"position < {size}")
     return drawn.selectExpr(
         "* EXCEPT (position)", f"stratum_keys / least(stratum_keys, {size}) AS sample_weight"

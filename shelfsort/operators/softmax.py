@@ -69,7 +69,7 @@ class Block:
         return self._weighted_sums(is_label, self.slots.max(initial=0) + 1)
 
     def loss(self, theta: np.ndarray, class_weights: np.ndarray) -> LossAndGradient:
-        """The weighted log loss. ``theta`` has a row per label: its intercept, then coefficients."""
+        """The weighted log loss. ``theta`` has a row per label: intercept, then coefficients."""
         filled = self.sizes > 0
         starts = _starts(self.sizes)[filled]
         margins = theta[:, [INTERCEPT_SLOT]].repeat(len(self.sizes), axis=1)
@@ -104,7 +104,7 @@ def add_summaries(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def minimize(
     loss: Callable[[np.ndarray, np.ndarray], LossAndGradient], summary: np.ndarray, c: float
 ) -> np.ndarray:
-    """The ``theta`` that minimises ``c`` times the balanced loss plus half its squared coefficients.
+    """The ``theta`` with the least ``c`` times balanced loss plus half its squared coefficients.
 
     The search runs on centred features, and with smaller steps for the intercepts, which act on
     every example. Neither moves the optimum, but together they save two passes in three.

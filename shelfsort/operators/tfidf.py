@@ -44,7 +44,7 @@ def fit_vocabulary(corpus: Corpus) -> DataFrame:
 def gram_weights(corpus: Corpus, vocabulary: Lookup, feature: str, *keep: str) -> DataFrame:
     """The raw ``weight`` of each ``_doc`` and gram, which the vocabulary's ``feature`` numbers.
 
-    The rows of a document lie in one partition, of bounded size, for :class:`UnitVectors` to gather.
+    A document's rows lie in one partition, of bounded size, for :class:`UnitVectors` to gather.
     A document without grams has one row of weight 0.
     """
     groups = [name for name in vocabulary.on if name != "gram"]

@@ -65,7 +65,7 @@ class LoggedAnswers:
         return newest_answers(parse_answers(self.validate(folder), "received_at", labels=labels))
 
     def validate(self, folder: str) -> DataFrame:
-        """The status of each batch. Unusable ones go to ``folder/quarantine`` with their replies.
+        """The status of each batch. Unusable ones go to the folder's quarantine.
 
         In strict mode an invalid or failed batch then raises :class:`AnnotationError`.
         """
@@ -75,11 +75,11 @@ class LoggedAnswers:
         )
         unusable = status.where("status IN ('orphan', 'invalid', 'failed')")
         set_aside = unusable.selectExpr("batch_id", "status", "category_names")
-        quarantine = f"{folder}/quarantine"
-        set_aside.join(self.replies.distinct(), "batch_id").write.parquet(quarantine, "overwrite")
+        quarantine = reply_quarantine(status.sparkSession, folder)
+        quarantine.replace(set_aside.join(self.replies.distinct(), "batch_id"))
         if self.strict and totals["unusable"]:
             raise AnnotationError(
-                f"{totals['unusable']} batches have no usable reply; see {quarantine}."
+                f"{totals['unusable']} batches have no usable reply; see {quarantine.folder}."
             )
         return status
 
@@ -188,6 +188,12 @@ class LiveAnswers:
                 time.sleep(max(0.0, next_turn - time.monotonic()))
 
 
+def reply_quarantine(spark: SparkSession, folder: str) -> BatchTable:
+    """The orphan, invalid and failed batches of a run, with a row for each of their replies."""
+    schema = f"status string, category_names array<string>, {SCHEMAS['annotation_replies']}"
+    return BatchTable(spark, f"{folder}/quarantine", schema)
+
+
 def answer_store(spark: SparkSession, folder: str) -> BatchTable:
     """A table of each key's newest answer. Loads may come in any order, and more than once."""
     return BatchTable(spark, folder, _STORE_SCHEMA, merge=newest_answers)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.numbers import month_start
-from shelfsort.functions.sql import aggregate, literals
+from shelfsort.functions.sql import aggregate
 from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.decision import DECISION_COLUMNS, decide, label_rows
 from shelfsort.operators.keys import KEY, count_keys
@@ -16,21 +17,23 @@ from shelfsort.operators.rules import rule_vote
 from shelfsort.session import collect_bounded, materialize
 from shelfsort.settings import DEFAULT_SETTINGS, Settings
 from shelfsort.sources.batch_table import BatchTable
+from shelfsort.sources.files import write_table
 from shelfsort.taxonomy import Taxonomy
 
 _STORE_SCHEMA = (
     "category_key string, first_month date, last_month date, n_rows bigint, "
     "super_category string, super_category_confidence double, super_category_source string"
 )
+_DECISION = f"struct({', '.join(DECISION_COLUMNS)})"
 _MAX_MONTHS = 120_000
 
 
 @dataclass(frozen=True)
 class MonthlyBackfill:
-    """Classified rows in ``folder/rows``, partitioned by month, and decided keys in ``folder/keys``.
+    """Keeps classified rows in ``folder/rows``, by month, and decided keys in ``folder/keys``.
 
-    A step writes the rows of its months, then upserts their keys and records the months in a single
-    commit. A restart repeats only the step that was cut short.
+    A month's rows are written first. Then a single commit upserts its keys and records it as
+    finished, so a restart carries on with the month that was cut short.
     """
 
     spark: SparkSession
@@ -47,53 +50,54 @@ class MonthlyBackfill:
         """The first days of the months that need not be loaded again."""
         return self.store.tags()
 
-    def run(self, rows: DataFrame, months_per_step: int = 12) -> None:
+    def run(self, rows: DataFrame, months_scored_together: int = 12) -> None:
         """Load all unfinished months of ``received_at``, oldest first.
 
-        Each month has its own document frequencies, so the months of a step are scored side by
-        side. Their number changes no result, only how much work a stop can lose.
+        Each month has its own document frequencies, so several can be scored side by side in one
+        job. How many are changes no result.
         """
+        starts = rows.selectExpr(f"string({month_start('received_at')})").distinct()
+        months = {month for (month,) in collect_bounded(starts, _MAX_MONTHS, "months")}
+        for due in batched(sorted(months - set(self.finished_months())), months_scored_together):
+            delivered = rows.where(" OR ".join(map(_received_in, due)))
+            keys = materialize(self._decide(delivered))
+            labelled = label_rows(delivered, _merge(keys), "category_name")
+            for month in due:
+                own = labelled.where(_received_in(month))
+                write_table(own, f"{self.folder}/rows/month={month}", kind="parquet")
+                self.store.write(keys.where(f"first_month = '{month}'"), tags=[month])
+
+    def _decide(self, rows: DataFrame) -> DataFrame:
+        """A store row per month and key, with the decision of the key's first month."""
         dated = rows.selectExpr("*", f"{month_start('received_at')} AS month")
-        months = collect_bounded(dated.selectExpr("month").distinct(), _MAX_MONTHS, "months")
-        due = sorted({row.month.isoformat() for row in months} - set(self.finished_months()))
-        for start in range(0, len(due), months_per_step):
-            self._load(dated, due[start : start + months_per_step])
-
-    def _load(self, dated: DataFrame, months: list[str]) -> None:
-        # The plain range on received_at is what lets the scan skip the files of other months.
-        rows = dated.where(
-            f"received_at >= timestamp_ntz '{months[0]}'"
-            f" AND received_at < timestamp_ntz '{months[-1]}' + INTERVAL 1 MONTH"
-            f" AND month IN ({literals(months)})"
-        )
-        keys = materialize(self._decide(count_keys(rows, by=["month"])))
-        label_rows(rows, keys, "category_name").write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(f"{self.folder}/rows", mode="overwrite", partitionBy="month")
-        self.store.write(keys, tags=months)
-
-    def _decide(self, monthly_keys: DataFrame) -> DataFrame:
-        """Store rows for these months: known keys keep their decision, new ones get their first."""
-        known = self.store.read().selectExpr(KEY, *DECISION_COLUMNS)
-        is_new = f"super_category IS NULL AND month = min(month) OVER (PARTITION BY {KEY})"
-        corpus = Corpus.of(
-            monthly_keys.join(known, KEY, "left").selectExpr(
-                "*", "month AS first_month", "month AS last_month", f"{is_new} AS is_new"
-            )
-        )
+        known = self.store.read().selectExpr(KEY, f"{_DECISION} AS known")
+        is_new = f"known IS NULL AND month = min(month) OVER (PARTITION BY {KEY}) AS is_new"
+        keys = count_keys(dated, by=["month"]).join(known, KEY, "left")
+        corpus = Corpus.of(keys.selectExpr("*", is_new))
+
         votes = prototype_vote(corpus, self.taxonomy, within="month", only="is_new")
-        new = decide(rule_vote(votes.drop(*DECISION_COLUMNS), self.taxonomy), self.settings)
-        seen = corpus.keys.where("NOT is_new")
-        return _merge(seen.unionByName(new.selectExpr(*seen.columns)))
+        new = decide(rule_vote(votes, self.taxonomy), self.settings)
+        return corpus.keys.join(new.selectExpr(KEY, f"{_DECISION} AS new"), KEY, "left").selectExpr(
+            KEY,
+            "month AS first_month",
+            "month AS last_month",
+            "n_rows",
+            *(f"coalesce(known, new).{name} AS {name}" for name in DECISION_COLUMNS),
+        )
+
+
+def _received_in(month: str) -> str:
+    """A plain range, which lets the scan skip the files of other months."""
+    start = f"timestamp_ntz '{month}'"
+    return f"(received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH)"
 
 
 def _merge(keys: DataFrame) -> DataFrame:
-    """All rows of a key that carry a decision carry the same one."""
+    """All rows of a key carry the same decision."""
     return aggregate(
         keys,
-        [KEY],
+        [KEY, *DECISION_COLUMNS],
         "min(first_month) AS first_month",
         "max(last_month) AS last_month",
         "sum(n_rows) AS n_rows",
-        *(f"max({name}) AS {name}" for name in DECISION_COLUMNS),
     )

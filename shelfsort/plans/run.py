@@ -21,6 +21,7 @@ from shelfsort.session import collect_bounded, run_concurrently
 from shelfsort.settings import Settings
 from shelfsort.sources.artifacts import Artifacts
 from shelfsort.sources.files import (
+    check_replaceable,
     default_output_path,
     format_of,
     read_table,
@@ -166,6 +167,7 @@ def _check_paths(spark: SparkSession, input_path: str, output_path: str, artifac
     nested = [*permutations((source, output)), (records, output)]
     if any(inner.startswith(outer) for inner, outer in nested):
         raise ValueError(f"The output {output_path} overlaps the input or holds the artifacts.")
+    check_replaceable(spark, output_path)
 
 
 def _read_input(

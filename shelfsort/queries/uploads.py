@@ -31,7 +31,7 @@ def infer_category_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all good uploads, each file classified on its own and written with its cells."""
+    """The records of all good uploads, classified file by file and written with their cells."""
     catalog = Catalog(spark, data_dir)
     uploads = classify_uploads(catalog.table("category_files"), catalog.taxonomy())
     folder = new_folder(spark, "uploads")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ class BatchTable:
     Data is written first and the manifest replaced last, so a stopped write leaves the table as it
     was. With ``merge``, a write is an upsert: it stores only its own rows, and reading merges them
     with the rest by key. Every ``compact_after`` batches the merged state is written out, which
-    keeps reads short. Superseded folders are left in place as history.
+    keeps reads short. Superseded folders stay in place, so read it only through this class.
 
     Attributes:
         folder: Where the table lies.
@@ -63,8 +64,7 @@ class BatchTable:
         """Write the merged state as one part, in place of all parts so far."""
         manifest = self._manifest()
         if len(manifest["parts"]) > 1:
-            part = f"merged-{manifest['last_batch']}"
-            self.read().write.mode("overwrite").parquet(f"{self.folder}/{part}")
+            part = self._write_part(self.read(), f"merged-{manifest['last_batch']}")
             Storage(self.spark).write_json(self._manifest_path, manifest | {"parts": [part]})
 
     def _commit(
@@ -78,12 +78,17 @@ class BatchTable:
         batch = manifest["last_batch"] + 1 if batch is None else batch
         if batch <= manifest["last_batch"]:
             return manifest["parts"]
-        parts = [*kept, f"batch={batch}"]
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{parts[-1]}")
+        parts = [*kept, self._write_part(rows, f"batch-{batch}")]
         record = {"last_batch": batch, "parts": parts, "tags": [*manifest["tags"], *tags]}
         Storage(self.spark).write_json(self._manifest_path, record)
         return parts
 
+    def _write_part(self, rows: DataFrame, name: str) -> str:
+        """Every attempt gets a folder of its own, so it never meets what a stopped one left."""
+        part = f"{name}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.folder}/{part}")
+        return part
+
     def _manifest(self) -> dict:
         stored = Storage(self.spark).read_json(self._manifest_path)
         return stored or {"last_batch": -1, "parts": [], "tags": []}

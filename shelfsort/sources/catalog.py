@@ -43,7 +43,7 @@ SCHEMAS = {
 
 # A taxonomy becomes part of the query plan. Longer keyword lists are passed as dictionary tables.
 MAX_LABELS = 1_000
-MAX_RULES = 10_000
+MAX_RULES = 500
 MAX_KEYWORDS = 100_000
 
 _STOP_RULES = {"stop_name": "lower_name", "stop_word": "word"}

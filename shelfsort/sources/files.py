@@ -6,8 +6,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfsort.functions.sql import literals, quoted
+from shelfsort.sources.filesystem import Storage
 from shelfsort.sources.workbooks import read_workbooks, write_workbooks
 
 FORMATS = {".parquet": "parquet", ".csv": "csv", ".xlsx": "workbook", ".xls": "workbook"}
@@ -26,6 +28,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's default would cut times to milliseconds.
+_CSV_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 # A mark that no text holds. With it as the null value, a quoted empty field stays empty text.
 _CSV_NULL = "\uffff\ufffe"
 
@@ -53,23 +61,30 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     kind = format_of(path)
     if kind == "workbook":
         return read_workbooks(spark, path)
-    reader = spark.read.schema(schema) if schema else spark.read
-    if kind == "parquet":
-        return reader.parquet(path)
-    return reader.options(**_CSV_DIALECT).csv(
-        path, multiLine=True, enforceSchema=False, nullValue=_CSV_NULL
-    )
+    if kind == "csv":
+        return _read_csv(spark, path, schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is a folder that holds anything but the parts of an earlier table."""
+    storage = Storage(spark)
+    if storage.is_folder(path):
+        for name in storage.sizes_in(path):
+            if not name.startswith(("part-", "_", ".")):
+                raise ValueError(f"Will not replace {path}: it holds {name}, which no run wrote.")
 
-def write_table(rows: DataFrame, path: str) -> None:
+
+def write_table(rows: DataFrame, path: str, kind: str | None = None) -> None:
     """Write a folder of files, creating its parents and replacing an earlier table."""
-    kind = format_of(path)
+    kind = kind or format_of(path)
+    check_replaceable(rows.sparkSession, path)
     if kind == "workbook":
         write_workbooks(rows, path)
     elif kind == "parquet":
         rows.write.mode("overwrite").parquet(path)
     else:
-        rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+        rows.write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMES).csv(path)
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:
@@ -87,3 +102,27 @@ def with_missing_as_null(rows: DataFrame, *columns: str | None) -> DataFrame:
     """Turn missing-value tokens into nulls in those of ``columns`` that hold text."""
     texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
     return rows.withColumns({name: F.expr(null_if_missing(quoted(name))) for name in texts})
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Short records are padded, but a record that would lose a value fails the job.
+
+    Spark itself either fails on both, or silently drops surplus fields and unparsable values.
+    """
+    reader = spark.read.options(
+        **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_CSV_NULL
+    )
+    fields = (StructType.fromDDL(schema) if schema else reader.csv(path).schema).fields
+    rows = reader.csv(
+        path, StructType([*fields]).add("_odd", "string"), columnNameOfCorruptRecord="_odd"
+    )
+    names = [quoted(field.name) for field in fields]
+    as_text = ", ".join(f"field_{at} string" for at in range(len(names) + 1))
+    cells = f"""from_csv(_odd, '{as_text}', map('escape', '"'))"""
+    losses = " OR ".join(
+        f"({name} IS NULL AND cells.field_{at} NOT IN ({literals(MISSING_VALUE_TOKENS)}))"
+        for at, name in enumerate([*names, "NULL"])
+    )
+    lost = f"exists(array({cells}), cells -> {losses})"
+    refusal = "raise_error('This CSV record does not fit the columns: ' || _odd)"
+    return rows.where(f"if(_odd IS NOT NULL AND {lost}, {refusal}, true)").drop("_odd")

@@ -22,10 +22,10 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def exists(self, path: str) -> bool:
-        """Whether there is a file or folder at ``path``."""
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
         system, location = self._locate(path)
-        return system.exists(location)
+        return system.isDirectory(location)
 
     def sizes_in(self, folder: str) -> dict[str, int]:
         """The size in bytes of each entry directly inside ``folder``, by name."""

@@ -23,7 +23,7 @@ class Size:
 BROADCAST_BYTES = Size("spark.shelfsort.broadcastBytes", 64 << 20)
 
 # Keys with more text than this are scored through their distinct words.
-WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 1_000_000)
+WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 3_000_000)
 
 # A model with more training text than this is fitted by distributed passes, not within one task.
 TASK_MODEL_CHARS = Size("spark.shelfsort.taskModelChars", 1_000_000)

@@ -38,8 +38,9 @@ def words(text):
 def stands_alone(term, text):
     framed = f" {text} "
     return term in text and any(
-        text.startswith(term, at) and not (framed[at].isalnum() or framed[at + len(term) + 1].isalnum())
+        not (framed[at].isalnum() or framed[at + len(term) + 1].isalnum())
         for at in range(len(text))
+        if text.startswith(term, at)
     )
 
 
@@ -214,8 +215,8 @@ def optimal_model(examples, c=1.0):
     coefficients = rows.T @ state[:-1]
 
     def vote(text):
-        probabilities = shares(features(text) @ coefficients + state[-1])
-        return Vote(names[probabilities.argmax()], probabilities.max(), dict(zip(names, probabilities)))
+        chances = shares(features(text) @ coefficients + state[-1])
+        return Vote(names[chances.argmax()], chances.max(), dict(zip(names, chances)))
 
     return vote
 
@@ -236,8 +237,8 @@ def reply_answers(items, count):
         index = _number(item.get("index"), re.compile(r"[+-]?[0-9]+"), 0)
         confidence = sorted([0.0, _number(item.get("confidence"), DECIMAL, 0.5), 1.0])[1]
         if 1 <= int(index) <= count:
-            rationale = (item.get("rationale") or "").strip()
-            answers[int(index)] = Vote(label(str(item.get("label"))), round(confidence, 4), rationale)
+            named, rationale = label(str(item.get("label"))), item.get("rationale") or ""
+            answers[int(index)] = Vote(named, round(confidence, 4), rationale.strip())
     return answers
 
 

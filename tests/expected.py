@@ -193,7 +193,9 @@ class ScorerResults(Facts):
         return [(key, *brute.rule_vote(key, self.aisles)) for key in self.keys]
 
     def keyword_bootstrapping(self):
-        known = {k: (rule.label, 0) for k, (rule, _) in self.votes.items() if rule.confidence >= 0.58}
+        known = {
+            key: (rule.label, 0) for key, (rule, _) in self.votes.items() if rule.confidence >= 0.58
+        }
         for step in range(1, 11):
             uses = grouped((word, known[key][0]) for key in known for word in brute.words(key))
             pointers = {
@@ -379,7 +381,8 @@ class DecisionResults(Facts):
 class AnnotationResults(Facts):
     def annotation_reply_status(self):
         for batch_id, (status, tries, used, items, _) in self.batches.items():
-            yield batch_id, status, tries, used and used.attempt, None if items is None else len(items)
+            n_items = None if items is None else len(items)
+            yield batch_id, status, tries, used and used.attempt, n_items
 
     def annotation_parse(self):
         return self.answers

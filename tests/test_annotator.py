@@ -16,6 +16,7 @@ from shelfsort import (
     Settings,
 )
 from shelfsort.operators.annotation import Request
+from shelfsort.plans.annotate import reply_quarantine
 from shelfsort.queries.annotation import annotation_prompts
 from shelfsort.sources.hosted_annotator import API_KEY_VARIABLE
 from tests import brute_force as brute
@@ -68,7 +69,7 @@ def test_only_unreadable_replies_are_retried_after_growing_pauses(spark, tmp_pat
     calls = calls_in(tmp_path / "log")
     assert [call[:2] for call in calls] == [(0, 1), (1, 1), (1, 2), (2, 1), (3, 1), (3, 2), (3, 3)]
     assert calls[-1][2] - calls[-2][2] >= 1.0
-    quarantine = spark.read.parquet(f"{tmp_path}/run/quarantine").select("status", "response")
+    quarantine = reply_quarantine(spark, f"{tmp_path}/run").read().select("status", "response")
     assert_rows(quarantine, [("invalid", "{}"), *[("failed", "busy")] * 3])
 
 
@@ -102,8 +103,9 @@ def test_strict_mode_fails_after_writing_the_quarantine(spark, catalog, expected
     logs = [catalog.table("annotation_requests"), catalog.table("annotation_replies")]
     with pytest.raises(AnnotationError, match="no usable reply"):
         LoggedAnswers(*logs, strict=True).validate(str(tmp_path))
-    wanted = [row[:2] for row in expected.annotation_reply_status() if row[1] not in ("ok", "pending")]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    statuses = expected.annotation_reply_status()
+    wanted = [row[:2] for row in statuses if row[1] not in ("ok", "pending")]
+    quarantine = reply_quarantine(spark, str(tmp_path)).read()
     assert_rows(quarantine.select("batch_id", "status").distinct(), wanted)
 
 

@@ -3,9 +3,11 @@
 import csv
 import io
 import zipfile
+from codecs import BOM_UTF8
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfsort.operators.keys import find_category_column
 from shelfsort.sources.files import read_table, write_table
@@ -17,7 +19,9 @@ from tests.made_up import ODD_NAMES
 SCHEMA = "id bigint, name string, last string"
 
 # Made-up texts that are deliberately awkward for CSV and XML.
-AWKWARD = ["a\rb", "a\r\nb", "end\r", "\n", '"', '""', "\\", '\\"', ",", "#1", "_x0041_", "<&>", "007"]
+AWKWARD = [
+    "a\rb", "a\r\nb", "end\r", "\n", '"', '""', "\\", '\\"', ",", "#1", "_x0041_", "<&>", "007",
+]
 ROWS = [(at, text, text) for at, text in enumerate([*ODD_NAMES, *AWKWARD])]
 
 
@@ -36,6 +40,37 @@ def test_an_empty_table_keeps_its_header(spark, tmp_path, name):
     assert empty.columns == ["id", "name", "last"] and empty.isEmpty()
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv" / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="notes.txt"):
+        write_table(spark.range(1), f"{tmp_path}/t.csv")
+    assert (tmp_path / "t.csv" / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("schema", [None, "name string, units string"])
+def test_csv_as_spreadsheet_programs_export_it_is_understood(spark, tmp_path, schema):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv" / "a.csv").write_bytes(BOM_UTF8 + '"name",units\r\nThé,1\r\n\r\n'.encode())
+    (tmp_path / "t.csv" / "b.csv").write_bytes('name,units\n"緑茶\n",2\nMop\n'.encode())
+    table = read_table(spark, f"{tmp_path}/t.csv", schema)
+    assert table.columns == ["name", "units"]
+    assert_rows(table, [("Thé", "1"), ("緑茶\n", "2"), ("Mop", None)])
+
+
+@pytest.mark.parametrize("record", ["Mop,1,surplus", "Mop,many"])
+def test_a_csv_record_that_would_lose_a_value_is_refused(spark, tmp_path, record):
+    (tmp_path / "t.csv").write_text(f'name,units\nTea,N/A\n"a,\nb"\n\n{record}\n')
+    with pytest.raises(PySparkException, match=f"does not fit the columns:\\s+{record}"):
+        read_table(spark, f"{tmp_path}/t.csv", "name string, units int").count()
+
+
+def test_times_keep_their_microseconds_in_csv(spark, tmp_path):
+    moment = spark.sql("SELECT timestamp_ntz '2025-01-02 03:04:05.678901' AS at")
+    write_table(moment, f"{tmp_path}/t.csv")
+    assert_rows(read_table(spark, f"{tmp_path}/t.csv", "at timestamp_ntz"), moment.collect())
+
+
 def test_other_programs_read_the_csv_alike(spark, tmp_path):
     write_table(frame(spark, SCHEMA, ROWS), f"{tmp_path}/t.csv")
     with open(next(tmp_path.glob("t.csv/part-*")), newline="", encoding="utf-8") as file:
@@ -44,14 +79,15 @@ def test_other_programs_read_the_csv_alike(spark, tmp_path):
 
 def test_workbooks_are_matched_by_header_and_keep_their_types(spark, tmp_path):
     day = datetime(2025, 3, 4, 5, 6, 7)
+    header = ["name", "units", "on", "mixed"]
     sheets = {
-        "a.xlsx": [["name", "units", "on", "mixed"], ["Tea", 1, day, 5], [], ["Mop", 2, None, True]],
+        "a.xlsx": [header, ["Tea", 1, day, 5], [], ["Mop", 2, None, True]],
         "b.xlsx": [["name", "mixed", "units", None], ["Kite", "x", 0.5, False]],
     }
     (tmp_path / "in.xlsx").mkdir()
     for name, rows in sheets.items():
         (tmp_path / "in.xlsx" / name).write_bytes(write_sheet(rows))
-    table = read_table(spark, f"{tmp_path}/in.xlsx").select("name", "units", "on", "mixed", "column_4")
+    table = read_table(spark, f"{tmp_path}/in.xlsx").select(*header, "column_4")
     wanted = [("Tea", 1.0, day, "5", None), ("Mop", 2.0, None, "True", None)]
     assert_rows(table, [*wanted, ("Kite", 0.5, None, "x", False)])
     assert read_table(spark, f"{tmp_path}/in.xlsx/b.xlsx").count() == 1
@@ -71,11 +107,12 @@ def test_a_sheet_as_spreadsheet_programs_write_it_is_understood():
             <si><r><t>Ice </t></r><r><t>Cream</t></r></si></sst>""",
         "xl/styles.xml": """<styleSheet xmlns="m"><numFmts>
             <numFmt numFmtId="164" formatCode="yyyy"/><numFmt numFmtId="165" formatCode="[Red]0"/>
-            </numFmts><cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+            </numFmts><cellXfs><xf/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+            </styleSheet>""",
         "xl/first.xml": """<worksheet xmlns="m"><sheetData>
             <row><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>
-            <row><c s="1"><v>1.5</v></c><c s="2"><f>1+1</f><v>2</v></c><c t="e"><v>#N/A</v></c></row>
-            </sheetData></worksheet>""",
+            <row><c s="1"><v>1.5</v></c><c s="2"><f>1+1</f><v>2</v></c>
+            <c t="e"><v>#N/A</v></c></row></sheetData></worksheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -19,7 +19,7 @@ def assert_finds_near_best(result, truth, queries):
         assert label == truth[neighbour]
         assert 0.7 <= similarity == pytest.approx(brute.dot(vectors[key], vectors[neighbour]))
     best = {key: max(brute.dot(vectors[key], vectors[other]) for other in truth) for key in queries}
-    is_found = [found.get(key, 0) >= cosine - 0.05 for key, cosine in best.items() if cosine >= 0.75]
+    is_found = [found.get(key, 0) >= top - 0.05 for key, top in best.items() if top >= 0.75]
     assert len(is_found) >= 10 and sum(is_found) >= 0.9 * len(is_found)
 
 

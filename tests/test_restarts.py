@@ -130,7 +130,7 @@ def test_a_stopped_backfill_resumes_without_redoing_months(
     january = set(tmp_path.glob("rows/month=2025-01-01/*"))
     stop_once(backfill.store.folder)
     with pytest.raises(InterruptedError):
-        backfill.run(rows, months_per_step=1)
+        backfill.run(rows, months_scored_together=1)
     assert backfill.finished_months() == ["2025-01-01"]
     backfill.run(rows)
     backfill.run(rows)
@@ -145,8 +145,8 @@ def test_a_stopped_backfill_resumes_without_redoing_months(
     assert_rows(spark.read.parquet(f"{tmp_path}/rows"), labelled)
 
 
-def test_answers_may_be_loaded_in_any_order_and_twice(spark, catalog, expected, tmp_path, stop_once):
-    batches = reply_status(catalog.table("annotation_requests"), catalog.table("annotation_replies"))
+def test_answers_load_in_any_order_and_twice(spark, catalog, expected, tmp_path, stop_once):
+    batches = reply_status(*map(catalog.table, ["annotation_requests", "annotation_replies"]))
     answers = parse_answers(batches, "received_at").checkpoint()
     store = answer_store(spark, str(tmp_path))
     store.write(answers.where("month(received_at) = 3"))

@@ -24,7 +24,13 @@ from tests.brute_force import NO_VOTE, Vote
 from tests.expected import counted
 from tests.helpers import assert_rows, frame, run_jobs
 
-SHEET = "id,note,Category,truth\n1,,Tea,drink\n2,,Pet Food,toys\n3,NA,N/A,food\n4,, ,food\n5,,Soap,NA\n"
+SHEET = """id,note,Category,truth
+1,,Tea,drink
+2,,Pet Food,toys
+3,NA,N/A,food
+4,, ,food
+5,,Soap,NA
+"""
 
 
 def assert_follows_cascade(names, predictions, decisions):
@@ -33,7 +39,8 @@ def assert_follows_cascade(names, predictions, decisions):
     assert len(outcomes) == len(dict(outcomes))
     for key, (label, confidence, source) in outcomes:
         if source == "ml":
-            assert confidence >= 0.57 and decisions[key].detail in ("rule_low_conf", "fallback_other")
+            assert confidence >= 0.57
+            assert decisions[key].detail in ("rule_low_conf", "fallback_other")
         else:
             assert (label, confidence, source) == decisions.get(key, NO_VOTE)
 
