@@ -55,7 +55,7 @@ class Corpus:
         """How many tasks share the work on the text."""
         cores = self.stored.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, self.chars // MIN_CHARS_PER_TASK)
-        return max(1, worthwhile, math.ceil(self.chars / MAX_CHARS_PER_TASK))
+        return max(2, worthwhile, math.ceil(self.chars / MAX_CHARS_PER_TASK))
 
     @cached_property
     def keys(self) -> DataFrame:

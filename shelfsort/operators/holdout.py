@@ -6,14 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import aggregate, columns_of
+from shelfsort.functions.sql import aggregate, columns_of, literals
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.ordering import in_random_order
 
 MIN_SEEDS = 12
 MIN_SEEDS_FOR_HOLDOUT = 20
 HOLDOUT_SHARE = 0.2
-IS_TRAINABLE = "train_mode IN ('holdout', 'fit_all')"
+TRAINING_MODES = ("holdout", "fit_all")
+IS_TRAINABLE = f"train_mode IN ({literals(TRAINING_MODES)})"
 
 
 def label_census(

@@ -42,12 +42,23 @@ def with_hits(
 
 
 def _hits_in_place(keys: DataFrame, entries: list[dict], labels: Sequence[str]) -> DataFrame:
-    """Filter the constant list for each key. A cheap substring test rules out most entries."""
-    lowered = (entry | {"stem": entry["keyword"].lower()} for entry in entries if entry["keyword"])
-    known = records_literal(lowered, f"{DICTIONARY_SCHEMA}, stem string")
+    """Test each key against the entries that start like one of its words.
+
+    The constant list is indexed by first character, and a cheap substring test goes first.
+    """
+    by_initial: list[list[dict]] = [[] for _ in range(128)]
+    for entry in entries:
+        if (stem := entry["keyword"].lower()) and stem.isascii():
+            by_initial[ord(stem[0])].append(entry | {"stem": stem})
+    index = records_literal(
+        ({"entries": listed} for listed in by_initial),
+        f"entries array<struct<{DICTIONARY_SCHEMA}, stem string>>",
+    )
+    initials = "array_distinct(regexp_extract_all(normal_text, '(?<![a-z0-9]).', 0))"
     is_whole = f"contains('|' || {_cut('normal_text')} || '|', '|' || {_cut('form')} || '|')"
     is_hit = f"contains(normal_text, e.stem) AND exists({_forms('e.stem')}, form -> {is_whole})"
-    hits = f"sort_array(transform(filter({known}, e -> {is_hit}), e -> {_hit('e', labels)}))"
+    found = f"transform({initials}, c -> filter({index}[ascii(c)].entries, e -> {is_hit}))"
+    hits = f"sort_array(transform(flatten({found}), e -> {_hit('e', labels)}))"
     return _with_normal_text(keys).selectExpr("*", unpack(f"struct({hits})", "hits"))
 
 

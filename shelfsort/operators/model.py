@@ -15,7 +15,13 @@ from shelfsort.functions.numbers import arg_max, round4
 from shelfsort.functions.sql import columns_of, unpack
 from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.evaluation import score_labels
-from shelfsort.operators.holdout import IS_TRAINABLE, MIN_SEEDS, label_census, with_split
+from shelfsort.operators.holdout import (
+    IS_TRAINABLE,
+    MIN_SEEDS,
+    TRAINING_MODES,
+    label_census,
+    with_split,
+)
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup, SingleRow, per_group
 from shelfsort.operators.regression import fit_regressions, pack_blocks
@@ -34,6 +40,7 @@ MODEL_COLUMNS = ("ml_label", "ml_confidence")
 METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples")
 
 _SLOT_LANES = 64
+_MAX_SHARE_IN_ONE_TASK = 0.25
 _MAX_LARGE_MODELS = 100_000
 
 
@@ -99,6 +106,7 @@ class TrainingSet:
         census: The :func:`label_census` of each group, which it numbers as ``_model``.
         vocabulary: The ``idf`` and ``slot`` of each model's grams.
         blocks: The training keys' vectors.
+        large: The models that are fitted by distributed passes.
     """
 
     label: str
@@ -107,6 +115,7 @@ class TrainingSet:
     census: Lookup | SingleRow
     vocabulary: Lookup
     blocks: DataFrame
+    large: list[int]
 
     @classmethod
     def of(
@@ -130,20 +139,12 @@ class TrainingSet:
         weights = gram_weights(learners, vocabulary, "slot", "_model", "_target", "_draw")
         # Several models read the blocks several times; a single one is spared storing them.
         blocks = materialize(pack_blocks(weights)) if by else pack_blocks(weights)
-        return cls(label, tuple(by), corpus, census, vocabulary, blocks)
-
-    def large_models(self) -> list[int]:
-        """The models with too much training text for one task."""
-        limit = TASK_MODEL_CHARS.get(self.blocks.sparkSession)
-        if self.corpus.chars <= limit:
-            return []
-        large = self.census.table.where(f"{IS_TRAINABLE} AND seed_chars > {limit}").select("_model")
-        return [model for (model,) in collect_bounded(large, _MAX_LARGE_MODELS, "large models")]
+        return cls(label, tuple(by), corpus, census, vocabulary, blocks, _large_models(census))
 
     def fit(self, c: float = 1.0) -> TextModel:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients."""
         models = self.census.totals["rows"] if self.by else 1
-        coefficients = fit_regressions(self.blocks, c, models, self.large_models())
+        coefficients = fit_regressions(self.blocks, c, models, self.large)
         heads = self.census.table.selectExpr(
             *self.by, "_model", "'' AS gram", f"{INTERCEPT_SLOT} AS slot", "labels"
         )
@@ -201,3 +202,13 @@ def _learners(corpus: Corpus, census: Lookup | SingleRow, label: str) -> Corpus:
         "*", f"int(array_position(labels, {label})) - 1 AS _target", f"xxhash64({KEY}) AS _draw"
     )
     return replace(corpus, stored=numbered)
+
+
+def _large_models(census: Lookup | SingleRow) -> list[int]:
+    """All models but those that are small both in themselves and as a share of the seeds."""
+    if isinstance(census, SingleRow):
+        return [census.values["_model"]] if census.values["train_mode"] in TRAINING_MODES else []
+    (total,) = census.table.selectExpr("coalesce(sum(seed_chars), 0)").first()
+    limit = min(TASK_MODEL_CHARS.get(census.table.sparkSession), total * _MAX_SHARE_IN_ONE_TASK)
+    large = census.table.where(f"{IS_TRAINABLE} AND seed_chars > {limit}").select("_model")
+    return [model for (model,) in collect_bounded(large, _MAX_LARGE_MODELS, "large models")]

@@ -15,9 +15,10 @@ _HASH_BUCKET_BITS = 10
 
 def in_key_order(keys: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
     """Add each key's ``position``, from 0, in code-point order within its stratum."""
-    ranges = keys.repartitionByRange(KEY).selectExpr("*", "spark_partition_id() AS _bucket")
-    # Range bounds come from a sample, so they are fixed by storing before anything counts on them.
-    return _number(materialize(ranges), strata, KEY).drop("stratum_keys")
+    # Range bounds come from a sample: an extra pass over the input, whose outcome must then stay.
+    ranges = materialize(keys).repartitionByRange(KEY)
+    bucketed = materialize(ranges.selectExpr("*", "spark_partition_id() AS _bucket"))
+    return _number(bucketed, strata, KEY).drop("stratum_keys")
 
 
 def in_random_order(keys: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Fitting logistic regressions on Spark: any number of models, each of any size.
 
-Each task packs its examples into one sparse block per model. A large model is solved by passes over
-its blocks, whose gradients are summed in a tree. Models of a checked, small size would spend their
-time on starting those passes, so they are solved side by side in one job, a task for each.
+Each task packs its examples into one sparse block per model. A model is solved by passes over its
+blocks, whose gradients are summed in a tree. Only the models of small groups, which would spend
+their time on starting those passes, are solved side by side in one job, a task for each.
 """
 
 from __future__ import annotations

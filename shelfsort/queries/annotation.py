@@ -22,7 +22,7 @@ from shelfsort.operators.replies import (
 )
 from shelfsort.plans.annotate import LiveAnswers, LoggedAnswers, answer_store, load_by_month
 from shelfsort.queries.rules import rule_votes
-from shelfsort.session import materialize, new_folder
+from shelfsort.session import new_folder
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.files import written
 
@@ -91,7 +91,7 @@ def annotation_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """New batches of just the weak keys that still lack an answer, written for sending."""
     requests, _ = _logs(spark, data_dir)
     unanswered = candidate_keys(spark, data_dir).join(stored_answers(spark, data_dir), KEY, "anti")
-    batches = number_batches(materialize(with_times_sent(unanswered, requests)))
+    batches = number_batches(with_times_sent(unanswered, requests))
     outstanding = batches.selectExpr(KEY, "batch_no", "item_index", "times_sent")
     return written(outstanding, new_folder(spark, "outstanding"))
 

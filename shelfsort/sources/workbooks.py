@@ -33,9 +33,9 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="[!~]*.[xX][lL][sS]*")
     records = materialize(files.select("path", "content").mapInArrow(_unpack, _RECORD_SCHEMA))
-    cells = records.selectExpr("kinds", "posexplode(names) AS (at, name)")
-    seen = cells.selectExpr("at", "name", "get(kinds, at) AS kind").distinct()
-    layout = aggregate(seen, ["name"], "min(at) AS at", "collect_set(kind) AS kinds")
+    shapes = records.select("names", "kinds").distinct()
+    cells = shapes.selectExpr("kinds", "posexplode(names) AS (at, name)")
+    layout = aggregate(cells, ["name"], "min(at) AS at", "collect_set(get(kinds, at)) AS kinds")
     columns = sorted(collect_bounded(layout, MAX_COLUMNS, "columns"), key=lambda c: (c.at, c.name))
     if not columns:
         raise ValueError(f"There is no workbook with a header at {path}.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import io
 import math
 import posixpath
@@ -10,6 +11,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from string import digits
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
@@ -71,8 +73,9 @@ def read_first_sheet(content: bytes) -> Iterator[list[Cell]]:
         for _, element in ElementTree.iterparse(archive.open(parts[link])):
             if element.tag.endswith("}row"):
                 row: list[Cell] = []
-                for cell in element.iterfind("{*}c"):
-                    row += [None] * (_column_number(cell.get("r", "")) - 1 - len(row))
+                for cell in _children(element, "c"):
+                    if address := cell.get("r"):
+                        row += [None] * (_column_number(address.rstrip(digits)) - 1 - len(row))
                     row.append(_value(cell, texts, epochs))
                 element.clear()
                 yield row
@@ -94,8 +97,8 @@ def write_sheet(rows: Iterable[Sequence], comment: bytes = b"") -> bytes:
 def _value(cell: ElementTree.Element, texts: list[str], epochs: dict[str, dt.datetime]) -> Cell:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v")
+        return "".join(map(_text, _children(cell, "is")))
+    stored = "".join(value.text or "" for value in _children(cell, "v"))
     if not stored or kind == "e":
         return None
     if kind == "s":
@@ -109,10 +112,15 @@ def _value(cell: ElementTree.Element, texts: list[str], epochs: dict[str, dt.dat
     return int(stored) if stored.lstrip("-").isdigit() else float(stored)
 
 
+def _children(element: ElementTree.Element, name: str) -> list[ElementTree.Element]:
+    """Children in the element's own namespace; far faster than a wildcard path."""
+    return element.findall(element.tag[: element.tag.find("}") + 1] + name)
+
+
 def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") or item.findall("{*}r/{*}t")
-    joined = "".join(run.text or "" for run in runs)
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), joined)
+    runs = _children(item, "t") or item.findall("{*}r/{*}t")
+    joined = "".join([run.text or "" for run in runs])
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), joined) if "_x" in joined else joined
 
 
 def _date_styles(styles: ElementTree.Element) -> list[str]:
@@ -125,9 +133,10 @@ def _date_styles(styles: ElementTree.Element) -> list[str]:
     return [str(at) for at, style in cells if int(style.get("numFmtId", 0)) in formats]
 
 
-def _column_number(address: str) -> int:
-    letters = reversed(address.rstrip("0123456789"))
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(letters))
+@functools.cache
+def _column_number(letters: str) -> int:
+    places = enumerate(reversed(letters))
+    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in places)
 
 
 def _cell_xml(value: object) -> str:

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Size("spark.shelfsort.broadcastBytes", 64 << 20)
 # Keys with more text than this are scored through their distinct words.
 WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 3_000_000)
 
-# A model with more training text than this is fitted by distributed passes, not within one task.
+# The most seed text that a group may have for its model to be fitted within one task.
 TASK_MODEL_CHARS = Size("spark.shelfsort.taskModelChars", 1_000_000)
 
 # How many of a model's grams get a coefficient of their own; rarer ones share.
