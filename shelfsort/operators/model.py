@@ -32,7 +32,8 @@ from shelfsort.operators.tfidf import (
     smoothed_idf,
     with_dot_products,
 )
-from shelfsort.session import collect_bounded, materialize
+from shelfsort.session import collect_bounded, materialize, new_folder
+from shelfsort.sources.files import written
 from shelfsort.sources.fitted import load_fitted, save_fitted
 from shelfsort.tuning import MODEL_SLOTS, TASK_MODEL_CHARS
 
@@ -137,9 +138,12 @@ class TrainingSet:
         learners = _learners(corpus, census, label)
         vocabulary = _fit_vocabulary(learners, census, by)
         weights = gram_weights(learners, vocabulary, "slot", "_model", "_target", "_draw")
-        # Several models read the blocks several times; a single one is spared storing them.
-        blocks = materialize(pack_blocks(weights)) if by else pack_blocks(weights)
-        return cls(label, tuple(by), corpus, census, vocabulary, blocks, _large_models(census))
+        large = _large_models(census)
+        blocks = pack_blocks(weights, large)
+        if by:
+            # Each large model then reads only its own blocks, instead of computing everyone's.
+            blocks = written(blocks, new_folder(blocks.sparkSession, "blocks"), partition_by="part")
+        return cls(label, tuple(by), corpus, census, vocabulary, blocks, large)
 
     def fit(self, c: float = 1.0) -> TextModel:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients."""

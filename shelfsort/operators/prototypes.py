@@ -300,7 +300,7 @@ def _vote(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     return scored.selectExpr(
         "*",
         "array_max(similarities) AS _best",
-        f"if({is_near}, {blend}, 0.2D + _best) AS _confidence",
+        f"if({is_near}, {blend}, if({KEY} = '', 0D, 0.2D + _best)) AS _confidence",
     ).selectExpr(
         "* EXCEPT (similarities, norm, _best, _confidence)", unpack(vote, *SEMANTIC_COLUMNS)
     )

@@ -21,24 +21,29 @@ from shelfsort.operators.tfidf import UnitVectors
 from shelfsort.session import run_concurrently
 
 _COEFFICIENT_SCHEMA = "_model bigint, slot int, loadings array<double>"
+_SMALL_MODELS = -1
 
 
-def pack_blocks(weights: DataFrame) -> DataFrame:
+def pack_blocks(weights: DataFrame, large: Sequence[int]) -> DataFrame:
     """One row per partition and ``_model`` with the ``block`` of its examples.
 
     ``weights`` are :func:`gram_weights` by slot that carry the number of their ``_model``, a
-    ``_target`` from 0, and a ``_draw`` that orders the examples.
+    ``_target`` from 0, and a ``_draw`` that orders the examples. The blocks of one ``part`` are
+    read together: those of each ``large`` model, and those of all the others.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vectors := UnitVectors.gather(batches):
             models, targets, draws = map(vectors.column, ("_model", "_target", "_draw"))
             whole = Block(vectors.sizes, vectors.features, vectors.weights, targets, draws)
-            for model in np.unique(models):
-                block = whole.take(np.flatnonzero(models == model))
-                yield pa.record_batch({"_model": [model], "block": [block.to_bytes()]})
+            order = np.argsort(models, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(models[order])) + 1):
+                block = whole.take(own).to_bytes()
+                yield pa.record_batch({"_model": models[own[:1]], "block": [block]})
 
-    return weights.mapInArrow(pack, "_model bigint, block binary")
+    is_large = f"_model IN ({literals(large)})" if large else "false"
+    blocks = weights.mapInArrow(pack, "_model bigint, block binary")
+    return blocks.selectExpr("*", f"if({is_large}, _model, {_SMALL_MODELS}) AS part")
 
 
 def fit_regressions(blocks: DataFrame, c: float, models: int, large: Sequence[int]) -> DataFrame:
@@ -51,7 +56,7 @@ def fit_regressions(blocks: DataFrame, c: float, models: int, large: Sequence[in
     if not large or len(large) < models:
         # Solving costs far more than its bytes suggest, so Spark must not merge these tasks.
         tasks = max(1, min(models, 4 * spark.sparkContext.defaultParallelism))
-        small = blocks.where(f"_model NOT IN ({literals(large)})") if large else blocks
+        small = blocks.where(f"part = {_SMALL_MODELS}")
         by_model = small.repartition(tasks, "_model").groupBy("_model")
         solved.append(by_model.applyInArrow(lambda own: _solve(own, c), _COEFFICIENT_SCHEMA))
     return reduce(DataFrame.unionByName, solved)
@@ -65,7 +70,7 @@ def _solve(own: pa.Table, c: float) -> pa.Table:
 def _solve_in_passes(blocks: DataFrame, model: int, c: float) -> DataFrame:
     """The model's blocks stay cached on the executors, and are rebuilt if one is lost."""
     context = blocks.sparkSession.sparkContext
-    own = blocks.where(f"_model = {model}").rdd.map(lambda row: Block.from_bytes(row.block))
+    own = blocks.where(f"part = {model}").rdd.map(lambda row: Block.from_bytes(row.block))
     own = own.coalesce(context.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     # With about eight gradients meeting at every node, no process ever holds many of them.
     depth = max(1, int(np.ceil(np.log2(own.getNumPartitions()) / 3)))

@@ -2,7 +2,7 @@
 
 Spark ML's logistic regression rescales every feature to unit variance. For rare grams under a plain
 L2 penalty that makes the problem so ill-conditioned that it takes hundreds of passes over the data;
-in the natural scale used here it takes a few dozen.
+in the natural scale used here it takes one or two dozen.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def minimize(
     """The ``theta`` with the least ``c`` times balanced loss plus half its squared coefficients.
 
     The search runs on centred features, and with smaller steps for the intercepts, which act on
-    every example. Neither moves the optimum, but together they save two passes in three.
+    every example. Neither moves the optimum, but together they save most of the passes.
     """
     counts = summary[:, INTERCEPT_SLOT]
     class_weights = counts.mean() / counts
@@ -115,7 +115,8 @@ def minimize(
     if len(counts) == 2:
         # Two opposite rows share one binomial coefficient between them, which halves its penalty.
         c /= 2
-    intercept_step = (1 + c * counts.sum() / 200) ** -0.5
+    # Measured: this takes the fewest passes from hundreds up to tens of thousands of examples.
+    intercept_step = (1 + 1.5 * np.sqrt(c * counts.sum())) ** -0.5
 
     def to_theta(point: np.ndarray) -> np.ndarray:
         theta = point.reshape(summary.shape).copy()

@@ -210,3 +210,4 @@ def load_by_month(store: BatchTable, answers: DataFrame) -> None:
     for name in sorted(Storage(store.spark).sizes_in(staging)):
         if name.startswith("month="):
             store.write(store.spark.read.schema(store.schema).parquet(f"{staging}/{name}"))
+    store.compact()

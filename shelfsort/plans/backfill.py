@@ -66,6 +66,7 @@ class MonthlyBackfill:
                 own = labelled.where(_received_in(month))
                 write_table(own, f"{self.folder}/rows/month={month}", kind="parquet")
                 self.store.write(keys.where(f"first_month = '{month}'"), tags=[month])
+        self.store.compact()
 
     def _decide(self, rows: DataFrame) -> DataFrame:
         """A store row per month and key, with the decision of the key's first month."""

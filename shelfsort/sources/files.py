@@ -87,9 +87,9 @@ def write_table(rows: DataFrame, path: str, kind: str | None = None) -> None:
         rows.write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMES).csv(path)
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new ``path`` and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

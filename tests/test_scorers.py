@@ -28,7 +28,7 @@ def test_built_in_taxonomy_gives_the_known_results(spark):
 
 
 def test_an_empty_text_is_other_without_confidence(spark):
-    assert_rows(rule_vote(key_frame(spark, [""]), GROCERY), [("", "Other", 0.0, "")])
+    assert_rows(score_keys(key_frame(spark, [""])), [("", "Other", 0.0, 0.0, "Other", 0.0, "")])
 
 
 def test_a_joined_dictionary_matches_like_an_inline_one(spark, taxonomy, expected):
