@@ -14,6 +14,7 @@ from shelfsort.plans.category_map import CategoryMap
 from shelfsort.queries.decisions import final_decision
 from shelfsort.queries.evaluation import truth_by_key
 from shelfsort.queries.prototypes import frozen_scorer
+from shelfsort.session import new_folder
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.filesystem import Storage
 from shelfsort.streaming.inboxes import ReplyInbox, UploadInbox
@@ -55,13 +56,9 @@ def frozen_classifier(catalog, taxonomy):
 
 
 def model_scorer(catalog, taxonomy):
-    model = TrainingSet.of(truth_by_key(catalog.spark, catalog.folder), "true_label").fit()
-
-    def make(folder):
-        model.save(f"{folder}/model")
-        return ModelScorer(catalog.spark, folder, f"{folder}/model")
-
-    return make
+    saved = new_folder(catalog.spark, "model")
+    TrainingSet.of(truth_by_key(catalog.spark, catalog.folder), "true_label").fit().save(saved)
+    return lambda folder: ModelScorer(catalog.spark, folder, saved)
 
 
 def with_taxonomy(job):
