@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import io
 import math
 import posixpath
@@ -133,10 +132,11 @@ def _date_styles(styles: ElementTree.Element) -> list[str]:
     return [str(at) for at, style in cells if int(style.get("numFmtId", 0)) in formats]
 
 
-@functools.cache
 def _column_number(letters: str) -> int:
-    places = enumerate(reversed(letters))
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in places)
+    number = 0
+    for letter in letters:
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _cell_xml(value: object) -> str:

@@ -1,5 +1,6 @@
 """Fixtures: one Spark session, the sample tables, and small tables full of odd rows."""
 
+import contextlib
 import os
 
 import pytest
@@ -11,13 +12,15 @@ from tests.expected import Expected
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
