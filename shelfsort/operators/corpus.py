@@ -19,7 +19,7 @@ DOC = "_doc"
 
 # A character becomes about three grams, so tasks are sized by text, far below Spark's usual sizes.
 MIN_CHARS_PER_TASK = 64_000
-MAX_CHARS_PER_TASK = 2_000_000
+MAX_CHARS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)

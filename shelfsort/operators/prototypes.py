@@ -61,7 +61,7 @@ class PrototypeScorer:
     def fit_for_own_keys(cls, corpus: Corpus, taxonomy: Taxonomy) -> PrototypeScorer:
         """Like :meth:`fit`, but valid only for the same keys, and far smaller.
 
-        Most grams occur in a single key. They all have the same weight and need no row.
+        Many grams occur in a single key. They all have the same weight and need no row.
         """
         shared = prototype_vocabulary(corpus, taxonomy).where("df > 1 OR loadings IS NOT NULL")
         rare_idf = _idf(corpus.size + len(taxonomy.labels), 1)
