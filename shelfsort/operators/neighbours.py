@@ -28,7 +28,7 @@ _BANDS = 32
 _DEPTHS = (3, 4, 6, 9, 16, 32, 96)
 _HASHES = _BANDS * _DEPTHS[0]
 _SKETCH_WORDS = 4
-_ROWS_PER_BATCH = 4096
+_ROWS_PER_BATCH = 2048
 
 # Sketch distances scatter by about seven bits, so pairs get twice that benefit of the doubt.
 _SKETCH_SLACK = 14
@@ -126,32 +126,37 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document with grams as its ``vector``, sorted by gram, its ``hashes`` and ``sketch``."""
     if not (vectors := UnitVectors.gather(batches)):
         return
-    salts = _scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
     entries = np.empty(len(vectors.features), _ENTRY)
     entries["gram"], entries["weight"] = vectors.features, vectors.weights
     parts = np.split(entries, np.cumsum(vectors.sizes)[:-1])
-    signed = (
-        {DOC: number, "norm": norm, **_signature(part[np.argsort(part["gram"])], salts)}
-        for number, norm, part in zip(vectors.column(DOC), vectors.norms, parts)
-        if len(part)
-    )
-    for rows in batched(signed, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(rows)
+    for chunk in map(list, batched(np.flatnonzero(vectors.sizes), _ROWS_PER_BATCH)):
+        ordered = [parts[at].take(np.argsort(parts[at]["gram"])) for at in chunk]
+        hashes, sketches = zip(*_signatures(ordered))
+        yield pa.record_batch(
+            {
+                DOC: vectors.column(DOC)[chunk],
+                "norm": vectors.norms[chunk],
+                "vector": [vector.tobytes() for vector in ordered],
+                "hashes": hashes,
+                "sketch": sketches,
+            }
+        )
 
 
-def _signature(vector: np.ndarray, salts: np.ndarray) -> dict:
-    grams, weights = vector["gram"], vector["weight"].astype(np.float32)
+def _signatures(vectors: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each vector's min-hashes and sketch, from random numbers drawn once per distinct gram."""
+    grams = np.unique(np.concatenate([vector["gram"] for vector in vectors]))
+    salts = _scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
     noise = _scramble(grams[:, None] ^ salts)
-    # Grams race with exponential times; a gram wins as often as its squared weight says.
     high_bits = (noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32)
-    uniform = (high_bits + 1).astype(np.float32) / 2**24
-    winners = (np.log(uniform) / (weights * weights)[:, None]).argmax(axis=0)
+    waits = -np.log((high_bits + 1).astype(np.float32) / 2**24)
     bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
-    return {
-        "vector": vector.tobytes(),
-        "hashes": grams[winners].astype(np.int32),
-        "sketch": np.packbits(weights @ bits > weights.sum() / 2).view(np.int64),
-    }
+    for vector in vectors:
+        rows, weights = np.searchsorted(grams, vector["gram"]), vector["weight"].astype(np.float32)
+        # Grams race with exponential waits; a gram wins as often as its squared weight says.
+        winners = (waits[rows] / (weights * weights)[:, None]).argmin(axis=0)
+        sketch = np.packbits(weights @ bits[rows] > weights.sum() / 2)
+        yield vector["gram"][winners].astype(np.int32), sketch.view(np.int64)
 
 
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
