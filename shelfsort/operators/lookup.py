@@ -109,6 +109,23 @@ def per_group(table: DataFrame, by: Sequence[str]) -> Lookup | SingleRow:
     return SingleRow(constant_frame(table.sparkSession, rows, schema), rows[0] if rows else {})
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store ``table`` for joins: by broadcast if it proves to fit the budget, else by shuffle."""
+    stored = Lookup.store(table, ())
+    fits = stored.totals["bytes"] <= BROADCAST_BYTES.get(table.sparkSession)
+    return stored.table.hint("broadcast" if fits else "merge")
+
+
+def with_group_totals(rows: DataFrame, key: str, *measures: str) -> DataFrame:
+    """Add to every row the named aggregates over all rows with its non-null ``key``.
+
+    A window would put each group into one task. Here groups are pre-aggregated, and their totals
+    come back through an exchange of their own, which lets Spark split the join's large partitions.
+    """
+    totals = aggregate(rows, [f"{key} AS _group"], f"first({key}) AS {key}", *measures)
+    return rows.join(totals.drop("_group"), key)
+
+
 def _row_bytes(schema: T.StructType) -> str:
     """An upper estimate of a row's size, for rows of scalars, texts and flat arrays."""
     sizes = [f"{16 + 16 * len(schema)}L"]
