@@ -9,6 +9,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -32,6 +33,8 @@ BLOCK_SCHEMA = (
     "vocabulary binary, codes binary"
 )
 
+_PACKED = ("text_hashes", "offsets", "lengths", "vocabulary", "codes")
+
 # An array's element type, rows and columns; a vector has -1 columns.
 _HEADER = "<cqh"
 
@@ -45,34 +48,37 @@ class Block:
         text_hashes: The hash of that document's text.
         offsets: How many words of the document precede the passage.
         lengths: How many words the passage has.
-        words: The word fingerprints of all passages, one after another.
+        vocabulary: The distinct word fingerprints.
+        codes: The words of all passages, one after another, as places in the vocabulary.
     """
 
     doc_ids: pa.Array
     text_hashes: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
-    words: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def from_row(cls, row: Columns) -> Block:
         """Decode a row of ``BLOCK_SCHEMA``."""
-        arrays = (unpack(row[name]) for name in ("text_hashes", "offsets", "lengths"))
-        words = unpack(row["vocabulary"])[unpack(row["codes"])]
-        return cls(pa.array(row["doc_ids"], pa.int64()), *arrays, words)
+        return cls(pa.array(row["doc_ids"], pa.int64()), *(unpack(row[name]) for name in _PACKED))
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        """The fingerprint of every word."""
+        return self.vocabulary.take(self.codes)
 
     def to_columns(self) -> Columns:
         """Encode as one row of ``BLOCK_SCHEMA``."""
-        encoded = pa.array(self.words).dictionary_encode()
-        return {
-            "n_words": [len(self.words)],
-            "doc_ids": [self.doc_ids.to_pylist()],
-            "text_hashes": [pack(self.text_hashes)],
-            "offsets": [pack(self.offsets)],
-            "lengths": [pack(self.lengths)],
-            "vocabulary": [pack(encoded.dictionary.to_numpy())],
-            "codes": [pack(encoded.indices.to_numpy())],
-        }
+        packed = {name: [pack(getattr(self, name))] for name in _PACKED}
+        return {"n_words": [len(self.codes)], "doc_ids": [self.doc_ids.to_pylist()]} | packed
+
+
+def encode_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary and the codes of a :class:`Block` with these word fingerprints."""
+    encoded = pa.array(words).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
 def tokenize(docs: DataFrame, scratch: Scratch, lower: bool) -> Stored:
@@ -84,7 +90,8 @@ def tokenize(docs: DataFrame, scratch: Scratch, lower: bool) -> Stored:
             for portion in portions(batch["text"], block_bytes):
                 doc_ids, hashes, texts = batch[portion].columns
                 words, lengths = split_words(*text_bytes(pc.ascii_lower(texts) if lower else texts))
-                block = Block(doc_ids, hashes.to_numpy(), np.zeros_like(lengths), lengths, words)
+                offsets = np.zeros_like(lengths)
+                block = Block(doc_ids, hashes.to_numpy(), offsets, lengths, *encode_words(words))
                 yield pa.record_batch(block.to_columns(), schema=schema)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
@@ -120,16 +127,18 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def pack(array: np.ndarray) -> bytes:
     """Compress a vector or matrix. Bytes of equal significance are put together first."""
     rows, columns = len(array), array.shape[1] if array.ndim == 2 else -1
-    raw = np.frombuffer(array.tobytes(), np.uint8).reshape(rows, abs(columns) * array.itemsize)
+    raw = array.ravel().view(np.uint8).reshape(rows, abs(columns) * array.itemsize)
     header = struct.pack(_HEADER, array.dtype.char.encode(), rows, columns)
-    return header + pa.compress(raw.T.tobytes(), "zstd", asbytes=True)
+    return header + pa.compress(raw.T.flatten(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
     code, rows, columns = struct.unpack_from(_HEADER, packed)
     kind = np.dtype(code.decode())
-    row_bytes = abs(columns) * kind.itemsize
-    raw = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], rows * row_bytes, "zstd")
-    flat = np.frombuffer(raw, np.uint8).reshape(row_bytes, rows).T.flatten().view(kind)
+    raw = np.empty((rows, abs(columns) * kind.itemsize), np.uint8)
+    planes = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], raw.size, "zstd")
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(raw.shape[::-1])):
+        raw[:, place] = plane
+    flat = raw.ravel().view(kind)
     return flat if columns < 0 else flat.reshape(rows, columns)

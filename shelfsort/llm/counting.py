@@ -9,7 +9,7 @@ are merged and split again on the way, as in a tree aggregation.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.llm.blocks import Block, Columns, arrow_schema, map_rows, pack, unpack
 from shelfsort.llm.scratch import Scratch
+from shelfsort.llm.words import distinct
 from shelfsort.tuning import Size
 
 # How many keys a task holds at a time.
@@ -27,8 +28,8 @@ FAN_OUT_BITS = Size("spark.shelfsort.llm.fanOutBits", 11)
 
 TABLE_SCHEMA = "bucket bigint, keys binary, values binary"
 
+# The answer to a pack has no keys. A row without a sender is a bucket of a table.
 _PACKS = "bucket bigint, sender bigint, keys binary, values binary"
-_ANSWERS = "bucket bigint, sender bigint, values binary"
 _LEAST_BITS = 4
 
 # Keys, and a matrix with a row of values for each.
@@ -51,32 +52,47 @@ class KeyTable:
 
 @dataclass(frozen=True)
 class Answered:
-    """Blocks and the stored answers to their keys."""
+    """Blocks, the stored answers to their keys, and any table that answering has left."""
 
     blocks: DataFrame
     answers: DataFrame
+    table: KeyTable
+
+    def halves(self) -> list[Answered]:
+        """The blocks in two parts, for jobs that need half as much room for their shuffles."""
+        return [
+            replace(
+                self,
+                blocks=self.blocks.where(f"xxhash64(block) {side} 0"),
+                answers=self.answers.where(f"xxhash64(sender) {side} 0"),
+            )
+            for side in ("<", ">=")
+        ]
 
     def apply(self, use: Callable[[Block, ValuesOf], Columns], schema: str) -> DataFrame:
         """The rows that ``use`` makes of each block and its answers."""
         return self._each(lambda row, values_of: use(Block.from_row(row), values_of), schema)
 
-    def send(self, entries_of: Callable[[Block, ValuesOf], Entries], bits: int) -> DataFrame:
-        """Like :func:`send`, for entries that depend on the answers."""
-        first_hop = _hops(self.blocks.sparkSession, bits)[0]
+    def sum_by_key(self, entries_of: Callable[[Block, ValuesOf], Entries]) -> KeyTable:
+        """The sums of the entries that ``entries_of`` makes of each block and its answers."""
+        bits = self.table.bits
+        hops = _hops(self.blocks.sparkSession, bits)
 
         def expand(row: Columns, values_of: ValuesOf) -> Columns:
             keys, sums, _ = _sum_entries(*entries_of(Block.from_row(row), values_of))
-            return _packs(row["block"], keys, sums, first_hop)
+            return _packs(row["block"], keys, sums, hops[0])
 
-        return self._each(expand, _PACKS)
+        packs = self._each(expand, _PACKS)
+        for coarse, fine in zip(hops, hops[1:]):
+            packs = _merge(_with_relay(packs, bits - coarse), "relay", fine)
+        return KeyTable(_merge(packs, "bucket", bits).drop("sender"), bits)
 
     def _each(self, expand: Callable[[Columns, ValuesOf], Columns], schema: str) -> DataFrame:
         result = arrow_schema(schema)
 
         def each(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             def values_of(keys: np.ndarray) -> np.ndarray:
-                places = np.unique(keys, return_inverse=True)[1]
-                return _in_key_order(answers).take(places, axis=0)
+                return _in_key_order(answers).take(distinct(keys)[1], axis=0)
 
             return pa.table(expand(blocks.to_pylist()[0], values_of), schema=result)
 
@@ -89,36 +105,23 @@ def bucket_bits(spark: SparkSession, keys: int) -> int:
     return max(_LEAST_BITS, (keys // BUCKET_KEYS.get(spark)).bit_length())
 
 
-def send(blocks: DataFrame, entries_of: Callable[[Block], Entries], bits: int) -> DataFrame:
-    """The entries of each block, summed by key, as packs on their way to ``2 ** bits`` buckets."""
-    first_hop = _hops(blocks.sparkSession, bits)[0]
-
-    def expand(row: Columns) -> Columns:
-        keys, sums, _ = _sum_entries(*entries_of(Block.from_row(row)))
-        return _packs(row["block"], keys, sums, first_hop)
-
-    return map_rows(blocks, expand, _PACKS)
-
-
-def sum_packs(packs: DataFrame, bits: int) -> KeyTable:
-    """Sum by key what all blocks have sent."""
-    hops = _hops(packs.sparkSession, bits)
-    for coarse, fine in zip(hops, hops[1:]):
-        packs = _merge(_with_relay(packs, bits - coarse), "relay", fine)
-    return KeyTable(_merge(packs, "bucket", bits).drop("sender"), bits)
-
-
-def count_keys(blocks: DataFrame, keys_of: KeysOf, bits: int, scratch: Scratch) -> Answered:
+def count_keys(
+    blocks: DataFrame, keys_of: KeysOf, bits: int, scratch: Scratch, keep_table: bool = False
+) -> Answered:
     """Tell each block how often each of its keys occurs in all blocks together."""
 
     def answer(packs: pa.Table) -> pa.Table:
-        _, sums, places = _open_packs(packs)
-        return _split_answers(packs, sums, places)
+        keys, counts, places = _open_packs(packs)
+        answers = _split_answers(packs, counts, places)
+        if not keep_table:
+            return answers
+        bucket = _packs(0, keys, counts, bits) | {"sender": [None]}
+        return pa.concat_tables([answers, pa.table(bucket, schema=answers.schema)])
 
     def resolve(packs: DataFrame, half: int) -> DataFrame:
-        return packs.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        return packs.groupBy("bucket").applyInArrow(answer, _PACKS)
 
-    return _ask(blocks, keys_of, 1, bits, resolve, scratch)
+    return _ask(blocks, keys_of, bits, resolve, scratch)
 
 
 def look_up(
@@ -132,14 +135,14 @@ def look_up(
 
     def answer(packs: pa.Table, bucket: pa.Table) -> pa.Table:
         if not len(packs):
-            return packs.select(["bucket", "sender", "values"])
+            return packs
         asked, _, places = _open_packs(packs)
         found = np.zeros((len(asked), width))
         for row in bucket.to_pylist():
             known = unpack(row["keys"])
             nearest = np.searchsorted(known, asked).clip(max=len(known) - 1)
-            hits = known[nearest] == asked
-            found[hits] = unpack(row["values"]).take(nearest[hits], axis=0)
+            values = np.vstack([unpack(row["values"]), np.zeros(width)])
+            found = values.take(np.where(known.take(nearest) == asked, nearest, -1), axis=0)
         return _split_answers(packs, found, places)
 
     def resolve(packs: DataFrame, half: int) -> DataFrame:
@@ -147,15 +150,14 @@ def look_up(
         if bits > table.bits:
             part = map_rows(part, subdivide, _PACKS)
         pairs = packs.groupBy("bucket").cogroup(part.groupBy("bucket"))
-        return pairs.applyInArrow(answer, _ANSWERS)
+        return pairs.applyInArrow(answer, _PACKS)
 
-    return _ask(blocks, keys_of, 0, bits, resolve, scratch)
+    return _ask(blocks, keys_of, bits, resolve, scratch)
 
 
 def _ask(
     blocks: DataFrame,
     keys_of: KeysOf,
-    counters: int,
     bits: int,
     resolve: Callable[[DataFrame, int], DataFrame],
     scratch: Scratch,
@@ -164,30 +166,35 @@ def _ask(
 
     Keys weigh far more than answers, so each half of the key space takes its own turn on disk.
     """
-    hops = _hops(blocks.sparkSession, bits)
+    hops, resolved = _hops(blocks.sparkSession, bits), []
 
     def pass_back(packs: pa.Table, answers: pa.Table) -> pa.Table:
         return _split_answers(packs, _in_key_order(answers), _open_packs(packs)[2])
 
     def route(packs: DataFrame, hop: int, half: int) -> DataFrame:
         if hops[hop] == bits:
-            return scratch.store(resolve(packs, half)).frame
+            resolved.append(scratch.store(resolve(packs, half)).frame)
+            return resolved[-1].where("sender IS NOT NULL").drop("keys")
         relayed = scratch.store(_with_relay(packs, bits - hops[hop]))
         answers = route(_merge(relayed.frame, "relay", hops[hop + 1]), hop + 1, half)
         pairs = relayed.frame.groupBy("relay").cogroup(answers.groupBy("sender"))
-        passed_back = scratch.store(pairs.applyInArrow(pass_back, _ANSWERS))
+        passed_back = scratch.store(pairs.applyInArrow(pass_back, _PACKS))
         scratch.release(relayed)
-        return passed_back.frame
+        return passed_back.frame.drop("keys")
 
     def answers_in(half: int) -> DataFrame:
-        def entries_of(block: Block) -> Entries:
-            keys = keys_of(block)
-            keys = keys[keys >> np.uint64(63) == half]
-            return keys, np.ones((len(keys), counters), np.int64)
+        def send(row: Columns) -> Columns:
+            keys = np.sort(keys_of(Block.from_row(row)))
+            keys = np.split(keys, [np.searchsorted(keys, np.uint64(1 << 63))])[half]
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+            counts = _narrowed(np.diff(starts, append=len(keys)))
+            return _packs(row["block"], keys.take(starts), counts[:, None], hops[0])
 
-        return route(send(blocks, entries_of, bits), 0, half)
+        return route(map_rows(blocks, send, _PACKS), 0, half)
 
-    return Answered(blocks, answers_in(0).unionByName(answers_in(1)))
+    answers = answers_in(0).unionByName(answers_in(1))
+    buckets = DataFrame.unionByName(*resolved).where("sender IS NULL").drop("sender")
+    return Answered(blocks, answers, KeyTable(buckets, bits))
 
 
 def _hops(spark: SparkSession, bits: int) -> list[int]:
@@ -214,8 +221,8 @@ def _merge(packs: DataFrame, group: str, bits: int) -> DataFrame:
 
 def _packs(sender: int, keys: np.ndarray, values: np.ndarray, bits: int) -> Columns:
     """Cut sorted keys and their values where the bucket changes."""
-    buckets = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    buckets = (keys >> np.uint64(64 - bits)).view(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1) != 0)
     parts = list(map(slice, starts, [*starts[1:], None]))
     return {
         "bucket": buckets[starts],
@@ -227,23 +234,27 @@ def _packs(sender: int, keys: np.ndarray, values: np.ndarray, bits: int) -> Colu
 
 def _sum_entries(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct keys, their summed values, and each entry's place among them."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    sums = np.empty((len(distinct), values.shape[1]), values.dtype)
-    for column, addends in enumerate(values.T):
-        sums[:, column] = np.bincount(places, addends, len(distinct))
-    return distinct, sums, places
+    unique, places = distinct(keys)
+    sums = np.column_stack([np.bincount(places, addends, len(unique)) for addends in values.T])
+    return unique, sums if values.dtype.kind == "f" else _narrowed(sums), places
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def _open_packs(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Like :func:`_sum_entries`, with the places given pack by pack."""
     keys, values = (list(map(unpack, packs[name].to_pylist())) for name in ("keys", "values"))
-    distinct, sums, places = _sum_entries(np.concatenate(keys), np.concatenate(values))
-    return distinct, sums, np.split(places, np.cumsum(list(map(len, keys)))[:-1])
+    unique, sums, places = _sum_entries(np.concatenate(keys), np.concatenate(values))
+    return unique, sums, np.split(places, np.cumsum(list(map(len, keys)))[:-1])
 
 
 def _split_answers(packs: pa.Table, values: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    answers = pa.array([pack(values.take(own, axis=0)) for own in places], pa.binary())
-    return packs.select(["bucket", "sender"]).append_column("values", answers)
+    answers = [pack(values.take(own, axis=0)) for own in places]
+    addresses = {name: packs[name] for name in ("bucket", "sender")}
+    return pa.table(addresses | {"keys": pa.nulls(len(packs), pa.binary()), "values": answers})
 
 
 def _in_key_order(answers: pa.Table) -> np.ndarray:

@@ -29,7 +29,14 @@ from shelfsort.llm.columns import DOC_KEY, disclose, enclose, exact_share
 from shelfsort.llm.components import connected_components
 from shelfsort.llm.counting import ValuesOf, bucket_bits, count_keys
 from shelfsort.llm.scratch import Scratch, store
-from shelfsort.llm.words import chain, first_positions, ranges, window_starts, windows
+from shelfsort.llm.words import (
+    chain,
+    first_positions,
+    ranges,
+    sort_fingerprints,
+    window_starts,
+    windows,
+)
 from shelfsort.operators.lookup import with_group_totals
 
 _SETS = (
@@ -210,9 +217,8 @@ def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of one document after another, and the document of each."""
     starts, owners = window_starts(block.lengths, width)
     shingles, firsts = windows(block.words, width)[starts], first_positions(block.lengths)
-    owned = chain(shingles, owners.astype(np.uint64))
-    order = np.argsort(owned)
-    repeats = order[1:][np.diff(owned[order]) == 0]
+    owned, order = sort_fingerprints(chain(shingles, owners.view(np.uint64)))
+    repeats = order[1:][owned[1:] == owned[:-1]]
     shingles, owners = np.delete(shingles, repeats), np.delete(owners, repeats)
 
     short = np.flatnonzero((block.lengths > 0) & (block.lengths < width))

@@ -23,9 +23,8 @@ from shelfsort.llm.counting import (
     KeyTable,
     ValuesOf,
     bucket_bits,
+    count_keys,
     look_up,
-    send,
-    sum_packs,
 )
 from shelfsort.llm.scratch import Scratch, short_lived_shuffles, store
 from shelfsort.llm.words import chain, first_positions, ranges
@@ -90,20 +89,18 @@ class KatzModel:
         """
         if not 1 <= order <= _LENGTH_MASK or trusted_above < 1:
             raise ValueError(f"order must be 1 to {_LENGTH_MASK}, and trusted_above at least 1.")
-        spark, keys_of = docs.sparkSession, partial(_keys, order)
+        spark = docs.sparkSession
         folder = folder or new_folder(spark, "katz")
         with Scratch(spark) as scratch:
             corpus = tokenize(docs, scratch, lower=True)
             tokens = corpus.totals["words"] + corpus.totals["passages"]
             bits = bucket_bits(spark, order * tokens)
-            counted = sum_packs(send(corpus.frame, partial(_occurrences, order), bits), bits)
-            counts = KeyTable(scratch.store(counted.buckets).frame, bits)
-            summary = _summarize(counts, order, trusted_above, tokens)
-            answered = look_up(corpus.frame, keys_of, bits, counts, 1, scratch)
-            contexts = sum_packs(answered.send(partial(_context_masses, summary), bits), bits)
-            masses = scratch.store(contexts.buckets).frame
+            keys_of = partial(_occurrences, order)
+            counted = count_keys(corpus.frame, keys_of, bits, scratch, keep_table=True)
+            summary = _summarize(counted.table, order, trusted_above, tokens)
+            masses = scratch.store(counted.sum_by_key(partial(_context_masses, summary)).buckets)
             scratch.release(corpus)
-            pairs = counts.buckets.groupBy("bucket").cogroup(masses.groupBy("bucket"))
+            pairs = counted.table.buckets.groupBy("bucket").cogroup(masses.frame.groupBy("bucket"))
             with short_lived_shuffles(spark):
                 pairs.applyInArrow(_with_backoff, TABLE_SCHEMA).write.parquet(f"{folder}/ngrams")
         Storage(spark).write_json(f"{folder}/summary.json", asdict(summary))
@@ -131,7 +128,9 @@ class KatzModel:
             corpus = tokenize(docs, scratch, lower=True)
             bits = bucket_bits(spark, order * (corpus.totals["words"] + corpus.totals["passages"]))
             answered = look_up(corpus.frame, partial(_keys, order), bits, self.ngrams, 2, scratch)
-            return store(answered.apply(partial(_scores, self.summary), _SCORES)).frame
+            score = partial(_scores, self.summary)
+            first, second = (store(half.apply(score, _SCORES)).frame for half in answered.halves())
+        return first.unionByName(second)
 
 
 def good_turing_discounts(frequencies: Mapping[int, int], trusted_above: int) -> list[float]:
@@ -154,38 +153,57 @@ def good_turing_discounts(frequencies: Mapping[int, int], trusted_above: int) ->
 
 
 class _Grams:
-    """The n-grams that end at each token of a block, its texts framed by a start and an end."""
+    """The n-grams that end at each token of a block, its texts framed by a start and an end.
+
+    Attributes:
+        starts: Where each text's start is.
+        codes: Each token's place among the distinct ones.
+        keys: By length, the keys of the distinct tokens, then those of each token's longer n-grams.
+            An n-gram that would reach back beyond its text's start gets the key of the start.
+        unfit: By length, the tokens at which that is so.
+    """
 
     def __init__(self, block: Block, order: int):
-        framed = block.lengths + 2
+        framed, vocabulary = block.lengths + 2, len(block.vocabulary)
         self.starts = first_positions(framed)
-        self.place = ranges(np.zeros_like(framed), framed).clip(max=order).astype(np.int8)
-        tokens = np.full(len(self.place), _END, np.uint64)
-        tokens[self.starts] = _START
-        tokens[ranges(self.starts + 1, block.lengths)] = block.words
-        self.keys, self.fits, grams = [], [], tokens
-        for length in range(1, order + 1):
-            self.keys.append(grams & ~np.uint64(_LENGTH_MASK) | np.uint64(length))
-            self.fits.append(self.place >= length - 1)
-            grams = chain(np.roll(grams, 1), tokens) if length < order else grams
-
-    def all_keys(self) -> np.ndarray:
-        return np.concatenate([keys[fits] for keys, fits in zip(self.keys, self.fits)])
-
-    def by_length(self, values: np.ndarray) -> np.ndarray:
-        """Arrange a value for each of :meth:`all_keys` by length and token; 0 where none fits."""
-        arranged = np.zeros((len(self.keys), len(self.place)))
-        arranged[np.array(self.fits)] = values
-        return arranged
+        self.codes = np.full(framed.sum(), vocabulary + 1)
+        self.codes[self.starts] = vocabulary
+        self.codes[ranges(self.starts + 1, block.lengths)] = block.codes
+        unigrams = np.append(block.vocabulary, np.array([_START, _END], np.uint64))
+        self.keys, self.unfit = [_tagged(unigrams, 1)], [self.starts[:0]]
+        tokens = grams = unigrams.take(self.codes)
+        for length in range(2, order + 1):
+            grams = chain(np.roll(grams, 1), tokens)
+            self.unfit.append(ranges(self.starts, framed.clip(max=length - 1)))
+            self.keys.append(_tagged(grams, length))
+            self.keys[-1][self.unfit[-1]] = _START | 1
+
+    def token_keys(self, level: int) -> np.ndarray:
+        """The key of each token's n-gram of length ``level + 1``."""
+        return self.keys[level] if level else self.keys[0].take(self.codes)
+
+    def look_up(self, values_of: ValuesOf) -> list[list[np.ndarray]]:
+        """For each column of the table and each length, each token's value; 0 where unfit."""
+        cuts = np.cumsum([len(keys) for keys in self.keys])[:-1]
+        columns = [np.split(column, cuts) for column in values_of(np.concatenate(self.keys)).T]
+        for levels in columns:
+            levels[0] = levels[0].take(self.codes)
+            for values, unfit in zip(levels, self.unfit):
+                values[unfit] = 0
+        return columns
+
+
+def _tagged(fingerprints: np.ndarray, length: int) -> np.ndarray:
+    return fingerprints & ~np.uint64(_LENGTH_MASK) | np.uint64(length)
 
 
 def _keys(order: int, block: Block) -> np.ndarray:
-    return _Grams(block, order).all_keys()
+    return np.concatenate(_Grams(block, order).keys)
 
 
-def _occurrences(order: int, block: Block) -> Entries:
-    keys = _keys(order, block)
-    return keys, np.ones((len(keys), 1), np.int64)
+def _occurrences(order: int, block: Block) -> np.ndarray:
+    grams = _Grams(block, order)
+    return np.concatenate([np.delete(grams.token_keys(n), grams.unfit[n]) for n in range(order)])
 
 
 def _summarize(counts: KeyTable, order: int, trusted_above: int, tokens: int) -> KatzSummary:
@@ -195,7 +213,7 @@ def _summarize(counts: KeyTable, order: int, trusted_above: int, tokens: int) ->
     def tally(row: Columns) -> Columns:
         keys, seen = unpack(row["keys"]), unpack(row["values"])[:, 0]
         cells = (keys & np.uint64(_LENGTH_MASK)).astype(np.int64) * (highest + 1)
-        ngrams = np.bincount((cells + seen.clip(max=highest))[keys != _START | 1])
+        ngrams = np.bincount((cells + seen.astype(int).clip(max=highest))[keys != _START | 1])
         length, count = np.divmod(np.arange(len(ngrams)), highest + 1)
         return {"length": length, "count": count, "ngrams": ngrams}
 
@@ -215,48 +233,50 @@ def _discount(discounts: list[float], counts: np.ndarray) -> np.ndarray:
     return np.take(discounts, counts.astype(np.int64), mode="clip")
 
 
-def _shares(summary: KatzSummary, counts: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """What each n-gram of length ``level + 1`` keeps and gives up of its context's count."""
+def _share(summary: KatzSummary, counts: list[np.ndarray], level: int) -> np.ndarray:
+    """The discounted share that each n-gram of length ``level + 1`` has of its context's count."""
     context = np.maximum(np.roll(counts[level - 1], 1) if level else summary.tokens, 1)
-    discount = _discount(summary.discounts[level], counts[level])
-    return (counts[level] - discount) / context, discount / context
+    return (counts[level] - _discount(summary.discounts[level], counts[level])) / context
 
 
 def _context_masses(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Entries:
-    """By context, the mass freed and the mass that the shorter context gives to its seen words.
+    """By context, the count freed and the mass that the shorter context gives to its seen words.
 
     Each of an n-gram's r occurrences contributes 1/r, so every distinct n-gram counts once.
     """
     grams = _Grams(block, summary.order)
-    counts = grams.by_length(values_of(grams.all_keys())[:, 0])
-    contexts, masses = [np.zeros(0, np.uint64)], [np.zeros((0, 2))]
+    (counts,) = grams.look_up(values_of)
+    contexts, masses = [np.zeros(0, np.uint64)], [np.zeros((2, 0))]
     for level in range(1, summary.order):
-        ends = np.flatnonzero(grams.fits[level])
-        freed, covered = _shares(summary, counts, level)[1], _shares(summary, counts, level - 1)[0]
-        contexts.append(grams.keys[level - 1][ends - 1])
-        masses.append(np.column_stack([freed[ends], covered[ends]]) / counts[level, ends, None])
-    return np.concatenate(contexts), np.concatenate(masses)
+        freed = _discount(summary.discounts[level], counts[level])
+        both = np.array([freed, _share(summary, counts, level - 1)]) / np.maximum(counts[level], 1)
+        both[:, grams.unfit[level]] = 0
+        contexts.append(np.roll(grams.token_keys(level - 1), 1))
+        masses.append(both)
+    return np.concatenate(contexts), np.hstack(masses).T
 
 
 def _with_backoff(counts: pa.Table, contexts: pa.Table) -> pa.Table:
     """Add to the counts of one bucket each n-gram's log10 backoff weight as a context."""
     (bucket,) = counts.to_pylist()
-    keys = unpack(bucket["keys"])
+    keys, seen = unpack(bucket["keys"]), unpack(bucket["values"])[:, 0]
     weights = np.zeros(len(keys))
     for row in contexts.to_pylist():
         freed, covered = unpack(row["values"]).T
-        uncovered = np.maximum(1 - covered, np.finfo(float).eps)
-        weights[np.searchsorted(keys, unpack(row["keys"]))] = np.log10(freed / uncovered)
-    values = pack(np.column_stack([unpack(bucket["values"]), weights]))
+        places, is_context = np.searchsorted(keys, unpack(row["keys"])), freed > 0
+        weight = freed / seen[places] / np.maximum(1 - covered, np.finfo(float).eps)
+        weights[places[is_context]] = np.log10(weight[is_context])
+    values = pack(np.column_stack([seen, weights]))
     return counts.select(["bucket", "keys"]).append_column("values", pa.array([values]))
 
 
 def _scores(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Columns:
     grams = _Grams(block, summary.order)
-    counts, backoff = map(grams.by_length, values_of(grams.all_keys()).T)
+    counts, backoff = grams.look_up(values_of)
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(grams.place > 0, values, 0), grams.starts)
+        values[grams.starts] = 0
+        return np.add.reduceat(values, grams.starts)
 
     add_one = (counts[0] + 1) / (summary.tokens + summary.vocabulary + 1)
     return {
@@ -269,12 +289,12 @@ def _scores(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Columns:
 
 
 def _log_probability(
-    summary: KatzSummary, counts: np.ndarray, backoff: np.ndarray, level: int
+    summary: KatzSummary, counts: list[np.ndarray], backoff: list[np.ndarray], level: int
 ) -> np.ndarray:
     """Katz's recursion for every token, given at most ``level`` tokens before it."""
     if level:
         unseen = _log_probability(summary, counts, backoff, level - 1)
         unseen += np.roll(backoff[level - 1], 1)
     else:
-        unseen = np.full(counts.shape[1], np.log10(summary.unknown))
-    return np.log10(_shares(summary, counts, level)[0], out=unseen, where=counts[level] > 0)
+        unseen = np.full(len(counts[0]), np.log10(summary.unknown))
+    return np.log10(_share(summary, counts, level), out=unseen, where=counts[level] > 0)

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.sql import literal
-from shelfsort.llm.blocks import BLOCK_SCHEMA, Block, Columns, map_rows, store_blocks, tokenize
+from shelfsort.llm.blocks import (
+    BLOCK_SCHEMA,
+    Block,
+    Columns,
+    encode_words,
+    map_rows,
+    store_blocks,
+    tokenize,
+)
 from shelfsort.llm.columns import DOC_KEY, WORD, disclose, enclose, word_count
 from shelfsort.llm.counting import ValuesOf, bucket_bits, count_keys
 from shelfsort.llm.scratch import Scratch, store
@@ -101,7 +109,7 @@ def _survivors(width: int, window: int, block: Block, counts_of: ValuesOf) -> Co
         block.text_hashes[passages],
         block.offsets[passages] + starts - first_positions(block.lengths)[passages],
         lengths,
-        block.words[ranges(starts, lengths)],
+        *encode_words(block.words[ranges(starts, lengths)]),
     ).to_columns()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.llm.words import (
     chain,
+    distinct,
     in_word,
     portions,
     split_words,
@@ -91,8 +92,7 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeated_words(words: np.ndarray, n_words: np.ndarray, width: int) -> np.ndarray:
     starts, owners = window_starts(n_words, width)
-    keys = chain(windows(words, width)[starts], owners.astype(np.uint64))
-    _, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    repeated = counts[places] > 1
+    _, places = distinct(chain(windows(words, width)[starts], owners.view(np.uint64)))
+    repeated = np.bincount(places).take(places) > 1
     newly_covered = np.diff(starts[repeated], prepend=-width).clip(max=width)
     return np.bincount(owners[repeated], newly_covered, len(n_words)).astype(np.int64)

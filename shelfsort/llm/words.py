@@ -67,6 +67,39 @@ def window_starts(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return ranges(first_positions(lengths), fitting), np.repeat(np.arange(len(lengths)), fitting)
 
 
+def sort_fingerprints(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ``keys``, and the position that each came from.
+
+    Sorting numbers is several times faster than ``argsort``. So each key carries its position in
+    place of its lowest bits, and the few that tie in all others are put right afterwards.
+    """
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys - keys.min()
+    tagged <<= np.uint64(64 - max(int(tagged.max()).bit_length(), 1))
+    tagged &= ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        return ordered.take(exact), order.take(exact)
+    return ordered, order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct fingerprints, and the place of each of ``keys`` among them."""
+    ordered, order = sort_fingerprints(keys)
+    is_new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places = np.empty(len(keys), np.int32)
+    places[order] = is_new.cumsum(dtype=np.int32) - 1
+    return ordered.take(np.flatnonzero(is_new)), places
+
+
 def first_positions(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins."""
     return np.cumsum(lengths) - lengths
