@@ -6,13 +6,14 @@ prototypes are: a lookup by gram and an aggregation by key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.numbers import arg_max, round4
-from shelfsort.functions.sql import columns_of, unpack
+from shelfsort.functions.sql import aggregate, columns_of, literal, unpack
 from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.evaluation import score_labels
 from shelfsort.operators.holdout import (
@@ -24,7 +25,13 @@ from shelfsort.operators.holdout import (
 )
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup, SingleRow, per_group
-from shelfsort.operators.regression import fit_regressions, pack_blocks
+from shelfsort.operators.ordering import in_random_order
+from shelfsort.operators.regression import (
+    SMALL_MODELS,
+    fit_large_models,
+    fit_small_models,
+    pack_blocks,
+)
 from shelfsort.operators.softmax import INTERCEPT_SLOT
 from shelfsort.operators.tfidf import (
     document_frequencies,
@@ -32,17 +39,17 @@ from shelfsort.operators.tfidf import (
     smoothed_idf,
     with_dot_products,
 )
-from shelfsort.session import collect_bounded, materialize, new_folder
+from shelfsort.session import constant_frame, materialize, new_folder, run_concurrently
 from shelfsort.sources.files import written
 from shelfsort.sources.fitted import load_fitted, save_fitted
-from shelfsort.tuning import MODEL_SLOTS, TASK_MODEL_CHARS
+from shelfsort.tuning import MAX_FIT_KEYS, TASK_MODEL_CHARS
 
 MODEL_COLUMNS = ("ml_label", "ml_confidence")
-METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples")
+METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples", "fit_samples")
 
 _SLOT_LANES = 64
 _MAX_SHARE_IN_ONE_TASK = 0.25
-_MAX_LARGE_MODELS = 100_000
+_UNTRAINED = "gram string, idf double, loadings array<double>, labels array<string>"
 
 
 @dataclass(frozen=True)
@@ -104,10 +111,11 @@ class TrainingSet:
         label: The column to learn; null for keys that are only to be predicted.
         by: Never-null columns whose every value gets a model of its own.
         corpus: All the keys, with their group's ``train_mode`` and their ``split``.
-        census: The :func:`label_census` of each group, which it numbers as ``_model``.
+        census: The :func:`label_census` of each group, which it numbers as ``_model``, with
+            the number of ``fit_samples`` among its training keys.
         vocabulary: The ``idf`` and ``slot`` of each model's grams.
         blocks: The training keys' vectors.
-        large: The models that are fitted by distributed passes.
+        is_large: The condition on the census for a model to be fitted by distributed passes.
     """
 
     label: str
@@ -116,7 +124,7 @@ class TrainingSet:
     census: Lookup | SingleRow
     vocabulary: Lookup
     blocks: DataFrame
-    large: list[int]
+    is_large: str
 
     @classmethod
     def of(
@@ -127,34 +135,73 @@ class TrainingSet:
         by: Sequence[str] = (),
         min_seeds: int = MIN_SEEDS,
     ) -> TrainingSet:
-        """Prepare distinct ``keys``. With a ``holdout_seed``, a fifth of each label is held out."""
+        """Prepare distinct ``keys``. With a ``holdout_seed``, a fifth of each label is held out.
+
+        A model with more training keys than ``MAX_FIT_KEYS`` is fitted to a seeded sample of that
+        size at most, of which each label may fill an equal share. All keys can still be predicted.
+        """
         corpus = Corpus.of(keys)
+        limit = MAX_FIT_KEYS.get(corpus.stored.sparkSession)
         counted = label_census(corpus.keys, label, by, holdout_seed is not None, min_seeds)
-        census = per_group(counted.selectExpr("*", "monotonically_increasing_id() AS _model"), by)
+        numbered = counted.selectExpr(
+            "*",
+            "monotonically_increasing_id() AS _model",
+            f"if(train_samples > {limit}, greatest(1, {limit} DIV n_labels), {limit}) AS quota",
+            "aggregate(train_sizes, 0L, (total, n) -> total + least(n, quota)) AS fit_samples",
+        )
+        census = per_group(numbered, by)
         planned = census.attach(corpus.stored, "holds_out", "train_mode")
         split = with_split(planned, label, holdout_seed, by).drop("holds_out")
         corpus = replace(corpus, stored=split if holdout_seed is None else materialize(split))
 
-        learners = _learners(corpus, census, label)
+        is_large = _is_large(census)
+        learners = _learners(corpus, census, label, is_large)
+        if corpus.size > limit:
+            drawn = in_random_order(learners.stored, [*by, label], holdout_seed or 0)
+            learners = replace(learners, stored=materialize(drawn.where("position < quota")))
         vocabulary = _fit_vocabulary(learners, census, by)
-        weights = gram_weights(learners, vocabulary, "slot", "_model", "_target", "_draw")
-        large = _large_models(census)
-        blocks = pack_blocks(weights, large)
+        weights = gram_weights(learners, vocabulary, "slot", "_model", "part", "_target", "_draw")
+        blocks = pack_blocks(weights)
         if by:
             # Each large model then reads only its own blocks, instead of computing everyone's.
             blocks = written(blocks, new_folder(blocks.sparkSession, "blocks"), partition_by="part")
-        return cls(label, tuple(by), corpus, census, vocabulary, blocks, large)
+        return cls(label, tuple(by), corpus, census, vocabulary, blocks, is_large)
 
     def fit(self, c: float = 1.0) -> TextModel:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients."""
-        models = self.census.totals["rows"] if self.by else 1
-        coefficients = fit_regressions(self.blocks, c, models, self.large)
+        return self.fit_each([c])[0]
+
+    def fit_each(self, c_values: Sequence[float]) -> list[TextModel]:
+        """:meth:`fit` for several distinct strengths, which share their passes over the keys."""
+        spark = self.blocks.sparkSession
+        parts = fit_large_models(self.blocks, c_values, self.large_models())
+        if self.by:
+            small = fit_small_models(self.blocks, c_values, self.census.totals["rows"])
+            parts.append(materialize(small) if len(c_values) > 1 else small)
+        if not parts:
+            return [TextModel.of(constant_frame(spark, [], _UNTRAINED))] * len(c_values)
         heads = self.census.table.selectExpr(
             *self.by, "_model", "'' AS gram", f"{INTERCEPT_SLOT} AS slot", "labels"
         )
         slots = self.vocabulary.table.unionByName(heads, allowMissingColumns=True)
-        fitted = slots.join(coefficients.hint("merge"), ["_model", "slot"])
-        return TextModel.of(fitted.selectExpr(*self.by, "gram", "idf", "loadings", "labels"))
+
+        def assemble(c: float) -> TextModel:
+            own = reduce(DataFrame.unionByName, parts).where(f"c = {literal(float(c))}")
+            fitted = slots.join(own.hint("merge"), ["_model", "slot"])
+            return TextModel.of(fitted.selectExpr(*self.by, "gram", "idf", "loadings", "labels"))
+
+        return run_concurrently(spark, (partial(assemble, c) for c in c_values))
+
+    def large_models(self) -> Iterable[tuple[int, int]]:
+        """Each model that is fitted by distributed passes, and its number of coefficients."""
+        if isinstance(self.census, SingleRow):
+            only = self.census.values
+            size = only["n_labels"] * self.vocabulary.totals["rows"]
+            return [(only["_model"], size)] if only["train_mode"] in TRAINING_MODES else []
+        grams = aggregate(self.vocabulary.table, ["_model"], "count(*) AS grams")
+        large = self.census.table.where(self.is_large).join(grams, "_model", "left")
+        sizes = large.selectExpr("_model", "n_labels * coalesce(grams, 0)")
+        return materialize(sizes).toLocalIterator()
 
     def metrics(self, predictions: DataFrame) -> DataFrame:
         """Per group, its seed counts and how well ``predictions`` match the held-out labels.
@@ -163,8 +210,8 @@ class TrainingSet:
         """
         held_out = f"if(split = 'validation', {self.label}, NULL)"
         scores = score_labels(predictions, held_out, "ml_label", self.by)
-        planned = self.census.attach(scores, "n_seeds", "n_labels", "train_mode", "train_samples")
-        return planned.selectExpr(
+        sizes = ("n_seeds", "n_labels", "train_mode", "train_samples", "fit_samples")
+        return self.census.attach(scores, *sizes).selectExpr(
             *self.by,
             "n_seeds",
             "n_labels",
@@ -173,46 +220,45 @@ class TrainingSet:
             "if(trained, samples, NULL) AS val_samples",
             "if(trained, if(samples > 0, accuracy, -1D), NULL) AS val_accuracy",
             "if(trained, if(samples > 0, f1_macro, -1D), NULL) AS val_f1_macro",
+            "if(trained, fit_samples, NULL) AS fit_samples",
         )
 
 
 def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[str]) -> Lookup:
-    """Give each gram its idf and a slot in the coefficient vector.
+    """Give each gram its idf and a slot of its own in the coefficient vector.
 
-    Slots are dealt in independent lanes, most frequent gram first, so that no task numbers a whole
-    vocabulary. Grams beyond the configured number of slots share half as many more by hash. That
-    bounds the vector which training broadcasts, and still lets every gram count.
+    Slots are dealt in independent lanes, so that no task numbers a whole vocabulary.
     """
-    own = MODEL_SLOTS.get(learners.stored.sparkSession)
     lane = f"pmod(xxhash64(gram), {_SLOT_LANES})"
     rank = f"row_number() OVER (PARTITION BY {', '.join([*by, lane])} ORDER BY df DESC, gram)"
-    frequencies = census.attach(document_frequencies(learners, by), "_model", "train_samples")
-    numbered = frequencies.selectExpr("*", f"({rank} - 1L) * {_SLOT_LANES} + {lane} + 1 AS number")
-    vocabulary = numbered.selectExpr(
+    frequencies = census.attach(document_frequencies(learners, by), "_model", "fit_samples")
+    vocabulary = frequencies.selectExpr(
         *by,
         "gram",
         "_model",
         "df",
-        f"{smoothed_idf('train_samples')} AS idf",
-        f"int(if(number < {own}, number, {own} + pmod(hash(gram), {own // 2}))) AS slot",
+        f"{smoothed_idf('fit_samples')} AS idf",
+        f"int(({rank} - 1L) * {_SLOT_LANES} + {lane} + 1) AS slot",
     )
     return Lookup.store(vocabulary, [*by, "gram"], uses="df")
 
 
-def _learners(corpus: Corpus, census: Lookup | SingleRow, label: str) -> Corpus:
-    """The keys to learn from, with their ``_model``, the ``_target`` and an ordering ``_draw``."""
+def _learners(corpus: Corpus, census: Lookup | SingleRow, label: str, is_large: str) -> Corpus:
+    """The keys to learn from, with the columns that :func:`pack_blocks` needs."""
     chosen = corpus.stored.where(f"split = 'train' AND {IS_TRAINABLE}")
-    numbered = census.attach(chosen, "_model", "labels").selectExpr(
-        "*", f"int(array_position(labels, {label})) - 1 AS _target", f"xxhash64({KEY}) AS _draw"
+    numbered = census.attach(chosen, "_model", "labels", "seed_chars", "quota").selectExpr(
+        "*",
+        f"if({is_large}, _model, {SMALL_MODELS}) AS part",
+        f"int(array_position(labels, {label})) - 1 AS _target",
+        f"xxhash64({KEY}) AS _draw",
     )
     return replace(corpus, stored=numbered)
 
 
-def _large_models(census: Lookup | SingleRow) -> list[int]:
+def _is_large(census: Lookup | SingleRow) -> str:
     """All models but those that are small both in themselves and as a share of the seeds."""
     if isinstance(census, SingleRow):
-        return [census.values["_model"]] if census.values["train_mode"] in TRAINING_MODES else []
+        return IS_TRAINABLE
     (total,) = census.table.selectExpr("coalesce(sum(seed_chars), 0)").first()
     limit = min(TASK_MODEL_CHARS.get(census.table.sparkSession), total * _MAX_SHARE_IN_ONE_TASK)
-    large = census.table.where(f"{IS_TRAINABLE} AND seed_chars > {limit}").select("_model")
-    return [model for (model,) in collect_bounded(large, _MAX_LARGE_MODELS, "large models")]
+    return f"{IS_TRAINABLE} AND seed_chars > {limit}"

@@ -1,14 +1,15 @@
 """Fitting logistic regressions on Spark: any number of models, each of any size.
 
-Each task packs its examples into one sparse block per model. A model is solved by passes over its
-blocks, whose gradients are summed in a tree. Only the models of small groups, which would spend
-their time on starting those passes, are solved side by side in one job, a task for each.
+Each task packs its examples into one sparse block per model. Large models are solved a batch at a
+time: every pass over the batch's blocks sums the gradients of all its fits in a tree. Only the
+models of small groups, which would spend their time on starting those passes, are solved side by
+side in one job, a task for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,91 +17,137 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.sql import literals
-from shelfsort.operators.softmax import Block, LossAndGradient, add_summaries, minimize
+from shelfsort.operators.softmax import Block, Fit, LossAndGradient, Point, add_summaries, minimize
 from shelfsort.operators.tfidf import UnitVectors
-from shelfsort.session import run_concurrently
+from shelfsort.session import new_folder
+from shelfsort.tuning import BATCH_COEFFICIENTS
 
-_COEFFICIENT_SCHEMA = "_model bigint, slot int, loadings array<double>"
-_SMALL_MODELS = -1
+# The ``part`` of the blocks of all small models. That of a large model is its number.
+SMALL_MODELS = -1
 
+_COEFFICIENT_SCHEMA = "_model bigint, c double, slot int, loadings array<double>"
 
-def pack_blocks(weights: DataFrame, large: Sequence[int]) -> DataFrame:
+
+def pack_blocks(weights: DataFrame) -> DataFrame:
     """One row per partition and ``_model`` with the ``block`` of its examples.
 
     ``weights`` are :func:`gram_weights` by slot that carry the number of their ``_model``, a
-    ``_target`` from 0, and a ``_draw`` that orders the examples. The blocks of one ``part`` are
-    read together: those of each ``large`` model, and those of all the others.
+    ``_target`` from 0, a ``_draw`` that orders the examples, and the ``part`` to read them with.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vectors := UnitVectors.gather(batches):
-            models, targets, draws = map(vectors.column, ("_model", "_target", "_draw"))
-            whole = Block(vectors.sizes, vectors.features, vectors.weights, targets, draws)
+            models, parts, *examples = map(vectors.column, ("_model", "part", "_target", "_draw"))
+            whole = Block(vectors.sizes, vectors.features, vectors.weights, *examples)
             order = np.argsort(models, kind="stable")
             for own in np.split(order, np.flatnonzero(np.diff(models[order])) + 1):
-                block = whole.take(own).to_bytes()
-                yield pa.record_batch({"_model": models[own[:1]], "block": [block]})
+                place = {"_model": models[own[:1]], "part": parts[own[:1]]}
+                yield pa.record_batch({"block": [whole.take(own).to_bytes()]} | place)
 
-    is_large = f"_model IN ({literals(large)})" if large else "false"
-    blocks = weights.mapInArrow(pack, "_model bigint, block binary")
-    return blocks.selectExpr("*", f"if({is_large}, _model, {_SMALL_MODELS}) AS part")
+    return weights.mapInArrow(pack, "block binary, _model bigint, part bigint")
 
 
-def fit_regressions(blocks: DataFrame, c: float, models: int, large: Sequence[int]) -> DataFrame:
-    """One row per ``_model`` and ``slot`` with ``loadings``, its coefficient for each label.
+def fit_small_models(blocks: DataFrame, c_values: Sequence[float], models: int) -> DataFrame:
+    """One row per small ``_model``, ``c`` and ``slot`` with ``loadings``, a coefficient per label.
 
-    There are at most so many ``models``, and ``large`` lists those that one task must not hold.
+    There are at most so many ``models``.
     """
-    spark = blocks.sparkSession
-    solved = run_concurrently(spark, (partial(_solve_in_passes, blocks, m, c) for m in large), 2)
-    if not large or len(large) < models:
-        # Solving costs far more than its bytes suggest, so Spark must not merge these tasks.
-        tasks = max(1, min(models, 4 * spark.sparkContext.defaultParallelism))
-        small = blocks.where(f"part = {_SMALL_MODELS}")
-        by_model = small.repartition(tasks, "_model").groupBy("_model")
-        solved.append(by_model.applyInArrow(lambda own: _solve(own, c), _COEFFICIENT_SCHEMA))
-    return reduce(DataFrame.unionByName, solved)
 
+    def solve(own: pa.Table) -> pa.Table:
+        model = own["_model"][0].as_py()
+        block = Block.merge(map(Block.from_bytes, own["block"].to_pylist()))
+        fits = dict.fromkeys(((model, c) for c in c_values), block.summary())
+        return _to_table(minimize(lambda points: _losses(points, model, block), fits))
+
+    # Solving costs far more than its bytes suggest, so Spark must not merge these tasks.
+    tasks = max(1, min(models, 4 * blocks.sparkSession.sparkContext.defaultParallelism))
+    small = blocks.where(f"part = {SMALL_MODELS}").repartition(tasks, "_model")
+    return small.groupBy("_model").applyInArrow(solve, _COEFFICIENT_SCHEMA)
 
-def _solve(own: pa.Table, c: float) -> pa.Table:
-    block = Block.merge(map(Block.from_bytes, own["block"].to_pylist()))
-    return _to_table(own["_model"][0].as_py(), minimize(block.loss, block.summary(), c))
 
+def fit_large_models(
+    blocks: DataFrame, c_values: Sequence[float], sizes: Iterable[tuple[int, int]]
+) -> list[DataFrame]:
+    """Tables like that of :func:`fit_small_models`, given each model and its coefficient count.
 
-def _solve_in_passes(blocks: DataFrame, model: int, c: float) -> DataFrame:
-    """The model's blocks stay cached on the executors, and are rebuilt if one is lost."""
+    Each batch is written to the shared folder before the next begins, so memory does not grow with
+    the number of models.
+    """
+    spark = blocks.sparkSession
+    folder, earlier, latest = new_folder(spark, "coefficients"), [], []
+    for fits in _batches(sizes, c_values, BATCH_COEFFICIENTS.get(spark)):
+        if latest:
+            latest.pop().write.parquet(folder, mode="append")
+            earlier = [spark.read.schema(_COEFFICIENT_SCHEMA).parquet(folder)]
+        latest = [spark.createDataFrame(_to_table(_solve_in_passes(blocks, fits)))]
+    return earlier + latest
+
+
+def _batches(
+    sizes: Iterable[tuple[int, int]], c_values: Sequence[float], limit: int
+) -> Iterator[list[Fit]]:
+    fits, held = [], 0
+    for model, size in sizes:
+        for c in c_values:
+            if fits and held + size > limit:
+                yield fits
+                fits, held = [], 0
+            fits.append((model, c))
+            held += size
+    if fits:
+        yield fits
+
+
+def _solve_in_passes(blocks: DataFrame, fits: list[Fit]) -> dict[Fit, np.ndarray]:
+    """The models' blocks stay cached on the executors, and are rebuilt if one is lost."""
     context = blocks.sparkSession.sparkContext
-    own = blocks.where(f"part = {model}").rdd.map(lambda row: Block.from_bytes(row.block))
+    rows = blocks.where(f"part IN ({literals({model for model, _ in fits})})").rdd
+    own = rows.map(lambda row: (row["_model"], Block.from_bytes(row.block)))
     own = own.coalesce(context.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     # With about eight gradients meeting at every node, no process ever holds many of them.
     depth = max(1, int(np.ceil(np.log2(own.getNumPartitions()) / 3)))
 
-    def loss(theta: np.ndarray, class_weights: np.ndarray) -> LossAndGradient:
-        shared = context.broadcast((theta, class_weights))
+    def losses(points: dict[Fit, Point]) -> dict[Fit, LossAndGradient]:
+        shared = context.broadcast(points)
         try:
-            return own.mapPartitions(partial(_partition_loss, shared)).treeReduce(_add, depth)
+            parts = own.mapPartitions(partial(_partition_losses, shared))
+            return parts.treeReduce(partial(_merged, _add), depth)
         finally:
             shared.destroy()
 
     try:
-        theta = minimize(loss, own.map(Block.summary).treeReduce(add_summaries, depth), c)
+        by_block = own.map(lambda pair: {pair[0]: pair[1].summary()})
+        summaries = by_block.treeReduce(partial(_merged, add_summaries), depth)
+        return minimize(losses, {fit: summaries[fit[0]] for fit in fits})
     finally:
         own.unpersist()
-    return blocks.sparkSession.createDataFrame(_to_table(model, theta))
 
 
-def _partition_loss(point: Broadcast, blocks: Iterable[Block]) -> Iterator[LossAndGradient]:
-    losses = (block.loss(*point.value) for block in blocks)
-    if first := next(losses, None):
-        yield reduce(_add, losses, first)
+def _losses(points: dict[Fit, Point], model: int, block: Block) -> dict[Fit, LossAndGradient]:
+    return {fit: block.loss(*point) for fit, point in points.items() if fit[0] == model}
+
+
+def _partition_losses(points: Broadcast, blocks: Iterable[tuple[int, Block]]) -> Iterator[dict]:
+    total: dict[Fit, LossAndGradient] = {}
+    for model, block in blocks:
+        total = _merged(_add, total, _losses(points.value, model, block))
+    yield total
+
+
+def _merged(add: Callable, a: dict, b: dict) -> dict:
+    return a | b | {key: add(a[key], b[key]) for key in a.keys() & b.keys()}
 
 
 def _add(a: LossAndGradient, b: LossAndGradient) -> LossAndGradient:
     return a[0] + b[0], a[1] + b[1]
 
 
-def _to_table(model: int, theta: np.ndarray) -> pa.Table:
-    labels, width = theta.shape
-    slots = np.arange(width + 1, dtype=np.int32)
-    loadings = pa.ListArray.from_arrays(slots * labels, theta.T.ravel())
-    return pa.table({"_model": np.full(width, model), "slot": slots[:-1], "loadings": loadings})
+def _to_table(thetas: dict[Fit, np.ndarray]) -> pa.Table:
+    def rows(fit: Fit, theta: np.ndarray) -> pa.Table:
+        labels, width = theta.shape
+        slots = np.arange(width + 1, dtype=np.int32)
+        loadings = pa.ListArray.from_arrays(slots * labels, theta.T.ravel())
+        names = {"_model": np.full(width, fit[0]), "c": np.full(width, float(fit[1]))}
+        return pa.table(names | {"slot": slots[:-1], "loadings": loadings})
+
+    return pa.concat_tables(rows(*entry) for entry in thetas.items())

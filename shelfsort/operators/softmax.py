@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Generator, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,12 @@ _HISTORY = 6
 
 LossAndGradient = tuple[float, np.ndarray]
 
+# A model's number and a strength ``c``.
+Fit = tuple[int, float]
+
+# What :meth:`Block.loss` takes: ``theta`` and the class weights.
+Point = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Block:
@@ -102,8 +108,23 @@ def add_summaries(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def minimize(
-    loss: Callable[[np.ndarray, np.ndarray], LossAndGradient], summary: np.ndarray, c: float
-) -> np.ndarray:
+    losses: Callable[[dict[Fit, Point]], Mapping[Fit, LossAndGradient]],
+    summaries: Mapping[Fit, np.ndarray],
+) -> dict[Fit, np.ndarray]:
+    """The best ``theta`` of each fit. All unfinished fits share each call of ``losses``."""
+    searches = {fit: _search(summary, c=fit[1]) for fit, summary in summaries.items()}
+    points, found = {fit: next(search) for fit, search in searches.items()}, {}
+    while points:
+        for fit, loss in losses(points).items():
+            try:
+                points[fit] = searches[fit].send(loss)
+            except StopIteration as end:
+                found[fit] = end.value
+                del points[fit]
+    return found
+
+
+def _search(summary: np.ndarray, c: float) -> Generator[Point, LossAndGradient, np.ndarray]:
     """The ``theta`` with the least ``c`` times balanced loss plus half its squared coefficients.
 
     The search runs on centred features, and with smaller steps for the intercepts, which act on
@@ -123,30 +144,30 @@ def minimize(
         theta[:, 0] = theta[:, 0] * intercept_step - theta[:, 1:] @ centre
         return theta
 
-    def objective(point: np.ndarray) -> LossAndGradient:
+    def objective(point: np.ndarray) -> Generator[Point, LossAndGradient, LossAndGradient]:
         theta = to_theta(point)
-        value, gradient = loss(theta, class_weights)
+        value, gradient = yield theta, class_weights
         gradient = c * gradient
         gradient[:, 1:] += theta[:, 1:] - gradient[:, :1] * centre
         gradient[:, 0] *= intercept_step
         return c * value + np.einsum("ij,ij", theta[:, 1:], theta[:, 1:]) / 2, gradient.ravel()
 
-    return to_theta(_lbfgs(objective, np.zeros(summary.size)))
+    return to_theta((yield from _lbfgs(objective, np.zeros(summary.size))))
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
-def _lbfgs(objective: Callable[[np.ndarray], LossAndGradient], point: np.ndarray) -> np.ndarray:
+def _lbfgs(objective: Callable[[np.ndarray], Generator], point: np.ndarray) -> Generator:
     """Limited-memory BFGS with a backtracking line search (Nocedal, 1980)."""
-    value, gradient = objective(point)
+    value, gradient = yield from objective(point)
     history: deque = deque(maxlen=_HISTORY)
     for _ in range(MAX_ITERATIONS):
         if gradient @ gradient / 2 <= TOLERANCE * value:
             break
         step = _newton_step(gradient, history)
-        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while (trial := (yield from objective(point + step)))[0] > value + 1e-4 * (gradient @ step):
             step /= 2
         change = trial[1] - gradient
         if (curvature := step @ change) <= 0:

@@ -25,8 +25,17 @@ BROADCAST_BYTES = Size("spark.shelfsort.broadcastBytes", 64 << 20)
 # Keys with more text than this are scored through their distinct words.
 WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 3_000_000)
 
+# A stored dictionary with more entries than this is not fetched, but stays a table.
+LISTED_KEYWORDS = Size("spark.shelfsort.listedKeywords", 10_000)
+
+# The most files that a stream takes into one micro-batch.
+FILES_PER_BATCH = Size("spark.shelfsort.filesPerBatch", 1000)
+
 # The most seed text that a group may have for its model to be fitted within one task.
 TASK_MODEL_CHARS = Size("spark.shelfsort.taskModelChars", 1_000_000)
 
-# How many of a model's grams get a coefficient of their own; rarer ones share.
-MODEL_SLOTS = Size("spark.shelfsort.modelSlots", 1 << 20)
+# How many coefficients may be fitted in the same distributed passes. A larger model is alone.
+BATCH_COEFFICIENTS = Size("spark.shelfsort.batchCoefficients", 8 << 20)
+
+# The most labelled keys that one model is fitted to. Of more, it gets a seeded, stratified sample.
+MAX_FIT_KEYS = Size("spark.shelfsort.maxFitKeys", 1_000_000)

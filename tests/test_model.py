@@ -4,11 +4,19 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfsort.operators import regression
 from shelfsort.operators.model import TrainingSet
 from shelfsort.operators.training import cross_validate
 from shelfsort.queries import models, streams
-from shelfsort.tuning import BROADCAST_BYTES, MODEL_SLOTS, TASK_MODEL_CHARS, WORDWISE_CHARS
+from shelfsort.tuning import (
+    BATCH_COEFFICIENTS,
+    BROADCAST_BYTES,
+    MAX_FIT_KEYS,
+    TASK_MODEL_CHARS,
+    WORDWISE_CHARS,
+)
 from tests import brute_force as brute
 from tests.expected import grouped
 from tests.helpers import frame, run_jobs
@@ -108,17 +116,48 @@ def test_the_plans_for_large_inputs_reach_the_optimum(spark, expected, set_conf,
     set_conf(BROADCAST_BYTES.name, 20_000)
     set_conf(WORDWISE_CHARS.name, 0)
     training = TrainingSet.of(frame(spark, LABELLED, expected.truth.items()), "label")
-    assert training.large
+    assert training.large_models()
     assert_optimal(training.fit().predict(training.corpus).collect(), expected.truth)
 
 
-def test_grams_beyond_the_slots_share_and_still_count(spark, expected, set_conf):
-    set_conf(MODEL_SLOTS.name, 512)
-    training = TrainingSet.of(frame(spark, LABELLED, expected.seeds.items()), "label")
-    slots = [row.slot for row in training.vocabulary.table.collect()]
-    assert len(slots) == len(brute.Space(list(expected.seeds)).df) > 768 > max(slots)
-    rows = training.fit().predict(training.corpus).collect()
-    assert fmean(row.ml_label == row.label for row in rows) > 0.95
+def test_no_two_grams_share_a_slot(spark):
+    name = "concat_ws(' ', md5(string(id)), base64(unhex(sha2(string(id), 512))))"
+    keys = spark.range(6000).selectExpr(f"{name} AS category_key", "string(id % 2) AS label")
+    vocabulary = TrainingSet.of(keys, "label").vocabulary.table
+    grams, slots = vocabulary.selectExpr("count(*)", "count(DISTINCT slot)").first()
+    assert grams == slots > 1 << 20
+
+
+def test_beyond_the_bound_the_optimum_of_a_stratified_sample_scores_all(spark, expected, set_conf):
+    set_conf(MAX_FIT_KEYS.name, 50)
+    keys = frame(spark, LABELLED, expected.truth.items())
+    drawn = keys.orderBy(F.expr("xxhash64(0L, category_key)")).collect()
+    shuffled = grouped((label, key) for key, label in drawn)
+    sample = {key: label for label, own in shuffled.items() for key in own[:10]}
+    training = TrainingSet.of(keys, "label")
+    predictions = training.fit().predict(training.corpus)
+    rows, metrics = predictions.collect(), training.metrics(predictions).first()
+    assert (metrics.train_samples, metrics.fit_samples) == (len(rows), len(sample))
+    assert len(rows) == len(expected.truth) > 50
+    assert_optimal(rows, sample)
+
+
+def test_large_models_share_passes_in_bounded_batches(spark, expected, set_conf, monkeypatch):
+    batches, solve = [], regression._solve_in_passes
+
+    def recorded(blocks, fits):
+        batches.append(len(fits))
+        return solve(blocks, fits)
+
+    monkeypatch.setattr(regression, "_solve_in_passes", recorded)
+    set_conf(TASK_MODEL_CHARS.name, 0)
+    set_conf(BATCH_COEFFICIENTS.name, 4 * 5 * len(brute.Space(list(expected.truth)).df))
+    labelled = frame(spark, LABELLED, expected.truth.items())
+    keys = labelled.selectExpr("*", "explode(array(1, 2, 3)) AS shop")
+    training = TrainingSet.of(keys, "label", by=["shop"])
+    _, model = training.fit_each([0.5, 1.0])
+    assert batches == [4, 2]
+    assert_optimal(model.predict(training.corpus).collect(), expected.truth)
 
 
 def test_guards_decide_whether_to_train_and_to_hold_out(spark):
