@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsort.session import collect_bounded
 from shelfsort.settings import THRESHOLDS, Settings, SettingsError
 
-MAX_TRIALS = 10_000
-
 _REPORTED = {
     **dict.fromkeys(THRESHOLDS, "double"),
     "random_state": "bigint",
@@ -25,13 +22,9 @@ def validate_configs(configs: DataFrame) -> DataFrame:
     return checked.selectExpr("config_id", "c.*")
 
 
-def valid_settings(configs: DataFrame) -> dict[int, Settings]:
-    """The usable settings by ``config_id``."""
-    valid = validate_configs(configs).where("status = 'ok'")
-    return {
-        row.config_id: Settings(**{name: row[name] for name in _REPORTED})
-        for row in collect_bounded(valid, MAX_TRIALS, "settings files to try at once")
-    }
+def valid_thresholds(configs: DataFrame) -> DataFrame:
+    """The ``config_id`` and the thresholds of each usable settings file."""
+    return validate_configs(configs).where("status = 'ok'").select("config_id", *THRESHOLDS)
 
 
 def _check(text: str | None, batch_size: int | None) -> tuple:

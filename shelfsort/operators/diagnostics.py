@@ -5,22 +5,22 @@ All functions take one row per key with its ``truth_rows``, as ``count_truth`` m
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.labels import LABELS
 from shelfsort.functions.numbers import share
-from shelfsort.functions.sql import aggregate, records_literal
+from shelfsort.functions.sql import aggregate
 from shelfsort.operators.annotation import ANSWER_COLUMNS, keep_answers_of_candidates
 from shelfsort.operators.decision import DECISION_COLUMNS, decide
 from shelfsort.operators.evaluation import by_true_label, score_labels
 from shelfsort.operators.keys import KEY
+from shelfsort.operators.lookup import measured
 from shelfsort.operators.ordering import top_per_group
 from shelfsort.session import constant_frame, materialize, materialize_with_totals
-from shelfsort.settings import THRESHOLDS, Settings
+
+_TRIALS_PER_BLOCK = 256
 
 
 def confusion(decisions: DataFrame) -> DataFrame:
@@ -80,15 +80,15 @@ def compare_scorers(votes: DataFrame) -> DataFrame:
     return score_labels(cases, "true_label", "label", ["scorer"], "n_rows").drop("support")
 
 
-def sweep_settings(
-    votes: DataFrame, answers: DataFrame, trials: Mapping[int, Settings]
-) -> DataFrame:
-    """Decide under each of the ``trials``, by ``config_id``, and mark the most accurate.
+def sweep_settings(votes: DataFrame, answers: DataFrame, trials: DataFrame) -> DataFrame:
+    """Decide under the thresholds of each ``config_id`` in ``trials``; mark the most accurate.
 
-    The scorers run once. Only the cascade is repeated, and only for each distinct set of votes.
+    The scorers run once. Only the cascade is repeated, and only for each distinct set of votes,
+    which meets the trials block by block.
     """
-    fields = ", ".join(["config_id bigint", *(f"{name} double" for name in THRESHOLDS)])
-    listed = ({"config_id": number, **asdict(settings)} for number, settings in trials.items())
+    trials, counted = materialize_with_totals(trials, "count(*) AS trials")
+    blocks = counted["trials"] // _TRIALS_PER_BLOCK + 1
+    blocked = trials.selectExpr("struct(*) AS trial", f"pmod(hash(config_id), {blocks}) AS block")
     sums = ", ".join(f"sum(truth_rows[{at}])" for at in range(len(LABELS)))
     alike = aggregate(
         votes.join(answers.selectExpr(KEY, "llm_label", "llm_confidence"), KEY, "left"),
@@ -96,7 +96,8 @@ def sweep_settings(
         "count(*) AS keys",
         f"array({sums}) AS truth_rows",
     )
-    tried = alike.selectExpr("*", f"explode({records_literal(listed, fields)}) AS trial")
+    spread = alike.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").hint("rebalance")
+    tried = spread.join(measured(blocked), "block")
     outcomes = materialize(
         aggregate(
             decide(keep_answers_of_candidates(tried, "trial"), "trial"),
@@ -105,7 +106,7 @@ def sweep_settings(
             f"array({sums}) AS truth_rows",
         )
     )
-    cases = _padded(by_true_label(outcomes), ["config_id"], [(number,) for number in trials])
+    cases = by_true_label(outcomes).unionByName(trials, allowMissingColumns=True)
     scores = score_labels(cases, "true_label", "super_category", ["config_id"], "n_rows")
     sent = aggregate(outcomes, ["config_id"], "sum(candidates) AS candidates")
     report, totals = materialize_with_totals(

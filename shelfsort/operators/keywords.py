@@ -12,11 +12,11 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import aggregate, literal, records_literal, unpack
+from shelfsort.functions.sql import literal, records_literal, unpack
 from shelfsort.functions.text import normal_text
-from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.keys import KEY
-from shelfsort.operators.lookup import Lookup
+from shelfsort.operators.terms import WHOLE_WORDS, between_bars, find_terms
 from shelfsort.session import constant_frame
 from shelfsort.taxonomy import Taxonomy
 
@@ -33,6 +33,7 @@ def with_hits(
     ``weight``, in that order. A ``dictionary`` table, with the columns of ``DICTIONARY_SCHEMA``,
     replaces the taxonomy's keywords.
     """
+    dictionary = taxonomy.keyword_table if dictionary is None else dictionary
     if dictionary is None:
         entries = [asdict(entry) for entry in taxonomy.keywords if entry.label in taxonomy.labels]
         if len(entries) <= MAX_INLINE_KEYWORDS or keys.isStreaming:
@@ -41,6 +42,14 @@ def with_hits(
     return _hits_by_join(keys, dictionary, taxonomy.labels)
 
 
+def keyword_terms(entries: DataFrame) -> DataFrame:
+    """Every ``term`` by which an entry with a ``label_pos`` is found, and the ``hit`` it gives."""
+    return entries.selectExpr("struct(*) AS e", "lower(keyword) AS stem").selectExpr(
+        f"{_hit('e', 'e.label_pos')} AS hit",
+        f"explode(if(stem = '', NULL, {_forms('stem')})) AS term",
+    )
+
+
 def _hits_in_place(keys: DataFrame, entries: list[dict], labels: Sequence[str]) -> DataFrame:
     """Test each key against the entries that start like one of its words.
 
@@ -55,61 +64,40 @@ def _hits_in_place(keys: DataFrame, entries: list[dict], labels: Sequence[str])
         f"entries array<struct<{DICTIONARY_SCHEMA}, stem string>>",
     )
     initials = "array_distinct(regexp_extract_all(normal_text, '(?<![a-z0-9]).', 0))"
-    is_whole = f"contains('|' || {_cut('normal_text')} || '|', '|' || {_cut('form')} || '|')"
+    framed = (f"'|' || {between_bars(text)} || '|'" for text in ("normal_text", "form"))
+    is_whole = f"contains({', '.join(framed)})"
     is_hit = f"contains(normal_text, e.stem) AND exists({_forms('e.stem')}, form -> {is_whole})"
     found = f"transform({initials}, c -> filter({index}[ascii(c)].entries, e -> {is_hit}))"
-    hits = f"sort_array(transform(flatten({found}), e -> {_hit('e', labels)}))"
+    hit = _hit("e", _position("e.label", labels))
+    hits = f"sort_array(transform(flatten({found}), e -> {hit}))"
     return _with_normal_text(keys).selectExpr("*", unpack(f"struct({hits})", "hits"))
 
 
 def _hits_by_join(keys: DataFrame, dictionary: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Look up every phrase of every key that has no more words than the longest keyword."""
-    entries = (
-        dictionary.selectExpr("struct(keyword_id, label, keyword) AS e")
-        .selectExpr(f"{_hit('e', labels)} AS hit", "lower(e.keyword) AS stem")
-        .where("hit.label_pos >= 0 AND stem <> ''")
-        .selectExpr("hit", f"explode({_forms('stem')}) AS phrase")
-    )
-    forms = Lookup.store(
-        aggregate(entries, ["phrase"], "collect_list(hit) AS hits"),
-        on=["phrase"],
-        totals=["coalesce(max(regexp_count(phrase, '[^a-z0-9]')), 0) AS separators"],
-    )
-    most_parts = 2 * forms.totals["separators"] + 1
+    entries = dictionary.selectExpr("keyword_id", "label", "keyword")
+    placed = entries.selectExpr("*", f"{_position('label', labels)} AS label_pos")
     corpus = Corpus.of(keys)
-    phrases = (
-        corpus.documents.selectExpr(DOC, f"split({_cut(normal_text(KEY))}, '[|]') AS parts")
-        .selectExpr("*", "explode(sequence(1, size(parts), 2)) AS start")
-        .selectExpr("*", f"least({most_parts}, size(parts) - start + 1) AS longest")
-        .selectExpr("*", "explode(sequence(1, longest, 2)) AS span")
-        .selectExpr(DOC, "array_join(slice(parts, start, span), '') AS phrase")
-    )
-    found = aggregate(
-        forms.attach(phrases, "hits").selectExpr(DOC, "explode(hits) AS hit"),
-        [DOC],
-        "sort_array(collect_set(hit)) AS _found",
-    )
+    found = find_terms(corpus, keyword_terms(placed.where("label_pos >= 0")), WHOLE_WORDS)
     matched = _with_normal_text(corpus.join(found))
-    return matched.selectExpr("* EXCEPT (_found)", "coalesce(_found, array()) AS hits")
+    return matched.selectExpr("* EXCEPT (hits)", "coalesce(hits, array()) AS hits")
 
 
 def _with_normal_text(keys: DataFrame) -> DataFrame:
     return keys.selectExpr("*", f"{normal_text(KEY)} AS normal_text")
 
 
-def _cut(text: str) -> str:
-    """``text`` with bars around each separator, so that words and separators alternate."""
-    return f"regexp_replace({text}, '[^a-z0-9]', '|$0|')"
+def _position(label: str, labels: Sequence[str]) -> str:
+    return f"array_position({literal(labels)}, {label}) - 1"
 
 
 def _forms(stem: str) -> str:
     return f"if(endswith({stem}, 's'), array({stem}), array({stem}, {stem} || 's', {stem} || 'es'))"
 
 
-def _hit(entry: str, labels: Sequence[str]) -> str:
+def _hit(entry: str, position: str) -> str:
     """The struct that reports ``entry``. A phrase weighs twice as much as a single word."""
     return f"""struct(
-        array_position({literal(labels)}, {entry}.label) - 1 AS label_pos,
+        {position} AS label_pos,
         {entry}.keyword_id AS keyword_id,
         {entry}.label AS label,
         {entry}.keyword AS keyword,

@@ -176,27 +176,17 @@ def by_label(scored: DataFrame, labels: Sequence[str], values: str, name: str) -
     return scored.selectExpr(KEY, f"inline({pairs}) AS (label, {name})")
 
 
-def top_labels(similarities: DataFrame, labels: Sequence[str], count: int) -> DataFrame:
-    """Each key's up to ``count`` most similar labels above 0, with ``place`` counted from 1."""
-    ranked = "sort_array(transform(similarities, (value, at) -> (-value AS distance, at AS at)))"
-    return (
-        similarities.selectExpr(KEY, f"posexplode(slice({ranked}, 1, {count})) AS (rank, near)")
-        .where("near.distance < 0")
-        .selectExpr(
-            KEY,
-            "rank + 1 AS place",
-            f"string({literal(labels)}[near.at]) AS label",
-            "-near.distance AS similarity",
-        )
-    )
-
-
 def _prototype_grams(spark: SparkSession, taxonomy: Taxonomy) -> DataFrame:
     """Per ``gram`` of the prototypes: how many have it, and its term weight in each."""
     texts = (
         {"at": at, KEY: taxonomy.prototype_text(label)} for at, label in enumerate(taxonomy.labels)
     )
     grams = gram_counts(constant_frame(spark, texts, f"at int, {KEY} string"), "at")
+    if taxonomy.keyword_table is not None:
+        at = f"int(array_position({literal(taxonomy.labels)}, label)) - 1 AS at"
+        keywords = taxonomy.keyword_table.selectExpr(at, f"keyword AS {KEY}").where("at >= 0")
+        parts = grams.unionByName(gram_counts(keywords, "at"))
+        grams = aggregate(parts, ["at", "gram"], "sum(tf) AS tf")
     weights = (f"max(if(at = {at}, {TERM_WEIGHT}, 0D))" for at in range(len(taxonomy.labels)))
     return aggregate(
         grams,

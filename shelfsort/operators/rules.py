@@ -5,6 +5,8 @@ No key depends on another, and with a short dictionary the scorer is a plain pro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.labels import OTHER
@@ -62,7 +64,13 @@ def rule_vote(
 
     A ``dictionary`` table of any size replaces the taxonomy's own keywords.
     """
-    winner = arg_max("scores", literal([*taxonomy.labels, OTHER]))
+    scored = with_scores(keys, taxonomy, dictionary)
+    return vote_from_scores(scored, literal([*taxonomy.labels, OTHER]), columns_of(keys))
+
+
+def vote_from_scores(scored: DataFrame, labels: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the vote, from what :func:`with_scores` adds and the array of its ``labels``."""
+    winner = arg_max("scores", labels)
     vote = f"""CASE
         WHEN {KEY} = '' THEN ('{OTHER}' AS label, 0D AS confidence)
         WHEN exclusion IS NOT NULL THEN ('{OTHER}' AS label, exclusion.confidence AS confidence)
@@ -70,10 +78,9 @@ def rule_vote(
         ELSE ('{OTHER}' AS label, {literal(NO_MATCH_CONFIDENCE)} AS confidence) END"""
     terms = "array_join(transform(hits, hit -> hit.label || ':' || hit.keyword), '; ')"
     return (
-        with_scores(keys, taxonomy, dictionary)
-        .selectExpr("*", "array_max(scores) AS _best", f"{_CONFIDENCE} AS _confidence")
+        scored.selectExpr("*", "array_max(scores) AS _best", f"{_CONFIDENCE} AS _confidence")
         .selectExpr("*", f"coalesce(exclusion.reason, if(_best > 0, {terms}, '')) AS rule_terms")
-        .selectExpr(*columns_of(keys), unpack(vote, "rule_label", "rule_confidence"), "rule_terms")
+        .selectExpr(*keep, unpack(vote, "rule_label", "rule_confidence"), "rule_terms")
     )
 
 

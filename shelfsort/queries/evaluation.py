@@ -8,7 +8,7 @@ from shelfsort.functions.labels import LABELS, label_slug
 from shelfsort.functions.sql import literal
 from shelfsort.operators import diagnostics
 from shelfsort.operators.annotation import attach_answers
-from shelfsort.operators.configs import valid_settings
+from shelfsort.operators.configs import valid_thresholds
 from shelfsort.operators.decision import decide
 from shelfsort.operators.evaluation import (
     count_truth,
@@ -75,7 +75,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the cascade under every valid settings file, to choose thresholds."""
-    trials = valid_settings(Catalog(spark, data_dir).table("run_configs"))
+    trials = valid_thresholds(Catalog(spark, data_dir).table("run_configs"))
     votes = _labelled_votes(spark, data_dir)
     return diagnostics.sweep_settings(votes, stored_answers(spark, data_dir), trials)
 

@@ -8,6 +8,7 @@ from shelfsort.functions.sql import aggregate
 from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.evaluation import majority_truth
 from shelfsort.operators.keys import KEY, count_keys
+from shelfsort.operators.large_taxonomies import nearest_prototypes
 from shelfsort.operators.neighbours import nearest_labelled
 from shelfsort.operators.prototypes import (
     SEMANTIC_COLUMNS,
@@ -15,7 +16,6 @@ from shelfsort.operators.prototypes import (
     by_label,
     prototype_vocabulary,
     prototype_vote,
-    top_labels,
 )
 from shelfsort.operators.refinement import refine_prototypes
 from shelfsort.operators.tfidf import unit_weights
@@ -82,10 +82,8 @@ def prototype_classify_frozen_idf(spark: SparkSession, data_dir: str) -> DataFra
 
 def prototype_top_aisles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most similar aisles for each key, as suggestions for a finer taxonomy."""
-    corpus = Corpus.of(unique_keys(spark, data_dir))
-    aisles = Catalog(spark, data_dir).custom_taxonomy("aisle")
-    similarities = PrototypeScorer.fit_for_own_keys(corpus, aisles).similarities(corpus)
-    return top_labels(similarities, aisles.labels, count=3)
+    aisles = Catalog(spark, data_dir).aisles()
+    return nearest_prototypes(unique_keys(spark, data_dir), aisles, count=3)
 
 
 def prototype_refinement(spark: SparkSession, data_dir: str) -> DataFrame:

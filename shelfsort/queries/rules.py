@@ -12,6 +12,7 @@ from shelfsort.operators.dictionaries import keyword_usage, spread_labels, sugge
 from shelfsort.operators.evaluation import majority_truth
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.keywords import with_hits
+from shelfsort.operators.large_taxonomies import rule_vote_by_tables
 from shelfsort.operators.prototypes import by_label
 from shelfsort.operators.rules import RULE_COLUMNS, excluded_keys, normalize, rule_vote, with_scores
 from shelfsort.queries.inputs import unique_keys
@@ -61,9 +62,8 @@ def rule_classify_large_dictionary(spark: SparkSession, data_dir: str) -> DataFr
 
 def rule_classify_custom_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule vote over aisles, whose labels, keywords and rules all come from tables."""
-    catalog = Catalog(spark, data_dir)
-    aisles = catalog.custom_taxonomy("aisle", catalog.table("aisle_rules"))
-    return rule_vote(unique_keys(spark, data_dir), aisles).selectExpr(KEY, *RULE_COLUMNS)
+    votes = rule_vote_by_tables(unique_keys(spark, data_dir), Catalog(spark, data_dir).aisles())
+    return votes.selectExpr(KEY, *RULE_COLUMNS)
 
 
 def keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:

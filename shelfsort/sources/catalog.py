@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.sql import literal
 from shelfsort.grocery import GROCERY
 from shelfsort.session import collect_bounded
-from shelfsort.taxonomy import Adjustment, Exclusion, Keyword, Taxonomy
+from shelfsort.taxonomy import Keyword, Taxonomy, TaxonomyTables
+from shelfsort.tuning import FILES_PER_BATCH, LISTED_KEYWORDS
 
 SCHEMAS = {
     "category_rows": (
@@ -41,12 +42,8 @@ SCHEMAS = {
     "run_configs": "config_id bigint, config_text string, batch_size_override int",
 }
 
-# A taxonomy becomes part of the query plan. Longer keyword lists are passed as dictionary tables.
-MAX_LABELS = 1_000
-MAX_RULES = 500
-MAX_KEYWORDS = 100_000
-
-_STOP_RULES = {"stop_name": "lower_name", "stop_word": "word"}
+# The definitions of the five super-categories all go into every prompt.
+_MAX_DEFINITIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +63,8 @@ class Catalog:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table ``name`` as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        files = files_per_batch or FILES_PER_BATCH.get(self.spark)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
@@ -79,50 +75,23 @@ class Catalog:
 
     def rule_taxonomy(self, dictionary: str = "core") -> Taxonomy:
         """The super-categories with a stored dictionary: all that the rule scorer needs."""
-        return replace(GROCERY, keywords=self._keywords(dictionary), definitions={})
+        table, limit = self.dictionary(dictionary), LISTED_KEYWORDS.get(self.spark)
+        if len(entries := table.take(limit + 1)) > limit:
+            return replace(GROCERY, definitions={}, keywords=(), keyword_table=table)
+        keywords = tuple(Keyword(*entry) for entry in sorted(entries))
+        return replace(GROCERY, definitions={}, keywords=keywords)
 
     def taxonomy(self, dictionary: str = "core") -> Taxonomy:
         """The super-categories with a stored dictionary and their stored definitions."""
-        return replace(self.rule_taxonomy(dictionary), definitions=self._definitions("super"))
-
-    def custom_taxonomy(self, name: str, rules: DataFrame | None = None) -> Taxonomy:
-        """The labels and dictionary called ``name``, with ``rules`` shaped like ``aisle_rules``.
-
-        Rules of unknown kinds, and null or empty terms, are ignored.
-        """
-        listed = [] if rules is None else collect_bounded(rules, MAX_RULES, "taxonomy rules")
-        listed.sort(key=lambda rule: rule.rule_id)
-        definitions = self._definitions(name)
-        return Taxonomy(
-            labels=tuple(definitions),
-            definitions=definitions,
-            keywords=self._keywords(name),
-            exclusions=tuple(_exclusion(rule) for rule in listed if rule.kind in _STOP_RULES),
-            adjustments=tuple(
-                _adjustment(rule) for rule in listed if rule.kind in ("add", "multiply")
-            ),
-        )
-
-    def _keywords(self, dictionary: str) -> tuple[Keyword, ...]:
-        entries = collect_bounded(self.dictionary(dictionary), MAX_KEYWORDS, "taxonomy keywords")
-        return tuple(Keyword(*entry) for entry in sorted(entries))
-
-    def _definitions(self, taxonomy: str) -> dict[str, str]:
-        labels = self.table("taxonomy_labels").where(f"taxonomy = {literal(taxonomy)}")
-        rows = collect_bounded(labels, MAX_LABELS, "labels")
-        rows.sort(key=lambda row: (row.label_pos, row.label))
-        return {row.label: row.definition for row in rows}
-
-
-def _exclusion(rule: Row) -> Exclusion:
-    return Exclusion(_STOP_RULES[rule.kind], _terms(rule.any_of), rule.amount, rule.kind)
+        labels = collect_bounded(self._labels("super"), _MAX_DEFINITIONS, "super-categories")
+        definitions = {label: definition for _, label, definition in sorted(labels)}
+        return replace(self.rule_taxonomy(dictionary), definitions=definitions)
 
+    def aisles(self) -> TaxonomyTables:
+        """The finer taxonomy of aisles, with its own dictionary and rules."""
+        labels, keywords = self._labels("aisle"), self.dictionary("aisle")
+        return TaxonomyTables(labels, keywords, self.table("aisle_rules"))
 
-def _adjustment(rule: Row) -> Adjustment:
-    return Adjustment(
-        rule.kind, rule.label, rule.amount, _terms(rule.any_of), _terms(rule.also_any_of)
-    )
-
-
-def _terms(terms: list[str | None] | None) -> tuple[str, ...]:
-    return tuple(filter(None, terms or ()))
+    def _labels(self, taxonomy: str) -> DataFrame:
+        labels = self.table("taxonomy_labels").where(f"taxonomy = {literal(taxonomy)}")
+        return labels.selectExpr("label_pos", "label", "definition")

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Keyword:
@@ -55,6 +57,7 @@ class Taxonomy:
         keywords: Dictionary entries; those of labels that are not scored are ignored.
         exclusions: Tried in order; the first that matches decides.
         adjustments: Applied in order after keyword weights are summed.
+        keyword_table: Stands in for ``keywords`` where those are too many to list.
     """
 
     labels: tuple[str, ...]
@@ -62,6 +65,7 @@ class Taxonomy:
     keywords: tuple[Keyword, ...] = ()
     exclusions: tuple[Exclusion, ...] = ()
     adjustments: tuple[Adjustment, ...] = ()
+    keyword_table: DataFrame | None = None
 
     def prototype_text(self, label: str) -> str:
         """The text that stands for ``label``: its definition followed by its keywords."""
@@ -69,6 +73,23 @@ class Taxonomy:
         return " ".join([self.definitions.get(label, ""), *keywords])
 
 
+@dataclass(frozen=True)
+class TaxonomyTables:
+    """A taxonomy of any size, all of which stays in tables.
+
+    Attributes:
+        labels: Each unique ``label`` with its ``definition``; ties go to the lower ``label_pos``.
+        keywords: Entries with a ``keyword_id``, a ``label`` and a ``keyword``.
+        rules: In the order of their ``rule_id``: exclusions of the ``kind`` ``stop_name`` or
+            ``stop_word``, whose ``amount`` is their confidence, and adjustments of the kind ``add``
+            or ``multiply``. Their other columns are those of an :class:`Adjustment`.
+    """
+
+    labels: DataFrame
+    keywords: DataFrame
+    rules: DataFrame
+
+
 def keywords_from_lists(lists: Mapping[str, Iterable[str]]) -> tuple[Keyword, ...]:
     """Number the entries of a ``{label: [keyword, ...]}`` dictionary in their order."""
     pairs = ((label, keyword) for label, keywords in lists.items() for keyword in keywords)
