@@ -1,19 +1,20 @@
 """Finding each unlabelled key's most similar labelled key without comparing all pairs.
 
 Every key gets weighted min-hashes (Moulton and Jiang, 2018) and a sign sketch (Charikar, 2002).
-Keys meet if they agree on one band of min-hashes. A crowded bucket is split by further hashes until
-it is small, so the work per key stays bounded however many names look alike. The sketches discard
-far pairs inside the join, and the rest are measured exactly.
+Keys meet if they agree on one band of min-hashes. Labelled keys with equal vectors count as one. A
+crowded bucket is split by further hashes, and a crowd that even all of them cannot part is searched
+whole. The sketches discard far pairs inside the join, and the rest are measured exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from shelfsort.functions.sql import aggregate, literal
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
+from shelfsort.operators.ordering import top_per_group
 from shelfsort.operators.tfidf import UnitVectors, fit_vocabulary, gram_weights
 from shelfsort.session import materialize
 
@@ -29,6 +31,7 @@ _DEPTHS = (3, 4, 6, 9, 16, 32, 96)
 _HASHES = _BANDS * _DEPTHS[0]
 _SKETCH_WORDS = 4
 _ROWS_PER_BATCH = 2048
+_PAIRS_PER_SLICE = 1 << 20
 
 # Sketch distances scatter by about seven bits, so pairs get twice that benefit of the doubt.
 _SKETCH_SLACK = 14
@@ -51,7 +54,9 @@ def nearest_labelled(
     coded = fit_vocabulary(corpus).selectExpr("*", "xxhash64(gram) AS code")
     weights = gram_weights(corpus, Lookup.store(coded, ["gram"], uses="df"), "code")
     signed = weights.mapInArrow(_sign, _SIGNED_SCHEMA)
-    documents = materialize(signed.join(corpus.documents.hint("shuffle_hash"), DOC))
+    signed = materialize(signed.join(corpus.documents.hint("shuffle_hash"), DOC))
+    distinct = top_per_group(signed.where("label IS NOT NULL"), "vector", KEY, 1).drop("place")
+    documents = signed.where("label IS NULL").unionByName(materialize(distinct))
 
     known = documents.where("label IS NOT NULL").selectExpr(
         f"{DOC} AS neighbour",
@@ -73,7 +78,7 @@ def nearest_labelled(
 
 
 def _buckets(documents: DataFrame, bucket_size: int) -> DataFrame:
-    """One row per key and ``bucket``; no bucket has more than ``bucket_size`` labelled keys.
+    """One row per key and ``bucket``, splitting those of more than ``bucket_size`` labelled keys.
 
     When a bucket is split, its plainest labelled key also stays behind to meet all its visitors:
     that is the best match for a key which shares only what the whole crowd shares.
@@ -96,7 +101,7 @@ def _buckets(documents: DataFrame, bucket_size: int) -> DataFrame:
             f"min_by({DOC}, norm) AS plainest",
         )
         crowded = Lookup.store(sizes.where(f"size > {bucket_size}"), ["bucket"])
-        if crowded.totals["rows"] == 0:
+        if crowded.totals["rows"] == 0 or depth == _DEPTHS[-1]:
             levels.append(placed)
             break
         placed = crowded.attach(placed, "plainest")
@@ -107,13 +112,23 @@ def _buckets(documents: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def _promising_pairs(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that share a bucket and that, by their sketches, could be a key's best."""
-    known = buckets.where("is_known").selectExpr("bucket", f"{DOC} AS neighbour", "sketch AS other")
+    """The pairs that share a bucket and that, by their sketches, could be a key's best.
+
+    The visitors of a busy bucket are dealt into slices, each of which meets all its labelled keys.
+    """
+    work = f"double(count_if(is_known)) * count_if(NOT is_known) / {_PAIRS_PER_SLICE}"
+    sized = aggregate(buckets, ["bucket"], f"ceil({work}) AS slices")
+    busy = Lookup.store(sized.where("slices > 1"), ["bucket"])
+    sliced = busy.attach(buckets, "slices").fillna(1, ["slices"])
+    known = sliced.where("is_known").selectExpr(
+        "bucket", f"{DOC} AS neighbour", "sketch AS other", "explode(sequence(0, slices - 1)) slice"
+    )
     distance = " + ".join(f"bit_count(sketch[{at}] ^ other[{at}])" for at in range(_SKETCH_WORDS))
     at_limit = round(64 * _SKETCH_WORDS * np.arccos(min_similarity) / np.pi)
     close = (
-        buckets.where("NOT is_known")
-        .join(known.hint("merge"), "bucket")
+        sliced.where("NOT is_known")
+        .selectExpr("*", f"pmod(xxhash64({DOC}), slices) AS slice")
+        .join(known.hint("merge"), ["bucket", "slice"])
         .selectExpr(DOC, "neighbour", f"{distance} AS distance")
         .where(f"distance <= {at_limit + _SKETCH_SLACK}")
         .distinct()
@@ -126,46 +141,63 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document with grams as its ``vector``, sorted by gram, its ``hashes`` and ``sketch``."""
     if not (vectors := UnitVectors.gather(batches)):
         return
-    entries = np.empty(len(vectors.features), _ENTRY)
-    entries["gram"], entries["weight"] = vectors.features, vectors.weights
-    parts = np.split(entries, np.cumsum(vectors.sizes)[:-1])
-    for chunk in map(list, batched(np.flatnonzero(vectors.sizes), _ROWS_PER_BATCH)):
-        ordered = [parts[at].take(np.argsort(parts[at]["gram"])) for at in chunk]
-        hashes, sketches = zip(*_signatures(ordered))
+    owners = np.arange(len(vectors.sizes)).repeat(vectors.sizes)
+    order = np.lexsort([vectors.features.view(np.uint64), owners])
+    entries = np.empty(len(order), _ENTRY)
+    entries["gram"], entries["weight"] = vectors.features[order], vectors.weights[order]
+    starts = np.cumsum(vectors.sizes) - vectors.sizes
+    by_size = np.argsort(vectors.sizes, kind="stable")[np.count_nonzero(vectors.sizes == 0) :]
+    for chunk in map(np.array, batched(by_size, _ROWS_PER_BATCH)):
+        # The vectors of one size form a matrix, which is signed as a whole.
+        groups = np.split(chunk, np.flatnonzero(np.diff(vectors.sizes[chunk])) + 1)
+        matrices = [entries[starts[own, None] + np.arange(vectors.sizes[own[0]])] for own in groups]
+        hashes, sketches = map(np.concatenate, zip(*_signatures(matrices)))
+        packed = (matrix.view(f"V{matrix[0].nbytes}").ravel().tolist() for matrix in matrices)
         yield pa.record_batch(
             {
                 DOC: vectors.column(DOC)[chunk],
                 "norm": vectors.norms[chunk],
-                "vector": [vector.tobytes() for vector in ordered],
-                "hashes": hashes,
-                "sketch": sketches,
+                "vector": list(chain.from_iterable(packed)),
+                "hashes": list(hashes),
+                "sketch": list(sketches),
             }
         )
 
 
-def _signatures(vectors: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each vector's min-hashes and sketch, from random numbers drawn once per distinct gram."""
-    grams = np.unique(np.concatenate([vector["gram"] for vector in vectors]))
+def _signatures(matrices: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The min-hashes and sketch of each row, from random numbers drawn once per distinct gram."""
+    grams = np.unique(np.concatenate([matrix["gram"].ravel() for matrix in matrices]))
     salts = _scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
     noise = _scramble(grams[:, None] ^ salts)
     high_bits = (noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32)
     waits = -np.log((high_bits + 1).astype(np.float32) / 2**24)
     bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
-    for vector in vectors:
-        rows, weights = np.searchsorted(grams, vector["gram"]), vector["weight"].astype(np.float32)
+    for matrix in matrices:
+        rows, weights = np.searchsorted(grams, matrix["gram"]), matrix["weight"].astype(np.float32)
         # Grams race with exponential waits; a gram wins as often as its squared weight says.
-        winners = (waits[rows] / (weights * weights)[:, None]).argmin(axis=0)
-        sketch = np.packbits(weights @ bits[rows] > weights.sum() / 2)
-        yield vector["gram"][winners].astype(np.int32), sketch.view(np.int64)
+        winners = (waits[rows] / np.square(weights)[..., None]).argmin(axis=1)
+        votes = (weights[:, None] @ bits[rows])[:, 0]
+        sketches = np.packbits(votes > weights.sum(axis=1, keepdims=True) / 2, axis=1)
+        hashes = np.take_along_axis(matrix["gram"], winners, axis=1)
+        yield hashes.astype(np.int32), sketches.view(np.int64)
 
 
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
-    def cosine(*pair: bytes) -> float:
-        a, b = (np.frombuffer(vector, _ENTRY) for vector in pair)
-        facing = b.take(np.searchsorted(b["gram"], a["gram"]), mode="clip")
-        return min(1.0, a["weight"] @ (facing["weight"] * (facing["gram"] == a["gram"])))
-
-    return pa.array(map(cosine, vectors.to_pylist(), others.to_pylist()), pa.float64())
+    """The dot products of a batch of pairs, by one search among the entries of them all."""
+    shift = np.uint64(len(vectors).bit_length())
+
+    def entries_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")
+        entries = np.frombuffer(whole[0].as_buffer(), _ENTRY)
+        sizes = pc.binary_length(column).to_numpy() // _ENTRY.itemsize
+        pairs = np.arange(len(column)).repeat(sizes)
+        return entries, pairs, pairs.view(np.uint64) << 64 - shift | entries["gram"] >> shift
+
+    (a, pairs, wanted), (b, _, offered) = entries_of(vectors), entries_of(others)
+    places = np.searchsorted(offered, wanted).clip(max=len(b) - 1)
+    is_shared = (offered[places] == wanted) & (b["gram"][places] == a["gram"])
+    dots = np.bincount(pairs, a["weight"] * b["weight"][places] * is_shared, len(vectors))
+    return pa.array(dots.clip(max=1.0))
 
 
 def _scramble(numbers: np.ndarray) -> np.ndarray:

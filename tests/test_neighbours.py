@@ -1,5 +1,7 @@
 """The approximate search for the nearest labelled name, against all pairs."""
 
+import random
+
 import pytest
 
 from shelfsort.operators.neighbours import nearest_labelled
@@ -39,3 +41,27 @@ def test_crowds_of_lookalikes_are_split_without_losing_their_neighbours(spark):
     rows = [*truth.items(), *((key, None) for key in queries)]
     keys = frame(spark, "category_key string, truth string", rows)
     assert_finds_near_best(nearest_labelled(keys, "truth", bucket_size=8), truth, queries)
+
+
+def test_recall_holds_in_a_crowd_whose_best_cosines_are_near_the_limit(spark, monkeypatch):
+    monkeypatch.setattr("shelfsort.operators.neighbours._PAIRS_PER_SLICE", 16)
+    chance = random.Random(1)
+    words = [f"{chance.getrandbits(24):06x}" for _ in range(22)]
+    names = list(dict.fromkeys(" ".join(sorted(chance.sample(words, 5))) for _ in range(1500)))
+    truth, queries = dict.fromkeys(names[200:], "Food"), names[:200]
+    space = brute.Space(names)
+    vectors = [space.vector(name) for name in names]
+    best = [max(brute.dot(own, other) for other in vectors[200:]) for own in vectors[:40]]
+    assert sum(0.75 <= cosine <= 0.85 for cosine in best) >= 36
+    keys = frame(spark, "category_key string, truth string", ((n, truth.get(n)) for n in names))
+    assert_finds_near_best(nearest_labelled(keys, "truth", bucket_size=4), truth, queries)
+
+
+def test_a_crowd_that_hashes_cannot_part_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr("shelfsort.operators.neighbours._DEPTHS", (3,))
+    common = " ".join(f"{number * 7919:x}" for number in range(300))
+    truth = {f"{common} {letter * 3}": "Food" for letter in "ghijklmnop"}
+    rows = [*truth.items(), *((key.upper(), None) for key in truth)]
+    keys = frame(spark, "category_key string, truth string", rows)
+    found = nearest_labelled(keys, "truth", bucket_size=2)
+    assert sorted(row[:2] for row in found.collect()) == [(key.upper(), key) for key in truth]
