@@ -17,7 +17,7 @@ from shelfsort.operators.rules import rule_vote
 from shelfsort.session import collect_bounded, materialize
 from shelfsort.settings import DEFAULT_SETTINGS, Settings
 from shelfsort.sources.batch_table import BatchTable
-from shelfsort.sources.files import write_table
+from shelfsort.sources.files import check_replaceable
 from shelfsort.taxonomy import Taxonomy
 
 _STORE_SCHEMA = (
@@ -32,8 +32,8 @@ _MAX_MONTHS = 120_000
 class MonthlyBackfill:
     """Keeps classified rows in ``folder/rows``, by month, and decided keys in ``folder/keys``.
 
-    A month's rows are written first. Then a single commit upserts its keys and records it as
-    finished, so a restart carries on with the month that was cut short.
+    The rows of several months are written first, in one pass. Then one commit per month upserts its
+    keys and records it as finished, so a restart carries on with the month that was cut short.
     """
 
     spark: SparkSession
@@ -61,13 +61,19 @@ class MonthlyBackfill:
         for due in batched(sorted(months - set(self.finished_months())), months_scored_together):
             delivered = rows.where(" OR ".join(map(_received_in, due)))
             keys = materialize(self._decide(delivered))
-            labelled = label_rows(delivered, _merge(keys), "category_name")
+            self._replace_months(label_rows(delivered, _merge(keys), "category_name"), due)
             for month in due:
-                own = labelled.where(_received_in(month))
-                write_table(own, f"{self.folder}/rows/month={month}", kind="parquet")
                 self.store.write(keys.where(f"first_month = '{month}'"), tags=[month])
         self.store.compact()
 
+    def _replace_months(self, labelled: DataFrame, months: tuple[str, ...]) -> None:
+        """Write ``labelled`` in place of the earlier rows of just these ``months``."""
+        for month in months:
+            check_replaceable(self.spark, f"{self.folder}/rows/month={month}")
+        dated = labelled.selectExpr("*", f"{month_start('received_at')} AS month")
+        writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month").parquet(f"{self.folder}/rows")
+
     def _decide(self, rows: DataFrame) -> DataFrame:
         """A store row per month and key, with the decision of the key's first month."""
         dated = rows.selectExpr("*", f"{month_start('received_at')} AS month")

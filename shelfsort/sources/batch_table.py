@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsort.session import constant_frame
 from shelfsort.sources.filesystem import Storage
@@ -25,6 +27,7 @@ class BatchTable:
         folder: Where the table lies.
         schema: Its columns, as DDL.
         merge: Reduces rows with equal keys to one; it must also accept rows that it has merged.
+        indexed_by: An integer expression whose range in each batch the manifest records.
     """
 
     spark: SparkSession
@@ -32,6 +35,7 @@ class BatchTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
+    indexed_by: str | None = None
 
     def has(self, batch: int) -> bool:
         """Whether the table has got as far as this batch number."""
@@ -43,11 +47,17 @@ class BatchTable:
 
     def read(self, where: str = "true") -> DataFrame:
         """The table as of now. ``where`` is applied before merging, so it may only test keys."""
-        parts = [f"{self.folder}/{part}" for part in self._manifest()["parts"]]
-        if not parts:
-            return constant_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*parts).where(where)
-        return self.merge(rows).selectExpr(*rows.columns) if self.merge else rows
+        return self._read(self._manifest()["parts"], where)
+
+    def read_within(self, ranges: Sequence[tuple[int, int]], where: str = "true") -> DataFrame:
+        """Like :meth:`read`, without opening batches whose index lies outside all ``ranges``."""
+        manifest = self._manifest()
+
+        def overlaps(part: str) -> bool:
+            low, high = manifest["ranges"].get(part, (-math.inf, math.inf))
+            return low is not None and any(low <= last and first <= high for first, last in ranges)
+
+        return self._read(list(filter(overlaps, manifest["parts"])), where)
 
     def write(self, rows: DataFrame, batch: int | None = None, tags: Sequence[str] = ()) -> None:
         """Add ``rows`` as the given or else the next batch; a finished batch is not added again."""
@@ -67,6 +77,13 @@ class BatchTable:
             part = self._write_part(self.read(), f"merged-{manifest['last_batch']}")
             Storage(self.spark).write_json(self._manifest_path, manifest | {"parts": [part]})
 
+    def _read(self, parts: list[str], where: str) -> DataFrame:
+        if not parts:
+            return constant_frame(self.spark, [], self.schema)
+        paths = (f"{self.folder}/{part}" for part in parts)
+        rows = self.spark.read.schema(self.schema).parquet(*paths).where(where)
+        return self.merge(rows).selectExpr(*rows.columns) if self.merge else rows
+
     def _commit(
         self,
         manifest: dict,
@@ -78,9 +95,14 @@ class BatchTable:
         batch = manifest["last_batch"] + 1 if batch is None else batch
         if batch <= manifest["last_batch"]:
             return manifest["parts"]
+        extent, ranges = Observation(), manifest["ranges"]
+        if index := self.indexed_by:
+            rows = rows.observe(extent, F.expr(f"min({index}) low"), F.expr(f"max({index}) high"))
         parts = [*kept, self._write_part(rows, f"batch-{batch}")]
+        if index:
+            ranges = ranges | {parts[-1]: [extent.get["low"], extent.get["high"]]}
         record = {"last_batch": batch, "parts": parts, "tags": [*manifest["tags"], *tags]}
-        Storage(self.spark).write_json(self._manifest_path, record)
+        Storage(self.spark).write_json(self._manifest_path, record | {"ranges": ranges})
         return parts
 
     def _write_part(self, rows: DataFrame, name: str) -> str:
@@ -91,7 +113,7 @@ class BatchTable:
 
     def _manifest(self) -> dict:
         stored = Storage(self.spark).read_json(self._manifest_path)
-        return stored or {"last_batch": -1, "parts": [], "tags": []}
+        return {"last_batch": -1, "parts": [], "tags": [], "ranges": {}} | (stored or {})
 
     @property
     def _manifest_path(self) -> str:

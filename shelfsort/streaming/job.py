@@ -13,6 +13,9 @@ from shelfsort.functions.sql import aggregate
 from shelfsort.session import collect_bounded
 from shelfsort.sources.batch_table import BatchTable
 
+# The index of the tables that :func:`first_deliveries` searches.
+SECOND_RECEIVED = "timestampdiff(SECOND, timestamp_ntz '1970-01-01', received_at)"
+
 _MAX_MONTHS_PER_BATCH = 120_000
 
 
@@ -23,8 +26,6 @@ class StreamJob(ABC):
     table ignores a number that it already has. No job sets a watermark, so no row is ever too late.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -32,7 +33,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``stream`` every ``interval``, or without one until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self.process).start()
 
@@ -69,15 +70,17 @@ def first_deliveries(rows: DataFrame, earlier: BatchTable) -> DataFrame:
     distinct = rows.distinct()
     if not earlier.has(0):
         return distinct
-    periods = aggregate(
+    by_month = aggregate(
         rows,
         [month_start("received_at")],
         "string(min(received_at)) AS first",
         "string(max(received_at)) AS last",
+        f"struct(min({SECOND_RECEIVED}), max({SECOND_RECEIVED})) AS seconds",
     )
-    ranges = [
+    periods = collect_bounded(by_month, _MAX_MONTHS_PER_BATCH, "months in a batch")
+    is_inside = " OR ".join(
         f"received_at BETWEEN timestamp_ntz '{period.first}' AND timestamp_ntz '{period.last}'"
-        for period in collect_bounded(periods, _MAX_MONTHS_PER_BATCH, "months in a batch")
-    ]
-    known = earlier.read(" OR ".join(ranges) or "false").selectExpr("row_id")
+        for period in periods
+    )
+    known = earlier.read_within([period.seconds for period in periods], is_inside)
     return distinct.join(known, "row_id", "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.labels import canonical_label
@@ -14,7 +16,7 @@ from shelfsort.operators.keys import KEY, count_keys, with_key
 from shelfsort.operators.rules import rule_vote
 from shelfsort.session import materialize
 from shelfsort.settings import DEFAULT_SETTINGS, Settings
-from shelfsort.streaming.job import StreamJob, first_deliveries
+from shelfsort.streaming.job import SECOND_RECEIVED, StreamJob, first_deliveries
 from shelfsort.taxonomy import Taxonomy
 
 LATE_AFTER = "INTERVAL 48 HOURS"
@@ -85,7 +87,8 @@ class DailyLabelCounts(StreamJob):
             "row_id bigint, category_name string, amount_cents bigint, recorded_at timestamp_ntz,"
             " received_at timestamp_ntz, reason string",
         )
-        self.delivered = self.table("delivered", "row_id bigint, received_at timestamp_ntz")
+        delivered = self.table("delivered", "row_id bigint, received_at timestamp_ntz")
+        self.delivered = replace(delivered, indexed_by=SECOND_RECEIVED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reason = f"""CASE WHEN recorded_at IS NULL THEN 'no_event_time'
@@ -117,17 +120,20 @@ class DailyLabelCounts(StreamJob):
 class AccuracyMonitor(StreamJob):
     """The rule scorer's accuracy on each month's hand labels, against a target.
 
-    The stream's state is one confusion matrix per month, however many labels arrive.
+    Each micro-batch scores its distinct keys and adds to one stored confusion matrix per month.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self, spark: SparkSession, folder: str, taxonomy: Taxonomy, target: float = TARGET_ACCURACY
     ):
         super().__init__(spark, folder)
         self.taxonomy = taxonomy
         self.target = target
+        self.confusion = self.table(
+            "confusion",
+            "month_start date, true_label string, rule_label string, n_rows bigint",
+            merge=_sum_cells,
+        )
         self.metrics = self.table(
             "metrics",
             "month_start date, samples bigint, accuracy double, f1_macro double,"
@@ -135,16 +141,19 @@ class AccuracyMonitor(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        cell = [
+        return with_key(stream).selectExpr(
+            KEY,
             f"{month_start('labelled_at')} AS month_start",
             f"if({KEY} = '', NULL, {canonical_label('true_super_category')}) AS true_label",
-            "rule_label",
-        ]
-        return aggregate(rule_vote(with_key(stream), self.taxonomy), cell, "count(*) AS n_rows")
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        # Spark commits the state only if the batch is read, even one that the table already has.
-        cells = materialize(rows)
+        tallies = aggregate(rows, rows.columns, "count(*) AS n_rows")
+        listed = "collect_list((month_start, true_label, n_rows)) AS tallies"
+        keys = aggregate(tallies, [KEY], listed)
+        voted = rule_vote(keys, self.taxonomy).selectExpr("rule_label", "inline(tallies)")
+        self.confusion.write(_sum_cells(voted), batch)
+        cells = self.confusion.read()
         scores = score_labels(cells, "true_label", "rule_label", ["month_start"], "n_rows")
         self.metrics.replace(with_gate(scores, self.target), batch)
 
@@ -166,3 +175,7 @@ def _merge_sightings(sightings: DataFrame, *measures: str) -> DataFrame:
 def _sum_days(counts: DataFrame) -> DataFrame:
     sums = (f"sum({name}) AS {name}" for name in ("n_rows", "amount_cents", "late_rows"))
     return aggregate(counts, ["event_day", "rule_label"], *sums)
+
+
+def _sum_cells(cells: DataFrame) -> DataFrame:
+    return aggregate(cells, ["month_start", "true_label", "rule_label"], "sum(n_rows) AS n_rows")

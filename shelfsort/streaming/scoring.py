@@ -5,6 +5,8 @@ Each micro-batch scores its distinct keys only, and a key's result never depends
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.operators.decision import decide, label_rows
@@ -13,7 +15,7 @@ from shelfsort.operators.model import MODEL_COLUMNS, TextModel
 from shelfsort.operators.prototypes import PrototypeScorer
 from shelfsort.operators.rules import rule_vote
 from shelfsort.settings import DEFAULT_SETTINGS, Settings
-from shelfsort.streaming.job import StreamJob, first_deliveries
+from shelfsort.streaming.job import SECOND_RECEIVED, StreamJob, first_deliveries
 from shelfsort.taxonomy import Taxonomy
 
 
@@ -32,11 +34,12 @@ class FrozenClassifier(StreamJob):
         self.taxonomy = taxonomy
         self.scorer = scorer
         self.settings = settings
-        self.output = self.table(
+        output = self.table(
             "classified",
             "row_id bigint, category_name string, received_at timestamp_ntz, super_category string,"
             " super_category_confidence double, super_category_source string",
         )
+        self.output = replace(output, indexed_by=SECOND_RECEIVED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr("row_id", "category_name", "received_at")

@@ -15,9 +15,11 @@ from shelfsort.queries.decisions import final_decision
 from shelfsort.queries.evaluation import truth_by_key
 from shelfsort.queries.prototypes import frozen_scorer
 from shelfsort.session import new_folder
+from shelfsort.sources.batch_table import BatchTable
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.filesystem import Storage
 from shelfsort.streaming.inboxes import ReplyInbox, UploadInbox
+from shelfsort.streaming.job import SECOND_RECEIVED, first_deliveries
 from shelfsort.streaming.monitors import AccuracyMonitor, DailyLabelCounts, KeyRegistry
 from shelfsort.streaming.scoring import FrozenClassifier, ModelScorer
 from tests import brute_force as brute
@@ -96,6 +98,20 @@ def test_order_cuts_and_restarts_do_not_change_a_stream(
     assert_rows(make_job(folder).catch_up(inbox.stream(table, files_per_batch=1)), wanted)
 
 
+def test_copies_are_sought_only_in_batches_of_the_same_period(spark, tmp_path):
+    def delivery(days):
+        moment = "timestamp_ntz '2025-01-01 00:00:00.5' + make_dt_interval(int(id)) AS received_at"
+        return spark.range(days.start, days.stop).coalesce(1).selectExpr("id AS row_id", moment)
+
+    schema = "row_id bigint, received_at timestamp_ntz"
+    earlier = BatchTable(spark, str(tmp_path), schema, indexed_by=SECOND_RECEIVED)
+    for days in (range(10), range(0), range(10, 20), range(50, 60)):
+        earlier.write(delivery(days))
+    fresh = first_deliveries(delivery(range(19, 22)), earlier)
+    assert_rows(fresh.select("row_id"), [(20,), (21,)])
+    assert ["/batch-2-" in file for file in fresh.inputFiles()] == [True]
+
+
 def test_replies_may_precede_requests_and_be_overruled_later(spark, expected, tmp_path, stop_once):
     inbox, job = Catalog(spark, f"{tmp_path}/inbox"), ReplyInbox(spark, f"{tmp_path}/job")
     requests, replies = expected.table("annotation_requests"), expected.table("annotation_replies")
