@@ -37,6 +37,7 @@ def _run(options: argparse.Namespace) -> RunSummary:
             HostedAnnotator(settings.llm_model, options.llm_endpoint, options.api_key),
             concurrency=options.llm_concurrency,
             requests_per_minute=options.llm_requests_per_minute,
+            max_attempts=options.llm_attempts,
             strict=not options.skip_failed_batches,
         )
     return run_classification(
@@ -78,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--llm-model", help="overrides the setting llm_model")
     add("--llm-batch-size", type=int, help="overrides the setting llm_batch_size")
     add("--llm-concurrency", type=int, default=LiveAnswers.concurrency, help="calls at a time")
+    add("--llm-attempts", type=int, default=LiveAnswers.max_attempts, help="tries per batch")
     add("--llm-requests-per-minute", type=float, help="rate limit for the whole cluster")
     add("--api-key", help=f"default: {API_KEY_VARIABLE} in the executors' environment")
     add("--skip-failed-batches", action="store_true", help="go on without unusable replies")

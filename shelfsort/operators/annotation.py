@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfsort.functions.labels import OTHER
 from shelfsort.functions.sql import aggregate, columns_of, literal
-from shelfsort.functions.text import key_of
+from shelfsort.functions.text import MISSING_NAME_KEY, key_of
 from shelfsort.operators.decision import threshold
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.ordering import in_key_order
@@ -18,6 +18,10 @@ from shelfsort.taxonomy import Taxonomy
 
 ANSWER_COLUMNS = ("llm_label", "llm_confidence", "llm_rationale")
 
+SYSTEM_MESSAGE = (
+    "A program parses what you write. Reply with strictly valid JSON, without prose or code fences."
+)
+
 _INSTRUCTIONS = """\
 Sort the numbered product category names below. Give each exactly one of these labels: {labels}.
 
@@ -34,12 +38,18 @@ Names:
 
 @dataclass(frozen=True)
 class Request:
-    """One try at one batch, as an annotator receives it. Attempts count from 1."""
+    """One try at one batch, as an annotator receives it. Attempts count from 1.
+
+    A service is sent the ``system_message`` and then the ``prompt``. ``notes`` is whatever the
+    caller has attached to the batch for its own annotator.
+    """
 
     batch_id: int
     attempt: int
     category_names: list[str]
     prompt: str
+    system_message: str = SYSTEM_MESSAGE
+    notes: str | None = None
 
 
 def is_candidate(settings: Settings | str = DEFAULT_SETTINGS) -> str:
@@ -59,12 +69,18 @@ def number_batches(keys: DataFrame, size: int = DEFAULT_SETTINGS.llm_batch_size)
 
 def build_prompts(batches: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per ``batch_no``: its ordered ``category_names``, its ``prompt`` and the prompt's parts."""
+    ordered = f"sort_array(collect_list((item_index, {KEY}))).{KEY} AS category_names"
+    return with_prompt(aggregate(batches, ["batch_no"], ordered), taxonomy)
+
+
+def with_prompt(batches: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Add the ``prompt`` for each row's ``category_names``, and the prompt's parts."""
     definitions = "\n".join(f"- {label}: {text}" for label, text in taxonomy.definitions.items())
     labels = ", ".join([*taxonomy.labels, OTHER])
     preamble = _INSTRUCTIONS.format(labels=labels, definitions=definitions)
-    ordered = f"sort_array(collect_list((item_index, {KEY}))).{KEY} AS category_names"
-    lines = "transform(category_names, (name, at) -> (at + 1) || '. ' || name)"
-    return aggregate(batches, ["batch_no"], ordered).selectExpr(
+    line = f"(at + 1) || '. ' || coalesce(name, {literal(MISSING_NAME_KEY)})"
+    lines = f"transform(category_names, (name, at) -> {line})"
+    return batches.selectExpr(
         "*",
         "size(category_names) AS n_names",
         f"{literal(definitions)} AS definitions_text",

@@ -18,6 +18,7 @@ ATTEMPT_COUNTS = f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _BRACED_SPAN = r"(?s)\A[^{]*+(\{.*\})"
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+_NUMERIC_CONFIDENCE = r'("confidence"\s*+:\s*+)(-?[0-9][-+.eE0-9]*+)'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _ITEM_SCHEMA = "index variant, label string, confidence string, rationale string"
 
@@ -31,12 +32,16 @@ def read_replies(replies: DataFrame) -> DataFrame:
     """
     with_mark = """concat('[', _span, ',"', md5(_span), '"]')"""
     framed = f"from_json({with_mark}, 'array<string>', {_STRICT})"
-    texts = f"from_json(_span, 'items array<string>', {_STRICT}).items"
-    # Read as text, an item that is a string loses its quotes and could pass for an object.
-    suspect = f"if(_span RLIKE {literal(_QUOTED_BRACE)}, _span, NULL)"
-    typed = f"try_variant_get(try_parse_json({suspect}), '$.items', 'array<variant>')"
-    objects = f"""zip_with({texts}, coalesce({typed}, array()), (text, item) ->
-        if(schema_of_variant(item) = 'STRING', NULL, text))"""
+    # Taken as text, a confidence keeps its digits even where a double would overflow.
+    verbatim = f"""regexp_replace(_span, {literal(_NUMERIC_CONFIDENCE)}, '$1"$2"')"""
+    # An item that is a string loses its quotes and could pass for an object. It cannot in a copy of
+    # the reply where no string begins with a brace.
+    defused = f"""nullif(regexp_replace(_span, {literal(_QUOTED_BRACE)}, '"_'), _span)"""
+    texts, probes = (
+        f"from_json({span}, 'items array<string>', {_STRICT}).items" for span in (verbatim, defused)
+    )
+    objects = f"""zip_with({texts}, coalesce({probes}, array()), (text, probe) ->
+        if(startswith(probe, '_'), NULL, text))"""
     outcome = f"struct(_readable, if(_readable, {objects}, NULL))"
     return replies.selectExpr(
         "*",
@@ -45,26 +50,28 @@ def read_replies(replies: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (_span, _readable)", unpack(outcome, "readable", "items"))
 
 
-def reply_status(requests: DataFrame, replies: DataFrame) -> DataFrame:
+def reply_status(
+    requests: DataFrame, replies: DataFrame, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
     """One row per ``batch_id`` of either log, with its ``status`` and the reply that counts.
 
     That is the readable reply with the lowest attempt. The status is ``orphan`` without a request,
     ``ok`` or ``invalid`` by whether that reply has a list of items, ``failed`` when all attempts
     were unreadable, and otherwise ``pending``. The request's columns are passed along.
     """
+    counts = f"attempt BETWEEN 1 AND {max_attempts}"
     per_batch = aggregate(
         read_replies(replies),
         ["batch_id"],
-        f"bit_count(bit_or(if({ATTEMPT_COUNTS}, shiftleft(1, attempt), 0))) AS attempts",
-        "min_by((attempt, items, received_at),"
-        f" if(readable AND {ATTEMPT_COUNTS}, attempt, NULL)) AS used",
+        f"size(collect_set(if({counts}, attempt, NULL))) AS attempts",
+        f"min_by((attempt, items, received_at), if(readable AND {counts}, attempt, NULL)) AS used",
     )
     return requests.join(per_batch, "batch_id", "full").selectExpr(
         "* EXCEPT (attempts, used)",
         f"""CASE WHEN category_names IS NULL THEN 'orphan'
             WHEN used.items IS NOT NULL THEN 'ok'
             WHEN used IS NOT NULL THEN 'invalid'
-            WHEN attempts = {MAX_ATTEMPTS} THEN 'failed'
+            WHEN attempts = {max_attempts} THEN 'failed'
             ELSE 'pending' END AS status""",
         "coalesce(attempts, 0) AS n_attempts",
         "if(status <> 'orphan', used.attempt, NULL) AS used_attempt",

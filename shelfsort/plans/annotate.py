@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.labels import OTHER
 from shelfsort.functions.numbers import month_start
+from shelfsort.functions.sql import literal
 from shelfsort.operators.annotation import Request, build_prompts, number_batches
+from shelfsort.operators.keys import KEY
 from shelfsort.operators.replies import (
     MAX_ATTEMPTS,
     newest_answers,
@@ -29,7 +32,12 @@ from shelfsort.taxonomy import Taxonomy
 
 Annotator = Callable[[Request], str | None]
 
-_REQUEST_SCHEMA = "batch_id bigint, category_names array<string>, prompt string"
+_REQUEST_SCHEMA = (
+    "batch_id bigint, category_names array<string>, prompt string, notes string, step bigint"
+)
+_CALL_SCHEMA = (
+    "batch_id bigint, system_message string, prompt string, response string, error string"
+)
 _STORE_SCHEMA = (
     "category_key string, batch_id bigint, item_index int, received_at timestamp_ntz, "
     "llm_label string, llm_confidence double, llm_rationale string"
@@ -56,6 +64,7 @@ class LoggedAnswers:
     requests: DataFrame
     replies: DataFrame
     strict: bool = False
+    max_attempts: int = MAX_ATTEMPTS
 
     def answers(
         self, candidates: DataFrame, taxonomy: Taxonomy, settings: Settings, folder: str
@@ -70,7 +79,7 @@ class LoggedAnswers:
         In strict mode an invalid or failed batch then raises :class:`AnnotationError`.
         """
         status, totals = materialize_with_totals(
-            reply_status(self.requests, self.replies),
+            reply_status(self.requests, self.replies, self.max_attempts),
             "count_if(status IN ('invalid', 'failed')) AS unusable",
         )
         unusable = status.where("status IN ('orphan', 'invalid', 'failed')")
@@ -95,6 +104,10 @@ class LiveAnswers:
         pause_seconds: The wait before a retry is this times the attempts so far.
         batches_per_step: Replies are logged after so many batches; a stop loses one step at most.
         strict: Whether a batch without a usable reply fails the run.
+        max_attempts: How often a batch is sent while its replies are unreadable.
+        stop_on_error: Whether a call that errs stops the run, or only ends its own batch.
+        store: A folder that keeps answers across runs. Keys that have one there are not sent.
+        wait: What makes the pause before a retry.
     """
 
     annotator: Annotator | None
@@ -103,13 +116,25 @@ class LiveAnswers:
     pause_seconds: float = 1.5
     batches_per_step: int = 10_000
     strict: bool = False
+    max_attempts: int = MAX_ATTEMPTS
+    stop_on_error: bool = True
+    store: str | None = None
+    wait: Callable[[float], object] = time.sleep
+
+    def __post_init__(self) -> None:
+        if self.max_attempts < 1:
+            raise ValueError("The annotator needs at least one attempt per batch.")
 
     def answers(
         self, candidates: DataFrame, taxonomy: Taxonomy, settings: Settings, folder: str
     ) -> DataFrame:
-        """Ask about all ``candidates`` and return the usable answers."""
-        logs = self.ask(candidates, taxonomy, folder, settings)
-        return logs.answers(candidates, taxonomy, settings, folder)
+        """Ask about all ``candidates`` without a stored answer, and return the usable answers."""
+        if not (known := self._known(candidates.sparkSession, taxonomy)):
+            logs = self.ask(candidates, taxonomy, folder, settings)
+            return logs.answers(candidates, taxonomy, settings, folder)
+        unanswered = candidates.join(known.read(), KEY, "left_anti")
+        self.ask(unanswered, taxonomy, folder, settings).validate(folder)
+        return known.read()
 
     def ask(
         self,
@@ -118,76 +143,116 @@ class LiveAnswers:
         folder: str,
         settings: Settings = DEFAULT_SETTINGS,
     ) -> LoggedAnswers:
-        """Send ``candidates`` in batches, again after unreadable replies, and log it in ``folder``.
+        """Cut ``candidates`` into batches and :meth:`send` them."""
+        prompts = build_prompts(number_batches(candidates, settings.llm_batch_size), taxonomy)
+        return self.send(prompts.withColumnRenamed("batch_no", "batch_id"), taxonomy, folder)
 
-        A folder that already holds requests is resumed: those stand, and what was answered is not
-        sent again.
+    def send(self, batches: DataFrame, taxonomy: Taxonomy, folder: str) -> LoggedAnswers:
+        """Send each batch, again after unreadable replies, and log every call in ``folder``.
+
+        ``batches`` have a ``batch_id``, ``category_names``, a ``prompt`` and perhaps ``notes``. A
+        folder that holds requests is resumed: those stand, and what was answered is not sent again.
         """
-        spark = candidates.sparkSession
-        requests = BatchTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
-        replies = BatchTable(spark, f"{folder}/replies", SCHEMAS["annotation_replies"])
+        requests = BatchTable(batches.sparkSession, f"{folder}/requests", _REQUEST_SCHEMA)
+        calls = _calls(batches.sparkSession, folder)
         if not requests.has(0):
-            prompts = build_prompts(number_batches(candidates, settings.llm_batch_size), taxonomy)
-            listed = prompts.selectExpr("batch_no AS batch_id", "category_names", "prompt")
-            requests.write(listed.orderBy("batch_id"))
-        batches = requests.read()
-        count = batches.count()
-        if count and self.annotator is None:
-            raise ValueError("There are keys to annotate, but no annotator was given.")
-        for first in range(0, count, self.batches_per_step):
-            in_step = f"batch_id BETWEEN {first} AND {first + self.batches_per_step - 1}"
-            self._ask_until_readable(batches.where(in_step), replies, in_step)
-        return LoggedAnswers(batches.drop("prompt"), replies.read(), self.strict)
-
-    def _ask_until_readable(self, batches: DataFrame, replies: BatchTable, in_step: str) -> None:
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            settled = read_replies(replies.read(in_step)).where(f"readable OR attempt = {attempt}")
-            due, totals = materialize_with_totals(
-                batches.join(settled, "batch_id", "left_anti"), "count(*) AS due"
+            notes = "notes" if "notes" in batches.columns else "string(NULL) AS notes"
+            listed, totals = materialize_with_totals(
+                batches.selectExpr("batch_id", "category_names", "prompt", notes), "count(*) AS all"
             )
-            if totals["due"]:
-                time.sleep(self.pause_seconds * (attempt - 1))
-                self._send(due, attempt, replies)
+            steps = max(1, -(-totals["all"] // self.batches_per_step))
+            stepped = listed.selectExpr("*", f"pmod(xxhash64(batch_id), {steps}) AS step")
+            requests.write(stepped.orderBy("step", "batch_id"))
+        (last_step,) = requests.read().selectExpr("coalesce(max(step), -1)").first()
+        if last_step >= 0 and self.annotator is None:
+            raise ValueError("There are keys to annotate, but no annotator was given.")
+        for step in range(last_step + 1):
+            self._ask_until_readable(requests.read(f"step = {step}"), step, calls, taxonomy)
+        received = calls.read("error IS NULL")
+        replies = received.select("batch_id", "attempt", "response", "received_at")
+        sent = requests.read().select("batch_id", "category_names")
+        return LoggedAnswers(sent, replies, self.strict, self.max_attempts)
+
+    def call_log(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Every call logged in ``folder``: its messages, its ``outcome`` and the pause after it."""
+        outcome = f"""CASE WHEN error IS NOT NULL THEN 'error' WHEN items IS NOT NULL THEN 'ok'
+            WHEN readable THEN 'invalid' WHEN attempt < {self.max_attempts} THEN 'retry'
+            ELSE 'failed' END AS outcome"""
+        pause = f"if(outcome = 'retry', attempt * {literal(float(self.pause_seconds))}, 0D)"
+        return read_replies(_calls(spark, folder).read()).selectExpr(
+            "batch_id", "attempt", outcome, f"{pause} AS pause_seconds", "system_message", "prompt"
+        )
 
-    def _send(self, batches: DataFrame, attempt: int, replies: BatchTable) -> None:
-        """Log one reply per batch; if a call fails, log what was received and then raise.
+    def _known(self, spark: SparkSession, taxonomy: Taxonomy) -> BatchTable | None:
+        """Answers hold only for the labels and definitions that the annotator was shown."""
+        shown = repr((taxonomy.labels, list(taxonomy.definitions.items())))
+        version = hashlib.sha256(shown.encode()).hexdigest()[:16]
+        return answer_store(spark, f"{self.store}/{version}") if self.store else None
+
+    def _ask_until_readable(
+        self, batches: DataFrame, step: int, calls: BatchTable, taxonomy: Taxonomy
+    ) -> None:
+        for attempt in range(1, self.max_attempts + 1):
+            replies = calls.read_within([(step, step)], "error IS NULL")
+            if attempt > 1:
+                previous = read_replies(replies.where(f"attempt = {attempt - 1}"))
+                batches = batches.join(previous.where("NOT readable"), "batch_id", "left_semi")
+            made = replies.where(f"attempt = {attempt}").selectExpr("batch_id", "true AS is_made")
+            unsettled, totals = materialize_with_totals(
+                batches.join(made, "batch_id", "left"), "count(*) AS all", "count(is_made) AS made"
+            )
+            if not totals["all"]:
+                return
+            if totals["made"] < totals["all"]:
+                self.wait(self.pause_seconds * (attempt - 1))
+                self._call(unsettled.where("is_made IS NULL"), step, attempt, calls, taxonomy)
+            batches = unsettled.drop("is_made")
+
+    def _call(
+        self, batches: DataFrame, step: int, attempt: int, calls: BatchTable, taxonomy: Taxonomy
+    ) -> None:
+        """Make one call per batch. Whatever was received is kept before any error is raised.
 
         Errors come back as data, since Spark would answer an exception by repeating the calls.
         """
-        numbered = batches.selectExpr("*", f"{attempt} AS attempt")
-        calls = numbered.repartition(self.concurrency, "batch_id")
+        due = batches.selectExpr("* EXCEPT (step, is_made)", f"{attempt} AS attempt")
+        callers = due.repartition(self.concurrency, "batch_id")
+        made = callers.mapInArrow(self._call_each, _CALL_SCHEMA)
+        stamp = "convert_timezone('UTC', localtimestamp()) AS received_at"
         outcomes, totals = materialize_with_totals(
-            calls.mapInArrow(self._call_each, "batch_id bigint, response string, error string"),
+            made.selectExpr("*", f"{step}L AS step", f"{attempt} AS attempt", stamp),
             "max(error) AS error",
         )
-        replies.write(
-            outcomes.where("error IS NULL").selectExpr(
-                "batch_id",
-                f"{attempt} AS attempt",
-                "response",
-                "convert_timezone('UTC', localtimestamp()) AS received_at",
-            )
-        )
-        if totals["error"]:
+        if known := self._known(batches.sparkSession, taxonomy):
+            named = read_replies(outcomes).join(due.drop("attempt", "prompt"), "batch_id")
+            known.write(parse_answers(named, "received_at", labels=(*taxonomy.labels, OTHER)))
+        calls.write(outcomes)
+        if totals["error"] and self.stop_on_error:
             raise AnnotationError(f"Calling the annotator failed: {totals['error']}")
 
     def _call_each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"batch_id": pa.int64(), "response": pa.string(), "error": pa.string()})
+        texts = dict.fromkeys(["system_message", "prompt", "response", "error"], pa.string())
+        schema = pa.schema({"batch_id": pa.int64()} | texts)
         limit = self.requests_per_minute
         interval = 60 * self.concurrency / limit if limit else 0
         for batch in batches:
-            for request in batch.to_pylist():
-                next_turn = time.monotonic() + interval
+            for fields in batch.to_pylist():
+                request, next_turn = Request(**fields), time.monotonic() + interval
                 try:
-                    outcome = {"response": self.annotator(Request(**request))}
+                    outcome = {"response": self.annotator(request)}
                 except Exception as error:
                     outcome = {"error": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([request | outcome], schema)
-                if "error" in outcome:
+                yield pa.RecordBatch.from_pylist([vars(request) | outcome], schema)
+                if "error" in outcome and self.stop_on_error:
                     return
                 time.sleep(max(0.0, next_turn - time.monotonic()))
 
 
+def _calls(spark: SparkSession, folder: str) -> BatchTable:
+    schema = f"{_CALL_SCHEMA}, step bigint, attempt int, received_at timestamp_ntz"
+    return BatchTable(spark, f"{folder}/calls", schema, indexed_by="step")
+
+
 def reply_quarantine(spark: SparkSession, folder: str) -> BatchTable:
     """The orphan, invalid and failed batches of a run, with a row for each of their replies."""
     schema = f"status string, category_names array<string>, {SCHEMAS['annotation_replies']}"

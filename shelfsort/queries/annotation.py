@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.operators.annotation import (
@@ -21,8 +23,9 @@ from shelfsort.operators.replies import (
     reply_status,
 )
 from shelfsort.plans.annotate import LiveAnswers, LoggedAnswers, answer_store, load_by_month
+from shelfsort.plans.replay import replay
 from shelfsort.queries.rules import rule_votes
-from shelfsort.session import new_folder
+from shelfsort.session import new_folder, run_concurrently
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.files import written
 
@@ -101,6 +104,16 @@ def annotation_budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_by_trigger(rule_votes(spark, data_dir), stored_answers(spark, data_dir), TRIGGERS)
 
 
+def annotation_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call that the recorded traffic leads to with one, three and five attempts."""
+    taxonomy = Catalog(spark, data_dir).taxonomy()
+    runs = (
+        partial(replay, *_logs(spark, data_dir), taxonomy, new_folder(spark, "replay"), **options)
+        for options in ({"max_attempts": 1}, {}, {"max_attempts": 5})
+    )
+    return reduce(DataFrame.unionByName, run_concurrently(spark, runs))
+
+
 def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     catalog = Catalog(spark, data_dir)
     return catalog.table("annotation_requests"), catalog.table("annotation_replies")

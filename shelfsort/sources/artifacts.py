@@ -26,8 +26,14 @@ class Artifacts:
 
     @classmethod
     def begin(cls, spark: SparkSession, folder: str, settings: Settings) -> Artifacts:
-        """Start a run by recording its effective settings."""
-        artifacts = cls(spark, folder, uuid.uuid4().hex)
+        """Start a run by recording its effective settings.
+
+        An earlier run's summary is renamed, so that nobody takes it for this run's success.
+        """
+        artifacts, storage = cls(spark, folder, uuid.uuid4().hex), Storage(spark)
+        if storage.is_folder(folder) and "run_summary.json" in storage.sizes_in(folder):
+            superseded = f"{folder}/run_summary.superseded-by-{artifacts.run_id}.json"
+            storage.rename(f"{folder}/run_summary.json", superseded)
         artifacts.write("config", asdict(settings))
         return artifacts
 
@@ -49,6 +55,11 @@ class Artifacts:
         """Where this run's exchanges with the annotator and their quarantine lie."""
         return f"{self.folder}/annotation/{self.run_id}"
 
+    @property
+    def answers_path(self) -> str:
+        """Where all runs in this folder keep the answers that they have paid for."""
+        return f"{self.folder}/answers"
+
     def predictions_path(self, suffix: str = "parquet") -> str:
         """Where the votes and decision of each key lie."""
         return f"{self.folder}/unique_category_predictions.{suffix}"

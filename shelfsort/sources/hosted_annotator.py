@@ -43,7 +43,7 @@ class HostedAnnotator:
     transport: Callable[[urllib.request.Request], bytes] = post
 
     def __call__(self, batch: Request) -> str | None:
-        request = self._request(batch.prompt)
+        request = self._request(batch)
         waits = 0
         while True:
             try:
@@ -55,11 +55,13 @@ class HostedAnnotator:
                 time.sleep(int(advised) if advised.isdecimal() else 2**waits)
                 waits += 1
 
-    def _request(self, prompt: str) -> urllib.request.Request:
+    def _request(self, batch: Request) -> urllib.request.Request:
         api_key = self.api_key or os.environ.get(API_KEY_VARIABLE)
         if not api_key:
             raise ValueError(f"The annotator needs an API key; set {API_KEY_VARIABLE}.")
-        body = {"model": self.model, "messages": [{"role": "user", "content": prompt}]}
+        turns = {"system": batch.system_message, "user": batch.prompt}
+        messages = [{"role": role, "content": text} for role, text in turns.items()]
+        body = {"model": self.model, "messages": messages}
         request = urllib.request.Request(
             self.endpoint, json.dumps(body).encode(), {"Content-Type": "application/json"}
         )

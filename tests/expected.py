@@ -384,6 +384,23 @@ class AnnotationResults(Facts):
             n_items = None if items is None else len(items)
             yield batch_id, status, tries, used and used.attempt, n_items
 
+    def annotation_replay(self):
+        """Without the two messages."""
+        recorded = {reply[:2]: reply.response for reply in self.table("annotation_replies")}
+        for limit, request in product((1, 3, 5), self.table("annotation_requests")):
+            attempt, outcome = 0, "retry" if request.category_names else None
+            while outcome == "retry":
+                attempt += 1
+                reply = brute.reply_object(recorded.get((request.batch_id, attempt)))
+                if (request.batch_id, attempt) not in recorded:
+                    outcome = "error"
+                elif reply is not None:
+                    outcome = "ok" if isinstance(reply.get("items"), list) else "invalid"
+                elif attempt == limit:
+                    outcome = "failed"
+                pause = 1.5 * attempt if outcome == "retry" else 0.0
+                yield limit, request.batch_id, attempt, outcome, pause
+
     def annotation_parse(self):
         return self.answers
 

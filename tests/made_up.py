@@ -42,6 +42,9 @@ ODD_REPLIES = [
     '{"items": [{"index": 1, "confidence": NaN}]}', '{"items": [{"index": 01}]}',
     '{"items": [{"index": 1, "rationale": "two\nlines"}]}',
     '{"items": 1, "items": [{"index": 3, "index": 2, "label": "drink"}]}',
+    r'{"a": 1, "a": 2, "items": ["{\"index\": 1}", "\u007b\"index\": 2}", {"index": 3}]}',
+    '{"items": [{"index": 1, "confidence": 1e400}, {"index": 2, "confidence": -1E+400}]}',
+    '{"items": [{"index": 1, "confidence": "Infinity", "rationale": "{braced}"}]}',
     'Sure! ```json\n{"items": [{"index": 1, "rationale": " has } and \\u00e9 "}]}\n``` Done.',
     json.dumps({"items": [7, None, [{"index": 1}], '{"index": 2}', {"index": 3, "label": 5}]}),
     json.dumps({"items": [{"index": i} for i in (0, -1, 4, 1e30, "1.0", "one", True, None, [1])]}),

@@ -14,10 +14,11 @@ from shelfsort import (
     LiveAnswers,
     LoggedAnswers,
     Settings,
+    run_classification,
 )
 from shelfsort.operators.annotation import Request
 from shelfsort.plans.annotate import reply_quarantine
-from shelfsort.queries.annotation import annotation_prompts
+from shelfsort.queries.annotation import annotation_prompts, annotation_replay
 from shelfsort.sources.hosted_annotator import API_KEY_VARIABLE
 from tests import brute_force as brute
 from tests.helpers import assert_rows, key_frame
@@ -84,6 +85,54 @@ def test_a_call_error_stops_the_run_and_a_restart_pays_for_nothing_twice(spark,
     assert [call[:2] for call in calls_in(tmp_path / "log")] == [(0, 1), (1, 1), (1, 1), (2, 1)]
 
 
+def test_a_rerun_sends_only_the_keys_without_an_answer(spark, tmp_path):
+    def run(names, failing_call):
+        """The names that were answered, and the run's summary or error."""
+        (tmp_path / "in.csv").write_text("\n".join(["name", *names]))
+        (log := tmp_path / "log").write_text("")
+
+        def annotator(request):
+            if len(log.read_text().split()) == failing_call:
+                raise ConnectionError("no route")
+            log.write_text(f"{log.read_text()} {request.category_names[0]}")
+            return '{"items": [{"index": 1, "label": "food", "confidence": 0.9}]}'
+
+        source = LiveAnswers(annotator, concurrency=1)
+        options = {"artifacts_dir": f"{tmp_path}/records", "config": ONE_BY_ONE, "answers": source}
+        try:
+            end = run_classification(spark, f"{tmp_path}/in.csv", **options)
+        except AnnotationError as error:
+            end = error
+        return log.read_text().split(), end
+
+    names = [f"Kite{number}" for number in range(9)]
+    paid, error = run(names[:8], failing_call=5)
+    assert len(paid) == 5 and isinstance(error, AnnotationError)
+    later, summary = run(names, failing_call=None)
+    assert sorted(paid + later) == names and summary.source_counts == {"llm": 9}
+
+
+def test_the_number_of_attempts_is_the_callers_choice(spark, tmp_path):
+    script = [["busy"] * 3 + ["good"], ["busy"] * 4]
+    annotator, waits = scripted_annotator(tmp_path / "log", script), []
+    source = LiveAnswers(annotator, max_attempts=4, wait=waits.append)
+    answers = source.answers(key_frame(spark, "ab"), GROCERY, ONE_BY_ONE, f"{tmp_path}/run")
+    assert_rows(answers.select("category_key"), ["a"])
+    assert waits == [0, 1.5, 3, 4.5]
+
+
+def test_a_replay_logs_every_call_with_its_messages(spark, odd_tables, expected):
+    log = annotation_replay(spark, odd_tables).checkpoint()
+    wanted = list(expected.annotation_replay())
+    assert {row[3] for row in wanted} == {"ok", "invalid", "retry", "failed", "error"}
+    assert_rows(log.drop("system_message", "prompt"), wanted)
+    sent = dict(request[:2] for request in expected.table("annotation_requests"))
+    for row in log.collect():
+        names = ("nan" if name is None else name for name in sent[row.batch_id])
+        lines = (f"{at}. {name}" for at, name in enumerate(names, 1))
+        assert row.prompt.endswith("\n" + "\n".join(lines)) and "JSON" in row.system_message
+
+
 def test_the_rate_limit_holds_across_tasks(spark, tmp_path):
     annotator = scripted_annotator(tmp_path / "log", [["good"]] * 8)
     source = LiveAnswers(annotator, concurrency=2, requests_per_minute=240)
@@ -126,7 +175,9 @@ def test_the_hosted_annotator_waits_when_told_to_and_passes_other_errors_on(monk
     annotator = HostedAnnotator("small", "https://annotator.invalid/chat", transport=transport)
     assert annotator(REQUEST) == "{}"
     assert sent[-1].get_header("Authorization") == "Bearer made-up-key"
-    assert json.loads(sent[-1].data)["messages"] == [{"role": "user", "content": "1. Kite"}]
+    system, user = json.loads(sent[-1].data)["messages"]
+    assert system["role"] == "system" and "JSON" in system["content"]
+    assert user == {"role": "user", "content": "1. Kite"}
     with pytest.raises(HTTPError):
         annotator(REQUEST)
     assert waits == [7, 2]
