@@ -51,6 +51,14 @@ def columns_of(frame: DataFrame) -> list[str]:
     return [quoted(name) for name in frame.columns]
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` with as many underscores added as set it apart from all ``taken``, in any case."""
+    lowered = set(map(str.lower, taken))
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def unpack(struct: str, *names: str) -> str:
     """Spread a struct expression over the columns ``names``, evaluating it once per row.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.labels import OTHER
-from shelfsort.functions.sql import literal, quoted, unpack
+from shelfsort.functions.sql import literal, quoted, unpack, unused_name
 from shelfsort.functions.text import key_of
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
@@ -95,11 +95,19 @@ def label_rows(
 
     ``per_key`` has one row per key of ``rows[column]``, and per ``within`` if given, with its
     ``n_rows``. The rows keep their number and their columns, except those that ``values`` replace.
+    A column that differs from one of those only in case, which Spark would confuse with it, is kept
+    with ``_original`` added to its name.
     """
-    on = [within, f"_{KEY}"] if within else [f"_{KEY}"]
-    table = per_key.withColumnRenamed(KEY, f"_{KEY}").selectExpr(*on, "n_rows", *values)
-    keyed = rows.selectExpr("*", f"nullif({key_of(quoted(column))}, '') AS _{KEY}").drop(*values)
-    return Lookup.store(table, on, uses="n_rows").attach(keyed, *values).drop(f"_{KEY}")
+    names: list[str] = []
+    for name in rows.columns:
+        if name.lower() in values and name not in values:
+            name = unused_name(f"{name}_original", rows.columns + names)
+        names.append(name)
+    key = unused_name(f"_{KEY}", names)
+    on = [within, key] if within else [key]
+    table = per_key.withColumnRenamed(KEY, key).selectExpr(*on, "n_rows", *values)
+    keyed = rows.selectExpr("*", f"nullif({key_of(quoted(column))}, '')").toDF(*names, key)
+    return Lookup.store(table, on, uses="n_rows").attach(keyed.drop(*values), *values).drop(key)
 
 
 def _first_that_applies(votes: DataFrame, steps: list[tuple[str, str, str, str]]) -> str:

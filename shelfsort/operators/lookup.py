@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsort.functions.sql import aggregate, columns_of, literal, quoted
+from shelfsort.functions.sql import aggregate, columns_of, literal, quoted, unused_name
 from shelfsort.session import constant_frame, materialize_with_totals
 from shelfsort.tuning import BROADCAST_BYTES
 
@@ -65,10 +65,11 @@ class Lookup:
             busy = F.broadcast(counted._busy_keys(budget).selectExpr(*wanted))
             rest = counted.table.selectExpr(*wanted).hint("merge")
             has_key = " AND ".join(f"{name} IS NOT NULL" for name in on)
-            is_busy = busy.withColumn("_busy", F.lit(True))
-            settled = rows.join(is_busy, on, "left").where(f"_busy OR NOT ({has_key})")
+            flag = unused_name("_busy", rows.columns)
+            is_busy = busy.withColumn(flag, F.lit(True))
+            settled = rows.join(is_busy, on, "left").where(f"{flag} OR NOT ({has_key})")
             shuffled = rows.where(has_key).join(busy, on, "left_anti").join(rest, on, "left")
-            joined = settled.drop("_busy").unionByName(shuffled)
+            joined = settled.drop(flag).unionByName(shuffled)
         return joined.selectExpr(*columns_of(rows), *columns)
 
     def _busy_keys(self, budget: int) -> DataFrame:

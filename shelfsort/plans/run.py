@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import permutations
 from typing import Any
@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.labels import OTHER
 from shelfsort.grocery import GROCERY
-from shelfsort.operators.evaluation import evaluate
 from shelfsort.operators.keys import KEY, find_category_column, require_column
 from shelfsort.operators.model import METRIC_COLUMNS
 from shelfsort.operators.reports import counts_by_label_and_source
-from shelfsort.plans.annotate import AnswerSource
+from shelfsort.plans.annotate import AnswerSource, LiveAnswers
 from shelfsort.plans.classify import VOTE_COLUMNS, Classification, classify
 from shelfsort.session import collect_bounded, run_concurrently
 from shelfsort.settings import Settings
@@ -100,7 +99,8 @@ def run_classification(
         category_column: The column to classify; found by its name or type if None.
         schema: The input's columns as DDL, for CSV and Parquet.
         dictionary: A keyword table of any size that replaces the rule scorer's keywords.
-        answers: Switches the annotator on.
+        answers: Switches the annotator on. A live one's answers are kept in ``artifacts_dir``,
+            and later runs there ask only about keys that have none.
         label_column: A column of true labels to evaluate against.
         enforce_target: Raise :class:`TargetNotMet` on a miss, once all but the summary is written.
     """
@@ -110,6 +110,8 @@ def run_classification(
     rows, category_column = _read_input(spark, input_path, schema, category_column, label_column)
 
     artifacts = Artifacts.begin(spark, artifacts_dir, settings)
+    if isinstance(answers, LiveAnswers) and not answers.store:
+        answers = replace(answers, store=artifacts.answers_path)
     result = classify(
         rows,
         taxonomy,
@@ -121,7 +123,7 @@ def run_classification(
         annotation_folder=artifacts.annotation_path,
     )
     suffix = "parquet" if format_of(output_path) == "parquet" else "csv"
-    _, _, model_metrics, eval_metrics, counts, input_rows = run_concurrently(
+    _, _, model_metrics, eval_metrics, counts = run_concurrently(
         spark,
         [
             partial(write_table, result.rows, output_path),
@@ -129,9 +131,8 @@ def run_classification(
             partial(_save_model, result, artifacts),
             partial(_evaluate, result, taxonomy, artifacts),
             partial(_count_decisions, result),
-            rows.count,
         ],
-        parallelism=6,
+        parallelism=5,
     )
 
     target_met = None
@@ -144,7 +145,7 @@ def run_classification(
         output_path=output_path,
         artifacts_dir=artifacts_dir,
         category_column=category_column,
-        input_rows=input_rows,
+        input_rows=result.input_rows,
         used_llm=result.used_annotator,
         trained_ml_model=result.model.is_trained,
         model_metrics=model_metrics,
@@ -200,10 +201,10 @@ def _save_model(result: Classification, artifacts: Artifacts) -> dict[str, float
 
 
 def _evaluate(result: Classification, taxonomy: Taxonomy, artifacts: Artifacts) -> dict[str, Any]:
-    if not result.label_column:
+    if result.evaluation is None:
         return {}
     labels = (*taxonomy.labels, OTHER)
-    metrics = evaluate(result.rows, result.label_column, labels=labels).first().asDict()
+    metrics = result.evaluation.first().asDict()
     metrics["per_label_support"] = dict.fromkeys(labels, 0) | metrics.pop("support")
     artifacts.write("eval_metrics", metrics)
     return metrics

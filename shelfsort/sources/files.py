@@ -6,37 +6,20 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shelfsort.functions.sql import literals, quoted
+from shelfsort.functions.sql import quoted
+from shelfsort.sources.delimited import CSV_DIALECT, null_if_missing, read_csv
 from shelfsort.sources.filesystem import Storage
 from shelfsort.sources.workbooks import read_workbooks, write_workbooks
 
 FORMATS = {".parquet": "parquet", ".csv": "csv", ".xlsx": "workbook", ".xls": "workbook"}
 
-# Texts that spreadsheets and CSV exports commonly use for a missing value.
-MISSING_VALUE_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA",
-    "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
-# RFC 4180: quotes are doubled, backslashes are plain text and padding belongs to the value.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # Spark's default would cut times to milliseconds.
 _CSV_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# A mark that no text holds. With it as the null value, a quoted empty field stays empty text.
-_CSV_NULL = "\uffff\ufffe"
-
 
 def format_of(path: str) -> str:
     """The format of a file or folder by its suffix, in any case; fails on unknown suffixes."""
@@ -56,13 +39,13 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     """Read a file or a folder of files.
 
     CSV without a ``schema`` is read as text, which changes no value. Quoted fields may span lines,
-    so Spark reads each CSV file in one task: deliver large inputs as many files.
+    so Spark parses each CSV file in one task, though only once: deliver large inputs as many files.
     """
     kind = format_of(path)
     if kind == "workbook":
         return read_workbooks(spark, path)
     if kind == "csv":
-        return _read_csv(spark, path, schema)
+        return read_csv(spark, path, schema)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
@@ -84,7 +67,7 @@ def write_table(rows: DataFrame, path: str, kind: str | None = None) -> None:
     elif kind == "parquet":
         rows.write.mode("overwrite").parquet(path)
     else:
-        rows.write.mode("overwrite").options(**_CSV_DIALECT, **_CSV_TIMES).csv(path)
+        rows.write.mode("overwrite").options(**CSV_DIALECT, **_CSV_TIMES).csv(path, header=True)
 
 
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -93,36 +76,7 @@ def written(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def null_if_missing(text: str) -> str:
-    """``text``, or null if it is exactly one of the missing-value tokens."""
-    return f"if({text} IN ({literals(MISSING_VALUE_TOKENS)}), NULL, {text})"
-
-
 def with_missing_as_null(rows: DataFrame, *columns: str | None) -> DataFrame:
     """Turn missing-value tokens into nulls in those of ``columns`` that hold text."""
     texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
     return rows.withColumns({name: F.expr(null_if_missing(quoted(name))) for name in texts})
-
-
-def _read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """Short records are padded, but a record that would lose a value fails the job.
-
-    Spark itself either fails on both, or silently drops surplus fields and unparsable values.
-    """
-    reader = spark.read.options(
-        **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=_CSV_NULL
-    )
-    fields = (StructType.fromDDL(schema) if schema else reader.csv(path).schema).fields
-    rows = reader.csv(
-        path, StructType([*fields]).add("_odd", "string"), columnNameOfCorruptRecord="_odd"
-    )
-    names = [quoted(field.name) for field in fields]
-    as_text = ", ".join(f"field_{at} string" for at in range(len(names) + 1))
-    cells = f"""from_csv(_odd, '{as_text}', map('escape', '"'))"""
-    losses = " OR ".join(
-        f"({name} IS NULL AND cells.field_{at} NOT IN ({literals(MISSING_VALUE_TOKENS)}))"
-        for at, name in enumerate([*names, "NULL"])
-    )
-    lost = f"exists(array({cells}), cells -> {losses})"
-    refusal = "raise_error('This CSV record does not fit the columns: ' || _odd)"
-    return rows.where(f"if(_odd IS NOT NULL AND {lost}, {refusal}, true)").drop("_odd")

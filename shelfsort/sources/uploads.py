@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfsort.functions.sql import literal, unpack
 from shelfsort.functions.text import is_decimal
 from shelfsort.operators.keys import USUAL_CATEGORY_COLUMNS
-from shelfsort.sources.files import null_if_missing
+from shelfsort.sources.delimited import null_if_missing
 
 REJECTED_SCHEMA = "file_id bigint, file_name string, reason string"
 

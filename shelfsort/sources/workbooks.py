@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.sql import aggregate, literal, quoted
+from shelfsort.operators.lookup import measured
 from shelfsort.session import collect_bounded, materialize
 from shelfsort.sources.filesystem import Storage
 from shelfsort.sources.xlsx import Cell, read_first_sheet, write_sheet
@@ -20,7 +21,7 @@ from shelfsort.sources.xlsx import Cell, read_first_sheet, write_sheet
 ROWS_PER_WORKBOOK = 250_000
 MAX_COLUMNS = 16_384
 
-_RECORD_SCHEMA = "names array<string>, cells array<string>, kinds array<string>"
+_RECORD_SCHEMA = "file bigint, cells array<string>, names array<string>, kinds array<array<string>>"
 _RECORDS_PER_BATCH = 10_000
 _SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", dt.datetime: "timestamp_ntz"}
 
@@ -32,14 +33,18 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     binary ``.xls`` format need the optional ``xlrd`` package on the executors.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="[!~]*.[xX][lL][sS]*")
-    records = materialize(files.select("path", "content").mapInArrow(_unpack, _RECORD_SCHEMA))
-    shapes = records.select("names", "kinds").distinct()
-    cells = shapes.selectExpr("kinds", "posexplode(names) AS (at, name)")
-    layout = aggregate(cells, ["name"], "min(at) AS at", "collect_set(get(kinds, at)) AS kinds")
+    numbered = files.selectExpr("path", "content", "monotonically_increasing_id() AS file")
+    records = materialize(numbered.mapInArrow(_unpack, _RECORD_SCHEMA))
+    shapes = measured(records.where("cells IS NULL").drop("cells"))
+    cells = shapes.selectExpr("kinds", "posexplode(names) AS (at, name)").selectExpr(
+        "at", "name", "explode_outer(kinds[at]) AS kind"
+    )
+    layout = aggregate(cells, ["name"], "min(at) AS at", "collect_set(kind) AS kinds")
     columns = sorted(collect_bounded(layout, MAX_COLUMNS, "columns"), key=lambda c: (c.at, c.name))
     if not columns:
         raise ValueError(f"There is no workbook with a header at {path}.")
-    return records.where("cells IS NOT NULL").selectExpr(
+    filled = records.where("cells IS NOT NULL").select("file", "cells")
+    return filled.join(shapes, "file").selectExpr(
         *(
             f"CAST(get(cells, int(array_position(names, {literal(column.name)})) - 1)"
             f" AS {_common_type(set(column.kinds))}) AS {quoted(column.name)}"
@@ -73,13 +78,11 @@ def write_workbooks(rows: DataFrame, path: str) -> None:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One record per sheet row, and one without cells per file so that a bare header counts."""
-    schema = pa.schema(dict.fromkeys(("names", "cells", "kinds"), pa.list_(pa.string())))
+    texts = pa.list_(pa.string())
+    schema = pa.schema(dict(file=pa.int64(), cells=texts, names=texts, kinds=pa.list_(texts)))
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         try:
-            rows = (row for row in _rows_of(file["content"]) if any(c is not None for c in row))
-            names = _column_names(next(rows, []))
-            records = chain([{"names": names}], (_record(names, row) for row in rows))
+            records = _records(file["file"], file["content"])
             while chunk := list(islice(records, _RECORDS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk, schema)
         except Exception as error:
@@ -102,12 +105,19 @@ def _column_names(header: list[Cell]) -> list[str]:
     return names
 
 
-def _record(names: list[str], row: list[Cell]) -> dict:
-    return {
-        "names": names + [f"column_{at + 1}" for at in range(len(names), len(row))],
-        "cells": [None if cell is None else str(cell) for cell in row],
-        "kinds": [None if cell is None else _sql_type(cell) for cell in row],
-    }
+def _records(file: int, content: bytes) -> Iterator[dict]:
+    """The ``cells`` of each sheet row, and at last the columns' ``names`` and ``kinds``."""
+    rows = (row for row in _rows_of(content) if any(cell is not None for cell in row))
+    header = next(rows, [])
+    kinds: list[set[str]] = [set() for _ in header]
+    for row in rows:
+        kinds += [set() for _ in row[len(kinds) :]]
+        for seen, cell in zip(kinds, row):
+            if cell is not None:
+                seen.add(_sql_type(cell))
+        yield {"file": file, "cells": [None if cell is None else str(cell) for cell in row]}
+    names = _column_names(header + [None] * (len(kinds) - len(header)))
+    yield {"file": file, "names": names, "kinds": list(map(sorted, kinds))}
 
 
 def _sql_type(cell: Cell) -> str:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import zipfile
 from codecs import BOM_UTF8
 from datetime import datetime
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfsort.operators.keys import find_category_column
+from shelfsort.plans.ingest import ingest
 from shelfsort.sources.files import read_table, write_table
 from shelfsort.sources.uploads import parse_uploads
 from shelfsort.sources.xlsx import read_first_sheet, write_sheet
@@ -65,6 +67,52 @@ def test_a_csv_record_that_would_lose_a_value_is_refused(spark, tmp_path, record
         read_table(spark, f"{tmp_path}/t.csv", "name string, units int").count()
 
 
+def test_mixed_line_ends_change_no_value(spark, tmp_path):
+    chance = random.Random(2)
+    texts = [None, "", "Tea", " ", '5"', 'a,"\r', "\r", "\r\n", "\n\n", "é" * 90, *AWKWARD]
+
+    def field(text):
+        is_plain = text and not text.startswith('"') and not set(text) & set(",\r\n")
+        if text is None or (is_plain and chance.random() < 0.8):
+            return text or ""
+        return '"' + text.replace('"', '""') + '"'
+
+    rows = [(str(at), *chance.choices(texts, k=chance.randint(0, 2))) for at in range(90_000)]
+    ends = ["\n", "\r\n", "\r\n\r\n", "\n\n"]
+    lines = (",".join(map(field, row)) + chance.choice(ends) for row in rows)
+    (tmp_path / "t.csv").write_bytes(("id,name,last\r\n" + "".join(lines) + "end,,x").encode())
+    wanted = [(*row, None, None)[:3] for row in [*rows, ("end", None, "x")]]
+    assert_rows(read_table(spark, f"{tmp_path}/t.csv"), wanted)
+
+
+@pytest.mark.parametrize(
+    "header, names",
+    [
+        (",Category", ["Unnamed: 0", "Category"]),
+        ("Category,x,x,X", ["Category", "x", "x.1", "X.2"]),
+        ('Category,"", ,', ["Category", "Unnamed: 1", "Unnamed: 2", "Unnamed: 3"]),
+    ],
+)
+def test_blank_and_repeated_header_cells_get_names_of_their_own(spark, tmp_path, header, names):
+    (tmp_path / "t.csv").write_text(f"{header}\r\n0,N/A\n", newline="")
+    for _ in range(2):
+        table, column = ingest(spark, f"{tmp_path}/t.csv", f"{tmp_path}/t.parquet")
+    assert (table.columns, column) == (names, "Category")
+    assert_rows(table, [("0", *[None] * (len(names) - 1))])
+
+
+def test_differing_headers_and_far_surplus_fields_are_refused(spark, tmp_path):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv" / "a.csv").write_text("name,units\nMop,1,,,far\n")
+    with pytest.raises(PySparkException, match="does not fit the columns"):
+        read_table(spark, f"{tmp_path}/t.csv").count()
+    with pytest.raises(ValueError, match="does not match the columns"):
+        read_table(spark, f"{tmp_path}/t.csv", "units int, name string")
+    (tmp_path / "t.csv" / "b.csv").write_text("units,name\n")
+    with pytest.raises(ValueError, match="one common header"):
+        read_table(spark, f"{tmp_path}/t.csv")
+
+
 def test_times_keep_their_microseconds_in_csv(spark, tmp_path):
     moment = spark.sql("SELECT timestamp_ntz '2025-01-02 03:04:05.678901' AS at")
     write_table(moment, f"{tmp_path}/t.csv")

@@ -11,6 +11,7 @@ from shelfsort import (
     SettingsError,
     TargetNotMet,
     classify,
+    classify_without_model,
     evaluate,
     run_classification,
 )
@@ -19,6 +20,8 @@ from shelfsort.operators.model import TextModel
 from shelfsort.queries import runs
 from shelfsort.sources.artifacts import Artifacts
 from shelfsort.sources.files import read_table
+from shelfsort.sources.xlsx import write_sheet
+from shelfsort.tuning import BROADCAST_BYTES
 from tests import brute_force as brute
 from tests.brute_force import NO_VOTE, Vote
 from tests.expected import counted
@@ -129,7 +132,7 @@ def test_old_predictions_are_backed_up_and_replaced(results, taxonomy, expected)
     assert [row[5:] for row in sorted(again.collect())] == [row[5:] for row in rows]
 
 
-def test_a_live_annotator_decides_weak_names_of_any_taxonomy(spark, catalog, tmp_path):
+def test_a_live_annotator_decides_weak_names_of_any_taxonomy(spark, catalog, expected, tmp_path):
     def annotator(request):
         answer = {"label": "cellar", "confidence": 0.9}
         indexes = [at for at, name in enumerate(request.category_names, 1) if name == "Kite"]
@@ -140,7 +143,7 @@ def test_a_live_annotator_decides_weak_names_of_any_taxonomy(spark, catalog, tmp
         catalog.path("category_rows"),
         f"{tmp_path}/out.parquet",
         artifacts_dir=str(tmp_path),
-        taxonomy=catalog.custom_taxonomy("aisle"),
+        taxonomy=expected.aisles,
         answers=LiveAnswers(annotator),
     )
     asked = read_table(spark, summary.output_path).where("super_category_source = 'llm'")
@@ -166,6 +169,7 @@ def test_the_command_line_runs_and_a_failed_rerun_has_no_summary(spark, sheet, t
     assert str(TargetNotMet(2 / 3, 0.9)) in capsys.readouterr().err
     assert Artifacts.latest(spark, records).read("eval_metrics")["accuracy"] == 2 / 3
     assert Artifacts.latest(spark, records).read("run_summary") is None
+    assert not Path(records, "run_summary.json").exists()
     output = read_table(spark, printed["output_path"]).select("note", "Category", "super_category")
     wanted = [(None, "Tea", "Drinks"), (None, "Pet Food", "Other"), ("NA", None, "Other")]
     assert_rows(output, [*wanted, (None, " ", None), (None, "Soap", "Personal Care")])
@@ -208,3 +212,34 @@ def test_inputs_without_real_names_are_classified(spark, names):
     outcomes = {" ": NO_VOTE, None: ("Other", 0.35, "fallback_other")}
     assert_rows(result.rows, [(name, *outcomes[name]) for name in names])
     assert not result.model.is_trained
+
+
+@pytest.mark.parametrize("budget", [10, 1 << 20])
+def test_columns_that_resemble_the_runs_own_keep_their_data(spark, set_conf, budget):
+    set_conf(BROADCAST_BYTES.name, budget)
+    schema = "name string, Super_Category string, _category_key string, _busy string"
+    result = classify_without_model(frame(spark, schema, [("Tea", "a", "b", "c")]))
+    assert result.columns[:4] == ["name", "Super_Category_original", "_category_key", "_busy"]
+    assert result.first()[:5] == ("Tea", "a", "b", "c", "Drinks")
+
+
+@pytest.mark.parametrize("suffix", ["csv", "xlsx"])
+def test_a_folder_of_files_is_parsed_once_and_classified(spark, tmp_path, monkeypatch, suffix):
+    (folder := tmp_path / f"in.{suffix}").mkdir()
+    for name, goods in {"a": ["Tea", "N/A"], "b": ["Soap"], "c": []}.items():
+        rows = [["shop", "Category"], *([name, own] for own in goods)]
+        text = "\r\n".join(map(",".join, rows)).encode()
+        (folder / f"{name}.{suffix}").write_bytes(text if suffix == "csv" else write_sheet(rows))
+
+    def read_and_spoil(*arguments):
+        table = read_table(*arguments)
+        for file in folder.iterdir():
+            file.write_text("spoilt")
+        return table
+
+    monkeypatch.setattr("shelfsort.plans.run.read_table", read_and_spoil)
+    summary = run_classification(spark, str(folder), artifacts_dir=f"{tmp_path}/records")
+    output = read_table(spark, summary.output_path).select("shop", "Category", "super_category")
+    assert summary.input_rows == 3
+    wanted = [("a", "Tea", "Drinks"), ("a", None, "Other"), ("b", "Soap", "Personal Care")]
+    assert_rows(output, wanted)
