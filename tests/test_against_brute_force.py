@@ -13,6 +13,7 @@ from shelfsort.queries import (
     uploads,
 )
 from shelfsort.tuning import BROADCAST_BYTES, WORDWISE_CHARS
+from tests.columns import COLUMNS
 from tests.helpers import assert_rows, run_jobs
 
 EXACT_JOBS = [
@@ -93,6 +94,7 @@ def results_of_large_plans(spark, odd_tables):
 def test_job_equals_brute_force(results, expected, job):
     wanted = list(getattr(expected, job.__name__)())
     assert wanted
+    assert ", ".join(map(" ".join, results[job].dtypes)) == COLUMNS[job.__name__]
     assert_rows(results[job], wanted)
 
 
