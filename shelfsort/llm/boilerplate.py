@@ -45,13 +45,15 @@ def visible_text(html: str) -> str:
     return text
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Drop every line that is on more than ``max_share`` of its host's pages.
 
-    All lines of a text are compared by a 64-bit hash, without the whitespace around them. A line
-    counts once per page and must be on at least ``min_pages``, so that a small site keeps its
-    content. Blank lines stay. Every row is a page, even a repeated one or one whose text is null,
-    which stays null. Pages without a host belong to no site and lose nothing.
+    The default is low because sites rotate their banners and give each section its own menu. A line
+    must also be on at least ``min_pages``, so that a small site keeps its content.
+
+    All lines of a text are compared by a 64-bit hash, without the whitespace around them, and count
+    once per page. Blank lines stay. Every row is a page, even a repeated one or one whose text is
+    null, which stays null. Pages without a host belong to no site and lose nothing.
 
     Returns:
         Every row of ``pages``, if any, which have a ``url`` and a ``text``, with these columns in

@@ -28,8 +28,8 @@ MARKUP = {
 @pytest.fixture(scope="module")
 def results(spark, cramped):
     return collected(
-        usual=lambda: drop_boilerplate(table(spark, made_up.PAGE_SCHEMA, PAGES)),
-        cramped=lambda: drop_boilerplate(table(cramped, made_up.PAGE_SCHEMA, PAGES)),
+        usual=lambda: drop_boilerplate(table(spark, made_up.PAGE_SCHEMA, PAGES), max_share=0.1),
+        cramped=lambda: drop_boilerplate(table(cramped, made_up.PAGE_SCHEMA, PAGES), max_share=0.1),
         empty=lambda: drop_boilerplate(table(spark, made_up.PAGE_SCHEMA, [])),
     )
 

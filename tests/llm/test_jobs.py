@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from shelfsort.llm import queries, queries_sql
+from shelfsort.llm import queries, queries_sql, visible_text
 from shelfsort.llm.scratch import store
 from tests.expected import grouped
 from tests.helpers import SideBySide, assert_rows, run_jobs
@@ -128,6 +128,17 @@ def test_models_hold_out_their_folds_and_do_well_on_them(results, sample):
     assert scores[0].train_tokens == tokens - sum(row.n_tokens for row in scores)
 
 
+def test_pages_lose_only_lines_that_their_site_repeats(results, spark, sample_tables):
+    pages = queries.table(spark, sample_tables, "pages")
+    shown = pages.selectExpr("page_id", f"split({visible_text('html')}, chr(10)) AS lines")
+    found = results[queries.page_content].join(shown, "page_id").collect()
+    seen = Counter((row.host, line) for row in found for line in set(map(str.strip, row.lines)))
+    for row in found:
+        kept = [line for line in row.lines if not line.strip() or seen[row.host, line.strip()] < 3]
+        assert row.kept_text == "\n".join(kept)
+    assert any(row.n_dropped for row in found)
+
+
 def test_the_manifest_has_the_checksum_of_each_text(results, sample):
     for row in results[queries.shard_manifest].collect():
         assert row.text_crc32 == zlib.crc32(sample[row.doc_id].text.encode())
