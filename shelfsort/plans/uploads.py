@@ -44,8 +44,7 @@ def classify_uploads(
     records = upload_records(checked.where("status = 'ok'")).selectExpr(
         "file_id", "record_no", "header", "cells", "get(cells, column_no - 1) AS category_name"
     )
-    # One file may hold most of the records; only cutting it apart is left to a single task.
-    records = materialize(records.hint("rebalance"))
+    records = materialize(records)
     votes = score_keys(count_keys(records, by=["file_id"]), taxonomy, within="file_id")
     decisions = materialize(decide(votes, settings))
     return ClassifiedUploads(

@@ -28,32 +28,27 @@ _BYTE_ORDER_MARK = literal("\ufeff")
 def parse_uploads(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` and ``records``, or by a ``rejection``.
 
-    A record is an array of cells, null where a value is missing; it may be shorter than the header.
-    The rejection is ``unsupported_format``, ``empty`` or ``malformed``.
+    A record is still one text; :func:`upload_records` cuts it once it is a row of its own. The
+    rejection is ``unsupported_format``, ``empty`` or ``malformed``.
     """
-    unquoted = f"""if(startswith(field, '"'),
-        replace(regexp_extract(field, {_QUOTED_PART}), '""', '"')
-            || regexp_replace(field, {_QUOTED_PART}, ''),
-        field)"""
-    fields = f"transform(regexp_extract_all(',' || line, {_NEXT_FIELD}), field -> {unquoted})"
-    filled = f"filter(_lines, line -> NOT array_contains({_EMPTY_LINES}, line))"
+    is_overlong = f"regexp_count(',' || line, {_NEXT_FIELD}) > size(_header)"
     # Cutting stops at an unclosed quote, and then the lines do not add up to the text.
-    rejection = """CASE
+    rejection = f"""CASE
         WHEN NOT endswith(lower(file_name), '.csv') THEN 'unsupported_format'
         WHEN array_join(_lines, '') <> _text THEN 'malformed'
-        WHEN size(_rows) = 0 THEN 'empty'
-        WHEN exists(_rows, cells -> size(cells) > size(_rows[0])) THEN 'malformed' END"""
-    cleaned = f"transform(cells, cell -> {null_if_missing('cell')})"
-    records = f"transform(slice(_rows, 2, size(_rows)), cells -> {cleaned})"
-    outcome = f"struct(_fault, get(_rows, 0), if(_fault IS NULL, {records}, NULL))"
+        WHEN size(_filled) = 0 THEN 'empty'
+        WHEN exists(_filled, line -> {is_overlong}) THEN 'malformed' END"""
+    outcome = "struct(_fault, _header, if(_fault IS NULL, slice(_filled, 2, size(_filled)), NULL))"
     return files.selectExpr(
         "* EXCEPT (content)",
         f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content) AS _text",
         f"regexp_extract_all(_text, {_LINE}, 0) AS _lines",
-        f"transform({filled}, line -> {fields}) AS _rows",
+        f"filter(_lines, line -> NOT array_contains({_EMPTY_LINES}, line)) AS _filled",
+        f"{_fields('get(_filled, 0)')} AS _header",
         f"{rejection} AS _fault",
     ).selectExpr(
-        "* EXCEPT (_text, _lines, _rows, _fault)", unpack(outcome, "rejection", "header", "records")
+        "* EXCEPT (_text, _lines, _filled, _header, _fault)",
+        unpack(outcome, "rejection", "header", "records"),
     )
 
 
@@ -63,8 +58,9 @@ def choose_columns(parsed: DataFrame) -> DataFrame:
     The sender's column wins, then one with a usual name, then the first that holds text.
     """
     usual = f"get(array_intersect({literal(USUAL_CATEGORY_COLUMNS)}, header), 0)"
-    has_text = f"size(records) = 0 OR exists(records, cells -> NOT {is_decimal('get(cells, at)')})"
-    first_text = f"array_position(transform(header, (name, at) -> {has_text}), true)"
+    in_line = f"array_position(transform({_cells('line')}, c -> NOT {is_decimal('c')}), true)"
+    leftmost = f"array_min(array_remove(transform(records, line -> {in_line}), 0L))"
+    first_text = f"if(size(records) = 0, 1L, coalesce({leftmost}, 0L))"
     choice = f"""CASE
         WHEN rejection IS NOT NULL THEN (0L AS at, '' AS method, rejection AS fault)
         WHEN category_column <> '' THEN (
@@ -83,9 +79,15 @@ def choose_columns(parsed: DataFrame) -> DataFrame:
 
 
 def upload_records(files: DataFrame) -> DataFrame:
-    """One row per data record, numbered from 1 in ``record_no``, with its ``cells``."""
-    records = files.selectExpr("* EXCEPT (records)", "posexplode(records) AS (_at, cells)")
-    return records.selectExpr("* EXCEPT (_at)", "_at + 1L AS record_no")
+    """One row per data record, numbered from 1 in ``record_no``, with its ``cells``.
+
+    Those are null where a value is missing, and may be fewer than the header's. One file may hold
+    most of the records, so they are spread over the tasks before they are cut.
+    """
+    lines = files.selectExpr("* EXCEPT (records)", "posexplode(records) AS (_at, _line)")
+    return lines.hint("rebalance").selectExpr(
+        "* EXCEPT (_at, _line)", f"{_cells('_line')} AS cells", "_at + 1L AS record_no"
+    )
 
 
 def upload_cells(parsed: DataFrame) -> DataFrame:
@@ -100,3 +102,15 @@ def rejected_files(files: DataFrame, reason: str) -> DataFrame:
     """The files whose column ``reason`` is neither null nor ``ok``, for a quarantine."""
     rejected = files.where(f"{reason} <> 'ok'")
     return rejected.selectExpr("file_id", "file_name", f"{reason} AS reason")
+
+
+def _fields(line: str) -> str:
+    unquoted = f"""if(startswith(field, '"'),
+        replace(regexp_extract(field, {_QUOTED_PART}), '""', '"')
+            || regexp_replace(field, {_QUOTED_PART}, ''),
+        field)"""
+    return f"transform(regexp_extract_all(',' || {line}, {_NEXT_FIELD}), field -> {unquoted})"
+
+
+def _cells(line: str) -> str:
+    return f"transform({_fields(line)}, cell -> {null_if_missing('cell')})"

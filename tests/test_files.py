@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from shelfsort.operators.keys import find_category_column
 from shelfsort.plans.ingest import ingest
 from shelfsort.sources.files import read_table, write_table
-from shelfsort.sources.uploads import parse_uploads
+from shelfsort.sources.uploads import parse_uploads, upload_records
 from shelfsort.sources.xlsx import read_first_sheet, write_sheet
 from tests.helpers import assert_rows, frame
 from tests.made_up import ODD_NAMES
@@ -174,7 +174,8 @@ def test_a_huge_upload_and_a_huge_field_are_cut_in_full(spark):
     field = 'say ""hi"",\n' * 50_000
     content = f'name\n"{field}"\nlone\rreturn\n"a"b""\n' + "x\r\n" * 100_000
     files = frame(spark, "file_name string, content string", [("a.csv", content)])
-    records = parse_uploads(files).first().records
+    numbered = upload_records(parse_uploads(files)).select("record_no", "cells").collect()
+    records = [cells for _, cells in sorted(numbered)]
     assert records[:3] == [[field.replace('""', '"')], ["lone\rreturn"], ['ab""']]
     assert len(records) == 100_003
 
