@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -48,14 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from all executors, that holds checkpoints and scratch output.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine falls
-    back to a temporary folder.
+    back to a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfsort-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -102,5 +104,11 @@ def run_concurrently(
         return [future.result() for future in futures]
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="shelfsort-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
