@@ -8,7 +8,7 @@ other columns pass through unchanged. An empty input gives an empty result.
 
 from shelfsort.llm.boilerplate import drop_boilerplate, visible_text
 from shelfsort.llm.decontamination import decontaminate, find_leaks, flag_leaks
-from shelfsort.llm.jaccard import drop_near_duplicates, similarity_groups
+from shelfsort.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from shelfsort.llm.katz import KatzModel
 from shelfsort.llm.language import LanguageClassifier
 from shelfsort.llm.mixing import cycling_weights, mixed_rows, plan_mix
@@ -33,6 +33,7 @@ __all__ = [
     "mixed_rows",
     "plan_mix",
     "remove_repeated_passages",
+    "similar_pairs",
     "similarity_groups",
     "visible_text",
     "write_shards",

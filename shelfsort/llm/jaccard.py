@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -82,21 +83,50 @@ def drop_near_duplicates(
     return disclose(numbered.where("stays IS NULL OR copy = 1"))
 
 
-def _grouped(docs: DataFrame, width: int, similarity: float, fragments: int) -> DataFrame:
-    """Each row's ``doc`` and set ``size``, and its group's ``keeper`` and ``component_size``."""
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, fragments: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind :func:`similarity_groups`, with documents of equal sets as one class.
+
+    A family of near copies has quadratically many, so prefer the groups where those suffice.
+
+    Returns:
+        The links: ``one`` class, the ``other`` and their exact ``similarity``. And for each row of
+        ``docs`` its ``doc_id`` and ``class_key``, which is null if it is far from all others.
+    """
+    threshold = exact_share(similarity, "similarity")
+    with Scratch(docs.sparkSession) as scratch:
+        sets, nodes = _sets(docs, shingle_words, threshold, fragments, scratch)
+        postings = _postings(nodes).selectExpr("*", "node AS component")
+        lists = scratch.store(_choose_leaders(postings, threshold, math.inf)).frame
+        links = _verified(_candidates(lists, threshold), nodes, threshold).selectExpr(
+            "one", "other", "overlap / (sizes - overlap) AS similarity"
+        )
+        return store(links).frame, store(sets.selectExpr("doc_id", "node AS class_key")).frame
+
+
+def _sets(
+    docs: DataFrame, width: int, threshold: Fraction, fragments: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """A stored row of ``_SETS`` for each document, and one for each distinct ``node``."""
     if min(width, fragments) < 1:
         raise ValueError("shingle_words and fragments must be at least 1.")
-    spark, threshold = docs.sparkSession, exact_share(similarity, "similarity")
-    with Scratch(spark) as scratch:
-        with Scratch(spark) as counting:
-            corpus = tokenize(docs, counting, lower=True)
-            bits = bucket_bits(spark, corpus.totals["words"])
-            counted = count_keys(corpus.frame, lambda b: _shingles(b, width)[0], bits, counting)
-            described = counted.apply(partial(_describe_sets, width, threshold, fragments), _SETS)
-            sets = scratch.store(described).frame
-        nodes = sets.where("node IS NOT NULL").drop("doc_id", "text_hash").dropDuplicates(["node"])
-        roots = _connect(scratch.store(nodes).frame, threshold, scratch)
+    with Scratch(docs.sparkSession) as counting:
+        corpus = tokenize(docs, counting, lower=True)
+        bits = bucket_bits(docs.sparkSession, corpus.totals["words"])
+        counted = count_keys(corpus.frame, lambda block: _shingles(block, width)[0], bits, counting)
+        described = counted.apply(partial(_describe_sets, width, threshold, fragments), _SETS)
+        sets = scratch.store(described).frame
+    nodes = sets.where("node IS NOT NULL").drop("doc_id", "text_hash").dropDuplicates(["node"])
+    return sets, scratch.store(nodes).frame
+
 
+def _grouped(docs: DataFrame, width: int, similarity: float, fragments: int) -> DataFrame:
+    """Each row's ``doc`` and set ``size``, and its group's ``keeper`` and ``component_size``."""
+    threshold = exact_share(similarity, "similarity")
+    with Scratch(docs.sparkSession) as scratch:
+        sets, nodes = _sets(docs, width, threshold, fragments, scratch)
+        roots = _connect(nodes, threshold, scratch)
         rows = sets.selectExpr("struct(doc_id, text_hash) AS doc", "size", "node")
         members = _with_component(rows.where("node IS NOT NULL"), roots)
         keeper = "min(struct(doc.doc_id IS NULL, doc)).doc AS keeper"
@@ -105,12 +135,16 @@ def _grouped(docs: DataFrame, width: int, similarity: float, fragments: int) ->
         return store(alone.unionByName(together.drop("component")).drop("node")).frame
 
 
-def _connect(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The ``root`` of every ``node`` that is connected to a smaller one."""
-    # "rest" counts a set's shingles from this one on, in the order of rising frequency.
-    postings = nodes.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
+def _postings(nodes: DataFrame) -> DataFrame:
+    """Each node's rarest shingles. ``rest`` counts that one and all that are not rarer."""
+    return nodes.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
         "shingle", "node", "size", "n_shared - place AS rest", "parity"
     )
+
+
+def _connect(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The ``root`` of every ``node`` that is connected to a smaller one."""
+    postings = _postings(nodes)
     roots = nodes.selectExpr("node", "node AS root").limit(0)
     for step in itertools.count():
         leaders = _FIRST_LEADERS * _LEADER_GROWTH**step
@@ -118,7 +152,8 @@ def _connect(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
         lists = scratch.store(chosen, "count_if(unfinished) AS unfinished")
         if not lists.totals["rows"]:
             break
-        links = scratch.store(_links(_candidates(lists.frame, threshold), nodes, threshold))
+        similar = _verified(_candidates(lists.frame, threshold), nodes, threshold)
+        links = scratch.store(similar.select("node", "root").distinct())
         if links.totals["rows"]:
             roots = connected_components(links.frame.unionByName(roots), scratch)
         if not lists.totals["unfinished"]:
@@ -201,8 +236,8 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
     ).distinct()
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of components that ``pairs`` link, by summing their overlaps over the fragments."""
+def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``pairs`` that are similar enough, with their ``overlap`` summed over the fragments."""
 
     def segments(side: str) -> DataFrame:
         return nodes.selectExpr(f"node AS {side}", f"posexplode(segments) AS (fragment, {side}s)")
@@ -210,7 +245,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame
     meetings = pairs.join(segments("one"), "one").join(segments("other"), ["other", "fragment"])
     overlap = "sum(size(array_intersect(ones, others))) AS overlap"
     summed = aggregate(meetings, pairs.columns, overlap)
-    return summed.where(_reaches(threshold, "overlap", "sizes")).select("node", "root").distinct()
+    return summed.where(_reaches(threshold, "overlap", "sizes"))
 
 
 def _shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,11 @@
 """The Jaccard join and its connected components, against comparing all pairs."""
 
+import itertools
 import random
 
 import pytest
 
-from shelfsort.llm import drop_near_duplicates, jaccard, similarity_groups
+from shelfsort.llm import drop_near_duplicates, jaccard, similar_pairs, similarity_groups
 from shelfsort.llm.components import connected_components
 from shelfsort.llm.scratch import Scratch
 from tests.llm import brute_force as brute
@@ -55,14 +56,26 @@ def test_one_row_of_each_group_stays(results, rows):
     assert results["empty"] == []
 
 
+def test_the_full_join_has_every_link_between_different_sets(spark, dense):
+    links, members = similar_pairs(table(spark, PLAIN, ((r.row, r.text) for r in dense)), 1, 0.6)
+    classes, sets = dict(members.collect()), sets_of(dense, 1)
+    wanted = {
+        (*sorted([classes[i], classes[j]], reverse=True), len(a & b) / len(a | b))
+        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
+        if a != b and 5 * len(a & b) >= 3 * len(a | b)
+    }
+    assert len(set(classes.values())) == len(set(map(frozenset, sets)))
+    assert len(wanted) > 100 and sorted(map(tuple, links.collect())) == sorted(wanted)
+
+
 def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
-    compared, links = [], jaccard._links
+    compared, verify = [], jaccard._verified
 
-    def counted_links(pairs, *arguments):
+    def count_and_verify(pairs, *arguments):
         compared.append(pairs.count())
-        return links(pairs, *arguments)
+        return verify(pairs, *arguments)
 
-    monkeypatch.setattr(jaccard, "_links", counted_links)
+    monkeypatch.setattr(jaccard, "_verified", count_and_verify)
     chance = random.Random(7)
     original = prose(chance, 120)
     family = table(spark, PLAIN, ((at, edited(chance, original, 1)) for at in range(1500)))
