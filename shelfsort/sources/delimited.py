@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import starmap
 
@@ -39,8 +40,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     width = len(spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns)
     fields = [f"field_{at}" for at in range(width + _SPARE_FIELDS)]
     cells, spare = fields[:width], ", ".join(map(null_if_missing, fields[width:]))
-    records = _records(spark, path, fields).selectExpr("*", f"coalesce({spare}) AS surplus")
-    headers = records.where("is_header").select(*cells, "surplus").distinct().take(2)
+    for line_end in "\n\r":
+        lines = _records(spark, path, fields, line_end)
+        records = lines.selectExpr("*", f"coalesce({spare}) AS surplus")
+        headers = records.where("is_header").select(*cells, "surplus").distinct().take(2)
+        # Where a lone CR ends the lines, the header has run on into the records.
+        if not any(re.search("\r(?!\n)", cell or "") for header in headers for cell in header):
+            break
     if len(headers) != 1:
         found = [list(header[:-1]) for header in headers]
         raise ValueError(f"The CSV files at {path} need one common header, but have {found}.")
@@ -84,14 +90,14 @@ def column_names(header: Iterable[str | None]) -> list[str]:
     return list(names.values())
 
 
-def _records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+def _records(spark: SparkSession, path: str, fields: list[str], line_end: str) -> DataFrame:
     """The ``fields`` of every record, and whether it ``is_header``.
 
     Spark knows one kind of line end per file, and rewrites it inside quotes. So it is told that
     only LF ends a line, and the CR of a CRLF is then cut off the last field. Only if some quoted
     text ends in a CR of its own is a second parse needed, which trims all but quoted fields.
     """
-    records = _parse(spark, path, fields, trim=False)
+    records = _parse(spark, path, fields, line_end, trim=False)
     has_return = [f"endswith({field}, {_CR})" for field in fields]
     lines = spark.read.text(path, lineSep="\n")
     is_ambiguous = not (
@@ -99,7 +105,7 @@ def _records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
         or lines.where(f"""contains(value, {_CR} || '"')""").isEmpty()
     )
     if is_ambiguous:
-        trimmed = _parse(spark, path, fields, trim=True).where(" OR ".join(has_return))
+        trimmed = _parse(spark, path, fields, line_end, trim=True).where(" OR ".join(has_return))
         own = trimmed.selectExpr("file", "place", f"array({', '.join(has_return)}) AS is_own")
         records = records.join(own, ["file", "place"], "left")
 
@@ -110,13 +116,15 @@ def _records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
 
     filled = records.where("NOT is_blank" + " OR is_own[0]" * is_ambiguous)
     cleaned = starmap(without_line_end, enumerate(fields))
-    return filled.selectExpr("place = 0 AS is_header", *cleaned)
+    return filled.selectExpr("is_header", *cleaned)
 
 
-def _parse(spark: SparkSession, path: str, fields: list[str], trim: bool) -> DataFrame:
-    """Store the ``fields`` of every line, with its ``place`` after the header of its ``file``."""
+def _parse(
+    spark: SparkSession, path: str, fields: list[str], line_end: str, trim: bool
+) -> DataFrame:
+    """Store the ``fields`` of every line, with its ``place`` in its ``file``."""
     dialect = CSV_DIALECT | {"ignoreTrailingWhiteSpace": trim, "nullValue": _NULL_MARK}
-    reader = spark.read.options(**dialect, multiLine=True, lineSep="\n")
+    reader = spark.read.options(**dialect, multiLine=True, lineSep=line_end)
     parsed = reader.csv(path, StructType(list(map(_text_field, fields)))).selectExpr(
         "*",
         "_metadata.file_path AS file",
@@ -125,9 +133,9 @@ def _parse(spark: SparkSession, path: str, fields: list[str], trim: bool) -> Dat
     )
     parsed.write.parquet(folder := new_folder(spark, "csv"))
     stored = spark.read.schema(parsed.schema).parquet(folder)
-    is_filled = f"NOT is_blank AND coalesce({', '.join(fields)}) IS NOT NULL"
-    headers = measured(aggregate(stored.where(is_filled), ["file"], "min(number) AS header"))
-    return stored.join(headers, "file").selectExpr("*", "number - header AS place")
+    firsts = ("min(number) AS start", "min(if(is_blank, NULL, number)) AS header")
+    placed = stored.join(measured(aggregate(stored, ["file"], *firsts)), "file")
+    return placed.selectExpr("*", "number - start AS place", "number = header AS is_header")
 
 
 def _text_field(name: str) -> StructField:

@@ -101,6 +101,12 @@ def test_blank_and_repeated_header_cells_get_names_of_their_own(spark, tmp_path,
     assert_rows(table, [("0", *[None] * (len(names) - 1))])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_an_all_blank_header_is_still_the_header(spark, tmp_path, line_end):
+    (tmp_path / "t.csv").write_text(line_end.join(["", ",", "1,Tea", "2,Mop"]), newline="")
+    assert_rows(read_table(spark, f"{tmp_path}/t.csv"), [("1", "Tea"), ("2", "Mop")])
+
+
 def test_differing_headers_and_far_surplus_fields_are_refused(spark, tmp_path):
     (tmp_path / "t.csv").mkdir()
     (tmp_path / "t.csv" / "a.csv").write_text("name,units\nMop,1,,,far\n")
