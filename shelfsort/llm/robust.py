@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.sql import aggregate, literal
