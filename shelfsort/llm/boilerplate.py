@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from html import unescape
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import aggregate, literal, unpack
 from shelfsort.llm.columns import disclose, enclose, exact_share, url_host
@@ -15,34 +20,24 @@ _LINE_ELEMENTS = (
     "table|form|pre|blockquote|hr"
 )
 
-# Common character references. The ampersand's comes last, so that nothing is decoded twice.
-_REFERENCES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
+_HIDDEN = re.compile(r"<(?is:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))")
+_LINE_TAG = re.compile(rf"</?(?i:{_LINE_ELEMENTS})\b[^<>]*+>")
+_ANY_TAG = re.compile("<[A-Za-z/!?][^<>]*+>")
+
+# No character has so long a number, and converting a huge one would fail.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}+;?")
 
 _NEWLINE, _WHITESPACE = literal("\n"), literal(" \t\r\x0b\x0c")
 _LINE_HASHES = f"transform(lines, line -> xxhash64(btrim(line, {_WHITESPACE})))"
 
 
-def visible_text(html: str) -> str:
-    """A SQL expression for the text that the expression ``html`` shows, a line for each block."""
-    hidden = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-    breaks = rf"(?i)</?(?:{_LINE_ELEMENTS})\b[^<>]*+>"
-    text = f"regexp_replace({html}, {literal(hidden)}, '')"
-    text = f"regexp_replace({text}, {literal(breaks)}, {_NEWLINE})"
-    text = f"regexp_replace({text}, {literal('<[A-Za-z/!?][^<>]*+>')}, '')"
-    text = f"array_join(array_remove(split({text}, {_NEWLINE}), ''), {_NEWLINE})"
-    for reference, character in _REFERENCES.items():
-        text = f"replace({text}, {literal(reference)}, {literal(character)})"
-    return text
+def visible_text(html: Column | str) -> Column:
+    """The text that a column of HTML shows, with a line for each block. Null stays null."""
+
+    def extract(pages: pa.Array) -> pa.Array:
+        return pa.array((_shown(page.as_py()) for page in pages), pa.string(), size=len(pages))
+
+    return F.arrow_udf(extract, "string")(html)
 
 
 def drop_boilerplate(pages: DataFrame, max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
@@ -90,6 +85,13 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.01, min_pages: int =
     )
 
 
+def _shown(html: str | None) -> str | None:
+    if html is None:
+        return None
+    text = _ANY_TAG.sub("", _LINE_TAG.sub("\n", _HIDDEN.sub("", html)))
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", "\n".join(filter(None, text.split("\n")))))
+
+
 def _in_sorted(value: str, values: str) -> str:
     """A binary search in a non-empty array, since a scan would be quadratic for very long pages."""
     step = f"if(get({values}, found + shiftleft(1, bit)) <= {value}, shiftleft(1, bit), 0)"

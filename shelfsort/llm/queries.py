@@ -102,7 +102,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible text without the lines that its site repeats."""
     pages = table(spark, data_dir, "pages")
-    texts = pages.selectExpr("page_id", "url", f"{visible_text('html')} AS text")
+    texts = pages.select("page_id", "url", visible_text("html").alias("text"))
     return drop_boilerplate(texts).drop("url", "text")
 
 

@@ -21,6 +21,7 @@ MARKUP = {
     '<script>t="</p>"</SCRIPT ><style>p{}</style><!-- <p>no</p> -->yes': "yes",
     "<!DOCTYPE html><picture>1 < 2 &amp;lt; &copy;</picture>": "1 < 2 &lt; ©",
     "open<!-- never closed" + "<!--" * 50_000: "open",
+    "&eacute;&#233;&#" + "9" * 5000 + ";": "éé\ufffd",
     "<p " * 50_000: "<p " * 50_000,
 }
 
@@ -58,5 +59,5 @@ def test_a_line_exactly_at_the_share_stays(results):
 
 
 def test_markup_becomes_its_visible_lines(spark):
-    shown = frame(spark, "html string", zip(MARKUP)).selectExpr("html", visible_text("html"))
+    shown = frame(spark, "html string", zip(MARKUP)).select("html", visible_text("html"))
     assert dict(shown.collect()) == MARKUP

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfsort.llm import queries, queries_sql, visible_text
@@ -130,7 +131,7 @@ def test_models_hold_out_their_folds_and_do_well_on_them(results, sample):
 
 def test_pages_lose_only_lines_that_their_site_repeats(results, spark, sample_tables):
     pages = queries.table(spark, sample_tables, "pages")
-    shown = pages.selectExpr("page_id", f"split({visible_text('html')}, chr(10)) AS lines")
+    shown = pages.select("page_id", F.split(visible_text("html"), "\n").alias("lines"))
     found = results[queries.page_content].join(shown, "page_id").collect()
     seen = Counter((row.host, line) for row in found for line in set(map(str.strip, row.lines)))
     for row in found:
