@@ -26,7 +26,7 @@ from shelfsort.llm.counting import (
     count_keys,
     look_up,
 )
-from shelfsort.llm.scratch import Scratch, short_lived_shuffles, store
+from shelfsort.llm.scratch import Scratch, Stored, short_lived_shuffles, store
 from shelfsort.llm.words import chain, first_positions, ranges
 from shelfsort.session import new_folder
 from shelfsort.sources.filesystem import Storage
@@ -94,8 +94,7 @@ class KatzModel:
         with Scratch(spark) as scratch:
             corpus = tokenize(docs, scratch, lower=True)
             tokens = corpus.totals["words"] + corpus.totals["passages"]
-            bits = bucket_bits(spark, order * tokens)
-            keys_of = partial(_occurrences, order)
+            keys_of, bits = partial(_occurrences, order), _bits(corpus, order)
             counted = count_keys(corpus.frame, keys_of, bits, scratch, keep_table=True)
             summary = _summarize(counted.table, order, trusted_above, tokens)
             masses = scratch.store(counted.sum_by_key(partial(_context_masses, summary)).buckets)
@@ -126,8 +125,8 @@ class KatzModel:
         spark, order = docs.sparkSession, self.summary.order
         with Scratch(spark) as scratch:
             corpus = tokenize(docs, scratch, lower=True)
-            bits = bucket_bits(spark, order * (corpus.totals["words"] + corpus.totals["passages"]))
-            answered = look_up(corpus.frame, partial(_keys, order), bits, self.ngrams, 2, scratch)
+            keys_of, bits = partial(_keys, order), _bits(corpus, order)
+            answered = look_up(corpus.frame, keys_of, bits, self.ngrams, 2, scratch)
             score = partial(_scores, self.summary)
             first, second = (store(half.apply(score, _SCORES)).frame for half in answered.halves())
         return first.unionByName(second)
@@ -193,6 +192,12 @@ class _Grams:
         return columns
 
 
+def _bits(corpus: Stored, order: int) -> int:
+    """A block has few distinct words, but may have a longer n-gram of each length per token."""
+    tokens = corpus.totals["words"] + corpus.totals["passages"]
+    return bucket_bits(corpus.frame.sparkSession, max(order - 1, 1) * tokens)
+
+
 def _tagged(fingerprints: np.ndarray, length: int) -> np.ndarray:
     return fingerprints & ~np.uint64(_LENGTH_MASK) | np.uint64(length)
 
@@ -251,8 +256,14 @@ def _context_masses(summary: KatzSummary, block: Block, values_of: ValuesOf) ->
         freed = _discount(summary.discounts[level], counts[level])
         both = np.array([freed, _share(summary, counts, level - 1)]) / np.maximum(counts[level], 1)
         both[:, grams.unfit[level]] = 0
-        contexts.append(np.roll(grams.token_keys(level - 1), 1))
-        masses.append(both)
+        if level == 1:
+            # Single words have codes, by which they are summed without a sort.
+            codes, words = np.roll(grams.codes, 1), grams.keys[0]
+            contexts.append(words)
+            masses.append(np.array([np.bincount(codes, mass, len(words)) for mass in both]))
+        else:
+            contexts.append(np.roll(grams.keys[level - 1], 1))
+            masses.append(both)
     return np.concatenate(contexts), np.hstack(masses).T
 
 
