@@ -20,12 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfsort.llm.scratch import Scratch, Stored
-from shelfsort.llm.words import portions, split_words, text_bytes
+from shelfsort.llm.words import portions, return_memory, split_words, text_bytes
 from shelfsort.tuning import Size
 
 Columns = dict[str, Any]
 
-# How much text goes into one block. A longer document is a block of its own.
+# How much text fills a block. No document is divided between blocks.
 BLOCK_BYTES = Size("spark.shelfsort.llm.blockBytes", 8 << 20)
 
 BLOCK_SCHEMA = (
@@ -33,6 +33,9 @@ BLOCK_SCHEMA = (
     "vocabulary binary, codes binary"
 )
 
+# Splitting takes twenty times the memory of the text, so a block is split in portions.
+_PORTION_BYTES = 1 << 19
+
 _PACKED = ("text_hashes", "offsets", "lengths", "vocabulary", "codes")
 
 # An array's element type, rows and columns; a vector has -1 columns.
@@ -85,14 +88,29 @@ def tokenize(docs: DataFrame, scratch: Scratch, lower: bool) -> Stored:
     """Store the words of all ``docs`` as blocks, with A-Z lower-cased if ``lower``."""
     block_bytes, schema = BLOCK_BYTES.get(docs.sparkSession), arrow_schema(BLOCK_SCHEMA)
 
+    def split(batch: pa.RecordBatch) -> tuple:
+        doc_ids, hashes, texts = batch.columns
+        words, lengths = split_words(*text_bytes(pc.ascii_lower(texts) if lower else texts))
+        return pa.concat_arrays([doc_ids]), hashes.to_numpy().copy(), lengths, words
+
+    def join(pieces: list[tuple]) -> pa.RecordBatch:
+        doc_ids, *arrays = zip(*pieces)
+        hashes, lengths, words = map(np.concatenate, arrays)
+        offsets = np.zeros_like(lengths)
+        block = Block(pa.concat_arrays(doc_ids), hashes, offsets, lengths, *encode_words(words))
+        return pa.record_batch(block.to_columns(), schema=schema)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
         for batch in batches:
-            for portion in portions(batch["text"], block_bytes):
-                doc_ids, hashes, texts = batch[portion].columns
-                words, lengths = split_words(*text_bytes(pc.ascii_lower(texts) if lower else texts))
-                offsets = np.zeros_like(lengths)
-                block = Block(doc_ids, hashes.to_numpy(), offsets, lengths, *encode_words(words))
-                yield pa.record_batch(block.to_columns(), schema=schema)
+            for portion in portions(batch["text"], min(block_bytes, _PORTION_BYTES)):
+                pieces.append(split(batch[portion]))
+                if (size := size + batch[portion].nbytes) >= block_bytes:
+                    yield join(pieces)
+                    pieces, size = [], 0
+        if pieces:
+            yield join(pieces)
+        return_memory()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
     return store_blocks(texts.mapInArrow(encode, BLOCK_SCHEMA), scratch)
@@ -115,6 +133,7 @@ def map_rows(frame: DataFrame, expand: Callable[[Columns], Columns], schema: str
         for batch in batches:
             for index in range(len(batch)):
                 yield pa.record_batch(expand(batch.slice(index, 1).to_pylist()[0]), schema=result)
+        return_memory()
 
     return frame.mapInArrow(each, schema)
 

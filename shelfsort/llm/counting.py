@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.llm.blocks import Block, Columns, arrow_schema, map_rows, pack, unpack
 from shelfsort.llm.scratch import Scratch
-from shelfsort.llm.words import distinct
+from shelfsort.llm.words import distinct, return_memory
 from shelfsort.tuning import Size
 
 # How many keys a task holds at a time.
@@ -94,7 +94,9 @@ class Answered:
             def values_of(keys: np.ndarray) -> np.ndarray:
                 return _in_key_order(answers).take(distinct(keys)[1], axis=0)
 
-            return pa.table(expand(blocks.to_pylist()[0], values_of), schema=result)
+            rows = pa.table(expand(blocks.to_pylist()[0], values_of), schema=result)
+            return_memory()
+            return rows
 
         pairs = self.blocks.groupBy("block").cogroup(self.answers.groupBy("sender"))
         return pairs.applyInArrow(each, schema)

@@ -26,7 +26,7 @@ from shelfsort.llm.counting import (
     count_keys,
     look_up,
 )
-from shelfsort.llm.scratch import Scratch, Stored, short_lived_shuffles, store
+from shelfsort.llm.scratch import Scratch, Stored, frugal, store
 from shelfsort.llm.words import chain, first_positions, ranges
 from shelfsort.session import new_folder
 from shelfsort.sources.filesystem import Storage
@@ -100,7 +100,7 @@ class KatzModel:
             masses = scratch.store(counted.sum_by_key(partial(_context_masses, summary)).buckets)
             scratch.release(corpus)
             pairs = counted.table.buckets.groupBy("bucket").cogroup(masses.frame.groupBy("bucket"))
-            with short_lived_shuffles(spark):
+            with frugal(spark):
                 pairs.applyInArrow(_with_backoff, TABLE_SCHEMA).write.parquet(f"{folder}/ngrams")
         Storage(spark).write_json(f"{folder}/summary.json", asdict(summary))
         return cls.load(spark, folder)

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfsort.session import new_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when the write ends and not at some later garbage collection, and texts reach
+# Python in smaller batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,21 +62,22 @@ class Scratch:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Have the writes in this context spare the executors' disks and memory."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    changed = [name for name, value in _FRUGAL_SETTINGS.items() if before[name] != value]
     try:
+        for name in changed:
+            spark.conf.set(name, _FRUGAL_SETTINGS[name])
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def _write(frame: DataFrame, folder: str, totals: tuple[str, ...]) -> Stored:
     spark, observation = frame.sparkSession, Observation()
     observed = frame.observe(observation, *map(F.expr, ("count(*) AS rows", *totals)))
-    with short_lived_shuffles(spark):
+    with frugal(spark):
         observed.write.parquet(folder)
     return Stored(spark.read.schema(frame.schema).parquet(folder), observation.get)

@@ -15,6 +15,7 @@ from shelfsort.llm.words import (
     distinct,
     in_word,
     portions,
+    return_memory,
     split_words,
     text_bytes,
     window_starts,
@@ -53,6 +54,7 @@ def text_statistics(text: Column, repeat_window: int) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         parts = [_measure(texts[part], repeat_window) for part in portions(texts, _PORTION_BYTES)]
         columns = [np.concatenate([part[name] for part in parts]) for name in STATISTICS]
+        return_memory()
         return pa.StructArray.from_arrays(columns, STATISTICS)
 
     return F.arrow_udf(measure, ", ".join(f"{name} bigint" for name in STATISTICS))(text)

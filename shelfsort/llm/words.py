@@ -26,6 +26,11 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
         yield from itertools.starmap(slice, itertools.pairwise(cuts))
 
 
+def return_memory() -> None:
+    """Hand back what Arrow has freed, which an idle worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a space, and where each text starts."""
     closed = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
