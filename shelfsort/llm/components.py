@@ -13,8 +13,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Every ``node`` with the smallest node that it is connected to, as its ``root``.
 
     ``edges`` are stored, distinct, and lead from a ``node`` to a smaller ``root``. The smallest
-    node of a component gets no row. No step adds to the number of edges, and the number of steps
-    grows only with the logarithm of the longest chain.
+    node of a component gets no row. No step adds to the number of edges, and in practice the number
+    of steps grows only with the logarithm of the longest chain.
     """
     while not _are_stars(edges):
         large_star = (
