@@ -38,7 +38,7 @@ from shelfsort.llm.words import (
     window_starts,
     windows,
 )
-from shelfsort.operators.lookup import with_group_totals
+from shelfsort.operators.lookup import measured, with_group_totals
 
 _SETS = (
     "doc_id bigint, text_hash bigint, size bigint, node binary, segments array<array<bigint>>, "
@@ -152,7 +152,8 @@ def _connect(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
         lists = scratch.store(chosen, "count_if(unfinished) AS unfinished")
         if not lists.totals["rows"]:
             break
-        similar = _verified(_candidates(lists.frame, threshold), nodes, threshold)
+        listed = nodes.join(measured(lists.frame.select("node").distinct()), "node", "left_semi")
+        similar = _verified(_candidates(lists.frame, threshold), listed, threshold)
         links = scratch.store(similar.select("node", "root").distinct())
         if links.totals["rows"]:
             roots = connected_components(links.frame.unionByName(roots), scratch)
