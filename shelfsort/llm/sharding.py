@@ -1,8 +1,9 @@
 """Cutting a corpus into shards of equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-Documents are ordered by a hash of their text and then of their id. Each pass counts the exact bytes
-between probes in that order, and adds probes only where a splitter is still too far from its ideal
-place. The passes read a narrow table of keys; the documents themselves are exchanged once.
+Documents are ordered by a given column, or by a hash of their text and then of their id. Each pass
+counts the exact bytes between probes in that order, and adds probes only where a splitter is still
+too far from its ideal place. The passes read a narrow table of keys; the documents themselves are
+exchanged once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.functions.sql import aggregate
+from shelfsort.functions.sql import aggregate, quoted
 from shelfsort.llm.columns import disclose, enclose
 from shelfsort.llm.scratch import Scratch
 
@@ -37,7 +38,11 @@ class _Cell:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, tolerance: float = 0.001, seed: int = 0
+    docs: DataFrame,
+    shards: int,
+    tolerance: float = 0.001,
+    seed: int = 0,
+    order_by: str | None = None,
 ) -> DataFrame:
     """``docs`` with their ``size``, ``shard`` from 0, and ``slot`` in it, gapless from 0.
 
@@ -47,12 +52,13 @@ def assign_shards(
     empty. Equal texts lie side by side, and are parted only where a boundary must fall among them.
     Rows equal in both text and id, even a null one, take consecutive slots of one shard. The result
     does not depend on the input's partitioning.
+
+    ``order_by`` names an integer column, such as ``mix_offset``, that shards and slots are to follow
+    instead of the texts. Null counts as the largest value, and ``seed`` shuffles only the ties.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("There must be at least one shard, and no negative tolerance.")
-    spark = docs.sparkSession
-    halves = (f"lpad(hex(xxhash64({seed}L, {name})), 16, '0')" for name in ("text", "doc_id"))
-    key = f"concat({', '.join(halves)}) AS key"
+    spark, key = docs.sparkSession, _sort_key(order_by, seed)
     with Scratch(spark) as scratch:
         keys = scratch.store(docs.selectExpr(key, _SIZE)).frame
         cells, splitters = _refine(keys, shards, tolerance)
@@ -77,6 +83,17 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _sort_key(order_by: str | None, seed: int) -> str:
+    """Two 64-bit numbers as the hexadecimal digits of the column ``key``."""
+    halves = [f"xxhash64({seed}L, text)", f"xxhash64({seed}L, doc_id)"]
+    if order_by is not None:
+        # With the sign bit flipped, the digits sort as the numbers do.
+        unsigned = f"coalesce(bigint({quoted(order_by)}) ^ shiftleft(1L, 63), -1L)"
+        halves = [unsigned, f"xxhash64({seed}L, text, doc_id)"]
+    digits = (f"lpad(hex({half}), 16, '0')" for half in halves)
+    return f"concat({', '.join(digits)}) AS key"
+
+
 def _refine(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[_Cell], list[int]]:
     """The final cells, and the keys at which a new shard begins."""
     cells = _histogram(keys, _probes(0, 16**_KEY_DIGITS - 1, _PROBES_PER_SPLITTER * shards))

@@ -27,7 +27,15 @@ def results(spark, docs, tmp_path_factory):
     def crowded(session, partitions):
         return session.range(30_000, numPartitions=partitions).selectExpr("id AS doc_id", text)
 
+    # A third of the turns are equal, and a few lie very far from the rest.
+    turn = (
+        "CASE WHEN doc_id % 3 = 0 THEN 7 WHEN doc_id % 100 = 1 THEN NULL"
+        " WHEN doc_id < 60 THEN shiftleft(-1L, int(doc_id)) ELSE doc_id - 5000 END AS `my turn`"
+    )
+    queued = crowded(spark, 3).selectExpr("*", turn)
+
     return collected(
+        ordered=lambda: assign_shards(queued, 16, order_by="my turn"),
         odd=lambda: assign_shards(docs, 4),
         crowded=lambda: assign_shards(crowded(spark, 2), 16),
         wide=lambda: assign_shards(crowded(wide, 5), 16).withColumn("task", spark_partition_id()),
@@ -37,7 +45,9 @@ def results(spark, docs, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("case, shards", [("odd", 4), ("crowded", 16), ("single", 16)])
+@pytest.mark.parametrize(
+    "case, shards", [("odd", 4), ("crowded", 16), ("single", 16), ("ordered", 16)]
+)
 def test_slots_are_gapless_and_boundaries_lie_near_their_ideal(results, case, shards):
     found = results[case]
     for slots in grouped((row.shard, row.slot) for row in found).values():
@@ -61,6 +71,12 @@ def test_equal_texts_lie_side_by_side(results):
         assert places[-1] - places[0] == len(places) - 1
 
 
+def test_shards_follow_a_skewed_column_with_nulls_last(results):
+    placed = sorted(results["ordered"], key=lambda row: (row.shard, row.slot))
+    turns = [row["my turn"] for row in placed]
+    assert len(turns) == 30_000 and turns == sorted(turns, key=lambda turn: (turn is None, turn))
+
+
 def test_partitioning_changes_no_place_and_no_task_gets_all_copies(results):
     assert sorted(row[:-1] for row in results["wide"]) == sorted(map(tuple, results["crowded"]))
     assert max(Counter(row.task for row in results["wide"]).values()) < 3000
