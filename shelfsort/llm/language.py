@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.llm.columns import disclose, enclose
 from shelfsort.llm.words import first_positions, portions
 from shelfsort.session import collect_bounded
+from shelfsort.sources.fitted import load_fitted, save_fitted
 
 UNDETERMINED = "und"
 
@@ -81,6 +82,24 @@ class LanguageClassifier:
         log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(languages, np.log(documents / documents.sum()), log_probabilities, longest)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageClassifier:
+        """Read a classifier that :meth:`save` wrote."""
+        table, details = load_fitted(spark, folder, "languages")
+        languages, priors, weights = table.toArrow().sort_by("lang").columns
+        matrix = pc.list_flatten(weights).to_numpy().reshape(-1, details["features"])
+        return cls(tuple(languages.to_pylist()), priors.to_numpy(), matrix, details["longest"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier to ``folder``, as a table with a row per language."""
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probabilities": pa.array(list(self.log_probabilities), pa.list_(pa.float32())),
+        }
+        details = {"longest": self.longest, "features": self.log_probabilities.shape[1]}
+        save_fitted(spark.createDataFrame(pa.table(columns)), folder, "languages", **details)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the likeliest language of their whole ``text``, and its probability.
 

@@ -7,9 +7,9 @@ estimate of its group's centre. Junk cannot pull such an estimate towards itself
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import literal
@@ -18,6 +18,7 @@ from shelfsort.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from shelfsort.llm.scratch import Scratch
 from shelfsort.llm.text_statistics import STATISTICS, text_statistics
 from shelfsort.operators.lookup import Lookup
+from shelfsort.sources.fitted import load_fitted, save_fitted
 
 # The coordinates of a text, transformed to be roughly normal, and the spread that is noise in each.
 FEATURES = {
@@ -80,6 +81,16 @@ class QualityModel:
             estimates = fit_mcd(stored, list(FEATURES.values()), rules.support, rules.min_group)
             return cls(rules, Lookup.store(estimates, ["stratum"]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """Read a model that :meth:`save` wrote."""
+        estimates, rules = load_fitted(spark, folder, "quality")
+        return cls(QualityRules(**rules), Lookup.store(estimates, ["stratum"]))
+
+    def save(self, folder: str) -> None:
+        """Write rules and estimates to ``folder``, to hold later deliveries to the same norms."""
+        save_fitted(self.estimates.table, folder, "quality", **asdict(self.rules))
+
     def judge(self, docs: DataFrame) -> DataFrame:
         """``docs`` with their ``STATISTICS``, ``base_failed``, ``kept`` and ``distance``.
 

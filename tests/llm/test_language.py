@@ -61,3 +61,12 @@ def test_ties_and_empty_tables_have_defined_results(results):
     assert [row[-2:] for row in results["tied"]] == [("a", 0.5)]
     assert [row[-2:] for row in results["untrained"]] == [("und", 0.0)]
     assert results["empty"] == []
+
+
+@pytest.mark.parametrize("examples", [EXAMPLES, []], ids=["trained", "untrained"])
+def test_a_saved_classifier_predicts_as_before(spark, tmp_path, examples):
+    model = LanguageClassifier.fit(table(spark, "lang string, text string", examples), 2, bits=10)
+    model.save(spark, str(tmp_path))
+    loaded = LanguageClassifier.load(spark, str(tmp_path))
+    probes = table(spark, "text string", zip(PROBES))
+    assert sorted(loaded.predict(probes).collect()) == sorted(model.predict(probes).collect())

@@ -102,3 +102,12 @@ def test_the_distance_limit_is_the_tabulated_one():
 def test_impossible_rules_are_refused():
     with pytest.raises(ValueError, match="support"):
         QualityRules(support=0.2)
+
+
+def test_a_saved_model_judges_a_later_delivery_as_before(spark, docs, tmp_path):
+    model = QualityModel.fit(docs, QualityRules(min_words=30, confidence=0.9))
+    model.save(str(tmp_path))
+    loaded, delivery = QualityModel.load(spark, str(tmp_path)), docs.where("row % 7 = 0")
+    verdicts = set(loaded.judge(delivery).collect())
+    assert loaded.rules == model.rules and any(row.distance for row in verdicts)
+    assert verdicts == set(model.judge(delivery).collect())
