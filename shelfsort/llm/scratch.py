@@ -28,9 +28,9 @@ class Stored:
     totals: dict[str, Any]
 
 
-def store(frame: DataFrame, *totals: str) -> Stored:
+def store(frame: DataFrame, *totals: str, folder: str | None = None) -> Stored:
     """Write a table that a returned DataFrame will read, and that therefore stays."""
-    return _write(frame, new_folder(frame.sparkSession, "result"), totals)
+    return _write(frame, folder or new_folder(frame.sparkSession, "result"), totals)
 
 
 class Scratch:
