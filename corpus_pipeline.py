@@ -7,6 +7,8 @@ ids, languages and sources are values like any other, and a stage given no rows
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.llm import (
@@ -18,6 +20,7 @@ from shelfsort.llm import (
 )
 from shelfsort.llm.columns import disclose, enclose
 from shelfsort.llm.queries import SHARDS, standard_mix, table
+from shelfsort.llm.resume import run_once
 from shelfsort.llm.scratch import Scratch, store
 
 
@@ -60,6 +63,9 @@ STAGES = [
     ("sharding", cut_into_shards),
 ]
 
+# What a stage reads besides its documents.
+SIDE_TABLES = {"benchmark_decontamination": ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, writing each result to the shared folder."""
@@ -69,3 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir)).frame
         return store(last(spark, docs, sf_dir)).frame
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in ``folder``, with a receipt of its size.
+
+    A later call skips the stages that have finished and whose input files are unchanged. A change
+    to the code of a stage goes unnoticed, and calls for a new folder.
+    """
+    docs, path = table(spark, sf_dir, "documents"), f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        inputs = [path, *(f"{sf_dir}/{side}.parquet" for side in SIDE_TABLES.get(name, ()))]
+        path = run_once(spark, folder, name, inputs, partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(path)
+    return docs
