@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +39,7 @@ from shelfsort.operators.tfidf import (
     smoothed_idf,
     with_dot_products,
 )
-from shelfsort.session import constant_frame, materialize, new_folder, run_concurrently
+from shelfsort.session import constant_frame, materialize, new_folder
 from shelfsort.sources.files import written
 from shelfsort.sources.fitted import load_fitted, save_fitted
 from shelfsort.tuning import MAX_FIT_KEYS, TASK_MODEL_CHARS
@@ -66,7 +66,7 @@ class TextModel:
     def of(cls, table: DataFrame) -> TextModel:
         """Store a table of grams; columns before ``gram`` name the group."""
         on = table.columns[: table.columns.index("gram") + 1]
-        return cls(Lookup.store(table, on, totals=["coalesce(max(size(labels)), 0) AS width"]))
+        return cls(Lookup.store(table, on, totals=["coalesce(max(size(loadings)), 0) AS width"]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextModel:
@@ -86,6 +86,10 @@ class TextModel:
     def predict(self, keys: DataFrame | Corpus) -> DataFrame:
         """Add the most probable ``ml_label`` and its ``ml_confidence``; null without a model."""
         corpus = Corpus.of(keys)
+        return _votes(self.margins(corpus), *columns_of(corpus.keys))
+
+    def margins(self, corpus: Corpus) -> DataFrame:
+        """Add the model's ``_labels``, and the key's linear score per loading as ``_margins``."""
         by = self.grams.on[:-1]
         heads = self.grams.table.where("gram = ''").selectExpr(
             *by, "labels AS _labels", "loadings AS _intercepts"
@@ -97,10 +101,7 @@ class TextModel:
             by,
         )
         margins = "transform(_intercepts, (intercept, at) -> intercept + _dots[at])"
-        odds = "aggregate(_margins, 0D, (total, m) -> total + exp(m - array_max(_margins)))"
-        vote = f"struct({arg_max('_margins', '_labels')}, {round4('_probability')})"
-        ranked = scored.selectExpr("*", f"{margins} AS _margins", f"1 / {odds} AS _probability")
-        return ranked.selectExpr(*columns_of(corpus.keys), unpack(vote, *MODEL_COLUMNS))
+        return scored.selectExpr("*", f"{margins} AS _margins")
 
 
 @dataclass(frozen=True)
@@ -169,28 +170,37 @@ class TrainingSet:
 
     def fit(self, c: float = 1.0) -> TextModel:
         """Minimise ``c`` times the weighted log loss plus half the squared coefficients."""
-        return self.fit_each([c])[0]
+        return self._fit_all([c])
+
+    def try_strengths(self, c_values: Iterable[float], keys: Corpus) -> DataFrame:
+        """What :meth:`fit` would predict for ``keys``, with a row per key and distinct ``c_value``.
 
-    def fit_each(self, c_values: Sequence[float]) -> list[TextModel]:
-        """:meth:`fit` for several distinct strengths, which share their passes over the keys."""
-        spark = self.blocks.sparkSession
+        The strengths share their passes over the training keys, and a single one over ``keys``.
+        """
+        strengths = sorted(set(map(float, c_values)))
+        scored = self._fit_all(strengths).margins(keys)
+        kept = [*columns_of(keys.keys), "c_value"]
+        own = "slice(_margins, _place * array_size(_labels) + 1, array_size(_labels)) AS _margins"
+        each = scored.selectExpr("*", f"posexplode({literal(strengths)}) AS (_place, c_value)")
+        return _votes(each.selectExpr(*kept, "_labels", own), *kept)
+
+    def _fit_all(self, c_values: Sequence[float]) -> TextModel:
+        """A model whose ``loadings`` are those of each strength in turn, from the lowest."""
         parts = fit_large_models(self.blocks, c_values, self.large_models())
         if self.by:
-            small = fit_small_models(self.blocks, c_values, self.census.totals["rows"])
-            parts.append(materialize(small) if len(c_values) > 1 else small)
+            parts.append(fit_small_models(self.blocks, c_values, self.census.totals["rows"]))
         if not parts:
-            return [TextModel.of(constant_frame(spark, [], _UNTRAINED))] * len(c_values)
+            return TextModel.of(constant_frame(self.blocks.sparkSession, [], _UNTRAINED))
+        solved = reduce(DataFrame.unionByName, parts)
+        if len(c_values) > 1:
+            in_turn = "flatten(sort_array(collect_list(struct(c, loadings))).loadings) AS loadings"
+            solved = aggregate(solved, ["_model", "slot"], in_turn)
         heads = self.census.table.selectExpr(
             *self.by, "_model", "'' AS gram", f"{INTERCEPT_SLOT} AS slot", "labels"
         )
         slots = self.vocabulary.table.unionByName(heads, allowMissingColumns=True)
-
-        def assemble(c: float) -> TextModel:
-            own = reduce(DataFrame.unionByName, parts).where(f"c = {literal(float(c))}")
-            fitted = slots.join(own.hint("merge"), ["_model", "slot"])
-            return TextModel.of(fitted.selectExpr(*self.by, "gram", "idf", "loadings", "labels"))
-
-        return run_concurrently(spark, (partial(assemble, c) for c in c_values))
+        fitted = slots.join(solved.hint("merge"), ["_model", "slot"])
+        return TextModel.of(fitted.selectExpr(*self.by, "gram", "idf", "loadings", "labels"))
 
     def large_models(self) -> Iterable[tuple[int, int]]:
         """Each model that is fitted by distributed passes, and its number of coefficients."""
@@ -224,6 +234,14 @@ class TrainingSet:
         )
 
 
+def _votes(scored: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, with the label of the highest of ``_margins`` and its probability."""
+    odds = "aggregate(_margins, 0D, (total, m) -> total + exp(m - array_max(_margins)))"
+    vote = f"struct({arg_max('_margins', '_labels')}, {round4('_probability')})"
+    ranked = scored.selectExpr("*", f"1 / {odds} AS _probability")
+    return ranked.selectExpr(*keep, unpack(vote, *MODEL_COLUMNS))
+
+
 def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[str]) -> Lookup:
     """Give each gram its idf and a slot of its own in the coefficient vector.
 

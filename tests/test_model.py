@@ -24,9 +24,9 @@ from tests.helpers import frame, run_jobs
 LABELLED = "category_key string, label string"
 
 
-def assert_optimal(rows, examples):
+def assert_optimal(rows, examples, c=1.0):
     """Each row's label is the optimum's, or as good as tied with it, at the same probability."""
-    optimum = brute.optimal_model(examples)
+    optimum = brute.optimal_model(examples, c)
     for row in rows:
         best = optimum(row.category_key)
         assert row.ml_confidence == pytest.approx(best.confidence, abs=0.005)
@@ -155,9 +155,10 @@ def test_large_models_share_passes_in_bounded_batches(spark, expected, set_conf,
     labelled = frame(spark, LABELLED, expected.truth.items())
     keys = labelled.selectExpr("*", "explode(array(1, 2, 3)) AS shop")
     training = TrainingSet.of(keys, "label", by=["shop"])
-    _, model = training.fit_each([0.5, 1.0])
-    assert batches == [4, 2]
-    assert_optimal(model.predict(training.corpus).collect(), expected.truth)
+    rows = training.try_strengths([1.0, 0.5, 1], training.corpus).collect()
+    assert batches == [4, 2] and len(rows) == 6 * len(expected.truth)
+    for c, own in grouped((row.c_value, row) for row in rows).items():
+        assert_optimal(own, expected.truth, c)
 
 
 def test_guards_decide_whether_to_train_and_to_hold_out(spark):
