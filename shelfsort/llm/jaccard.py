@@ -72,15 +72,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row from each of the :func:`similarity_groups`: that with the smallest id.
 
-    Null ids come last. Texts without words are in no group, so all of them stay.
+    Null ids come last. Texts without words are in no group, so all of them stay. If the row to keep
+    is repeated, each task passes on one of its repeats at most, so they never meet in one task.
     """
     grouped = _grouped(docs, shingle_words, similarity, fragments).where("component_size > 1")
-    verdicts = grouped.selectExpr("doc", "doc = keeper AS stays").distinct()
-    judged = enclose(docs, f"{DOC_KEY} AS doc").join(verdicts, "doc", "left")
-    numbered = judged.where("stays IS NOT FALSE").selectExpr(
-        "*", "row_number() OVER (PARTITION BY doc ORDER BY doc) AS copy"
-    )
-    return disclose(numbered.where("stays IS NULL OR copy = 1"))
+    verdicts = aggregate(grouped, ["doc", "doc = keeper AS stays"], "count(*) AS repeats")
+    surplus = store(verdicts.where("NOT stays OR repeats > 1"), "count_if(stays) AS keepers")
+    rows = enclose(docs, f"{DOC_KEY} AS doc")
+    kept = rows.join(measured(surplus.frame.select("doc")), "doc", "left_anti")
+    if surplus.totals["keepers"]:
+        keepers = measured(surplus.frame.where("stays").select("doc"))
+        kept = kept.unionByName(rows.join(keepers, "doc", "left_semi").dropDuplicates(["doc"]))
+    return disclose(kept)
 
 
 def similar_pairs(

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -56,6 +57,15 @@ def test_one_row_of_each_group_stays(results, rows):
     assert results["empty"] == []
 
 
+def test_a_row_that_fills_a_third_of_the_table_stays_once(cramped):
+    chance = random.Random(9)
+    others = [(at, prose(chance, 30)) for at in range(1, 200)] + [(None, None)] * 2
+    repeated = [(0, prose(chance, 30)), (None, prose(chance, 30))]
+    given = others + repeated[:1] * 100 + repeated[1:] * 2 + [(500, repeated[0][1])] * 2
+    kept = drop_near_duplicates(table(cramped, PLAIN, given, partitions=5)).collect()
+    assert Counter(row[:2] for row in kept) == Counter(others + repeated)
+
+
 def test_the_full_join_has_every_link_between_different_sets(spark, dense):
     links, members = similar_pairs(table(spark, PLAIN, ((r.row, r.text) for r in dense)), 1, 0.6)
     classes, sets = dict(members.collect()), sets_of(dense, 1)
