@@ -53,7 +53,7 @@ def assign_shards(
     Rows equal in both text and id, even a null one, take consecutive slots of one shard. The result
     does not depend on the input's partitioning.
 
-    ``order_by`` names an integer column, such as ``mix_offset``, that shards and slots are to follow
+    ``order_by`` names an integer column, such as ``mix_offset``, that shards and slots follow
     instead of the texts. Null counts as the largest value, and ``seed`` shuffles only the ties.
     """
     if shards < 1 or tolerance < 0:

@@ -9,7 +9,7 @@ import corpus_pipeline
 
 @pytest.fixture
 def resumed(spark, tmp_path, monkeypatch):
-    """Runs three cheap stages, and returns the names of those that ran and the ids that are left."""
+    """Runs three cheap stages, and returns the names of those that ran and the remaining ids."""
     texts = spark.range(12, numPartitions=2).selectExpr("id", "'four' AS text")
     texts.withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
     texts.withColumnRenamed("id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
