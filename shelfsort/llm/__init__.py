@@ -7,7 +7,10 @@ other columns pass through unchanged. An empty input gives an empty result.
 """
 
 from shelfsort.llm.boilerplate import drop_boilerplate, visible_text
+from shelfsort.llm.collocations import find_collocations
 from shelfsort.llm.decontamination import decontaminate, find_leaks, flag_leaks
+from shelfsort.llm.infilling import Sentinels, fill_in_middle, restored_text
+from shelfsort.llm.itemsets import frequent_phrases
 from shelfsort.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from shelfsort.llm.katz import KatzModel
 from shelfsort.llm.language import LanguageClassifier
@@ -16,23 +19,31 @@ from shelfsort.llm.quality import QualityModel, QualityRules
 from shelfsort.llm.sharding import assign_shards, write_shards
 from shelfsort.llm.substrings import remove_repeated_passages
 from shelfsort.llm.urls import judge_urls
+from shelfsort.llm.wrappers import WrapperRules, extract_main_text
 
 __all__ = [
     "KatzModel",
     "LanguageClassifier",
     "QualityModel",
     "QualityRules",
+    "Sentinels",
+    "WrapperRules",
     "assign_shards",
     "cycling_weights",
     "decontaminate",
     "drop_boilerplate",
     "drop_near_duplicates",
+    "extract_main_text",
+    "fill_in_middle",
+    "find_collocations",
     "find_leaks",
     "flag_leaks",
+    "frequent_phrases",
     "judge_urls",
     "mixed_rows",
     "plan_mix",
     "remove_repeated_passages",
+    "restored_text",
     "similar_pairs",
     "similarity_groups",
     "visible_text",

@@ -76,7 +76,7 @@ class Answered:
     def sum_by_key(self, entries_of: Callable[[Block, ValuesOf], Entries]) -> KeyTable:
         """The sums of the entries that ``entries_of`` makes of each block and its answers."""
         bits = self.table.bits
-        hops = _hops(self.blocks.sparkSession, bits)
+        hops = hop_bits(self.blocks.sparkSession, bits)
 
         def expand(row: Columns, values_of: ValuesOf) -> Columns:
             keys, sums, _ = _sum_entries(*entries_of(Block.from_row(row), values_of))
@@ -84,7 +84,7 @@ class Answered:
 
         packs = self._each(expand, _PACKS)
         for coarse, fine in zip(hops, hops[1:]):
-            packs = _merge(_with_relay(packs, bits - coarse), "relay", fine)
+            packs = _merge(with_relay(packs, bits - coarse), "relay", fine)
         return KeyTable(_merge(packs, "bucket", bits).drop("sender"), bits)
 
     def _each(self, expand: Callable[[Columns, ValuesOf], Columns], schema: str) -> DataFrame:
@@ -168,7 +168,7 @@ def _ask(
 
     Keys weigh far more than answers, so each half of the key space takes its own turn on disk.
     """
-    hops, resolved = _hops(blocks.sparkSession, bits), []
+    hops, resolved = hop_bits(blocks.sparkSession, bits), []
 
     def pass_back(packs: pa.Table, answers: pa.Table) -> pa.Table:
         return _split_answers(packs, _in_key_order(answers), _open_packs(packs)[2])
@@ -177,7 +177,7 @@ def _ask(
         if hops[hop] == bits:
             resolved.append(scratch.store(resolve(packs, half)).frame)
             return resolved[-1].where("sender IS NOT NULL").drop("keys")
-        relayed = scratch.store(_with_relay(packs, bits - hops[hop]))
+        relayed = scratch.store(with_relay(packs, bits - hops[hop]))
         answers = route(_merge(relayed.frame, "relay", hops[hop + 1]), hop + 1, half)
         pairs = relayed.frame.groupBy("relay").cogroup(answers.groupBy("sender"))
         passed_back = scratch.store(pairs.applyInArrow(pass_back, _PACKS))
@@ -199,13 +199,13 @@ def _ask(
     return Answered(blocks, answers, KeyTable(buckets, bits))
 
 
-def _hops(spark: SparkSession, bits: int) -> list[int]:
+def hop_bits(spark: SparkSession, bits: int) -> list[int]:
     """How many leading bits of the keys have been sorted out after each shuffle."""
     count = -(-bits // FAN_OUT_BITS.get(spark))
     return [bits * hop // count for hop in range(1, count + 1)]
 
 
-def _with_relay(packs: DataFrame, spare_bits: int) -> DataFrame:
+def with_relay(packs: DataFrame, spare_bits: int) -> DataFrame:
     """Deal the packs of each coarse bucket into groups that are no larger than a final bucket."""
     groups = 1 << spare_bits
     return packs.selectExpr("*", f"bucket * {groups} + pmod(xxhash64(sender), {groups}) AS relay")

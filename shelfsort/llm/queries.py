@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.sql import literal
 from shelfsort.llm.boilerplate import drop_boilerplate, visible_text
+from shelfsort.llm.collocations import find_collocations
 from shelfsort.llm.columns import WORD
 from shelfsort.llm.decontamination import flag_leaks
+from shelfsort.llm.infilling import fill_in_middle, restored_text
 from shelfsort.llm.jaccard import similarity_groups
 from shelfsort.llm.katz import KatzModel
 from shelfsort.llm.language import LanguageClassifier
@@ -16,6 +18,7 @@ from shelfsort.llm.quality import QualityModel
 from shelfsort.llm.sharding import assign_shards
 from shelfsort.llm.substrings import remove_repeated_passages
 from shelfsort.llm.urls import RULE_SCHEMA, judge_urls
+from shelfsort.llm.wrappers import extract_main_text
 from shelfsort.session import constant_frame
 
 SCHEMAS = {
@@ -125,6 +128,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "containment")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, as told from its host's template."""
+    return extract_main_text(table(spark, data_dir, "pages"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of its inverse."""
+    filled = fill_in_middle(table(spark, data_dir, "documents"))
+    return filled.withColumn("restored", restored_text()).selectExpr(
+        "doc_id",
+        "n_units AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 4 words that occur 30 times or more."""
+    return find_collocations(table(spark, data_dir, "documents"), top=2000).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "lang_words AS n",
+        "score",
+    )
+
+
 def _in_fold(fold: int, of: int) -> str:
     """Whether a document is in the given fold; one without an id is in none."""
     return f"(crc32(string(doc_id)) % {of} <=> {fold})"

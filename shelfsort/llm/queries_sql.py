@@ -1,4 +1,4 @@
-"""What three of the corpus jobs return, stated plainly in DuckDB SQL."""
+"""What some of the corpus jobs return, stated plainly in DuckDB SQL."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -77,3 +77,71 @@ SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_i
 FROM documents LEFT JOIN leaks USING (doc_id)
 GROUP BY doc_id
 """
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        '<P>' || substr(whole, 1, low) AS prefix,
+        '<M>' || substr(whole, low + 1, high - low) AS middle,
+        '<S>' || substr(whole, high + 1) AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+        WHEN 'spm' THEN suffix || prefix || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT row_number() OVER () AS piece, lang, regexp_extract_all(part, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+            unnest(regexp_split_to_array({_FOLDED}, '[.,;:!?\x0A-\x0D]')) AS part
+        FROM documents)
+),
+placed AS (
+    SELECT piece, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces
+),
+ahead AS (
+    SELECT lang, [word, lead(word) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run] AS next
+    FROM placed
+    WINDOW run AS (PARTITION BY piece ORDER BY place)
+),
+counts AS (
+    SELECT lang, next[1 : size] AS words, count(*) AS f
+    FROM ahead, (VALUES (1), (2), (3), (4)) AS sizes(size)
+    WHERE next[size] IS NOT NULL
+    GROUP BY ALL
+    HAVING f >= 30
+),
+candidates AS (SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM candidates),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * c.f // (head.f + tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 : 4]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = scored.lang AND longer.phrase <> scored.phrase AND 100 * longer.f >= 80 * a
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' '))
+QUALIFY rank <= 2000
+"""

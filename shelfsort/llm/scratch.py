@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,10 @@ _FRUGAL_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# For each session that has those settings: how many writers need them, and what it had before.
+_frugal_sessions: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_frugal_lock = threading.Lock()
+
 
 @dataclass(frozen=True, eq=False)
 class Stored:
@@ -46,38 +51,61 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self.release(*self._folders)
 
-    def store(self, frame: DataFrame, *totals: str) -> Stored:
+    def store(self, frame: DataFrame, *totals: str, partition_by: str | None = None) -> Stored:
         """Write ``frame`` to a new folder, computing the named aggregates in the same pass."""
         folder = new_folder(self.spark, "scratch")
-        table = _write(frame, folder, totals)
+        try:
+            table = _write(frame, folder, totals, partition_by)
+        except BaseException:
+            self._remove(folder)
+            raise
         self._folders[table] = folder
         return table
 
     def release(self, *tables: Stored) -> None:
         """Remove tables that this object wrote and that nothing will read again."""
-        context = self.spark.sparkContext
         for table in tables:
-            folder = context._jvm.org.apache.hadoop.fs.Path(self._folders.pop(table))
-            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+            self._remove(self._folders.pop(table))
+
+    def _remove(self, folder: str) -> None:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
 def frugal(spark: SparkSession) -> Iterator[None]:
-    """Have the writes in this context spare the executors' disks and memory."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    changed = [name for name, value in _FRUGAL_SETTINGS.items() if before[name] != value]
+    """Have the writes in this context spare the executors' disks and memory.
+
+    Spark has these settings only for a whole session. Of several threads that write at once, the
+    first changes them and the last changes them back.
+    """
+    with _frugal_lock:
+        writers, before = _frugal_sessions.get(spark, (0, None))
+        before = before or {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+        _frugal_sessions[spark] = writers + 1, before
     try:
-        for name in changed:
-            spark.conf.set(name, _FRUGAL_SETTINGS[name])
+        _configure(spark, _FRUGAL_SETTINGS)
         yield
     finally:
-        for name in changed:
-            spark.conf.set(name, before[name])
+        with _frugal_lock:
+            writers, before = _frugal_sessions.pop(spark)
+            if writers > 1:
+                _frugal_sessions[spark] = writers - 1, before
+            else:
+                _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
-def _write(frame: DataFrame, folder: str, totals: tuple[str, ...]) -> Stored:
+def _write(
+    frame: DataFrame, folder: str, totals: tuple[str, ...], partition_by: str | None = None
+) -> Stored:
     spark, observation = frame.sparkSession, Observation()
     observed = frame.observe(observation, *map(F.expr, ("count(*) AS rows", *totals)))
     with frugal(spark):
-        observed.write.parquet(folder)
+        observed.write.parquet(folder, partitionBy=partition_by)
     return Stored(spark.read.schema(frame.schema).parquet(folder), observation.get)

@@ -1,5 +1,6 @@
 """The ready-made corpus jobs and the pipeline, on the sample tables and on odd rows."""
 
+import html
 import re
 import zlib
 from collections import Counter
@@ -52,12 +53,23 @@ COLUMNS = {
     queries.benchmark_leaks: (
         "doc_id bigint, contaminated boolean, n_items bigint, item_id bigint, containment double"
     ),
+    queries.main_texts: "page_id bigint, url string, text string, n_chars bigint",
+    queries.infilling_examples: (
+        "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, "
+        "output_sha256 string, restored_sha256 string"
+    ),
+    queries.top_collocations: (
+        "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, "
+        "score bigint"
+    ),
 }
 
 STATED_IN_SQL = {
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES_SQL,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS_SQL,
     queries.benchmark_leaks: queries_sql.BENCHMARK_LEAKS_SQL,
+    queries.infilling_examples: queries_sql.INFILLING_EXAMPLES_SQL,
+    queries.top_collocations: queries_sql.TOP_COLLOCATIONS_SQL,
 }
 
 
@@ -94,7 +106,7 @@ def stages(spark, docs, tmp_path_factory):
 def test_jobs_return_their_columns_and_a_row_per_id(results, spark, sample_tables, job):
     result = results[job]
     assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[job]
-    if job is not corpus_pipeline.run:
+    if job not in (corpus_pipeline.run, queries.top_collocations):
         key = result.columns[0]
         given = queries.table(spark, sample_tables, "pages" if key == "page_id" else "documents")
         assert_rows(result.select(key), given.select(key).collect())
@@ -168,3 +180,10 @@ def test_the_decisions_of_every_stage_take_effect(stages, rows):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_rows_returns_none(stages, name):
     assert stages[name] == [[]]
+
+
+def test_the_main_text_of_each_sample_page_is_its_article(results, spark, sample_tables):
+    pages = queries.table(spark, sample_tables, "pages").select("page_id", "html")
+    for row in results[queries.main_texts].join(pages, "page_id").collect():
+        article = re.search("(?s)<article>.*</article>", row.html).group()
+        assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
