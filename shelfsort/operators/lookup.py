@@ -72,6 +72,11 @@ class Lookup:
             joined = settled.drop(flag).unionByName(shuffled)
         return joined.selectExpr(*columns_of(rows), *columns)
 
+    def hinted(self) -> DataFrame:
+        """The table for any join: by broadcast if it fits the budget, else by shuffle."""
+        fits = self.totals["bytes"] <= BROADCAST_BYTES.get(self.table.sparkSession)
+        return self.table.hint("broadcast" if fits else "merge")
+
     def _busy_keys(self, budget: int) -> DataFrame:
         """The keys whose share of all uses is at least their share of the budget.
 
@@ -112,9 +117,7 @@ def per_group(table: DataFrame, by: Sequence[str]) -> Lookup | SingleRow:
 
 def measured(table: DataFrame) -> DataFrame:
     """Store ``table`` for joins: by broadcast if it proves to fit the budget, else by shuffle."""
-    stored = Lookup.store(table, ())
-    fits = stored.totals["bytes"] <= BROADCAST_BYTES.get(table.sparkSession)
-    return stored.table.hint("broadcast" if fits else "merge")
+    return Lookup.store(table, ()).hinted()
 
 
 def with_group_totals(rows: DataFrame, key: str, *measures: str) -> DataFrame:

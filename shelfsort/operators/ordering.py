@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import aggregate, columns_of
+from shelfsort.functions.sql import aggregate, columns_of, unused_name
 from shelfsort.operators.keys import KEY
+from shelfsort.operators.lookup import Lookup
 from shelfsort.session import materialize
 
 _HASH_BUCKET_BITS = 10
@@ -31,6 +32,18 @@ def in_random_order(keys: DataFrame, strata: Sequence[str], seed: int) -> DataFr
     return _number(bucketed, strata, f"{draw}, {KEY}")
 
 
+def with_places(rows: DataFrame, file: str, place: str) -> DataFrame:
+    """Make ``place``, from 0 in each ``file``, count on through the files in order; drop ``file``.
+
+    Only the files' sizes are shuffled, and they alone meet in one task.
+    """
+    offset = unused_name("_offset", rows.columns)
+    sizes = aggregate(rows, [file], f"max({place}) + 1 AS size")
+    offsets = sizes.selectExpr("*", f"sum(size) OVER (ORDER BY {file}) - size AS {offset}")
+    shifted = Lookup.store(offsets, [file], "size").attach(rows, offset)
+    return shifted.withColumn(place, shifted[offset] + shifted[place]).drop(file, offset)
+
+
 def top_per_group(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
