@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import literal
 from shelfsort.llm.columns import disclose, enclose
-from shelfsort.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from shelfsort.llm.robust import chi_square_quantile, fit_mcd, shrink, squared_distance
 from shelfsort.llm.scratch import Scratch
 from shelfsort.llm.text_statistics import STATISTICS, text_statistics
 from shelfsort.operators.lookup import Lookup
@@ -30,7 +30,7 @@ FEATURES = {
     "sqrt(n_non_letters / word_chars)": 0.06,
 }
 
-_BY_SOURCE, _BY_LANGUAGE = "to_json(array(lang, source))", "to_json(array(lang))"
+_GROUP = "array(lang, source)"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class QualityRules:
         max_repeat_percent: A text with more of its words in repetitions fails.
         support: The share of each group that is assumed to be sound, from 0.5 to 1.
         confidence: The share of normally distributed vectors that the distance limit keeps.
-        min_group: The fewest distinct vectors for which an estimate is made.
+        trusted_rows: With so many distinct vectors, a group's own estimate weighs 63%.
     """
 
     min_words: int = 20
@@ -51,18 +51,27 @@ class QualityRules:
     max_repeat_percent: int = 30
     support: float = 0.75
     confidence: float = 0.999
-    min_group: int = 50
+    trusted_rows: int = 30
 
     def __post_init__(self):
-        if min(self.min_words, self.repeat_window, self.min_group) < 1:
-            raise ValueError("min_words, repeat_window and min_group must be at least 1.")
+        if min(self.min_words, self.repeat_window, self.trusted_rows) < 1:
+            raise ValueError("min_words, repeat_window and trusted_rows must be at least 1.")
         if not (0.5 <= self.support <= 1 and 0 < self.confidence < 1):
             raise ValueError("support must be 0.5 to 1, and confidence between 0 and 1.")
 
+    @property
+    def max_distance(self) -> float:
+        """The largest Mahalanobis distance that is kept."""
+        return chi_square_quantile(self.confidence, len(FEATURES)) ** 0.5
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """An estimate for each language and source, and one for each language as a whole."""
+    """An estimate for each language and source, for each language, and for the whole corpus.
+
+    Each is shrunk towards the next wider one, the more so the fewer documents it rests on. So one
+    rule judges groups of every size, down to those that training never saw.
+    """
 
     rules: QualityRules
     estimates: Lookup
@@ -75,11 +84,12 @@ class QualityModel:
         them cannot become the norm. A null ``lang`` or ``source`` is a value like any other.
         """
         sound = _described(docs, rules).where("NOT base_failed")
-        points = sound.selectExpr(f"explode(array({_BY_SOURCE}, {_BY_LANGUAGE})) AS stratum", "x")
+        points = sound.selectExpr(f"explode({_strata(_GROUP)}) AS stratum", "x")
         with Scratch(docs.sparkSession) as scratch:
             stored = scratch.store(points.distinct()).frame
-            estimates = fit_mcd(stored, list(FEATURES.values()), rules.support, rules.min_group)
-            return cls(rules, Lookup.store(estimates, ["stratum"]))
+            estimates = fit_mcd(stored, list(FEATURES.values()), rules.support)
+        lineage = _strata("from_json(stratum, 'array<string>')")
+        return cls(rules, Lookup.store(shrink(estimates, lineage, rules.trusted_rows), ["stratum"]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> QualityModel:
@@ -94,27 +104,25 @@ class QualityModel:
     def judge(self, docs: DataFrame) -> DataFrame:
         """``docs`` with their ``STATISTICS``, ``base_failed``, ``kept`` and ``distance``.
 
-        These replace columns of the same name. A null or empty text fails the fixed rules. A source
-        without an estimate is judged by that of its language. Where there is none either, or the
-        fixed rules have failed, the Mahalanobis ``distance`` is null and those rules alone decide.
-        A distance exactly at the limit is kept, and repeated rows get the same verdict.
+        These replace columns of the same name. A null or empty text fails the fixed rules. Only
+        then, or if the model had no sound text to learn from, is the Mahalanobis ``distance`` null,
+        and those rules alone decide. A distance exactly at the limit is kept, and repeated rows get
+        the same verdict.
         """
-        by_language = _described(docs, self.rules).selectExpr("*", f"{_BY_LANGUAGE} AS stratum")
-        by_source = self.estimates.attach(by_language, "centre", "whitening").selectExpr(
-            "* EXCEPT (stratum, centre, whitening)",
-            f"{_BY_SOURCE} AS stratum",
-            "struct(centre, whitening) AS fallback",
-        )
-        placed = self.estimates.attach(by_source, "centre", "whitening").withColumns(
-            {name: F.coalesce(name, f"fallback.{name}") for name in ("centre", "whitening")}
-        )
-        limit = chi_square_quantile(self.rules.confidence, len(FEATURES))
+        strata, parts = f"{_strata(_GROUP)} AS strata", ("centre", "whitening")
+        placed = _described(docs, self.rules).selectExpr("*", strata, "NULL AS norm")
+        for depth in range(3):
+            own = self.estimates.attach(placed.selectExpr("*", f"strata[{depth}] stratum"), *parts)
+            narrowest = F.expr("if(centre IS NULL, norm, struct(centre, whitening))")
+            placed = own.withColumn("norm", narrowest).drop("stratum", *parts)
+        distance = F.expr(f"sqrt({squared_distance(len(FEATURES))})")
+        is_near = f"coalesce(distance <= {literal(self.rules.max_distance)}, true)"
         return disclose(
-            placed.selectExpr("*", f"{squared_distance(len(FEATURES))} AS squared"),
+            placed.select("*", "norm.*").withColumn("distance", distance),
             *STATISTICS,
             "base_failed",
-            f"NOT base_failed AND coalesce(squared <= {literal(limit)}, true) AS kept",
-            "sqrt(squared) AS distance",
+            f"NOT base_failed AND {is_near} AS kept",
+            "distance",
         )
 
     def filter(self, docs: DataFrame) -> DataFrame:
@@ -123,6 +131,11 @@ class QualityModel:
         return disclose(judged.where("kept"))
 
 
+def _strata(group: str) -> str:
+    """The names of the corpus, the language and the source, given an array of the last two."""
+    return f"array({', '.join(f'to_json(slice({group}, 1, {size}))' for size in range(3))})"
+
+
 def _described(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The enclosed ``docs`` with their statistics, ``base_failed`` and, if not so, vector ``x``."""
     statistics = text_statistics(F.col("input.text"), rules.repeat_window)

@@ -23,20 +23,16 @@ from shelfsort.operators.lookup import Lookup
 _FIT = ["stratum", "start"]
 _ESTIMATE = (
     "stratum string, start string, centre array<double>, whitening array<double>, "
-    "log_determinant double, settled boolean"
+    "log_determinant double, settled boolean, rows double"
 )
 _SHELLS_PER_DOUBLING = 16
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
 def fit_mcd(
-    points: DataFrame,
-    resolution: Sequence[float],
-    support: float,
-    min_rows: int,
-    tolerance: float = 0.01,
+    points: DataFrame, resolution: Sequence[float], support: float, tolerance: float = 0.01
 ) -> DataFrame:
-    """The ``centre`` and ``whitening`` matrix of each ``stratum`` with at least ``min_rows`` rows.
+    """The ``centre`` and ``whitening`` matrix of each ``stratum``, and its number of ``rows``.
 
     Each stratum is started from its mean and covariance, and from its medians and quartile ranges.
     The start that ends at the smaller determinant wins.
@@ -46,7 +42,6 @@ def fit_mcd(
         resolution: For each coordinate, a spread that counts as noise. Its square is added to the
             variance, so a coordinate on which most rows agree cannot make the estimate singular.
         support: The share of a stratum's rows that the estimate rests on.
-        min_rows: Smaller strata get no estimate.
         tolerance: A fit ends when a step lowers its log determinant by less than this.
     """
     size, noise = len(resolution), np.diag(np.square(resolution))
@@ -58,7 +53,8 @@ def fit_mcd(
         low, median, high = np.array(row["quartiles"]).T
         spread = np.diag(np.square((high - low) / _QUARTILE_RANGE_OF_NORMAL))
         starts = {"mean": (mean, covariance + noise), "median": (median, spread + noise)}
-        return _estimates(row["stratum"], starts, math.inf) | {"log_determinant": [math.inf] * 2}
+        unfitted = {"log_determinant": [math.inf] * 2, "rows": row["moments"][:1] * 2}
+        return _estimates(row["stratum"], starts, math.inf) | unfitted
 
     def concentrate(row: Columns) -> Columns:
         moments = np.array([shell["moments"] for shell in row["shells"]])
@@ -66,11 +62,11 @@ def fit_mcd(
         room = math.ceil(support * rows.sum()) - (rows.cumsum() - rows)
         mean, covariance = _mean_and_covariance((room / rows).clip(0, 1) @ moments, size)
         refitted = {row["start"]: (mean, consistency * covariance + noise)}
-        return _estimates(row["stratum"], refitted, row["log_determinant"] - tolerance)
+        goal = row["log_determinant"] - tolerance
+        return _estimates(row["stratum"], refitted, goal) | {"rows": [rows.sum()]}
 
     summaries = aggregate(points, ["stratum"], _moments(size), _quartiles(resolution))
-    large = summaries.where(f"moments[0] >= {min_rows}")
-    estimates = Lookup.store(map_rows(large, start, _ESTIMATE), _FIT)
+    estimates = Lookup.store(map_rows(summaries, start, _ESTIMATE), _FIT)
     tried, finished = points.selectExpr("*", "explode(array('mean', 'median')) AS start"), []
     fit = [*_FIT, "log_determinant"]
     shell = f"floor({_SHELLS_PER_DOUBLING} * log2(0.01 + {squared_distance(size)})) AS shell"
@@ -81,9 +77,39 @@ def fit_mcd(
         stepped = map_rows(fits, concentrate, _ESTIMATE)
         estimates = Lookup.store(stepped, _FIT, totals=["count_if(NOT settled) AS unsettled"])
         finished.append(estimates.table.where("settled"))
-    best = "min(struct(log_determinant, centre, whitening)) AS best"
+    best = "min(struct(log_determinant, centre, whitening, rows)) AS best"
     winners = aggregate(reduce(DataFrame.unionByName, finished), ["stratum"], best)
-    return winners.select("stratum", "best.centre", "best.whitening")
+    return winners.select("stratum", "best.centre", "best.whitening", "best.rows")
+
+
+def shrink(estimates: DataFrame, lineage: str, trusted_rows: float) -> DataFrame:
+    """Move each stratum's centre and scatter towards the shrunk ones of the stratum above it.
+
+    An estimate from n rows keeps the weight ``1 - exp(-(n / trusted_rows) ** 2)``. That is next to
+    nothing while a few outliers could still break it, and soon all of it once they cannot.
+
+    Args:
+        estimates: What :func:`fit_mcd` returns.
+        lineage: An array of the strata from the widest down to a row's own ``stratum``.
+        trusted_rows: About five rows per coordinate make a robust estimate.
+    """
+
+    def blend(row: Columns) -> Columns:
+        centre = scatter = 0.0
+        for level in row["levels"]:
+            factor = np.linalg.inv(np.reshape(level["whitening"], (len(level["centre"]), -1)))
+            own = -math.expm1(-((level["rows"] / trusted_rows) ** 2)) if level["depth"] else 1
+            centre = (1 - own) * centre + own * np.array(level["centre"])
+            scatter = (1 - own) * scatter + own * factor @ factor.T
+        whitening = np.linalg.inv(np.linalg.cholesky(scatter)).ravel()
+        return {"stratum": [row["member"]], "centre": [centre], "whitening": [whitening]}
+
+    known = Lookup.store(estimates, ["stratum"])
+    wider = f"posexplode({lineage}) AS (depth, stratum)"
+    above = known.table.selectExpr("stratum AS member", wider)
+    levels = "sort_array(collect_list(struct(depth, rows, centre, whitening))) AS levels"
+    lines = aggregate(known.attach(above, "rows", "centre", "whitening"), ["member"], levels)
+    return map_rows(lines, blend, "stratum string, centre array<double>, whitening array<double>")
 
 
 def squared_distance(size: int) -> str:

@@ -1,11 +1,14 @@
 """The quality filter: its statistics, its verdicts, and the robustness of its estimates."""
 
 import math
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from shelfsort.llm import QualityModel, QualityRules
+from shelfsort.llm.quality import FEATURES
 from shelfsort.llm.robust import chi_square_quantile, fit_mcd
 from shelfsort.llm.text_statistics import STATISTICS
 from tests.llm import brute_force as brute
@@ -30,7 +33,7 @@ def results(spark, cramped, docs, rows, points):
     def judged(frame):
         return QualityModel.fit(frame).judge(frame)
 
-    listed = [(name, x) for name, own in points.items() for x in own.tolist()] + [("few", [0, 0])]
+    listed = [(name, x) for name, own in points.items() for x in own.tolist()]
     vectors = table(spark, "stratum string, x array<double>", listed).select("stratum", "x")
     german = [row.text for row in rows if row.lang == "de"]
     styles = [(text.replace(" ", " | "), "tables") for text in german] + [(german[0], "tables")]
@@ -42,7 +45,7 @@ def results(spark, cramped, docs, rows, points):
         filtered=lambda: QualityModel.fit(docs).filter(docs),
         sources=lambda: judged(table(spark, DOC_SCHEMA, sources)),
         untrained=lambda: QualityModel.fit(docs.limit(0)).judge(docs),
-        estimates=lambda: fit_mcd(vectors, [0.01, 0.01], 0.75, min_rows=10, tolerance=1e-4),
+        estimates=lambda: fit_mcd(vectors, [0.01, 0.01], 0.75, tolerance=1e-4),
     )
 
 
@@ -69,8 +72,32 @@ def test_each_source_has_a_norm_of_its_own(results):
 
 def test_without_an_estimate_only_the_fixed_rules_decide(results):
     assert all(row.distance is None and row.kept != row.base_failed for row in results["untrained"])
-    (lone,) = (row for row in results["usual"] if row.lang is None and row.text)
-    assert lone.kept and lone.distance is None
+
+
+def test_groups_of_every_size_get_the_distances_and_verdicts_of_brute_force(results):
+    def vector(row):
+        words, chars, lines = row.n_words, row.word_chars, row.n_lines
+        shares = [row.n_symbols / words, row.n_dup_lines / lines, row.n_repeat_words / words]
+        shares += [row.n_capitals / chars, row.n_non_letters / chars]
+        return (math.log(chars / words), *map(math.sqrt, shares))
+
+    @cache
+    def estimate(*group):
+        own = {vector(row) for row in sound if (row.lang, row.source)[: len(group)] == group}
+        fitted = brute.mcd(np.array(list(own)), np.array(list(FEATURES.values())), consistency)
+        weight = 1 - math.exp(-((len(own) / 30) ** 2))
+        wider = estimate(*group[:-1]) if group else fitted
+        return [weight * mine + (1 - weight) * theirs for mine, theirs in zip(fitted, wider)]
+
+    # The inner three quarters of a normal sample of six coordinates have 73.4% of its variance.
+    sound, consistency = [row for row in results["usual"] if not row.base_failed], 1 / 0.7344
+    assert {1, 3} & set(Counter((row.lang, row.source) for row in sound).values())
+    for row in sound:
+        centre, scatter = estimate(row.lang, row.source)
+        offset = vector(row) - centre
+        squared = offset @ np.linalg.inv(scatter) @ offset
+        assert row.distance == pytest.approx(math.sqrt(squared), rel=1e-4)
+        assert row.kept == (squared <= 22.458)
 
 
 def test_filtering_and_the_plan_for_many_groups_give_the_same_verdicts(results, rows):
@@ -81,8 +108,9 @@ def test_filtering_and_the_plan_for_many_groups_give_the_same_verdicts(results,
 
 def test_estimates_ignore_outliers_and_match_exact_concentration_steps(results, points):
     assert {row.stratum for row in results["estimates"]} == set(points)
-    for stratum, centre, whitening in results["estimates"]:
+    for stratum, centre, whitening, rows in results["estimates"]:
         own, inner = points[stratum], points["clean"]
+        assert rows == len(own)
         for _ in range(50):
             offsets = own - inner.mean(axis=0)
             distances = np.sum(offsets @ np.linalg.inv(np.cov(inner.T)) * offsets, axis=1)
@@ -104,10 +132,14 @@ def test_impossible_rules_are_refused():
         QualityRules(support=0.2)
 
 
-def test_a_saved_model_judges_a_later_delivery_as_before(spark, docs, tmp_path):
+def test_a_saved_model_judges_a_later_delivery_as_before(spark, docs, tmp_path, monkeypatch):
     model = QualityModel.fit(docs, QualityRules(min_words=30, confidence=0.9))
     model.save(str(tmp_path))
     loaded, delivery = QualityModel.load(spark, str(tmp_path)), docs.where("row % 7 = 0")
     verdicts = set(loaded.judge(delivery).collect())
     assert loaded.rules == model.rules and any(row.distance for row in verdicts)
     assert verdicts == set(model.judge(delivery).collect())
+
+    farthest = max(row.distance or 0 for row in verdicts)
+    monkeypatch.setattr(QualityRules, "max_distance", farthest)
+    assert all(row.kept != row.base_failed for row in loaded.judge(delivery).collect())
