@@ -16,7 +16,7 @@ from shelfsort.llm.katz import KatzModel
 from shelfsort.llm.language import LanguageClassifier
 from shelfsort.llm.mixing import cycling_weights, mixed_rows, plan_mix
 from shelfsort.llm.quality import QualityModel, QualityRules
-from shelfsort.llm.sharding import assign_shards, write_shards
+from shelfsort.llm.sharding import assign_shards, assign_shards_as_stored, write_shards
 from shelfsort.llm.substrings import remove_repeated_passages
 from shelfsort.llm.urls import judge_urls
 from shelfsort.llm.wrappers import WrapperRules, extract_main_text
@@ -29,6 +29,7 @@ __all__ = [
     "Sentinels",
     "WrapperRules",
     "assign_shards",
+    "assign_shards_as_stored",
     "cycling_weights",
     "decontaminate",
     "drop_boilerplate",

@@ -14,15 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import aggregate, quoted
 from shelfsort.llm.columns import disclose, enclose
-from shelfsort.llm.scratch import Scratch
+from shelfsort.llm.scratch import Scratch, store
+from shelfsort.operators.ordering import with_places
 
 _SIZE = "coalesce(octet_length(text), 0) + 1L AS size"
-_KEY_DIGITS = 32
+_KEY_DIGITS, _ROW_DIGITS = 48, 32
 _PROBES_PER_SPLITTER = 64
 _CELLS_PER_PARTITION = 4
 
@@ -50,18 +52,53 @@ def assign_shards(
     one, so 1 if that is null or empty. Each boundary is within ``tolerance`` shard sizes of its
     ideal place, or as near as whole documents allow; with few, huge or no documents, shards stay
     empty. Equal texts lie side by side, and are parted only where a boundary must fall among them.
-    Rows equal in both text and id, even a null one, take consecutive slots of one shard. The result
-    does not depend on the input's partitioning.
+    That also holds for rows equal in both text and id, even a null one, however many they are.
+    Apart from the order among those, the result does not depend on the input's partitioning.
 
     ``order_by`` names an integer column, such as ``mix_offset``, that shards and slots follow
     instead of the texts. Null counts as the largest value, and ``seed`` shuffles only the ties.
     """
+    return _assign(enclose(docs, _sort_key(order_by, seed), _SIZE), shards, tolerance)
+
+
+def assign_shards_as_stored(docs: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
+    """Like :func:`assign_shards`, but in the order in which ``docs`` lie in their Parquet files.
+
+    Files follow each other by name, so a table that was written sorted keeps its order without a
+    column for it. Rows that do not come straight from files are written first.
+    """
+    try:
+        metadata = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = store(docs).frame
+        metadata = docs.metadataColumn("_metadata")
+    located = docs.select(F.struct("*"), "doc_id", "text", metadata.file_path, metadata.row_index)
+    placed = with_places(located.toDF("input", "doc_id", "text", "file", "place"), "file", "place")
+    return _assign(placed.selectExpr("input", _sort_key("place", 0), _SIZE), shards, tolerance)
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the result of :func:`assign_shards` to a new ``folder``, a subfolder per shard."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _assign(keyed: DataFrame, shards: int, tolerance: float) -> DataFrame:
+    """Shard enclosed rows that have a ``key`` and a ``size``."""
     if shards < 1 or tolerance < 0:
         raise ValueError("There must be at least one shard, and no negative tolerance.")
-    spark, key = docs.sparkSession, _sort_key(order_by, seed)
+    spark = keyed.sparkSession
     with Scratch(spark) as scratch:
-        keys = scratch.store(docs.selectExpr(key, _SIZE)).frame
-        cells, splitters = _refine(keys, shards, tolerance)
+        keys = scratch.store(keyed.drop("input")).frame
+        cells, splitters, uncut = _refine(keys, shards, tolerance)
+        if uncut:
+            # Only a stored number can tell repeats of a row apart in every pass.
+            is_repeat = F.col("key").isin(_as_keys(uncut).astype(str).tolist())
+            number = _digits("xxhash64(monotonically_increasing_id())")
+            own_key = F.expr(f"left(key, {_ROW_DIGITS}) || {number}")
+            repeats = store(keyed.where(is_repeat).withColumn("key", own_key)).frame
+            keyed = keyed.where(~is_repeat).union(repeats)
+            keys = keys.where(~is_repeat).union(repeats.drop("input"))
+            cells, splitters, _ = _refine(keys, shards, tolerance)
 
     lows = _as_keys([cell.low for cell in cells])
     rows = np.array([cell.rows for cell in cells], np.int64)
@@ -71,37 +108,38 @@ def assign_shards(
     place = _locate(spark, lows, cell=np.arange(len(cells)), shard=shard, first_slot=first_slot)
     within_cell = "row_number() OVER (PARTITION BY place.cell ORDER BY key) - 1"
     return disclose(
-        enclose(docs, key, _SIZE).withColumn("place", place),
+        keyed.withColumn("place", place),
         "size",
         "int(place.shard) AS shard",
         f"place.first_slot + {within_cell} AS slot",
     )
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of :func:`assign_shards` to a new ``folder``, a subfolder per shard."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-
-
 def _sort_key(order_by: str | None, seed: int) -> str:
-    """Two 64-bit numbers as the hexadecimal digits of the column ``key``."""
+    """Three 64-bit numbers as the digits of the column ``key``. The last is left for repeats."""
     halves = [f"xxhash64({seed}L, text)", f"xxhash64({seed}L, doc_id)"]
     if order_by is not None:
         # With the sign bit flipped, the digits sort as the numbers do.
         unsigned = f"coalesce(bigint({quoted(order_by)}) ^ shiftleft(1L, 63), -1L)"
         halves = [unsigned, f"xxhash64({seed}L, text, doc_id)"]
-    digits = (f"lpad(hex({half}), 16, '0')" for half in halves)
-    return f"concat({', '.join(digits)}) AS key"
+    return f"concat({', '.join(map(_digits, [*halves, '0']))}) AS key"
+
+
+def _digits(number: str) -> str:
+    return f"lpad(hex({number}), 16, '0')"
 
 
-def _refine(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[_Cell], list[int]]:
-    """The final cells, and the keys at which a new shard begins."""
+def _refine(
+    keys: DataFrame, shards: int, tolerance: float
+) -> tuple[list[_Cell], list[int], list[int]]:
+    """The final cells, the keys at which a shard begins, and repeated keys that want cutting."""
     cells = _histogram(keys, _probes(0, 16**_KEY_DIGITS - 1, _PROBES_PER_SPLITTER * shards))
     total = sum(cell.size for cell in cells)
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell_limit = total / (_CELLS_PER_PARTITION * partitions)
     wanted = [total * shard / shards for shard in range(1, shards) if total]
     splitters: list[int] = []
+    uncut: set[int] = set()
     while True:
         below = np.cumsum([0, *(cell.size for cell in cells)])
         parts: Counter[int] = Counter()
@@ -112,16 +150,20 @@ def _refine(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[_Cell]
             is_close = abs(below[nearest] - ideal) <= tolerance * total / shards
             if is_close or cells[holder].low == cells[holder].high:
                 splitters += [cell.low for cell in cells[nearest : nearest + 1]]
+                if not is_close and cells[holder].rows > 1:
+                    uncut.add(cells[holder].low)
             else:
                 missed.append(ideal)
                 parts[holder] += _PROBES_PER_SPLITTER
         # One task will sort each cell, so a heavy one is split too, be it a single group of copies.
         for index, cell in enumerate(cells):
             is_heavy = cell.size > cell_limit and cell.rows > _PROBES_PER_SPLITTER
-            if is_heavy and cell.low < cell.high and index not in parts:
+            if is_heavy and cell.low == cell.high:
+                uncut.add(cell.low)
+            elif is_heavy and index not in parts:
                 parts[index] = math.ceil(2 * cell.size / cell_limit)
         if not parts:
-            return cells, sorted(splitters)
+            return cells, sorted(splitters), sorted(uncut)
         refined = (_probes(cell.low, cell.high, parts.get(i, 1)) for i, cell in enumerate(cells))
         cells, wanted = _histogram(keys, [probe for own in refined for probe in own]), missed
 

@@ -1,11 +1,13 @@
 """Sharding: equal bytes, gapless slots, one exchange, and a round trip through files."""
 
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pytest
-from pyspark.sql.functions import spark_partition_id
+from pyspark.sql import functions as F
 
-from shelfsort.llm import assign_shards, write_shards
+from shelfsort.llm import assign_shards, assign_shards_as_stored, write_shards
 from tests.expected import grouped
 from tests.llm.helpers import collected, in_input_order
 
@@ -34,11 +36,19 @@ def results(spark, docs, tmp_path_factory):
     )
     queued = crowded(spark, 3).selectExpr("*", turn)
 
+    repeated = crowded(wide, 5).withColumn("doc_id", F.expr("nullif(doc_id % 3, 0) * doc_id"))
+    hashes = ("xxhash64(0L, text) AS text_hash", "xxhash64(0L, doc_id) AS id_hash")
+    small = repeated.where("doc_id IS NULL OR doc_id < 900").selectExpr("*", *hashes)
+    descending = crowded(wide, 2).where("doc_id < 500").orderBy(F.desc("doc_id"))
+
     return collected(
+        repeated=lambda: assign_shards(repeated, 16).withColumn("task", F.spark_partition_id()),
+        exact=lambda: assign_shards(small, 7, tolerance=0),
+        stored=lambda: assign_shards_as_stored(descending, 3),
         ordered=lambda: assign_shards(queued, 16, order_by="my turn"),
         odd=lambda: assign_shards(docs, 4),
         crowded=lambda: assign_shards(crowded(spark, 2), 16),
-        wide=lambda: assign_shards(crowded(wide, 5), 16).withColumn("task", spark_partition_id()),
+        wide=lambda: assign_shards(crowded(wide, 5), 16).withColumn("task", F.spark_partition_id()),
         single=lambda: assign_shards(docs.where("row = 0"), 16),
         empty=lambda: assign_shards(docs.limit(0), 16),
         written=written,
@@ -46,7 +56,7 @@ def results(spark, docs, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "case, shards", [("odd", 4), ("crowded", 16), ("single", 16), ("ordered", 16)]
+    "case, shards", [("odd", 4), ("crowded", 16), ("single", 16), ("ordered", 16), ("repeated", 16)]
 )
 def test_slots_are_gapless_and_boundaries_lie_near_their_ideal(results, case, shards):
     found = results[case]
@@ -59,6 +69,26 @@ def test_slots_are_gapless_and_boundaries_lie_near_their_ideal(results, case, sh
         assert abs(below - total * shard / shards) <= slack
 
 
+def test_without_tolerance_places_equal_a_plain_sort_and_prefix_sum(results):
+    rows = sorted(results["exact"], key=lambda row: (row.text_hash % 2**64, row.id_hash % 2**64))
+    below = [0, *accumulate(row.size for row in rows)]
+    places = range(len(below))
+    cuts = [min(places, key=lambda at: abs(below[at] - below[-1] * cut / 7)) for cut in range(7)]
+    shards = (bisect_right(cuts, at) - 1 for at in places)
+    wanted = [(*row[:2], shard, at - cuts[shard]) for at, row, shard in zip(places, rows, shards)]
+    assert Counter((*row[:2], row.shard, row.slot) for row in rows) == Counter(wanted)
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(results):
+    assert sum(row.doc_id is None for row in results["repeated"]) == 10_000
+    assert max(Counter(row.task for row in results["repeated"]).values()) < 3500
+
+
+def test_a_sorted_table_keeps_its_order_without_a_column_for_it(results):
+    placed = sorted(results["stored"], key=lambda row: (row.shard, row.slot))
+    assert [row.doc_id for row in placed] == list(reversed(range(500)))
+
+
 def test_every_row_keeps_its_values_and_is_sized_in_bytes(results, rows):
     for row in in_input_order(results["odd"], rows, ADDED):
         assert row.size == len((row.text or "").encode()) + 1
