@@ -40,11 +40,11 @@ def visible_text(html: Column | str) -> Column:
     return F.arrow_udf(extract, "string")(html)
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = 0.02) -> DataFrame:
     """Drop every line that is on more than ``max_share`` of its host's pages.
 
-    The default is low because sites rotate their banners and give each section its own menu. A line
-    must also be on at least ``min_pages``, so that a small site keeps its content.
+    The default is low because sites rotate their banners and give each section its own menu. The
+    share decides on hosts of every size, except that a line on a single page is no repeat.
 
     All lines of a text are compared by a 64-bit hash, without the whitespace around them, and count
     once per page. Blank lines stay. Every row is a page, even a repeated one or one whose text is
@@ -62,7 +62,7 @@ def drop_boilerplate(pages: DataFrame, max_share: float = 0.01, min_pages: int =
     sightings = hosted.selectExpr("host", f"explode({hashes}) AS line_hash")
     counts = aggregate(sightings, ["host", "line_hash"], "count(*) AS line_pages")
     with Scratch(pages.sparkSession) as scratch:
-        repeated = scratch.store(counts.where(f"line_pages >= {min_pages}")).frame
+        repeated = scratch.store(counts.where("line_pages > 1")).frame
         frequent = sites.attach(repeated, "site_pages").where(
             f"line_pages * {share.denominator} > site_pages * {share.numerator}"
         )

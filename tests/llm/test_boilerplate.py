@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from shelfsort.llm import drop_boilerplate, visible_text
+from shelfsort.llm import drop_boilerplate, queries, visible_text
 from tests.helpers import frame
 from tests.llm import brute_force as brute
 from tests.llm import made_up
@@ -47,7 +47,7 @@ def test_lines_go_by_their_share_of_their_own_site(results, case):
         seen.update({(host, line.strip()) for line in lines_of(page) if host and line.strip()})
     for host, row in zip(hosts, in_input_order(results[case], PAGES, ADDED)):
         lines = lines_of(row)
-        kept = [line for line in lines if seen[host, line.strip()] <= max(2, sizes[host] // 10)]
+        kept = [line for line in lines if seen[host, line.strip()] <= max(1, sizes[host] // 10)]
         wanted = "\n".join(kept) if lines else None
         assert row[-4:] == (host, len(lines), len(lines) - len(kept), wanted)
 
@@ -58,6 +58,16 @@ def test_a_line_exactly_at_the_share_stays(results):
     assert results["empty"] == []
 
 
+def test_the_ready_made_job_spares_a_few_copies_on_a_large_site(spark, tmp_path):
+    url = "if(id < 250, 'a://large', 'a://small') AS url"
+    lines = "'<p>own ', id, if(id % 250 < 5, '<p>copy', ''), if(id < 6, '<p>banner', '')"
+    pages = spark.range(270).selectExpr("id AS page_id", url, f"concat({lines}) AS html")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.page_content(spark, str(tmp_path)).collect()
+    kept = Counter((row.host, line[:4]) for row in found for line in row.kept_text.split("\n"))
+    assert kept == {("large", "own "): 250, ("large", "copy"): 5, ("small", "own "): 20}
+
+
 def test_markup_becomes_its_visible_lines(spark):
     shown = frame(spark, "html string", zip(MARKUP)).select("html", visible_text("html"))
     assert dict(shown.collect()) == MARKUP
