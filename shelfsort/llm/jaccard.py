@@ -11,6 +11,10 @@ Which pairs are counted is decided by filters that lose no link:
 * Nodes that are already connected are not compared. Among the nodes that share a rare shingle, a
   few leaders meet all the others and then leave; each pass has more of them. So a family of near
   copies costs a few comparisons per member, whatever its size.
+* A parity sketch bounds the overlap before any segment travels: first folded to 64 bytes, then at a
+  width that grows with the set. That settles most pairs of pages made from one template.
+
+Long lists are cut into tiles, and tasks are sized by the comparisons that they make.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfsort.functions.sql import aggregate, literal
+from shelfsort.functions.sql import aggregate, literal, unpack
 from shelfsort.llm.blocks import Block, Columns, tokenize
 from shelfsort.llm.columns import DOC_KEY, disclose, enclose, exact_share
 from shelfsort.llm.components import connected_components
 from shelfsort.llm.counting import ValuesOf, bucket_bits, count_keys
-from shelfsort.llm.scratch import Scratch, store
+from shelfsort.llm.scratch import Scratch, Stored, store
 from shelfsort.llm.words import (
     chain,
     first_positions,
@@ -42,11 +46,20 @@ from shelfsort.operators.lookup import measured, with_group_totals
 
 _SETS = (
     "doc_id bigint, text_hash bigint, size bigint, node binary, segments array<array<bigint>>, "
-    "n_shared bigint, prefix array<bigint>, parity array<bigint>"
+    "n_shared bigint, prefix array<bigint>, parity array<bigint>, sketch array<bigint>"
 )
 _PARITY_WORDS = 8
 _FIRST_LEADERS, _LEADER_GROWTH = 4.0, 16
 
+# A sketch has at least so many bits for each shingle that a similar set may lack.
+_SKETCH_BITS = 16
+
+# The comparisons of postings in a tile, and those of postings or shingles that make a task.
+_TILE_COMPARISONS, _TASK_COMPARISONS = 1 << 16, 1 << 21
+
+# Shuffling and sorting a posting costs about as much as so many comparisons.
+_POSTING_COST = 16
+
 
 def similarity_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, fragments: int = 8
@@ -101,8 +114,8 @@ def similar_pairs(
     with Scratch(docs.sparkSession) as scratch:
         sets, nodes = _sets(docs, shingle_words, threshold, fragments, scratch)
         postings = _postings(nodes).selectExpr("*", "node AS component")
-        lists = scratch.store(_choose_leaders(postings, threshold, math.inf)).frame
-        links = _verified(_candidates(lists, threshold), nodes, threshold).selectExpr(
+        lists = _choose_leaders(postings, threshold, math.inf, scratch)
+        links = _links(lists, nodes, threshold, scratch).selectExpr(
             "one", "other", "overlap / (sizes - overlap) AS similarity"
         )
         return store(links).frame, store(sets.selectExpr("doc_id", "node AS class_key")).frame
@@ -151,12 +164,11 @@ def _connect(nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
     roots = nodes.selectExpr("node", "node AS root").limit(0)
     for step in itertools.count():
         leaders = _FIRST_LEADERS * _LEADER_GROWTH**step
-        chosen = _choose_leaders(_with_component(postings, roots), threshold, leaders)
-        lists = scratch.store(chosen, "count_if(unfinished) AS unfinished")
+        lists = _choose_leaders(_with_component(postings, roots), threshold, leaders, scratch)
         if not lists.totals["rows"]:
             break
         listed = nodes.join(measured(lists.frame.select("node").distinct()), "node", "left_semi")
-        similar = _verified(_candidates(lists.frame, threshold), listed, threshold)
+        similar = _links(lists, listed, threshold, scratch)
         links = scratch.store(similar.select("node", "root").distinct())
         if links.totals["rows"]:
             roots = connected_components(links.frame.unionByName(roots), scratch)
@@ -177,7 +189,9 @@ def _reaches(threshold: Fraction, overlap: str, sizes: str) -> str:
     return f"({overlap}) * {top + bottom} >= ({sizes}) * {top}"
 
 
-def _choose_leaders(postings: DataFrame, threshold: Fraction, leaders: float) -> DataFrame:
+def _choose_leaders(
+    postings: DataFrame, threshold: Fraction, leaders: float, scratch: Scratch
+) -> Stored:
     """The postings of all shingles that may yet join two components, marked for the next pass.
 
     The rarest shingle that a linked pair shares is ``early`` in the smaller set, so only early
@@ -204,29 +218,55 @@ def _choose_leaders(postings: DataFrame, threshold: Fraction, leaders: float) ->
     ).where("n > main.n AND n_early > 0")
     comparisons = "(n_early - main.n_early) * n + main.n_early * (n - main.n)"
     share = f"{literal(leaders)} * n / ({comparisons}) AS share"
-    shares = lists.selectExpr("shingle", "plainest", "main.component AS main", share)
+    load = f"least(share, 1) * ({comparisons}) / n AS load"
+    tiles = f"ceil(least(n, load * n / {_TILE_COMPARISONS})) AS tiles"
+    shares = lists.selectExpr("shingle", "plainest", "main.component AS main", share, load, tiles)
     draw = f"pmod(xxhash64(node), {1 << 52}) / {1 << 52}"
-    return marked.join(shares, "shingle").selectExpr(
+    chosen = marked.join(shares, "shingle").selectExpr(
         *postings.columns,
         "component = main AS in_main",
         f"early AND (node = plainest OR {draw} < share) AS leads",
         "share < 1 AS unfinished",
+        "load",
+        "tiles",
     )
+    comparisons = f"sum({_POSTING_COST} + load) AS comparisons"
+    return scratch.store(chosen, "count_if(unfinished) AS unfinished", comparisons)
+
 
+def _links(lists: Stored, nodes: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The similar pairs among those that the leaders of ``lists`` form."""
+    likely = _sketched(_candidates(lists, threshold), nodes, threshold)
+    pairs = scratch.store(likely, "sum(sizes) AS comparisons")
+    return _verified(pairs.frame, nodes, threshold, _tasks(pairs))
 
-def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _tasks(work: Stored) -> int:
+    """Spark would size tasks by their bytes, which here say little about their comparisons."""
+    spark = work.frame.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = max(partitions, 4 * spark.sparkContext.defaultParallelism)
+    return min(most, 1 + int(work.totals["comparisons"] or 0) // _TASK_COMPARISONS)
+
+
+def _candidates(lists: Stored, threshold: Fraction) -> DataFrame:
     """Pair each leader with the members of its list in other components, if they can be similar.
 
-    The join key keeps the members of a list's largest component from meeting each other at all.
+    The join key keeps the members of a list's largest component from meeting each other at all. It
+    also deals the members to the list's tiles, each of which gets all leaders.
     """
-    leaders = lists.where("leads").selectExpr("*", "in_main AS for_main").alias("a")
+    on, tasks = ["shingle", "for_main", "tile"], _tasks(lists)
+    every_tile = "explode(sequence(0L, tiles - 1)) AS tile"
     sides = "explode(if(in_main, array(false), array(false, true))) AS for_main"
-    members = lists.selectExpr("*", sides).alias("b")
+    leaders = lists.frame.where("leads").selectExpr("*", "in_main AS for_main", every_tile)
+    members = lists.frame.selectExpr("*", sides, "pmod(xxhash64(shingle, node), tiles) AS tile")
+    leaders, members = leaders.repartition(tasks, *on), members.repartition(tasks, *on)
     sizes = "a.size + b.size"
     # A parity bit can differ only if one of the sets has a shingle that the other lacks.
     unequal = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
     pairs = (
-        leaders.join(members, ["shingle", "for_main"])
+        leaders.alias("a")
+        .join(members.alias("b"), on)
         .where("a.component != b.component")
         .where(_reaches(threshold, "least(a.rest, b.rest)", sizes))
         .where(_reaches(threshold, f"({sizes} - ({unequal})) div 2", sizes))
@@ -240,13 +280,26 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
     ).distinct()
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def _sketched(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``pairs`` whose sketches differ in few enough bits, the wider folded onto the other."""
+    both = pairs
+    for side in ("one", "other"):
+        both = both.join(nodes.selectExpr(f"node AS {side}", f"sketch AS {side}s"), side)
+    side_by_side = "struct(ones || others, least(size(ones), size(others)))"
+    laid_out = both.selectExpr(*pairs.columns, unpack(side_by_side, "words", "n"))
+    folded = "aggregate(sequence(at, size(words) - 1, n), 0L, (bits, next) -> bits ^ words[next])"
+    unequal = f"aggregate(sequence(0, n - 1), 0, (total, at) -> total + bit_count({folded}))"
+    return laid_out.where(_reaches(threshold, f"(sizes - {unequal}) div 2", "sizes"))[pairs.columns]
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
     """The ``pairs`` that are similar enough, with their ``overlap`` summed over the fragments."""
 
     def segments(side: str) -> DataFrame:
         return nodes.selectExpr(f"node AS {side}", f"posexplode(segments) AS (fragment, {side}s)")
 
-    meetings = pairs.join(segments("one"), "one").join(segments("other"), ["other", "fragment"])
+    halves = pairs.repartition(tasks, "one", "other").join(segments("one"), "one")
+    meetings = halves.join(segments("other"), ["other", "fragment"])
     overlap = "sum(size(array_intersect(ones, others))) AS overlap"
     summed = aggregate(meetings, pairs.columns, overlap)
     return summed.where(_reaches(threshold, "overlap", "sizes"))
@@ -281,18 +334,21 @@ def _describe_sets(
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
     pivots = [(part << 64) // fragments - (1 << 63) for part in range(1, fragments)]
     shingles, firsts = shingles.view(np.int64), first_positions(sizes)
-    parity_bits = 64 * _PARITY_WORDS
 
-    details = {name: [None] * documents for name in ("node", "segments", "prefix", "parity")}
+    names = ("node", "segments", "prefix", "parity", "sketch")
+    details = {name: [None] * documents for name in names}
     for doc in np.flatnonzero((sizes > 0) & (shared >= least_overlap)):
         order = firsts[doc] + np.argsort(shingles[firsts[doc] : firsts[doc] + sizes[doc]])
         own, is_shared = shingles[order], frequencies[order] > 1
         common = own[is_shared]
         rarest = np.argsort(frequencies[order][is_shared], kind="stable")
-        residues = np.bincount(own % parity_bits, minlength=parity_bits)
+        spare = int(sizes[doc] - least_overlap[doc])
+        bits = max(64 * _PARITY_WORDS, _SKETCH_BITS << spare.bit_length())
+        sketch = np.packbits(np.bincount(own % bits, minlength=bits) & 1).view(np.int64)
         details["node"][doc] = hashlib.blake2b(own, digest_size=16).digest()
         details["segments"][doc] = np.split(common, np.searchsorted(common, pivots))
         details["prefix"][doc] = common[rarest[: shared[doc] - least_overlap[doc] + 1]]
-        details["parity"][doc] = np.packbits(residues % 2).view(np.int64)
+        details["parity"][doc] = np.bitwise_xor.reduce(sketch.reshape(-1, _PARITY_WORDS))
+        details["sketch"][doc] = sketch
     basics = {"doc_id": block.doc_ids, "text_hash": block.text_hashes}
     return basics | {"size": sizes, "n_shared": shared} | details

@@ -1,6 +1,7 @@
 """The Jaccard join and its connected components, against comparing all pairs."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -78,14 +79,37 @@ def test_the_full_join_has_every_link_between_different_sets(spark, dense):
     assert len(wanted) > 100 and sorted(map(tuple, links.collect())) == sorted(wanted)
 
 
-def test_a_large_family_costs_a_few_comparisons_per_member(spark, monkeypatch):
-    compared, verify = [], jaccard._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose overlap each pass has counted."""
+    counts, verify = [], jaccard._verified
 
     def count_and_verify(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", count_and_verify)
+    return counts
+
+
+def test_pages_of_one_template_are_linked_exactly_and_seldom_counted(spark, monkeypatch, compared):
+    monkeypatch.setattr(jaccard, "_TILE_COMPARISONS", 100)
+    chance = random.Random(10)
+    template, fillings = prose(chance, 1286).split(), []
+    for _ in range(160):
+        model, keep = chance.choice(fillings or [[0] * 40]), chance.choice([0, 0, 0.4])
+        fillings.append([own if chance.random() < keep else chance.randrange(6) for own in model])
+    # Lengths lie on both sides of 1,282 words, where a sketch doubles its width.
+    template[9 : 40 * 30 : 30] = ["slot{}"] * 40
+    texts = [" ".join(template[: chance.randint(1278, 1286)]).format(*own) for own in fillings]
+    groups = brute.groups([brute.shingles(brute.words(text), 3) for text in texts], 0.9)
+    found = sorted(similarity_groups(table(spark, PLAIN, enumerate(texts)), 3, 0.9).collect())
+    assert [row[2:] for row in found] == [(min(group), len(group)) for group in groups]
+    assert 20 < len(set(map(min, groups))) < 150
+    assert sum(compared) < 0.05 * math.comb(len(texts), 2)
+
+
+def test_a_large_family_costs_a_few_comparisons_per_member(spark, compared):
     chance = random.Random(7)
     original = prose(chance, 120)
     family = table(spark, PLAIN, ((at, edited(chance, original, 1)) for at in range(1500)))
