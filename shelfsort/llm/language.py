@@ -24,6 +24,9 @@ _ROLL, _SCRAMBLE = 0x9E3779B1, 0x85EBCA6B
 _PORTION_BYTES = 1 << 17
 _MAX_WEIGHTS = 1 << 26
 
+# Nine times as many as are spoken. More can only come from a wrong column.
+_MAX_LANGUAGES = 1 << 16
+
 
 @dataclass(frozen=True)
 class LanguageClassifier:
@@ -41,6 +44,11 @@ class LanguageClassifier:
     log_probabilities: np.ndarray
     longest: int
 
+    @property
+    def bits(self) -> int:
+        """The binary logarithm of the number of features."""
+        return self.log_probabilities.shape[1].bit_length() - 1
+
     @classmethod
     def fit(
         cls, docs: DataFrame, longest: int = 3, bits: int = 16, smoothing: float = 0.5
@@ -53,15 +61,15 @@ class LanguageClassifier:
             docs: Rows with ``text`` and ``lang``.
             longest: N-grams have 1 to so many characters.
             bits: They are hashed to ``2 ** bits`` features. The model is broadcast and may take
-                256 MiB, so the default allows 1,024 languages and each bit less doubles that.
+                256 MiB, so beyond 1,024 languages it gets fewer than 16; its ``bits`` tell.
             smoothing: What is added to every count.
         """
         if longest < 1 or not 1 <= bits <= 26 or smoothing <= 0:
             raise ValueError("longest and smoothing must be positive, and bits 1 to 26.")
         examples = docs.selectExpr("string(lang) AS lang", "text").dropna()
-        what = f"languages, too many for 2 ** {bits} features each"
-        sizes = dict(collect_bounded(examples.groupBy("lang").count(), _MAX_WEIGHTS >> bits, what))
+        sizes = dict(collect_bounded(examples.groupBy("lang").count(), _MAX_LANGUAGES, "languages"))
         languages = tuple(sorted(sizes))
+        bits = min(bits, (_MAX_WEIGHTS // max(len(languages), 1)).bit_length() - 1)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -107,7 +115,9 @@ class LanguageClassifier:
         the first language in sorted order. They are ``und`` and 0 if the text is null or has no
         letter, or if no language is known.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
+        # Laid out by feature, the weights of all languages for one n-gram are a single read.
+        by_feature = {"log_probabilities": np.asfortranarray(self.log_probabilities)}
+        shared = docs.sparkSession.sparkContext.broadcast(vars(self) | by_feature)
 
         def classify(texts: pa.Array) -> pa.Array:
             model = LanguageClassifier(**shared.value)
@@ -130,10 +140,14 @@ class LanguageClassifier:
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The model's matrix times the sparse matrix of the texts' n-gram counts."""
-        bits = self.log_probabilities.shape[1].bit_length() - 1
-        features, starts = _features(texts, self.longest, bits)
-        per_character = (weights.take(features).sum(axis=0) for weights in self.log_probabilities)
-        return np.array([np.add.reduceat(own, starts, dtype=np.float64) for own in per_character])
+        features, starts = _features(texts, self.longest, self.bits)
+        weights, columns = self.log_probabilities.T, []
+        for own in np.split(features.astype(np.int32), starts[1:], axis=1):
+            ordered = np.sort(own, axis=None)
+            lasts = np.append(np.flatnonzero(ordered[1:] != ordered[:-1]), len(ordered) - 1)
+            counts = (lasts - np.append(-1, lasts[:-1])).astype(np.float64)
+            columns.append(np.einsum("f,fl->l", counts, weights.take(ordered[lasts], axis=0)))
+        return np.array(columns).T
 
 
 def _features(texts: pa.Array, longest: int, bits: int) -> tuple[np.ndarray, np.ndarray]:

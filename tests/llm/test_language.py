@@ -70,3 +70,12 @@ def test_a_saved_classifier_predicts_as_before(spark, tmp_path, examples):
     loaded = LanguageClassifier.load(spark, str(tmp_path))
     probes = table(spark, "text string", zip(PROBES))
     assert sorted(loaded.predict(probes).collect()) == sorted(model.predict(probes).collect())
+
+
+def test_many_languages_share_the_room_of_the_model(spark, monkeypatch):
+    monkeypatch.setattr("shelfsort.llm.language._MAX_WEIGHTS", 1 << 20)
+    examples = [(str(at), chr(20_000 + at) * 9) for at in range(176)]
+    scripts = table(spark, "lang string, text string", examples)
+    model = LanguageClassifier.fit(scripts)
+    assert model.bits == 12
+    assert model.predict(scripts).where("lang = lang_pred").count() == 176
