@@ -21,8 +21,16 @@ from shelfsort.llm.columns import DOC_KEY, disclose, enclose, exact_share
 from shelfsort.llm.scratch import Scratch, store
 from shelfsort.operators.lookup import measured, with_group_totals
 
+# The blocks of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
 # Case, punctuation and spacing often change when an item is pasted, so they are ignored.
-_WORDS = f"regexp_extract_all(lower(text), {literal(r'[\p{L}\p{M}\p{N}]+')}, 0) AS words"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = rf"(?:[a-z]++|[{_LETTER}&&[^{UNSPACED}]])++|[{_LETTER}]"
+_WORDS = f"regexp_extract_all(lower(text), {literal(_WORD)}, 0) AS words"
 
 _ITEM_KEY = "named_struct('item_id', item_id, 'text_hash', xxhash64(text)) AS item"
 
@@ -36,18 +44,20 @@ def find_leaks(
     """All pairs of a document and an item of whose shingles it has at least ``containment``.
 
     Shingles are runs of ``shingle_words`` lower-cased words of letters and digits, anywhere in the
-    text. A shorter item must occur as a whole. Null texts, texts without words and empty tables
-    match nothing. Repeated rows on either side count once, and null ids are reported as they are.
+    text. In scripts without spaces, each character is a word. A shorter item must occur as a whole.
+    Null texts, texts without words and empty tables match nothing. Repeated rows on either side
+    count once, and null ids are reported as they are.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``. Other columns are ignored.
         benchmark: Rows with ``item_id`` and ``text``.
 
     Returns:
-        ``doc_id``, ``item_id`` and the exact ``containment``.
+        ``doc_id``, ``item_id``, the exact ``containment``, and whether the item ``is_short``: less
+        than a shingle, like "Yes", so that finding it proves nothing.
     """
     leaks = _leaks(docs, benchmark, shingle_words, containment)
-    return leaks.select("doc.doc_id", "item.item_id", "containment")
+    return leaks.select("doc.doc_id", "item.item_id", "containment", "is_short")
 
 
 def flag_leaks(
@@ -57,24 +67,28 @@ def flag_leaks(
 
     It adds ``contaminated``, ``n_items``, and the ``item_id`` and ``containment`` of the item that
     is most fully contained, the smallest id among equals. The last two are null for a clean row.
+    Short items count towards none of these, but are reported apart in ``n_short_items``.
     """
     leaks = _leaks(docs, benchmark, shingle_words, containment)
-    worst = "min(struct(-containment, item.item_id, containment)) AS worst"
-    found = measured(aggregate(leaks, ["doc"], "count(*) AS n_items", worst))
+    worst = "min(if(is_short, NULL, struct(-containment, item.item_id, containment))) AS worst"
+    counts = ("count_if(NOT is_short) AS n_items", "count_if(is_short) AS n_short_items")
+    found = measured(aggregate(leaks, ["doc"], *counts, worst))
     return disclose(
         enclose(docs, f"{DOC_KEY} AS doc").join(found, "doc", "left"),
-        "n_items IS NOT NULL AS contaminated",
+        "worst IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "worst.item_id",
         "worst.containment",
+        "coalesce(n_short_items, 0) AS n_short_items",
     )
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, containment: float = 0.8
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_leaks` finds nothing, unchanged."""
-    leaking = measured(_leaks(docs, benchmark, shingle_words, containment).select("doc"))
+    """The rows of ``docs`` in which :func:`find_leaks` finds short items at most, unchanged."""
+    leaks = _leaks(docs, benchmark, shingle_words, containment)
+    leaking = measured(leaks.where("NOT is_short").select("doc"))
     return disclose(enclose(docs, f"{DOC_KEY} AS doc").join(leaking, "doc", "left_anti"))
 
 
@@ -105,9 +119,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, containment: float
         shared = candidates.join(items, "item").join(
             present.select("doc", "shingle").distinct(), ["doc", "shingle"]
         )
-        counted = aggregate(shared, ["doc", "item", "size", "needed"], "count(*) AS shared")
-        leaks = counted.where("shared >= needed")
-        return store(leaks.selectExpr("doc", "item", "shared / size AS containment")).frame
+        counted = aggregate(shared, ["doc", "item", "size", "needed", "width"], "count(*) shared")
+        leaks = counted.where("shared >= needed").selectExpr(
+            "doc", "item", "shared / size AS containment", f"width < {width} AS is_short"
+        )
+        return store(leaks).frame
 
 
 def _item_shingles(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:

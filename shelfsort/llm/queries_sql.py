@@ -1,8 +1,11 @@
 """What some of the corpus jobs return, stated plainly in DuckDB SQL."""
 
+from shelfsort.llm.decontamination import UNSPACED
+
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_PLAIN_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\p{L}\p{M}\p{N}]+')"
+_SPACED = rf"regexp_replace(lower(coalesce(text, '')), '[{UNSPACED}]', ' \0 ', 'g')"
+_PLAIN_WORDS = rf"regexp_extract_all({_SPACED}, '[\pL\pM\pN]+')"
 
 REPEATED_PASSAGES_SQL = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents),
@@ -59,21 +62,22 @@ WITH texts AS (
 ),
 items AS (SELECT DISTINCT item_id, text, {_PLAIN_WORDS} AS words FROM benchmark),
 shingles AS (
-    SELECT DISTINCT item_id, text,
+    SELECT DISTINCT item_id, text, len(words) < 5 AS is_short,
         ' ' || array_to_string(words[place : place + 4], ' ') || ' ' AS shingle
     FROM (SELECT *, generate_subscripts(words, 1) AS place FROM items)
     WHERE place <= greatest(len(words) - 4, 1)
 ),
 sets AS (SELECT *, count(*) OVER (PARTITION BY item_id, text) AS size FROM shingles),
 leaks AS (
-    SELECT doc_id, item_id, count(*) / size AS containment
+    SELECT doc_id, is_short, if(is_short, NULL, item_id) AS long_item,
+        if(is_short, NULL, count(*) / size) AS containment
     FROM texts JOIN sets ON contains(plain, shingle)
-    GROUP BY doc_id, item_id, text, size
+    GROUP BY doc_id, item_id, text, size, is_short
     HAVING 5 * count(*) >= 4 * size
 )
 SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
-    first(item_id ORDER BY containment DESC, item_id NULLS FIRST) AS item_id,
-    max(containment) AS containment
+    first(long_item ORDER BY containment DESC, long_item NULLS FIRST) AS item_id,
+    max(containment) AS containment, count(*) FILTER (is_short) AS n_short_items
 FROM documents LEFT JOIN leaks USING (doc_id)
 GROUP BY doc_id
 """

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 
+import numpy as np
+
 END = object()
 
 
@@ -36,6 +38,29 @@ def text_statistics(text):
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeats
 
 
+def mcd(points, noise, consistency):
+    """The centre and scatter of the nearest three quarters, from the better of two starts.
+
+    Distances within a sixteenth of a doubling are ties, which share the last places.
+    """
+
+    def concentrated(centre, scatter, before):
+        offsets, room = points - centre, math.ceil(0.75 * len(points))
+        distances = np.sum(offsets @ np.linalg.inv(scatter) * offsets, axis=1)
+        rounded = np.floor(16 * np.log2(0.01 + distances))
+        shares = np.clip([(room - sum(rounded < r)) / sum(rounded == r) for r in rounded], 0, 1)
+        scatter = consistency * np.cov(points.T, bias=True, aweights=shares) + np.diag(noise**2)
+        fit, after = (shares @ points / room, scatter), np.linalg.slogdet(scatter)[1]
+        return concentrated(*fit, after) if after < before - 0.01 else (after, fit)
+
+    on_grid = np.rint(points / (noise / 4)) * (noise / 4)
+    low, median, high = np.percentile(on_grid, [25, 50, 75], axis=0)
+    spreads = np.cov(points.T, bias=True), np.diag(((high - low) / 1.349) ** 2)
+    starts = zip((points.mean(axis=0), median), spreads)
+    fits = (concentrated(centre, own + np.diag(noise**2), math.inf) for centre, own in starts)
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
 def shingles(items, width):
     return set(windows(items, min(width, len(items)))) if items else set()
 
@@ -53,13 +78,14 @@ def groups(sets, similarity):
 
 
 def leaks(text, items, width, containment):
-    """The id and the containment of every item that the text contains."""
-    own = re.findall(r"[^\W_]+", (text or "").lower())
+    """The id and the containment of every item that the text contains, and whether it is short."""
+    plain_words = re.compile(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+").findall
+    own = plain_words((text or "").lower())
     present = {window for size in range(1, width + 1) for window in windows(own, size)}
     for item_id, item in set(items):
-        wanted = shingles(re.findall(r"[^\W_]+", (item or "").lower()), width)
+        wanted = shingles(theirs := plain_words((item or "").lower()), width)
         if wanted and Fraction(len(wanted & present), len(wanted)) >= Fraction(str(containment)):
-            yield item_id, len(wanted & present) / len(wanted)
+            yield item_id, len(wanted & present) / len(wanted), len(theirs) < width
 
 
 class Katz:

@@ -7,7 +7,7 @@ from tests.llm import brute_force as brute
 from tests.llm import made_up
 from tests.llm.helpers import collected, in_input_order, surviving_rows, table
 
-ADDED = ["contaminated", "n_items", "item_id", "containment"]
+ADDED = ["contaminated", "n_items", "item_id", "containment", "n_short_items"]
 ITEMS = made_up.benchmark()
 
 
@@ -15,7 +15,12 @@ ITEMS = made_up.benchmark()
 def results(spark, cramped, docs, rows):
     items = table(spark, made_up.ITEM_SCHEMA, ITEMS)
     tight = table(cramped, made_up.DOC_SCHEMA, rows), table(cramped, made_up.ITEM_SCHEMA, ITEMS)
+    # Made-up items: a bare answer, and a question in a script without spaces.
+    awkward = table(spark, made_up.ITEM_SCHEMA, enumerate(["Yes.", "绿茶和红茶哪个含GABA更多？"]))
+    texts = ["She said yes at last.", "有人问绿茶和红茶哪个含gaba更多但是没人知道", "红茶和绿茶"]
+    quoting = table(spark, "doc_id bigint, text string", enumerate(texts))
     return collected(
+        awkward=lambda: flag_leaks(quoting, awkward),
         flags=lambda: flag_leaks(docs, items),
         pairs=lambda: find_leaks(*tight, shingle_words=2, containment=0.3),
         clean=lambda: decontaminate(docs, items),
@@ -27,9 +32,11 @@ def results(spark, cramped, docs, rows):
 def test_exactly_the_documents_that_contain_an_item_are_flagged(results, rows):
     found = in_input_order(results["flags"], rows, ADDED)
     for row in found:
-        leaks = list(brute.leaks(row.text, ITEMS, 5, 0.8))
+        matches = list(brute.leaks(row.text, ITEMS, 5, 0.8))
+        leaks = [match[:2] for match in matches if not match[2]]
         leaks.sort(key=lambda leak: (-leak[1], leak[0] is not None, leak[0]))
-        assert row[-4:] == (bool(leaks), len(leaks), *(leaks or [(None, None)])[0])
+        assert row[-5:-1] == (bool(leaks), len(leaks), *(leaks or [(None, None)])[0])
+        assert row.n_short_items == len(matches) - len(leaks)
     assert {0.8, 1.0} < {row.containment for row in found}
     assert max(found, key=lambda row: len(row.text or "")).contaminated
 
@@ -40,6 +47,11 @@ def test_no_pair_is_missed_at_a_low_threshold_and_without_broadcasts(results, ro
     assert sorted(map(tuple, results["pairs"]), key=str) == sorted(wanted, key=str)
 
 
+def test_short_items_are_reported_apart_and_unspaced_ones_are_found(results):
+    found = [(row.contaminated, row.n_short_items) for row in sorted(results["awkward"])]
+    assert found == [(False, 1), (True, 0), (False, 0)]
+
+
 def test_only_clean_rows_stay(results, rows):
     clean = sorted(row.row for row in results["flags"] if not row.contaminated)
     assert surviving_rows(results["clean"], rows) == clean

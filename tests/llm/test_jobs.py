@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfsort.llm import queries, queries_sql, visible_text
+from shelfsort.llm import mixed_rows, queries, queries_sql, visible_text
 from shelfsort.llm.scratch import store
 from tests.expected import grouped
 from tests.helpers import SideBySide, assert_rows, run_jobs
@@ -51,7 +51,8 @@ COLUMNS = {
         "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
     ),
     queries.benchmark_leaks: (
-        "doc_id bigint, contaminated boolean, n_items bigint, item_id bigint, containment double"
+        "doc_id bigint, contaminated boolean, n_items bigint, item_id bigint, containment double, "
+        "n_short_items bigint"
     ),
     queries.main_texts: "page_id bigint, url string, text string, n_chars bigint",
     queries.infilling_examples: (
@@ -146,8 +147,10 @@ def test_pages_lose_only_lines_that_their_site_repeats(results, spark, sample_ta
     shown = pages.select("page_id", F.split(visible_text("html"), "\n").alias("lines"))
     found = results[queries.page_content].join(shown, "page_id").collect()
     seen = Counter((row.host, line) for row in found for line in set(map(str.strip, row.lines)))
+    sizes = Counter(row.host for row in found)
     for row in found:
-        kept = [line for line in row.lines if not line.strip() or seen[row.host, line.strip()] < 3]
+        most = max(1, sizes[row.host] // 50)
+        kept = [own for own in row.lines if not own.strip() or seen[row.host, own.strip()] <= most]
         assert row.kept_text == "\n".join(kept)
     assert any(row.n_dropped for row in found)
 
@@ -172,11 +175,20 @@ def test_the_decisions_of_every_stage_take_effect(stages, rows):
     sets = [brute.shingles(brute.words(brute.ascii_lower(rows[at].text)), 5) for at in sound]
     assert len(unique) == len(set(map(frozenset, brute.groups(sets, 0.8))))
     items = made_up.benchmark()
-    assert clean == [at for at in unique if not any(brute.leaks(rows[at].text, items, 5, 0.8))]
+    leaks = {at: brute.leaks(rows[at].text, items, 5, 0.8) for at in unique}
+    assert clean == [at for at in unique if all(is_short for *_, is_short in leaks[at])]
     assert max(Counter(mixed).values()) == 2
     assert sorted(row.row for row in sharded) == mixed
 
 
+def test_the_shards_follow_the_mix(stages, spark, docs):
+    *_, clean, _, sharded = stages["odd"]
+    mix = mixed_rows(queries.standard_mix(spark.createDataFrame(clean, docs.schema))).collect()
+    placed = [row.row for row in sorted(sharded, key=lambda row: (row.shard, row.slot))]
+    assert placed == [row.row for row in mix]
+    assert all(one != other for one, other in zip(placed, placed[1:]))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_rows_returns_none(stages, name):
     assert stages[name] == [[]]
