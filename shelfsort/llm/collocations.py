@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from shelfsort.functions.sql import aggregate
 from shelfsort.llm.columns import exact_share
 from shelfsort.llm.itemsets import frequent_phrases
+from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import measured
-from shelfsort.operators.ordering import top_per_group
+from shelfsort.operators.ordering import in_key_order
 
 # A Dice coefficient of 1.
 FULL_SCORE = 1_000_000
 
-_RANKING = "score DESC, count DESC, phrase"
-
 # A count as a type in which its products cannot overflow.
 _WIDE = "CAST({} AS decimal(20, 0))".format
 
@@ -87,8 +86,8 @@ def _ends(first: str, last: str) -> tuple[str, str]:
 
 
 def _ranked(found: DataFrame, top: int) -> DataFrame:
-    """A language's phrases compete in heats first, so that no task sorts all of them."""
-    heats = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    finalists = top_per_group(found, f"lang, pmod(xxhash64(phrase), {heats})", _RANKING, top)
-    winners = top_per_group(finalists.drop("place"), "lang", _RANKING, top)
-    return winners.selectExpr("* EXCEPT (place)", "bigint(place) AS rank")
+    """Phrases are numbered range by range, so that no task sorts all those of a language."""
+    falling = (f"lpad(hex(~{number}), 16, '0')" for number in ("score", "count"))
+    keyed = found.selectExpr("*", f"concat({', '.join(falling)}, phrase) AS {KEY}")
+    winners = in_key_order(keyed, ["lang"]).where(f"position < {top}")
+    return winners.selectExpr(*found.columns, "position + 1 AS rank")
