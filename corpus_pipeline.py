@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.llm import (
     QualityModel,
-    assign_shards,
+    assign_shards_as_stored,
     decontaminate,
     drop_near_duplicates,
     mixed_rows,
@@ -25,7 +25,10 @@ from shelfsort.llm.scratch import Scratch, store
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and the outliers of each language and source."""
+    """Drop null, short and repetitive texts, and the outliers of each language and source.
+
+    A text exactly at a limit stays, and repeated rows stay or go together.
+    """
     return QualityModel.fit(docs).filter(docs)
 
 
@@ -38,21 +41,28 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the ``benchmark`` table. Null texts stay."""
+    """Drop every row that has 80% or more of the shingles of an item of the ``benchmark`` table.
+
+    Null texts stay, and so do those that hold only items shorter than a shingle, such as "Yes".
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the standard mix takes it: never, once or twice.
 
-    The rows come in the order of the mix. Texts without words are never taken.
+    The rows come in the order of the mix, ties by source. Texts without words are never taken.
     """
     return disclose(mixed_rows(standard_mix(enclose(docs, "doc_id", "source", "text"))))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or without text, a ``size``, a ``shard`` and its own ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Give every row, repeated or without text, a ``size``, a ``shard`` and its own ``slot``.
+
+    Shards and slots follow the order in which the rows were stored, which is that of the mix and
+    knows no ties. So each shard has the sources in their shares, and repeats lie an epoch apart.
+    """
+    return assign_shards_as_stored(docs, SHARDS)
 
 
 STAGES = [
