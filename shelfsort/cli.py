@@ -17,7 +17,7 @@ from shelfsort.sources.hosted_annotator import API_KEY_VARIABLE, DEFAULT_ENDPOIN
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 0 on success, 1 if the run misses its target or its annotator, 2 on bad arguments."""
+    """Returns 0 on success, 1 if the run misses its target or its annotator, 2 on bad input."""
     options = _parser().parse_args(arguments)
     try:
         summary = _run(options)
@@ -48,6 +48,9 @@ def _run(options: argparse.Namespace) -> RunSummary:
         config=settings,
         category_column=options.category_column,
         schema=options.schema,
+        encoding=options.encoding,
+        infer_types=options.infer_types,
+        keep_order=options.keep_order,
         taxonomy=Catalog(spark, options.taxonomy).taxonomy() if options.taxonomy else GROCERY,
         answers=answers,
         label_column=options.label_column,
@@ -65,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--artifacts-dir", default="artifacts", help="where the run leaves its records")
     add("--category-column", help="what to classify; default: found by name or type")
     add("--schema", help="the input's columns as DDL; without it, CSV is read as text")
+    add("--infer-types", action="store_true", help="type CSV columns where no value changes")
+    add("--encoding", help="that of CSV input; default: by its byte-order mark, else UTF-8")
+    add("--keep-order", action="store_true", help="write the rows in the order of the input")
     add("--config", help="YAML file of settings")
     add("--taxonomy", help="folder with the two taxonomy tables; default: built in")
 

@@ -1,20 +1,141 @@
-"""Loading a delivered table of any supported format into Parquet, ready for any number of runs."""
+"""Loading delivered files into Parquet, ready for any number of runs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from shelfsort.functions.csv import null_if_missing
+from shelfsort.functions.sql import literal, quoted
 from shelfsort.operators.keys import find_category_column
+from shelfsort.session import run_concurrently
+from shelfsort.sources.errors import BadEncoding, RefusedFile
 from shelfsort.sources.files import format_of, read_table, with_missing_as_null, write_table
+from shelfsort.sources.workbooks import Sheets, cell_under
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A file or folder that is to replace a table.
+
+    Attributes:
+        path: Where it lies.
+        encoding: That of CSV, if its sender has declared one.
+        prepare: Turns the rows as read into the rows to store.
+    """
+
+    path: str
+    encoding: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def ingest(spark: SparkSession, path: str, table_path: str) -> tuple[DataFrame, str]:
+@dataclass(frozen=True)
+class Receipt:
+    """What became of a delivery, and for which ``reason`` if it was not ``published``.
+
+    Its ``status`` is then ``bad_encoding`` or ``malformed``, or ``stopped`` if storing it failed.
+    """
+
+    delivery: Delivery
+    status: str
+    reason: str | None = None
+
+
+def ingest(
+    spark: SparkSession, path: str, table_path: str, **options: object
+) -> tuple[DataFrame, str]:
     """Store the table at ``path`` in place of an earlier one, with missing-value tokens as nulls.
 
-    Returns the stored table and the name of its category column.
+    ``options`` go to :func:`read_table`. Returns the stored table and its category column's name.
+    """
+    rows = _read_cleaned(spark, path, **options)
+    column = find_category_column(rows, untyped=format_of(path) == "csv")
+    write_table(rows, table_path, kind="parquet")
+    return spark.read.schema(rows.schema).parquet(table_path), column
+
+
+def publish_deliveries(
+    spark: SparkSession,
+    deliveries: Iterable[Delivery],
+    table_path: str,
+    schema: str | None = None,
+    read_ahead: int = 4,
+) -> Iterator[Receipt]:
+    """Let each sound delivery in turn replace the table; any other leaves the last good one.
+
+    Missing-value tokens become nulls. Up to ``read_ahead`` deliveries are parsed side by side, but
+    each is published only when its receipt is asked for, so the caller can act on every version.
     """
-    rows = read_table(spark, path)
-    cleaned = with_missing_as_null(rows, *rows.columns)
-    column = find_category_column(cleaned, untyped=format_of(path) == "csv")
-    write_table(cleaned, table_path, kind="parquet")
-    return spark.read.schema(cleaned.schema).parquet(table_path), column
+
+    def read(delivery: Delivery) -> DataFrame | Receipt:
+        try:
+            return _read_cleaned(spark, delivery.path, schema=schema, encoding=delivery.encoding)
+        except RefusedFile as refusal:
+            status = "bad_encoding" if isinstance(refusal, BadEncoding) else "malformed"
+            return Receipt(delivery, status, str(refusal))
+
+    def publish(delivery: Delivery, rows: DataFrame) -> Receipt:
+        try:
+            write_table(delivery.prepare(rows), table_path)
+        except (PySparkException, Py4JJavaError, OSError) as failure:
+            return Receipt(delivery, "stopped", str(failure))
+        return Receipt(delivery, "published")
+
+    for group in batched(deliveries, read_ahead):
+        outcomes = run_concurrently(spark, (partial(read, own) for own in group), read_ahead)
+        for delivery, outcome in zip(group, outcomes):
+            yield outcome if isinstance(outcome, Receipt) else publish(delivery, outcome)
+
+
+def ingest_workbooks(
+    workbooks: DataFrame, schema: str, category_column: str, table_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Load the first sheets of many workbooks, whatever their layouts, into one typed table.
+
+    Each value comes from the leftmost column of exactly its name. It is null if there is no such
+    column, or if the cell is empty, an error, a missing-value token or unfit for the column's type.
+    Times are rounded to the second. No file stops the job.
+
+    Args:
+        workbooks: Rows with a distinct ``file`` and its binary ``content``.
+        schema: The columns to take, as DDL.
+        category_column: The column without which a file is of no use.
+        table_path: For each usable ``file``'s records, with their ``record_no`` from 1.
+        quarantine_path: For each other ``file``, with the ``reason``: ``unreadable`` and the
+            ``error``, or ``no_category_column``, or ``no_records``.
+
+    Returns:
+        The table and the quarantine, each published in place of an earlier one.
+    """
+    spark, sheets = workbooks.sparkSession, Sheets.unpack(workbooks.hint("rebalance"))
+    reason = f"""CASE WHEN error IS NOT NULL THEN 'unreadable'
+        WHEN array_position(header, {literal(category_column)}) = 0 THEN 'no_category_column'
+        WHEN n_records = 0 THEN 'no_records' END"""
+    unusable = sheets.files.table.selectExpr("file", f"{reason} AS reason", "error")
+    write_table(unusable.where("reason IS NOT NULL"), quarantine_path)
+
+    records = sheets.files.attach(sheets.records, "header", "n_records", "error")
+    values = map(_typed_cell, StructType.fromDDL(schema))
+    usable = records.where(f"{reason} IS NULL").selectExpr("file", "record_no", *values)
+    write_table(usable, table_path)
+    return read_table(spark, table_path), read_table(spark, quarantine_path)
+
+
+def _read_cleaned(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    rows = read_table(spark, path, **options)
+    return with_missing_as_null(rows, *rows.columns)
+
+
+def _typed_cell(column: StructField) -> str:
+    text = null_if_missing(cell_under(column.name, "header"))
+    value = f"try_cast({text} AS {column.dataType.simpleString()})"
+    if isinstance(column.dataType, TimestampNTZType):
+        value = f"to_timestamp_ntz(substring_index(string({value} + INTERVAL 0.5 SECOND), '.', 1))"
+    return f"{value} AS {quoted(column.name)}"

@@ -82,6 +82,9 @@ def run_classification(
     config: str | Settings | None = None,
     category_column: str | None = None,
     schema: str | None = None,
+    encoding: str | None = None,
+    infer_types: bool = False,
+    keep_order: bool = False,
     taxonomy: Taxonomy = GROCERY,
     dictionary: DataFrame | None = None,
     answers: AnswerSource | None = None,
@@ -91,13 +94,16 @@ def run_classification(
 ) -> RunSummary:
     """Classify the table at ``input_path`` and write it, by default beside the input.
 
-    Arguments are checked before anything is written. Output and artifacts replace those of an
-    earlier run, and the summary comes last, so a run that has one is complete.
+    Arguments and input files are checked before anything is written. Output and artifacts replace
+    those of an earlier run, and the summary comes last, so a run that has one is complete.
 
     Args:
         config: Settings, or the path of a YAML file with some of them.
         category_column: The column to classify; found by its name or type if None.
         schema: The input's columns as DDL, for CSV and Parquet.
+        encoding: That of CSV input, unless it is UTF-8 or has a byte-order mark.
+        infer_types: Type the columns of CSV without a schema, as far as no value changes.
+        keep_order: Write the rows in the order of the input, at the cost of one shuffle.
         dictionary: A keyword table of any size that replaces the rule scorer's keywords.
         answers: Switches the annotator on. A live one's answers are kept in ``artifacts_dir``,
             and later runs there ask only about keys that have none.
@@ -107,7 +113,11 @@ def run_classification(
     settings = config if isinstance(config, Settings) else load_settings(spark, config)
     output_path = output_path or default_output_path(input_path)
     _check_paths(spark, input_path, output_path, artifacts_dir)
-    rows, category_column = _read_input(spark, input_path, schema, category_column, label_column)
+    rows = read_table(
+        spark, input_path, schema, encoding=encoding, infer_types=infer_types, with_order=keep_order
+    )
+    order_by = rows.columns[-1] if keep_order else None
+    rows, category_column = _prepare(rows, input_path, schema, category_column, label_column)
 
     artifacts = Artifacts.begin(spark, artifacts_dir, settings)
     if isinstance(answers, LiveAnswers) and not answers.store:
@@ -126,7 +136,7 @@ def run_classification(
     _, _, model_metrics, eval_metrics, counts = run_concurrently(
         spark,
         [
-            partial(write_table, result.rows, output_path),
+            partial(write_table, result.rows, output_path, order_by=order_by),
             partial(_write_predictions, result, artifacts.predictions_path(suffix)),
             partial(_save_model, result, artifacts),
             partial(_evaluate, result, taxonomy, artifacts),
@@ -171,15 +181,13 @@ def _check_paths(spark: SparkSession, input_path: str, output_path: str, artifac
     check_replaceable(spark, output_path)
 
 
-def _read_input(
-    spark: SparkSession, path: str, schema: str | None, column: str | None, label_column: str | None
+def _prepare(
+    rows: DataFrame, path: str, schema: str | None, column: str | None, label_column: str | None
 ) -> tuple[DataFrame, str]:
     """The rows and their category column. Files typed by hand spell missing values in many ways."""
-    kind = format_of(path)
-    rows = read_table(spark, path, schema)
     if label_column:
         require_column(rows, label_column, "label")
-    if kind == "parquet":
+    if format_of(path) == "parquet":
         return rows, find_category_column(rows, column)
     cleaned = with_missing_as_null(rows, *rows.columns)
     column = find_category_column(cleaned, column, untyped=schema is None)

@@ -1,15 +1,21 @@
-"""Uploaded CSV files of any layout: their cells, their category column and their labels."""
+"""Uploaded CSV files and workbooks of any layout: their cells, category column and labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsort.plans.ingest import ingest_workbooks
 from shelfsort.plans.uploads import classify_uploads
 from shelfsort.session import materialize, new_folder
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.files import written
 from shelfsort.sources.uploads import choose_columns, parse_uploads, rejected_files, upload_cells
 
+RANGE_LIST_SCHEMA = (
+    "sku string, category_name string, units bigint, price double, listed_at timestamp_ntz, "
+    "active boolean"
+)
+
 
 def csv_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every readable upload; the other files go to a quarantine with the reason."""
@@ -37,3 +43,19 @@ def classify_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "uploads")
     uploads.rejected.write.parquet(f"{folder}/quarantine")
     return written(uploads.records, f"{folder}/records").drop("header", "cells")
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of all usable range lists, and a record 0 for each file set aside."""
+    stored = Catalog(spark, data_dir).table("category_workbooks")
+    folder = new_folder(spark, "range-lists")
+    records, unusable = ingest_workbooks(
+        stored.withColumnRenamed("workbook_id", "file"),
+        RANGE_LIST_SCHEMA,
+        category_column="category_name",
+        table_path=f"{folder}/records.parquet",
+        quarantine_path=f"{folder}/quarantine.parquet",
+    )
+    taken = records.selectExpr("file", "record_no", "'ok' AS status", "* EXCEPT (file, record_no)")
+    set_aside = unusable.selectExpr("file", "0L AS record_no", "reason AS status")
+    return taken.unionByName(set_aside, True).withColumnRenamed("file", "workbook_id")

@@ -82,6 +82,15 @@ def materialize_with_totals(frame: DataFrame, *totals: str) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def written_with_totals(
+    frame: DataFrame, folder: str, *totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize_with_totals`, as Parquet, so that readers can skip columns."""
+    observation = Observation()
+    frame.observe(observation, *map(F.expr, totals)).write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder), observation.get
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small; fails rather than fetch more than ``limit``."""
     rows = frame.take(limit + 1)

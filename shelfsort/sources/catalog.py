@@ -29,6 +29,7 @@ SCHEMAS = {
         "file_id bigint, file_name string, category_column string, content string, "
         "uploaded_at timestamp_ntz"
     ),
+    "category_workbooks": "workbook_id bigint, content binary",
     "annotation_requests": "batch_id bigint, category_names array<string>, sent_at timestamp_ntz",
     "annotation_replies": (
         "batch_id bigint, attempt int, response string, received_at timestamp_ntz"

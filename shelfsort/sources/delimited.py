@@ -1,142 +1,160 @@
-"""Reading CSV as other tools export it: any header, mixed line ends, and line breaks in quotes."""
+"""Reading CSV as other tools export it: in parallel, exactly, or not at all.
+
+Spark's own reader gives a file with quoted line breaks to a single task, knows one kind of line end
+per file, and passes over invalid bytes and unclosed quotes. Here the files are read as lines by
+byte ranges, the lines are joined into records, and the records are cut with patterns.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from itertools import starmap
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from shelfsort.functions.sql import aggregate, literal, literals, quoted
-from shelfsort.operators.lookup import measured
-from shelfsort.session import new_folder
-
-# Texts that spreadsheets and CSV exports commonly use for a missing value.
-MISSING_VALUE_TOKENS = (
-    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA",
-    "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-
-# RFC 4180: quotes are doubled, backslashes are plain text and padding belongs to the value.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# A mark that no text holds. With it as the null value, a quoted empty field stays empty text.
-_NULL_MARK = "\uffff\ufffe"
-
-# So many fields beyond the header's are searched for a value.
-_SPARE_FIELDS = 8
-
-_CR = literal("\r")
-
+from pyspark.sql.types import StructType
+
+from shelfsort.functions.csv import IN_QUOTES, ends_in_quotes, fields_of, null_if_missing, unquoted
+from shelfsort.functions.sql import literal, quoted, unpack, unused_name
+from shelfsort.session import new_folder, shared_folder, written_with_totals
+from shelfsort.sources.columns import column_names, lossless_types, narrowest_type
+from shelfsort.sources.encodings import choose_encoding, decoded
+from shelfsort.sources.errors import BadEncoding, MalformedFile
+from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.lines import join_lines, read_lines
+
+# So much of the first file is searched for a byte-order mark and the header's line end.
+_HEAD_BYTES = 1 << 18
+
+_QUOTED_PART = re.compile(rf'(?<![^,\r\n])"{IN_QUOTES}"')
+_SHOWN_CHARS = 200
+
+
+def read_csv(
+    spark: SparkSession,
+    paths: list[str],
+    schema: str | None = None,
+    encoding: str | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Parse and check the files once into the shared folder, and return their records from there.
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Parse the files once into the shared folder, and return their records from there.
+    All files share one header and one encoding. Their lines end in LF and CRLF, in any mixture, or
+    all in CR. Empty lines are skipped and short records are padded with nulls. An empty field is
+    null unless it is quoted. A last, extra column rises with the order of the records.
 
-    All files must have the same header. Short records are padded, but a record that would lose a
-    value fails the job that reads it. Spark itself either fails on both, or drops values silently.
+    Raises:
+        BadEncoding: For bytes that are no text in the encoding.
+        MalformedFile: For an unclosed quote, a missing or differing header, a value beyond the
+            header's columns, or one that the ``schema`` cannot hold.
     """
-    width = len(spark.read.options(**CSV_DIALECT, multiLine=True).csv(path).columns)
-    fields = [f"field_{at}" for at in range(width + _SPARE_FIELDS)]
-    cells, spare = fields[:width], ", ".join(map(null_if_missing, fields[width:]))
-    for line_end in "\n\r":
-        lines = _records(spark, path, fields, line_end)
-        records = lines.selectExpr("*", f"coalesce({spare}) AS surplus")
-        headers = records.where("is_header").select(*cells, "surplus").distinct().take(2)
-        # Where a lone CR ends the lines, the header has run on into the records.
-        if not any(re.search("\r(?!\n)", cell or "") for header in headers for cell in header):
-            break
-    if len(headers) != 1:
-        found = [list(header[:-1]) for header in headers]
-        raise ValueError(f"The CSV files at {path} need one common header, but have {found}.")
-    names = column_names(headers[0][:-1])
-    columns = StructType.fromDDL(schema).fields if schema else map(_text_field, names)
-    kinds = {column.name: column.dataType.simpleString() for column in columns}
-    if [name.lower() for name in kinds] != [name.lower() for name in names]:
-        raise ValueError(f"The header {names} does not match the columns {list(kinds)}.")
-
-    values = [f"try_cast({cell} AS {kind})" for cell, kind in zip(cells, kinds.values())]
-    losses = (
-        f"({value} IS NULL AND {null_if_missing(cell)} IS NOT NULL)"
-        for cell, value in zip([*cells, "surplus"], [*values, "NULL"])
+    with Storage(spark).work_folder(shared_folder(spark), "lines") as work:
+        records = _with_fields(_read_records(spark, paths, encoding, work))
+        cells = f"transform(fields, field -> {unquoted('field')}) AS cells"
+        header = records.where("is_first").selectExpr("file", cells).first()
+        if header is None:
+            raise MalformedFile(paths[0], "There is no header.")
+        names = column_names(header.cells)
+        declared = _declared_types(schema, names, header.file)
+        kinds = declared or dict.fromkeys(names, None if infer_types else "string")
+        return _store_cells(records, header.cells, kinds)
+
+
+def _read_records(
+    spark: SparkSession, paths: list[str], declared: str | None, work: str
+) -> DataFrame:
+    """The decoded text of every record, as :func:`join_lines` returns it."""
+    encoding, line_end = _sniff(spark, paths, declared)
+    separator = line_end.encode(encoding)
+
+    def invalid(file: str, line: int) -> BadEncoding:
+        return BadEncoding(file, f"The bytes are not valid {encoding}; name the encoding.", line)
+
+    def unclosed(file: str, line: int) -> MalformedFile:
+        return MalformedFile(file, "A quote is never closed.", line)
+
+    def records(lines: DataFrame, folder: str) -> DataFrame:
+        texts = lines.withColumn("content", decoded("content", encoding))
+        return join_lines(texts, ends_in_quotes, line_end, folder, invalid, unclosed)
+
+    lines = read_lines(spark, paths, separator)
+    try:
+        return records(lines, f"{work}/lines")
+    except BadEncoding:
+        if len(separator) == 1:
+            raise
+    # In UTF-16 the halves of two neighbouring characters can look like a line end. Such a cut
+    # leaves an odd number of bytes before it, which is undone just like an open quote.
+    pieces = lines.selectExpr("* EXCEPT (content)", "decode(content, 'ISO-8859-1') AS content")
+    is_odd = "array(length({0}) % 2, 1 - length({0}) % 2)".format
+    whole = join_lines(pieces, is_odd, separator.decode(), f"{work}/pieces", invalid, invalid)
+    realigned = whole.selectExpr(
+        "file", "place DIV 1000000 AS start", "place AS id", "encode(content, 'ISO-8859-1') content"
     )
-    record = f"concat_ws(',', {', '.join(cells)}, surplus)"
-    refusal = f"raise_error('This CSV record does not fit the columns: ' || {record})"
-    is_data = f"if(is_header, false, if({' OR '.join(losses)}, {refusal}, true))"
-    return records.where(is_data).selectExpr(
-        *(f"{value} AS {quoted(name)}" for name, value in zip(kinds, values))
+    return records(realigned, f"{work}/realigned")
+
+
+def _sniff(spark: SparkSession, paths: list[str], declared: str | None) -> tuple[str, str]:
+    """The files' encoding and the character that ends their lines, from the head of one of them."""
+    file = spark.read.text(paths).select("_metadata.file_path").first()
+    head = Storage(spark).read_head(unquote(file[0]), _HEAD_BYTES) if file else b""
+    encoding = choose_encoding(head, declared)
+    bare = _QUOTED_PART.sub("", head.decode(encoding, "replace").lstrip("\N{BYTE ORDER MARK}"))
+    first_end = re.search("\r+\n?|\n", bare)
+    return encoding, first_end[0][-1] if first_end else "\n"
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """The records that are not empty, with their ``text`` and its ``fields``."""
+    text = r"if(endswith(content, '\r'), left(content, length(content) - 1), content) AS text"
+    filled = records.where(r"content NOT IN ('', '\r')").selectExpr("* EXCEPT (content)", text)
+    return filled.selectExpr("*", f"{fields_of('text')} AS fields")
+
+
+def _declared_types(schema: str | None, names: list[str], file: str) -> dict[str, str]:
+    columns = StructType.fromDDL(schema).fields if schema else []
+    if columns and [column.name.lower() for column in columns] != list(map(str.lower, names)):
+        raise MalformedFile(file, f"The header {names} does not match the columns {schema}.")
+    return {column.name: column.dataType.simpleString() for column in columns}
+
+
+def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | None]) -> DataFrame:
+    """Store a column per field. The same pass checks each record and finds the open ``kinds``."""
+    cells = {f"cell_{at}": kind for at, kind in enumerate(kinds.values())}
+    fields = [f"get(fields, {at})" for at in range(len(cells))]
+    beyond = f"slice(fields, {len(cells) + 1}, size(fields))"
+    has_surplus = f"""size(array_except({beyond}, array('', '""'))) > 0"""
+    losses = [f"size(fields) > {len(cells)} AND {has_surplus}"] + [
+        f"try_cast({cell} AS {kind}) IS NULL AND {null_if_missing(cell)} IS NOT NULL"
+        for cell, kind in cells.items()
+        if kind not in (None, "string")
+    ]
+    names = ", ".join(f"coalesce({cell}, '')" for cell in cells)
+    flaw = f"""CASE
+        WHEN is_first AND (size(fields) <> {len(cells)} OR array({names}) <> {literal(header)})
+        THEN {literal(f"The files need one common header, such as {header}, but this one is: ")}
+        WHEN NOT is_first AND ({" OR ".join(losses)})
+        THEN 'This record does not fit the columns: ' END || left(text, {_SHOWN_CHARS})"""
+    parsed = records.selectExpr(
+        "*", *(f"if({f} = '', NULL, {unquoted(f)}) AS {cell}" for f, cell in zip(fields, cells))
+    ).selectExpr("*", f"{flaw} AS reason")
+    checked = parsed.selectExpr(
+        *(f"if(is_first, NULL, {cell}) AS {cell}" for cell in cells),
+        "place",
+        "is_first",
+        "if(reason IS NULL, NULL, (file, line, reason)) AS flaw",
     )
-
-
-def null_if_missing(text: str) -> str:
-    """``text``, or null if it is exactly one of the missing-value tokens."""
-    return f"if({text} IN ({literals(MISSING_VALUE_TOKENS)}), NULL, {text})"
-
-
-def column_names(header: Iterable[str | None]) -> list[str]:
-    """Call a blank cell ``Unnamed:`` and its position, and end repeats in ``.1``, ``.2`` and so on.
-
-    Names that differ only in case are repeats, as Spark cannot tell them apart.
-    """
-    names: dict[str, str] = {}
-    for position, cell in enumerate(header):
-        name = stem = cell if cell and cell.strip() else f"Unnamed: {position}"
-        repeats = 0
-        while name.lower() in names:
-            repeats += 1
-            name = f"{stem}.{repeats}"
-        names[name.lower()] = name
-    return list(names.values())
-
-
-def _records(spark: SparkSession, path: str, fields: list[str], line_end: str) -> DataFrame:
-    """The ``fields`` of every record, and whether it ``is_header``.
-
-    Spark knows one kind of line end per file, and rewrites it inside quotes. So it is told that
-    only LF ends a line, and the CR of a CRLF is then cut off the last field. Only if some quoted
-    text ends in a CR of its own is a second parse needed, which trims all but quoted fields.
-    """
-    records = _parse(spark, path, fields, line_end, trim=False)
-    has_return = [f"endswith({field}, {_CR})" for field in fields]
-    lines = spark.read.text(path, lineSep="\n")
-    is_ambiguous = not (
-        records.where(" OR ".join(has_return)).isEmpty()
-        or lines.where(f"""contains(value, {_CR} || '"')""").isEmpty()
-    )
-    if is_ambiguous:
-        trimmed = _parse(spark, path, fields, line_end, trim=True).where(" OR ".join(has_return))
-        own = trimmed.selectExpr("file", "place", f"array({', '.join(has_return)}) AS is_own")
-        records = records.join(own, ["file", "place"], "left")
-
-    def without_line_end(at: int, field: str) -> str:
-        is_line_end = has_return[at] + f" AND is_own[{at}] IS NOT TRUE" * is_ambiguous
-        cut = f"nullif(left({field}, length({field}) - 1), '')"
-        return f"if({is_line_end}, {cut}, {field}) AS {field}"
-
-    filled = records.where("NOT is_blank" + " OR is_own[0]" * is_ambiguous)
-    cleaned = starmap(without_line_end, enumerate(fields))
-    return filled.selectExpr("is_header", *cleaned)
-
-
-def _parse(
-    spark: SparkSession, path: str, fields: list[str], line_end: str, trim: bool
-) -> DataFrame:
-    """Store the ``fields`` of every line, with its ``place`` in its ``file``."""
-    dialect = CSV_DIALECT | {"ignoreTrailingWhiteSpace": trim, "nullValue": _NULL_MARK}
-    reader = spark.read.options(**dialect, multiLine=True, lineSep=line_end)
-    parsed = reader.csv(path, StructType(list(map(_text_field, fields)))).selectExpr(
-        "*",
-        "_metadata.file_path AS file",
-        "monotonically_increasing_id() AS number",
-        f"{fields[0]} <=> {_CR} AND coalesce({', '.join(fields[1:])}) IS NULL AS is_blank",
+    inferred = (f"{lossless_types(cell)} AS {cell}" for cell, kind in cells.items() if not kind)
+    folder = new_folder(records.sparkSession, "csv")
+    stored, totals = written_with_totals(checked, folder, "min(flaw) AS flaw", *inferred)
+    if first := totals["flaw"]:
+        raise MalformedFile(first.file, first.reason, first.line)
+
+    def value(cell: str) -> str:
+        kind = cells[cell] or narrowest_type(totals[cell])
+        is_inferred = not cells[cell] and kind != "string"
+        return f"try_cast({null_if_missing(cell) if is_inferred else cell} AS {kind})"
+
+    return stored.where("NOT is_first").selectExpr(
+        *(f"{value(cell)} AS {quoted(name)}" for cell, name in zip(cells, kinds)),
+        f"place AS {unused_name('_place', kinds)}",
     )
-    parsed.write.parquet(folder := new_folder(spark, "csv"))
-    stored = spark.read.schema(parsed.schema).parquet(folder)
-    firsts = ("min(number) AS start", "min(if(is_blank, NULL, number)) AS header")
-    placed = stored.join(measured(aggregate(stored, ["file"], *firsts)), "file")
-    return placed.selectExpr("*", "number - start AS place", "number = header AS is_header")
-
-
-def _text_field(name: str) -> StructField:
-    return StructField(name, StringType())

@@ -7,13 +7,22 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.functions.sql import quoted
-from shelfsort.sources.delimited import CSV_DIALECT, null_if_missing, read_csv
+from shelfsort.functions.csv import null_if_missing
+from shelfsort.functions.sql import quoted, unused_name
+from shelfsort.operators.ordering import with_places
+from shelfsort.sources.delimited import read_csv
 from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.publishing import PublishedFolder
 from shelfsort.sources.workbooks import read_workbooks, write_workbooks
 
 FORMATS = {".parquet": "parquet", ".csv": "csv", ".xlsx": "workbook", ".xls": "workbook"}
 
+# Spark numbers the parts of a table with five digits, so the names of more would sort wrongly.
+_MAX_ORDERED_PARTS = 100_000
+
+# RFC 4180: quotes are doubled, backslashes are plain text and padding belongs to the value.
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Spark's default would cut times to milliseconds.
 _CSV_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -35,18 +44,34 @@ def default_output_path(input_path: str) -> str:
     return f"{stem}_classified{suffix}"
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a file or a folder of files.
-
-    CSV without a ``schema`` is read as text, which changes no value. Quoted fields may span lines,
-    so Spark parses each CSV file in one task, though only once: deliver large inputs as many files.
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    *,
+    encoding: str | None = None,
+    infer_types: bool = False,
+    with_order: bool = False,
+) -> DataFrame:
+    """Read a file or a folder of files. A damaged CSV file or workbook is refused at once.
+
+    Args:
+        schema: The columns as DDL, for CSV and Parquet. CSV without one is read as text.
+        encoding: That of CSV files. By default a byte-order mark tells it, or else it is UTF-8.
+        infer_types: Give each column of CSV without a schema the narrowest type that holds all its
+            values exactly: boolean, bigint, double or string. So ``007`` stays text.
+        with_order: Add a last column, of an unused name, that rises along each file and from file
+            to file in the order of their names.
     """
-    kind = format_of(path)
+    kind, paths = format_of(path), PublishedFolder(spark, path).locations()
     if kind == "workbook":
-        return read_workbooks(spark, path)
-    if kind == "csv":
-        return read_csv(spark, path, schema)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        rows = read_workbooks(spark, paths)
+    elif kind == "csv":
+        rows = read_csv(spark, paths, schema, encoding, infer_types)
+    else:
+        rows = (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+        return _in_file_order(rows) if with_order else rows
+    return rows if with_order else rows.drop(rows.columns[-1])
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -58,16 +83,28 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
                 raise ValueError(f"Will not replace {path}: it holds {name}, which no run wrote.")
 
 
-def write_table(rows: DataFrame, path: str, kind: str | None = None) -> None:
-    """Write a folder of files, creating its parents and replacing an earlier table."""
+def write_table(
+    rows: DataFrame, path: str, kind: str | None = None, order_by: str | None = None
+) -> None:
+    """Publish a folder of files in place of an earlier table, which no failure can harm.
+
+    With ``order_by``, that column is left out, and the parts in the order of their names hold the
+    rows in its order. That costs one shuffle.
+    """
     kind = kind or format_of(path)
     check_replaceable(rows.sparkSession, path)
-    if kind == "workbook":
-        write_workbooks(rows, path)
-    elif kind == "parquet":
-        rows.write.mode("overwrite").parquet(path)
-    else:
-        rows.write.mode("overwrite").options(**CSV_DIALECT, **_CSV_TIMES).csv(path, header=True)
+    if order_by:
+        rows = _sorted(rows, quoted(order_by)).drop(order_by)
+
+    def write(folder: str) -> None:
+        if kind == "workbook":
+            write_workbooks(rows, folder)
+        elif kind == "parquet":
+            rows.write.parquet(folder)
+        else:
+            rows.write.options(**_CSV_DIALECT, **_CSV_TIMES).csv(folder, header=True)
+
+    PublishedFolder(rows.sparkSession, path).publish(write)
 
 
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -80,3 +117,16 @@ def with_missing_as_null(rows: DataFrame, *columns: str | None) -> DataFrame:
     """Turn missing-value tokens into nulls in those of ``columns`` that hold text."""
     texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
     return rows.withColumns({name: F.expr(null_if_missing(quoted(name))) for name in texts})
+
+
+def _in_file_order(parquet: DataFrame) -> DataFrame:
+    file, place = (unused_name(name, parquet.columns) for name in ("_file", "_place"))
+    metadata = parquet.metadataColumn("_metadata")
+    located = parquet.select("*", metadata.file_path.alias(file), metadata.row_index.alias(place))
+    return with_places(located, file, place)
+
+
+def _sorted(rows: DataFrame, column: str) -> DataFrame:
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_PARTS:
+        return rows.orderBy(column)
+    return rows.repartitionByRange(_MAX_ORDERED_PARTS, column).sortWithinPartitions(column)

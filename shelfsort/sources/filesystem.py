@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, Literal
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,11 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
     def is_folder(self, path: str) -> bool:
         """Whether there is a folder at ``path``."""
         system, location = self._locate(path)
@@ -32,8 +39,22 @@ class Storage:
         system, location = self._locate(folder)
         return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
 
+    @contextmanager
+    def work_folder(
+        self, parent: str, purpose: str, keep_on: Literal["success", "failure"] | None = None
+    ) -> Iterator[str]:
+        """A new folder in ``parent``, which is removed afterwards unless the outcome keeps it."""
+        folder, outcome = f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}", "failure"
+        try:
+            yield folder
+            outcome = "success"
+        finally:
+            if outcome != keep_on:
+                system, location = self._locate(folder)
+                system.delete(location, True)
+
     def rename(self, path: str, target: str) -> None:
-        """Move a file to ``target``, in place of any file there."""
+        """Move a file to ``target``, in place of any file there, or a folder to a free name."""
         system, location = self._locate(path)
         if not system.rename(location, self._path(target)):
             # HDFS refuses an existing target unless it is told to overwrite.
@@ -53,6 +74,16 @@ class Storage:
         finally:
             stream.close()
 
+    def read_head(self, path: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, unpacked if its suffix names a compression."""
+        system, location = self._locate(path)
+        codecs = self._context._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec, stream = codecs(self._conf).getCodec(location), system.open(location)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def read_json(self, path: str) -> Any:
         """The record in a JSON file, or None if there is no such file."""
         try:

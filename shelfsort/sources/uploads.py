@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfsort.functions.csv import IN_QUOTES, null_if_missing, unquoted
 from shelfsort.functions.sql import literal, unpack
 from shelfsort.functions.text import is_decimal
 from shelfsort.operators.keys import USUAL_CATEGORY_COLUMNS
-from shelfsort.sources.delimited import null_if_missing
 
 REJECTED_SCHEMA = "file_id bigint, file_name string, reason string"
 
 # RFC 4180 with LF or CRLF line ends. A quote is special only at the start of a field.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = literal(rf"\G{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)")
 _NEXT_FIELD = literal(rf"\G,({_FIELD})")
-_QUOTED_PART = literal(rf'\A"({_IN_QUOTES})"')
 _EMPTY_LINES = literal(["", "\n", "\r\n"])
 _BYTE_ORDER_MARK = literal("\ufeff")
 
@@ -105,11 +103,8 @@ def rejected_files(files: DataFrame, reason: str) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    unquoted = f"""if(startswith(field, '"'),
-        replace(regexp_extract(field, {_QUOTED_PART}), '""', '"')
-            || regexp_replace(field, {_QUOTED_PART}, ''),
-        field)"""
-    return f"transform(regexp_extract_all(',' || {line}, {_NEXT_FIELD}), field -> {unquoted})"
+    fields = f"regexp_extract_all(',' || {line}, {_NEXT_FIELD})"
+    return f"transform({fields}, field -> {unquoted('field')})"
 
 
 def _cells(line: str) -> str:

@@ -4,57 +4,111 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import zipfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain, islice
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfsort.functions.sql import aggregate, literal, quoted
-from shelfsort.operators.lookup import measured
+from shelfsort.functions.sql import aggregate, literal, quoted, unused_name
+from shelfsort.operators.lookup import Lookup
+from shelfsort.operators.ordering import with_places
 from shelfsort.session import collect_bounded, materialize
+from shelfsort.sources.columns import column_names
+from shelfsort.sources.errors import MalformedFile
 from shelfsort.sources.filesystem import Storage
 from shelfsort.sources.xlsx import Cell, read_first_sheet, write_sheet
 
 ROWS_PER_WORKBOOK = 250_000
 MAX_COLUMNS = 16_384
 
-_RECORD_SCHEMA = "file bigint, cells array<string>, names array<string>, kinds array<array<string>>"
+_UNPACKED = (
+    "record_no bigint, cells array<string>, header array<string>, names array<string>, "
+    "kinds array<array<string>>, error string"
+)
 _RECORDS_PER_BATCH = 10_000
 _SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", dt.datetime: "timestamp_ntz"}
 
+# How a file in the old binary format begins.
+_XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheets of all workbooks at ``path`` as one table, columns matched by their header.
 
-    A column is typed if all its cells in all files agree, and text otherwise. Files in the old
-    binary ``.xls`` format need the optional ``xlrd`` package on the executors.
+@dataclass(frozen=True)
+class Sheets:
+    """The first sheets of many workbooks. Row 1 is the header, and each later row is a record.
+
+    Attributes:
+        records: Each ``file``'s records, empty ones between others included: the ``record_no``
+            from 1, and the text of its ``cells``. A file with an error may have some.
+        files: Per ``file`` its ``n_records``, its ``header`` cells, and its columns' distinct
+            ``names`` and the ``kinds`` of their cells; or the ``error`` that made it unreadable.
+    """
+
+    records: DataFrame
+    files: Lookup
+
+    @classmethod
+    def unpack(cls, workbooks: DataFrame) -> Sheets:
+        """Read the binary ``content`` of each distinct ``file``, once, into the shared folder."""
+        schema = StructType([workbooks.schema["file"], *StructType.fromDDL(_UNPACKED)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = chain.from_iterable(batch.to_pylist() for batch in batches)
+            rows = chain.from_iterable(_unpacked(**file) for file in files)
+            while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+        stored = materialize(workbooks.select("file", "content").mapInArrow(unpack, schema))
+        files = stored.where("cells IS NULL").drop("cells")
+        flaw = "min(if(error IS NULL, NULL, (file, error))) AS flaw"
+        return cls(
+            stored.where("cells IS NOT NULL").select("file", "record_no", "cells"),
+            Lookup.store(
+                files.withColumnRenamed("record_no", "n_records"), ["file"], "n_records", [flaw]
+            ),
+        )
+
+
+def cell_under(name: str, names: str = "names") -> str:
+    """That of a record's ``cells`` which stands under the first ``name`` in the array ``names``."""
+    return f"get(cells, int(array_position({names}, {literal(name)})) - 1)"
+
+
+def read_workbooks(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first sheets of all workbooks at ``paths`` as one table, columns matched by their header.
+
+    A column is typed if all its cells in all files agree, and text otherwise. A last, extra column
+    rises with the order of the records. Files in the old binary ``.xls`` format need the optional
+    ``xlrd`` package on the executors.
     """
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="[!~]*.[xX][lL][sS]*")
-    numbered = files.selectExpr("path", "content", "monotonically_increasing_id() AS file")
-    records = materialize(numbered.mapInArrow(_unpack, _RECORD_SCHEMA))
-    shapes = measured(records.where("cells IS NULL").drop("cells"))
-    cells = shapes.selectExpr("kinds", "posexplode(names) AS (at, name)").selectExpr(
+    files = spark.read.format("binaryFile").load(paths, pathGlobFilter="[!~]*.[xX][lL][sS]*")
+    sheets = Sheets.unpack(files.selectExpr("path AS file", "content"))
+    if flaw := sheets.files.totals["flaw"]:
+        raise MalformedFile(flaw.file, f"Cannot read the workbook: {flaw.error}")
+    cells = sheets.files.table.selectExpr("kinds", "posexplode(names) AS (at, name)").selectExpr(
         "at", "name", "explode_outer(kinds[at]) AS kind"
     )
     layout = aggregate(cells, ["name"], "min(at) AS at", "collect_set(kind) AS kinds")
     columns = sorted(collect_bounded(layout, MAX_COLUMNS, "columns"), key=lambda c: (c.at, c.name))
     if not columns:
-        raise ValueError(f"There is no workbook with a header at {path}.")
-    filled = records.where("cells IS NOT NULL").select("file", "cells")
-    return filled.join(shapes, "file").selectExpr(
-        *(
-            f"CAST(get(cells, int(array_position(names, {literal(column.name)})) - 1)"
-            f" AS {_common_type(set(column.kinds))}) AS {quoted(column.name)}"
-            for column in columns
-        )
+        raise MalformedFile(paths[0], "There is no workbook with a header.")
+
+    names = column_names(column.name for column in columns)
+    values = (f"CAST({cell_under(own.name)} AS {_common_type(set(own.kinds))})" for own in columns)
+    placed = with_places(sheets.files.attach(sheets.records, "names"), "file", "record_no")
+    return placed.selectExpr(
+        *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
+        f"record_no AS {unused_name('_place', names)}",
     )
 
 
 def write_workbooks(rows: DataFrame, path: str) -> None:
-    """Write a folder of ``.xlsx`` files with headers, replacing an earlier table.
+    """Write a new folder of ``.xlsx`` files with headers.
 
     Spark has no binary sink, but its text sink writes any bytes and commits them safely. The line
     feed that it appends is planned for as the archive's comment. Only the suffix is left to fix.
@@ -67,7 +121,7 @@ def write_workbooks(rows: DataFrame, path: str) -> None:
             yield pa.record_batch({"file": [write_sheet([header, *chunk], comment=b"\n")[:-1]]})
 
     files = rows.mapInArrow(pack, "file binary").selectExpr("string(file)")
-    files.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path, compression="none")
+    files.write.option("maxRecordsPerFile", 1).text(path, compression="none")
     storage = Storage(rows.sparkSession)
     parts = {name: size for name, size in storage.sizes_in(path).items() if name.endswith(".txt")}
     for name, size in parts.items():
@@ -77,47 +131,41 @@ def write_workbooks(rows: DataFrame, path: str) -> None:
             storage.write_bytes(target, write_sheet([header]))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = pa.list_(pa.string())
-    schema = pa.schema(dict(file=pa.int64(), cells=texts, names=texts, kinds=pa.list_(texts)))
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        try:
-            records = _records(file["file"], file["content"])
-            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, schema)
-        except Exception as error:
-            raise ValueError(f"Cannot read the workbook {file['path']}: {error}") from error
+def _unpacked(file: object, content: bytes) -> Iterator[dict]:
+    """A row of ``_UNPACKED`` for each record, and a last one, without cells, for the whole file."""
+    number = 0
+    try:
+        rows = _rows_of(content)
+        header = _texts(next(rows, []))
+        kinds: list[set[str]] = [set() for _ in header]
+        for number, row in enumerate(rows, start=1):
+            kinds += [set() for _ in row[len(kinds) :]]
+            for seen, cell in zip(kinds, row):
+                if cell is not None:
+                    seen.add(_sql_type(cell))
+            yield {"file": file, "record_no": number, "cells": _texts(row)}
+        names = column_names(header + [None] * (len(kinds) - len(header)))
+        summary = {"header": header, "names": names, "kinds": list(map(sorted, kinds))}
+    except MemoryError:
+        raise
+    except Exception as error:
+        summary = {"error": f"{type(error).__name__}: {error}"}
+    yield {"file": file, "record_no": number} | summary
 
 
 def _rows_of(content: bytes) -> Iterator[list[Cell]]:
-    if zipfile.is_zipfile(io.BytesIO(content)):
+    if not content.startswith(_XLS_SIGNATURE):
         return read_first_sheet(content)
     sheet = pd.read_excel(io.BytesIO(content), header=None, dtype=object, na_filter=False)
     return ([None if cell == "" else cell for cell in row] for row in sheet.to_numpy().tolist())
 
 
-def _column_names(header: list[Cell]) -> list[str]:
-    """Header texts; an empty or repeated one is told apart by its position."""
-    names: list[str] = []
-    for at, cell in enumerate(header, start=1):
-        name = "column" if cell is None else str(cell)
-        names.append(f"{name}_{at}" if cell is None or name in names else name)
-    return names
-
-
-def _records(file: int, content: bytes) -> Iterator[dict]:
-    """The ``cells`` of each sheet row, and at last the columns' ``names`` and ``kinds``."""
-    rows = (row for row in _rows_of(content) if any(cell is not None for cell in row))
-    header = next(rows, [])
-    kinds: list[set[str]] = [set() for _ in header]
-    for row in rows:
-        kinds += [set() for _ in row[len(kinds) :]]
-        for seen, cell in zip(kinds, row):
-            if cell is not None:
-                seen.add(_sql_type(cell))
-        yield {"file": file, "cells": [None if cell is None else str(cell) for cell in row]}
-    names = _column_names(header + [None] * (len(kinds) - len(header)))
-    yield {"file": file, "names": names, "kinds": list(map(sorted, kinds))}
+def _texts(row: list[Cell]) -> list[str | None]:
+    """A whole number gives just its digits, however the file stores it."""
+    return [
+        None if cell is None else str(cell).removesuffix(".0" * isinstance(cell, float))
+        for cell in row
+    ]
 
 
 def _sql_type(cell: Cell) -> str:

@@ -53,7 +53,10 @@ _FIXED_PARTS = {
 
 
 def read_first_sheet(content: bytes) -> Iterator[list[Cell]]:
-    """The rows of the first sheet. Formulas give their stored result, and errors give None."""
+    """The rows of the first sheet, from row 1 to the last with a value or an error.
+
+    Formulas give their stored result, and errors give None.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.parse(archive.open("xl/workbook.xml"))
         parts = {}
@@ -69,15 +72,18 @@ def read_first_sheet(content: bytes) -> Iterator[list[Cell]]:
         epochs = dict.fromkeys(_date_styles(part("styles")), _EPOCH_1904 if is_1904 else _EPOCH)
         first = book.find("{*}sheets/{*}sheet")
         link = next(value for name, value in first.items() if name.endswith("}id"))
+        number = last_filled = 0
         for _, element in ElementTree.iterparse(archive.open(parts[link])):
             if element.tag.endswith("}row"):
-                row: list[Cell] = []
-                for cell in _children(element, "c"):
+                number, cells, row = int(element.get("r", number + 1)), _children(element, "c"), []
+                for cell in cells:
                     if address := cell.get("r"):
                         row += [None] * (_column_number(address.rstrip(digits)) - 1 - len(row))
                     row.append(_value(cell, texts, epochs))
+                if set(row) - {None, ""} or any(cell.get("t") == "e" for cell in cells):
+                    yield from [[]] * (number - last_filled - 1) + [row]
+                    last_filled = number
                 element.clear()
-                yield row
 
 
 def write_sheet(rows: Iterable[Sequence], comment: bytes = b"") -> bytes:
@@ -107,7 +113,9 @@ def _value(cell: ElementTree.Element, texts: list[str], epochs: dict[str, dt.dat
     if kind != "n":
         return stored
     if epoch := epochs.get(cell.get("s", "0")):
-        return epoch + dt.timedelta(milliseconds=round(float(stored) * 86_400_000))
+        # The 1900 system counts a 29 February 1900, day 60, that never was.
+        days = float(stored) + (epoch == _EPOCH and 1 <= float(stored) < 60)
+        return epoch + dt.timedelta(milliseconds=round(days * 86_400_000))
     return int(stored) if stored.lstrip("-").isdigit() else float(stored)
 
 

@@ -12,7 +12,7 @@ import numpy as np
 
 from shelfsort.functions.labels import LABEL_SPELLINGS
 from shelfsort.settings import DEFAULT_SETTINGS
-from shelfsort.sources.delimited import MISSING_VALUE_TOKENS
+from shelfsort.functions.csv import MISSING_VALUE_TOKENS
 
 Vote = namedtuple("Vote", "label confidence detail")
 NO_VOTE = Vote(None, None, None)

@@ -8,10 +8,10 @@ from codecs import BOM_UTF8
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PySparkException
 
 from shelfsort.operators.keys import find_category_column
 from shelfsort.plans.ingest import ingest
+from shelfsort.sources.errors import MalformedFile
 from shelfsort.sources.files import read_table, write_table
 from shelfsort.sources.uploads import parse_uploads, upload_records
 from shelfsort.sources.xlsx import read_first_sheet, write_sheet
@@ -63,8 +63,8 @@ def test_csv_as_spreadsheet_programs_export_it_is_understood(spark, tmp_path, sc
 @pytest.mark.parametrize("record", ["Mop,1,surplus", "Mop,many"])
 def test_a_csv_record_that_would_lose_a_value_is_refused(spark, tmp_path, record):
     (tmp_path / "t.csv").write_text(f'name,units\nTea,N/A\n"a,\nb"\n\n{record}\n')
-    with pytest.raises(PySparkException, match=f"does not fit the columns:\\s+{record}"):
-        read_table(spark, f"{tmp_path}/t.csv", "name string, units int").count()
+    with pytest.raises(MalformedFile, match=f"does not fit the columns:\\s+{record}"):
+        read_table(spark, f"{tmp_path}/t.csv", "name string, units int")
 
 
 def test_mixed_line_ends_change_no_value(spark, tmp_path):
@@ -110,8 +110,9 @@ def test_an_all_blank_header_is_still_the_header(spark, tmp_path, line_end):
 def test_differing_headers_and_far_surplus_fields_are_refused(spark, tmp_path):
     (tmp_path / "t.csv").mkdir()
     (tmp_path / "t.csv" / "a.csv").write_text("name,units\nMop,1,,,far\n")
-    with pytest.raises(PySparkException, match="does not fit the columns"):
-        read_table(spark, f"{tmp_path}/t.csv").count()
+    with pytest.raises(MalformedFile, match="does not fit the columns"):
+        read_table(spark, f"{tmp_path}/t.csv")
+    (tmp_path / "t.csv" / "a.csv").write_text("name,units\nMop,1,,,\n")
     with pytest.raises(ValueError, match="does not match the columns"):
         read_table(spark, f"{tmp_path}/t.csv", "units int, name string")
     (tmp_path / "t.csv" / "b.csv").write_text("units,name\n")
@@ -141,12 +142,25 @@ def test_workbooks_are_matched_by_header_and_keep_their_types(spark, tmp_path):
     (tmp_path / "in.xlsx").mkdir()
     for name, rows in sheets.items():
         (tmp_path / "in.xlsx" / name).write_bytes(write_sheet(rows))
-    table = read_table(spark, f"{tmp_path}/in.xlsx").select(*header, "column_4")
+    table = read_table(spark, f"{tmp_path}/in.xlsx").select(*header, "Unnamed: 3")
     wanted = [("Tea", 1.0, day, "5", None), ("Mop", 2.0, None, "True", None)]
-    assert_rows(table, [*wanted, ("Kite", 0.5, None, "x", False)])
+    assert_rows(table, [*wanted, (None,) * 5, ("Kite", 0.5, None, "x", False)])
     assert read_table(spark, f"{tmp_path}/in.xlsx/b.xlsx").count() == 1
 
 
+def test_workbook_columns_are_named_like_those_of_csv(spark, tmp_path):
+    (tmp_path / "in.xlsx").mkdir()
+    first = [[None, "note", "Note", "note"], [1, "a", "b", "c"]]
+    (tmp_path / "in.xlsx" / "a.xlsx").write_bytes(write_sheet(first))
+    alone = read_table(spark, f"{tmp_path}/in.xlsx")
+    assert alone.columns == ["Unnamed: 0", "note", "Note.1", "note.2"]
+    (tmp_path / "in.xlsx" / "b.xlsx").write_bytes(write_sheet([[*first[0][:1], "x", "NOTE"], [2]]))
+    assert read_table(spark, f"{tmp_path}/in.xlsx").count() == 2
+    (tmp_path / "in.xlsx" / "cut off.xlsx").write_bytes(write_sheet(first)[:-30])
+    with pytest.raises(MalformedFile, match="cut off.xlsx: Cannot read the workbook"):
+        read_table(spark, f"{tmp_path}/in.xlsx")
+
+
 def test_a_sheet_as_spreadsheet_programs_write_it_is_understood():
     # A made-up workbook with shared and rich text, gaps, a formula, an error and a custom date.
     parts = {

@@ -231,8 +231,8 @@ def test_a_folder_of_files_is_parsed_once_and_classified(spark, tmp_path, monkey
         text = "\r\n".join(map(",".join, rows)).encode()
         (folder / f"{name}.{suffix}").write_bytes(text if suffix == "csv" else write_sheet(rows))
 
-    def read_and_spoil(*arguments):
-        table = read_table(*arguments)
+    def read_and_spoil(*arguments, **options):
+        table = read_table(*arguments, **options)
         for file in folder.iterdir():
             file.write_text("spoilt")
         return table
