@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import time
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfsort.functions.labels import OTHER
 from shelfsort.functions.numbers import month_start
@@ -23,11 +30,12 @@ from shelfsort.operators.replies import (
     read_replies,
     reply_status,
 )
-from shelfsort.session import materialize_with_totals, new_folder
+from shelfsort.session import materialize, materialize_with_totals, new_folder
 from shelfsort.settings import DEFAULT_SETTINGS, Settings
 from shelfsort.sources.batch_table import BatchTable
 from shelfsort.sources.catalog import SCHEMAS
 from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.journal import Journal, close_journal, read_journal
 from shelfsort.taxonomy import Taxonomy
 
 Annotator = Callable[[Request], str | None]
@@ -36,7 +44,8 @@ _REQUEST_SCHEMA = (
     "batch_id bigint, category_names array<string>, prompt string, notes string, step bigint"
 )
 _CALL_SCHEMA = (
-    "batch_id bigint, system_message string, prompt string, response string, error string"
+    "batch_id bigint, step bigint, attempt int, category_names array<string>, "
+    "system_message string, prompt string, response string, error string, received_at timestamp_ntz"
 )
 _STORE_SCHEMA = (
     "category_key string, batch_id bigint, item_index int, received_at timestamp_ntz, "
@@ -97,16 +106,21 @@ class LoggedAnswers:
 class LiveAnswers:
     """Answers from calling ``annotator`` on the executors.
 
+    Each caller writes every reply to a journal before it makes its next call. So if a task, an
+    executor or the whole program dies, only the calls that were under way are paid for again. Leave
+    Spark's speculative execution off, or two copies of a slow task may both make a call.
+
     Attributes:
         annotator: Turns a request into the reply's text. It must be picklable.
         concurrency: How many calls may be under way at once, in the whole cluster.
         requests_per_minute: A limit for the whole cluster, shared evenly between the callers.
         pause_seconds: The wait before a retry is this times the attempts so far.
-        batches_per_step: Replies are logged after so many batches; a stop loses one step at most.
+        batches_per_step: Replies move from the journal into tables after so many batches.
         strict: Whether a batch without a usable reply fails the run.
         max_attempts: How often a batch is sent while its replies are unreadable.
         stop_on_error: Whether a call that errs stops the run, or only ends its own batch.
         store: A folder that keeps answers across runs. Keys that have one there are not sent.
+        journal: Whether to keep the journal. Calls that are free need none.
         wait: What makes the pause before a retry.
     """
 
@@ -119,6 +133,7 @@ class LiveAnswers:
     max_attempts: int = MAX_ATTEMPTS
     stop_on_error: bool = True
     store: str | None = None
+    journal: bool = True
     wait: Callable[[float], object] = time.sleep
 
     def __post_init__(self) -> None:
@@ -129,9 +144,11 @@ class LiveAnswers:
         self, candidates: DataFrame, taxonomy: Taxonomy, settings: Settings, folder: str
     ) -> DataFrame:
         """Ask about all ``candidates`` without a stored answer, and return the usable answers."""
-        if not (known := self._known(candidates.sparkSession, taxonomy)):
+        ledger = self._ledger(candidates.sparkSession, taxonomy, folder)
+        if not (known := ledger.known):
             logs = self.ask(candidates, taxonomy, folder, settings)
             return logs.answers(candidates, taxonomy, settings, folder)
+        ledger.recover()
         unanswered = candidates.join(known.read(), KEY, "left_anti")
         self.ask(unanswered, taxonomy, folder, settings).validate(folder)
         return known.read()
@@ -153,8 +170,9 @@ class LiveAnswers:
         ``batches`` have a ``batch_id``, ``category_names``, a ``prompt`` and perhaps ``notes``. A
         folder that holds requests is resumed: those stand, and what was answered is not sent again.
         """
-        requests = BatchTable(batches.sparkSession, f"{folder}/requests", _REQUEST_SCHEMA)
-        calls = _calls(batches.sparkSession, folder)
+        requests = sent_requests(batches.sparkSession, folder)
+        ledger = self._ledger(batches.sparkSession, taxonomy, folder)
+        ledger.recover()
         if not requests.has(0):
             notes = "notes" if "notes" in batches.columns else "string(NULL) AS notes"
             listed, totals = materialize_with_totals(
@@ -167,8 +185,8 @@ class LiveAnswers:
         if last_step >= 0 and self.annotator is None:
             raise ValueError("There are keys to annotate, but no annotator was given.")
         for step in range(last_step + 1):
-            self._ask_until_readable(requests.read(f"step = {step}"), step, calls, taxonomy)
-        received = calls.read("error IS NULL")
+            self._ask_until_readable(requests.read(f"step = {step}"), step, ledger)
+        received = ledger.calls.read("error IS NULL")
         replies = received.select("batch_id", "attempt", "response", "received_at")
         sent = requests.read().select("batch_id", "category_names")
         return LoggedAnswers(sent, replies, self.strict, self.max_attempts)
@@ -183,17 +201,18 @@ class LiveAnswers:
             "batch_id", "attempt", outcome, f"{pause} AS pause_seconds", "system_message", "prompt"
         )
 
-    def _known(self, spark: SparkSession, taxonomy: Taxonomy) -> BatchTable | None:
-        """Answers hold only for the labels and definitions that the annotator was shown."""
-        shown = repr((taxonomy.labels, list(taxonomy.definitions.items())))
-        version = hashlib.sha256(shown.encode()).hexdigest()[:16]
+    def known_answers(self, spark: SparkSession, taxonomy: Taxonomy) -> BatchTable | None:
+        """The table in ``store``. It holds only for the labels and definitions that were shown."""
+        version = _digest(repr((taxonomy.labels, list(taxonomy.definitions.items()))))
         return answer_store(spark, f"{self.store}/{version}") if self.store else None
 
-    def _ask_until_readable(
-        self, batches: DataFrame, step: int, calls: BatchTable, taxonomy: Taxonomy
-    ) -> None:
+    def _ledger(self, spark: SparkSession, taxonomy: Taxonomy, folder: str) -> _Ledger:
+        known = self.known_answers(spark, taxonomy)
+        return _Ledger(_calls(spark, folder), known, (*taxonomy.labels, OTHER))
+
+    def _ask_until_readable(self, batches: DataFrame, step: int, ledger: _Ledger) -> None:
         for attempt in range(1, self.max_attempts + 1):
-            replies = calls.read_within([(step, step)], "error IS NULL")
+            replies = ledger.calls.read_within([(step, step)], "error IS NULL")
             if attempt > 1:
                 previous = read_replies(replies.where(f"attempt = {attempt - 1}"))
                 batches = batches.join(previous.where("NOT readable"), "batch_id", "left_semi")
@@ -203,54 +222,110 @@ class LiveAnswers:
             )
             if not totals["all"]:
                 return
+            batches = unsettled.drop("is_made")
             if totals["made"] < totals["all"]:
                 self.wait(self.pause_seconds * (attempt - 1))
-                self._call(unsettled.where("is_made IS NULL"), step, attempt, calls, taxonomy)
-            batches = unsettled.drop("is_made")
+                due = unsettled.where("is_made IS NULL")
+                self._call(due.selectExpr(*batches.columns, f"{attempt} AS attempt"), ledger)
 
-    def _call(
-        self, batches: DataFrame, step: int, attempt: int, calls: BatchTable, taxonomy: Taxonomy
-    ) -> None:
+    def _call(self, due: DataFrame, ledger: _Ledger) -> None:
         """Make one call per batch. Whatever was received is kept before any error is raised.
 
-        Errors come back as data, since Spark would answer an exception by repeating the calls.
+        Errors come back as data, since Spark would answer an exception by running the task again.
         """
-        due = batches.selectExpr("* EXCEPT (step, is_made)", f"{attempt} AS attempt")
-        callers = due.repartition(self.concurrency, "batch_id")
-        made = callers.mapInArrow(self._call_each, _CALL_SCHEMA)
-        stamp = "convert_timezone('UTC', localtimestamp()) AS received_at"
-        outcomes, totals = materialize_with_totals(
-            made.selectExpr("*", f"{step}L AS step", f"{attempt} AS attempt", stamp),
-            "max(error) AS error",
-        )
-        if known := self._known(batches.sparkSession, taxonomy):
-            named = read_replies(outcomes).join(due.drop("attempt", "prompt"), "batch_id")
-            known.write(parse_answers(named, "received_at", labels=(*taxonomy.labels, OTHER)))
-        calls.write(outcomes)
+        schema = to_arrow_schema(StructType.fromDDL(_CALL_SCHEMA))
+        with ledger.new_journal() as journal:
+            call_each = partial(self._call_each, journal if self.journal else None, schema)
+            made = due.repartition(self.concurrency, "batch_id").mapInArrow(call_each, _CALL_SCHEMA)
+            outcomes, totals = materialize_with_totals(made, "max(error) AS error")
+            ledger.enter(outcomes, journal)
         if totals["error"] and self.stop_on_error:
             raise AnnotationError(f"Calling the annotator failed: {totals['error']}")
 
-    def _call_each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = dict.fromkeys(["system_message", "prompt", "response", "error"], pa.string())
-        schema = pa.schema({"batch_id": pa.int64()} | texts)
-        limit = self.requests_per_minute
-        interval = 60 * self.concurrency / limit if limit else 0
-        for batch in batches:
-            for fields in batch.to_pylist():
-                request, next_turn = Request(**fields), time.monotonic() + interval
-                try:
-                    outcome = {"response": self.annotator(request)}
-                except Exception as error:
-                    outcome = {"error": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([vars(request) | outcome], schema)
-                if "error" in outcome and self.stop_on_error:
-                    return
-                time.sleep(max(0.0, next_turn - time.monotonic()))
+    def _call_each(
+        self, folder: str | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """One caller's work. What an earlier run of its task received comes from the journal."""
+        journal, limit = folder and Journal(folder), self.requests_per_minute
+        interval, next_turn = 60 * self.concurrency / limit if limit else 0, 0.0
+        for fields in chain.from_iterable(batch.to_pylist() for batch in batches):
+            step, request = fields.pop("step"), Request(**fields)
+            if not (call := journal and journal.read(request.batch_id)):
+                if journal and journal.is_closed:
+                    raise AnnotationError("This run has been given up, or another has taken over.")
+                next_turn = time.monotonic() + interval
+                call = vars(request) | self._outcome(request) | {"step": step}
+                if journal and "error" not in call:
+                    journal.write(request.batch_id, call)
+            received = {"received_at": datetime.fromisoformat(call["received_at"])}
+            yield pa.RecordBatch.from_pylist([call | received], schema)
+            if "error" in call and self.stop_on_error:
+                return
+            time.sleep(max(0.0, next_turn - time.monotonic()))
+
+    def _outcome(self, request: Request) -> dict[str, str | None]:
+        try:
+            outcome = {"response": self.annotator(request)}
+        except Exception as error:
+            outcome = {"error": f"{type(error).__name__}: {error}"}
+        return outcome | {"received_at": datetime.now(UTC).replace(tzinfo=None).isoformat()}
+
+
+class _Ledger:
+    """Where replies end up: the run's log of ``calls`` and any store of ``known`` answers.
+
+    Journals lie with the store if there is one, where a later run finds them whatever its folder.
+    Each table tags a batch with the journal that it came from, so none is entered twice.
+    """
+
+    def __init__(self, calls: BatchTable, known: BatchTable | None, labels: tuple[str, ...]):
+        self.calls, self.known, self._labels = calls, known, labels
+        self._storage = Storage(calls.spark)
+        self._journals = self._storage.qualify(f"{(known or calls).folder}/journals")
+        self._run = _digest(self._storage.qualify(calls.folder))
+
+    @contextmanager
+    def new_journal(self) -> Iterator[str]:
+        """The folder of a journal, which goes on success. On failure it is closed, and stays."""
+        with self._storage.work_folder(self._journals, self._run, keep_on="failure") as journal:
+            try:
+                yield journal
+            except BaseException:
+                close_journal(self.calls.spark, journal)
+                raise
+
+    def enter(self, outcomes: DataFrame, journal: str) -> None:
+        """Add the ``outcomes`` of a journal's calls to the tables that lack them."""
+        for table in self._lacking(name := posixpath.basename(journal)):
+            table.write(outcomes if table is self.calls else self._answers(outcomes), tags=[name])
+
+    def recover(self) -> None:
+        """Enter whatever runs that died have left in their journals."""
+        if self._storage.is_folder(self._journals):
+            for name in filter(self._lacking, self._storage.sizes_in(self._journals)):
+                close_journal(self.calls.spark, journal := f"{self._journals}/{name}")
+                entries = read_journal(self.calls.spark, journal, _CALL_SCHEMA)
+                self.enter(materialize(entries.hint("rebalance")), journal)
+
+    def _answers(self, outcomes: DataFrame) -> DataFrame:
+        return parse_answers(read_replies(outcomes), "received_at", labels=self._labels)
+
+    def _lacking(self, name: str) -> list[BatchTable]:
+        tables = [self.known, self.calls if name.startswith(self._run) else None]
+        return [table for table in tables if table and name not in table.tags()]
 
 
 def _calls(spark: SparkSession, folder: str) -> BatchTable:
-    schema = f"{_CALL_SCHEMA}, step bigint, attempt int, received_at timestamp_ntz"
-    return BatchTable(spark, f"{folder}/calls", schema, indexed_by="step")
+    return BatchTable(spark, f"{folder}/calls", _CALL_SCHEMA, indexed_by="step")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def sent_requests(spark: SparkSession, folder: str) -> BatchTable:
+    """The batches of the run in ``folder``, with their names and prompts."""
+    return BatchTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
 
 
 def reply_quarantine(spark: SparkSession, folder: str) -> BatchTable:

@@ -34,6 +34,7 @@ def replay(
         batches_per_step=10_000_000,
         max_attempts=max_attempts,
         stop_on_error=False,
+        journal=False,
         wait=lambda seconds: None,
     )
     source.send(with_prompt(batches, taxonomy), taxonomy, folder)

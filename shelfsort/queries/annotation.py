@@ -22,10 +22,18 @@ from shelfsort.operators.replies import (
     parse_answers,
     reply_status,
 )
-from shelfsort.plans.annotate import LiveAnswers, LoggedAnswers, answer_store, load_by_month
+from shelfsort.plans.annotate import (
+    LiveAnswers,
+    LoggedAnswers,
+    answer_store,
+    load_by_month,
+    sent_requests,
+)
 from shelfsort.plans.replay import replay
 from shelfsort.queries.rules import rule_votes
-from shelfsort.session import new_folder, run_concurrently
+from shelfsort.session import materialize, new_folder, run_concurrently
+from shelfsort.settings import DEFAULT_SETTINGS
+from shelfsort.sources.batch_table import BatchTable
 from shelfsort.sources.catalog import Catalog
 from shelfsort.sources.files import written
 
@@ -51,6 +59,29 @@ def annotate_candidates(spark: SparkSession, data_dir: str, source: LiveAnswers)
     )
 
 
+def load_logged_answers(spark: SparkSession, data_dir: str, store: BatchTable) -> None:
+    """Upsert all answers in the logs into ``store``, month by month."""
+    batches = reply_status(*_logs(spark, data_dir))
+    load_by_month(store, parse_answers(batches, "received_at", "sent_at"))
+
+
+def work_off_backlog(
+    spark: SparkSession, data_dir: str, source: LiveAnswers, folder: str
+) -> DataFrame:
+    """Send the weak keys that have no answer in the source's store, and return all with theirs.
+
+    After any crash, call it again. With the same ``folder`` the batches keep their numbers, and
+    ``batch_no`` is null for just the keys that were answered beforehand.
+    """
+    candidates = materialize(candidate_keys(spark, data_dir))
+    taxonomy = Catalog(spark, data_dir).taxonomy()
+    answers = source.answers(candidates, taxonomy, DEFAULT_SETTINGS, folder)
+    sent = sent_requests(spark, folder).read()
+    batches = sent.selectExpr(f"explode(category_names) AS {KEY}", "batch_id AS batch_no")
+    answered = candidates.join(batches, KEY, "left").join(answers, KEY, "left")
+    return answered.select(KEY, "batch_no", *ANSWER_COLUMNS)
+
+
 def annotation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weak keys in order, numbered into batches for the annotator."""
     return number_batches(candidate_keys(spark, data_dir))
@@ -79,8 +110,7 @@ def annotation_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotation_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each key's newest answer after loading the logs month by month."""
     store = answer_store(spark, new_folder(spark, "answer-store"))
-    batches = reply_status(*_logs(spark, data_dir))
-    load_by_month(store, parse_answers(batches, "received_at", "sent_at"))
+    load_logged_answers(spark, data_dir, store)
     return store.read().drop("item_index")
 
 

@@ -18,9 +18,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    # Started elsewhere, the workers cannot import the package, just as on a cluster. There, too, a
+    # failed task gets another try.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[*]", conf)
+        session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,11 +1,14 @@
 """Prompts, calls to an annotator, retries, limits and quarantine. All replies are made up."""
 
 import json
+import os
 import time
 from email.message import Message
 from urllib.error import HTTPError
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from shelfsort import (
     GROCERY,
@@ -187,3 +190,58 @@ def test_the_hosted_annotator_needs_a_key(monkeypatch):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="needs an API key"):
         HostedAnnotator("small", "https://annotator.invalid/chat")(REQUEST)
+
+
+def dying_annotator(log, fatal_call):
+    """Logs each name that it is asked about, and kills its process on the call of that number."""
+
+    def annotator(request):
+        with open(log, "a") as file:
+            file.write(f"{request.category_names[0]}\n")
+        if len(log.read_text().split()) == fatal_call:
+            os._exit(1)
+        return '{"items": [{"index": 1, "label": "food"}]}'
+
+    return annotator
+
+
+@pytest.mark.parametrize("store", [None, "store"])
+def test_a_caller_that_dies_repeats_only_the_call_under_way(spark, tmp_path, store):
+    annotator = dying_annotator(log := tmp_path / "log", fatal_call=5)
+    source = LiveAnswers(annotator, concurrency=1, store=store and f"{tmp_path}/{store}")
+    answers = source.answers(key_frame(spark, "abcdefgh"), GROCERY, ONE_BY_ONE, f"{tmp_path}/run")
+    assert_rows(answers.select("category_key"), "abcdefgh")
+    asked = log.read_text().split()
+    assert len(asked) == 9 and asked[4] == asked[5]
+    assert not list(tmp_path.rglob("journals/*"))
+
+
+@pytest.mark.parametrize("store, folder", [(None, "run"), ("store", "run"), ("store", "other")])
+def test_a_job_that_dies_is_restarted_from_its_journal(spark, tmp_path, store, folder):
+    def answers(annotator, folder):
+        source = LiveAnswers(annotator, concurrency=1, store=store and f"{tmp_path}/{store} 1%")
+        keys = key_frame(spark, "abcde")
+        return source.answers(keys, GROCERY, ONE_BY_ONE, f"{tmp_path}/{folder}")
+
+    sound = dying_annotator(log := tmp_path / "log", fatal_call=None)
+    log.write_text("")
+    with pytest.raises(Py4JJavaError, match="crashed"):
+        answers(lambda call: sound(call) if len(log.read_text()) < 6 else os._exit(1), "run")
+    assert len(log.read_text().split()) == 3
+    for _ in range(2):
+        assert_rows(answers(sound, folder).select("category_key"), "abcde")
+        assert sorted(log.read_text().split()) == list("abcde")
+
+
+def test_callers_stop_when_their_journal_is_closed(spark, tmp_path):
+    sound = dying_annotator(log := tmp_path / "log", fatal_call=None)
+
+    def overtaken(request):
+        for journal in tmp_path.rglob("journals/*"):
+            (journal / "_closed").touch()
+        return sound(request)
+
+    with pytest.raises(PySparkException, match="taken over"):
+        source = LiveAnswers(overtaken, concurrency=1)
+        source.ask(key_frame(spark, "abc"), GROCERY, f"{tmp_path}/run", ONE_BY_ONE)
+    assert len(log.read_text().split()) == 1
