@@ -48,6 +48,7 @@ MODEL_COLUMNS = ("ml_label", "ml_confidence")
 METRIC_COLUMNS = ("val_accuracy", "val_f1_macro", "train_samples", "val_samples", "fit_samples")
 
 _SLOT_LANES = 64
+_SLOTS = "coalesce(max(slot), 0) + 1L AS slots"
 _MAX_SHARE_IN_ONE_TASK = 0.25
 _UNTRAINED = "gram string, idf double, loadings array<double>, labels array<string>"
 
@@ -206,11 +207,11 @@ class TrainingSet:
         """Each model that is fitted by distributed passes, and its number of coefficients."""
         if isinstance(self.census, SingleRow):
             only = self.census.values
-            size = only["n_labels"] * self.vocabulary.totals["rows"]
+            size = only["n_labels"] * self.vocabulary.totals["slots"]
             return [(only["_model"], size)] if only["train_mode"] in TRAINING_MODES else []
-        grams = aggregate(self.vocabulary.table, ["_model"], "count(*) AS grams")
-        large = self.census.table.where(self.is_large).join(grams, "_model", "left")
-        sizes = large.selectExpr("_model", "n_labels * coalesce(grams, 0)")
+        slots = aggregate(self.vocabulary.table, ["_model"], _SLOTS)
+        large = self.census.table.where(self.is_large).join(slots, "_model", "left")
+        sizes = large.selectExpr("_model", "n_labels * coalesce(slots, 1)")
         return materialize(sizes).toLocalIterator()
 
     def metrics(self, predictions: DataFrame) -> DataFrame:
@@ -258,7 +259,7 @@ def _fit_vocabulary(learners: Corpus, census: Lookup | SingleRow, by: Sequence[s
         f"{smoothed_idf('fit_samples')} AS idf",
         f"int(({rank} - 1L) * {_SLOT_LANES} + {lane} + 1) AS slot",
     )
-    return Lookup.store(vocabulary, [*by, "gram"], uses="df")
+    return Lookup.store(vocabulary, [*by, "gram"], uses="df", totals=[_SLOTS])
 
 
 def _learners(corpus: Corpus, census: Lookup | SingleRow, label: str, is_large: str) -> Corpus:

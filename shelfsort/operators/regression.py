@@ -1,26 +1,36 @@
 """Fitting logistic regressions on Spark: any number of models, each of any size.
 
-Each task packs its examples into one sparse block per model. Large models are solved a batch at a
-time: every pass over the batch's blocks sums the gradients of all its fits in a tree. Only the
-models of small groups, which would spend their time on starting those passes, are solved side by
-side in one job, a task for each.
+Each task packs its examples into one sparse block per model. The same search then runs in one of
+three places, by the model's measured size:
+
+* The models of small groups are solved side by side in one job, a task for each.
+* Larger ones are solved in batches whose coefficients fit one broadcast. Every pass over a batch's
+  blocks sums the sparse gradients of all its fits in a tree.
+* A model beyond that is partitioned by slot, in :mod:`shelfsort.operators.slabs`.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from shelfsort.functions.sql import literals
-from shelfsort.operators.softmax import Block, Fit, LossAndGradient, Point, add_summaries, minimize
+from shelfsort.operators.descent import Move, Report, Slab, minimize
+from shelfsort.operators.slabs import Examples, Fit, solve_in_slabs
+from shelfsort.operators.softmax import Block, Sparse
 from shelfsort.operators.tfidf import UnitVectors
 from shelfsort.session import new_folder
-from shelfsort.tuning import BATCH_COEFFICIENTS
+from shelfsort.tuning import BATCH_COEFFICIENTS, BROADCAST_BYTES, SLAB_COEFFICIENTS
+
+# Each fit's ``theta`` and class weights, and its loss and gradient there.
+Points = dict[Fit, tuple[np.ndarray, np.ndarray]]
+Losses = dict[Fit, tuple[float, Sparse]]
 
 # The ``part`` of the blocks of all small models. That of a large model is its number.
 SMALL_MODELS = -1
@@ -54,10 +64,9 @@ def fit_small_models(blocks: DataFrame, c_values: Sequence[float], models: int)
     """
 
     def solve(own: pa.Table) -> pa.Table:
-        model = own["_model"][0].as_py()
-        block = Block.merge(map(Block.from_bytes, own["block"].to_pylist()))
-        fits = dict.fromkeys(((model, c) for c in c_values), block.summary())
-        return _to_table(minimize(lambda points: _losses(points, model, block), fits))
+        examples = _merged_blocks(zip(own["_model"].to_pylist(), own["block"].to_pylist()))
+        fits = [(model, c) for model in examples for c in c_values]
+        return _solve_whole(fits, _summaries(examples), partial(_losses, examples))
 
     # Solving costs far more than its bytes suggest, so Spark must not merge these tasks.
     tasks = max(1, min(models, 4 * blocks.sparkSession.sparkContext.defaultParallelism))
@@ -74,80 +83,124 @@ def fit_large_models(
     the number of models.
     """
     spark = blocks.sparkSession
+    limit = min(BATCH_COEFFICIENTS.get(spark), BROADCAST_BYTES.get(spark) // np.float64().nbytes)
     folder, earlier, latest = new_folder(spark, "coefficients"), [], []
-    for fits in _batches(sizes, c_values, BATCH_COEFFICIENTS.get(spark)):
+    for fits, size in _batches(sizes, c_values, limit):
         if latest:
             latest.pop().write.parquet(folder, mode="append")
             earlier = [spark.read.schema(_COEFFICIENT_SCHEMA).parquet(folder)]
-        latest = [spark.createDataFrame(_to_table(_solve_in_passes(blocks, fits)))]
+        if size <= limit:
+            latest = [spark.createDataFrame(_solve_in_passes(blocks, fits))]
+        else:
+            latest = [_solve_partitioned(blocks, fits, -(-size // SLAB_COEFFICIENTS.get(spark)))]
     return earlier + latest
 
 
 def _batches(
     sizes: Iterable[tuple[int, int]], c_values: Sequence[float], limit: int
-) -> Iterator[list[Fit]]:
+) -> Iterator[tuple[list[Fit], int]]:
+    """Fits that share their passes, and their coefficients. Only one model may exceed ``limit``."""
     fits, held = [], 0
     for model, size in sizes:
+        if size > limit:
+            yield [(model, c) for c in c_values], size * len(c_values)
+            continue
         for c in c_values:
-            if fits and held + size > limit:
-                yield fits
+            if held + size > limit:
+                yield fits, held
                 fits, held = [], 0
             fits.append((model, c))
             held += size
     if fits:
-        yield fits
+        yield fits, held
 
 
-def _solve_in_passes(blocks: DataFrame, fits: list[Fit]) -> dict[Fit, np.ndarray]:
+def _solve_in_passes(blocks: DataFrame, fits: list[Fit]) -> pa.Table:
     """The models' blocks stay cached on the executors, and are rebuilt if one is lost."""
-    context = blocks.sparkSession.sparkContext
-    rows = blocks.where(f"part IN ({literals({model for model, _ in fits})})").rdd
-    own = rows.map(lambda row: (row["_model"], Block.from_bytes(row.block)))
-    own = own.coalesce(context.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = _examples(blocks, fits).persist(StorageLevel.MEMORY_AND_DISK)
     # With about eight gradients meeting at every node, no process ever holds many of them.
-    depth = max(1, int(np.ceil(np.log2(own.getNumPartitions()) / 3)))
+    depth = max(1, int(np.ceil(np.log2(examples.getNumPartitions()) / 3)))
 
-    def losses(points: dict[Fit, Point]) -> dict[Fit, LossAndGradient]:
-        shared = context.broadcast(points)
+    def losses(points: Points) -> Losses:
+        shared = examples.context.broadcast(points)
         try:
-            parts = own.mapPartitions(partial(_partition_losses, shared))
-            return parts.treeReduce(partial(_merged, _add), depth)
+            return examples.map(lambda own: _losses(own, shared.value)).treeReduce(_added, depth)
         finally:
             shared.destroy()
 
     try:
-        by_block = own.map(lambda pair: {pair[0]: pair[1].summary()})
-        summaries = by_block.treeReduce(partial(_merged, add_summaries), depth)
-        return minimize(losses, {fit: summaries[fit[0]] for fit in fits})
+        return _solve_whole(fits, examples.map(_summaries).treeReduce(_added, depth), losses)
     finally:
-        own.unpersist()
+        examples.unpersist()
+
+
+def _solve_partitioned(blocks: DataFrame, fits: list[Fit], n_slabs: int) -> DataFrame:
+    def rows(solved: tuple[Fit, np.ndarray, np.ndarray]) -> Iterator[tuple]:
+        (model, c), slots, theta = solved
+        return ((model, float(c), *own) for own in zip(slots.tolist(), theta.T.tolist()))
+
+    solved = solve_in_slabs(_examples(blocks, fits), fits, n_slabs).flatMap(rows)
+    return blocks.sparkSession.createDataFrame(solved, _COEFFICIENT_SCHEMA, verifySchema=False)
+
+
+def _solve_whole(fits: list[Fit], summaries: dict, losses: Callable[[Points], Losses]) -> pa.Table:
+    """Search with one slab per fit, held in this process."""
+    totals = {model: own.dense(own.slots[-1] + 1) for model, (_, own) in summaries.items()}
+    slabs = {(model, c): Slab.start(totals[model], c) for model, c in fits}
+
+    def attempt(moves: dict[Fit, Move]) -> dict[Fit, Report]:
+        trials, reports = {fit: slabs[fit].moved(move) for fit, move in moves.items()}, {}
+        points = {fit: (trial.theta(), trial.class_weights) for fit, trial in trials.items()}
+        for fit, loss in losses(points).items():
+            slabs[fit], reports[fit] = trials[fit].measured(*loss)
+        return reports
+
+    last_moves = minimize(fits, attempt)
+    return pa.concat_tables(_to_table(fit, slabs[fit].moved(last_moves[fit])) for fit in fits)
+
 
+def _examples(blocks: DataFrame, fits: list[Fit]) -> RDD:
+    """A partition for each core at most, with one value of ``Examples``."""
+    own = blocks.where(f"part IN ({literals({model for model, _ in fits})})")
+    rows = own.select("_model", "block").rdd
+    partitions = rows.coalesce(rows.context.defaultParallelism)
+    return partitions.mapPartitions(lambda packed: [_merged_blocks(packed)])
 
-def _losses(points: dict[Fit, Point], model: int, block: Block) -> dict[Fit, LossAndGradient]:
-    return {fit: block.loss(*point) for fit, point in points.items() if fit[0] == model}
 
+def _merged_blocks(packed: Iterable[tuple[int, bytes]]) -> Examples:
+    by_model = defaultdict(list)
+    for model, content in packed:
+        by_model[model].append(Block.from_bytes(content))
+    return {model: Block.merge(blocks).compact() for model, blocks in by_model.items()}
 
-def _partition_losses(points: Broadcast, blocks: Iterable[tuple[int, Block]]) -> Iterator[dict]:
-    total: dict[Fit, LossAndGradient] = {}
-    for model, block in blocks:
-        total = _merged(_add, total, _losses(points.value, model, block))
-    yield total
 
+def _summaries(examples: Examples) -> dict[int, tuple[int, Sparse]]:
+    """Each model's number of examples and :meth:`Block.summary`."""
+    return {
+        model: (len(block.sizes), Sparse(used, block.summary()))
+        for model, (used, block) in examples.items()
+    }
 
-def _merged(add: Callable, a: dict, b: dict) -> dict:
-    return a | b | {key: add(a[key], b[key]) for key in a.keys() & b.keys()}
 
+def _losses(examples: Examples, points: Points) -> Losses:
+    losses = {}
+    for fit in filter(lambda fit: fit[0] in examples, points):
+        used, block = examples[fit[0]]
+        loss, gradient = block.loss(points[fit][0].take(used, axis=1), points[fit][1])
+        losses[fit] = loss, Sparse(used, gradient)
+    return losses
 
-def _add(a: LossAndGradient, b: LossAndGradient) -> LossAndGradient:
-    return a[0] + b[0], a[1] + b[1]
 
+def _added(a: dict, b: dict) -> dict:
+    """The sum of two partitions' losses or summaries."""
+    both = {key: zip(a[key], b[key]) for key in a.keys() & b.keys()}
+    return a | b | {key: (sum(sums), Sparse.total(parts)) for key, (sums, parts) in both.items()}
 
-def _to_table(thetas: dict[Fit, np.ndarray]) -> pa.Table:
-    def rows(fit: Fit, theta: np.ndarray) -> pa.Table:
-        labels, width = theta.shape
-        slots = np.arange(width + 1, dtype=np.int32)
-        loadings = pa.ListArray.from_arrays(slots * labels, theta.T.ravel())
-        names = {"_model": np.full(width, fit[0]), "c": np.full(width, float(fit[1]))}
-        return pa.table(names | {"slot": slots[:-1], "loadings": loadings})
 
-    return pa.concat_tables(rows(*entry) for entry in thetas.items())
+def _to_table(fit: Fit, slab: Slab) -> pa.Table:
+    theta = slab.theta()
+    labels, width = theta.shape
+    slots = np.arange(width + 1, dtype=np.int32)
+    loadings = pa.ListArray.from_arrays(slots * labels, theta.T.ravel())
+    names = {"_model": np.full(width, fit[0]), "c": np.full(width, float(fit[1]))}
+    return pa.table(names | {"slot": slots[:-1], "loadings": loadings})

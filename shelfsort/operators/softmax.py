@@ -1,37 +1,46 @@
-"""The numeric kernel of model training: the loss of one block of examples, and L-BFGS.
-
-Spark ML's logistic regression rescales every feature to unit variance. For rare grams under a plain
-L2 penalty that makes the problem so ill-conditioned that it takes hundreds of passes over the data;
-in the natural scale used here it takes one or two dozen.
-"""
+"""The numeric kernel of model training: the loss of one block of examples, and its gradient."""
 
 from __future__ import annotations
 
 import io
-from collections import deque
-from collections.abc import Callable, Generator, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 2000
-
 # The first slot holds the intercept; features start at 1.
 INTERCEPT_SLOT = 0
 
-# The penalty makes half the squared gradient a measure of how far the objective is above its
-# minimum. The search stops when that falls below this share of the objective.
-TOLERANCE = 1e-6
 
-_HISTORY = 6
+class Sparse(NamedTuple):
+    """Some columns of a matrix with a row per label: their rising ``slots``, and their ``values``.
 
-LossAndGradient = tuple[float, np.ndarray]
+    The first column is always that of the intercept.
+    """
 
-# A model's number and a strength ``c``.
-Fit = tuple[int, float]
+    slots: np.ndarray
+    values: np.ndarray
 
-# What :meth:`Block.loss` takes: ``theta`` and the class weights.
-Point = tuple[np.ndarray, np.ndarray]
+    @classmethod
+    def total(cls, parts: Sequence[Sparse]) -> Sparse:
+        """The sum of matrices that need not span the same labels and slots."""
+        if len(parts) == 1:
+            return parts[0]
+        is_used = np.bincount(np.concatenate([part.slots for part in parts])) > 0
+        columns = is_used.cumsum() - 1
+        values = np.zeros((max(len(part.values) for part in parts), columns[-1] + 1))
+        for part in parts:
+            own = columns[part.slots]
+            for total, row in zip(values, part.values):
+                total[own] += row
+        return cls(np.flatnonzero(is_used).astype(np.int32), values)
+
+    def dense(self, width: int) -> np.ndarray:
+        """The whole matrix."""
+        matrix = np.zeros((len(self.values), width))
+        matrix[:, self.slots] = self.values
+        return matrix
 
 
 @dataclass(frozen=True)
@@ -69,13 +78,18 @@ class Block:
         slots, values = self.slots[entries].astype(np.intp), self.values[entries]
         return Block(sizes, slots, values, self.targets[examples], self.draws[examples])
 
+    def compact(self) -> tuple[np.ndarray, Block]:
+        """The intercept's slot and all that are used, and the block renumbered to just those."""
+        used, places = np.unique(np.append(INTERCEPT_SLOT, self.slots), return_inverse=True)
+        return used.astype(np.int32), replace(self, slots=places[1:])
+
     def summary(self) -> np.ndarray:
         """A row per label: the number of its examples, then the sum of their vectors."""
         is_label = np.eye(self.targets.max() + 1)[:, self.targets]
         return self._weighted_sums(is_label, self.slots.max(initial=0) + 1)
 
-    def loss(self, theta: np.ndarray, class_weights: np.ndarray) -> LossAndGradient:
-        """The weighted log loss. ``theta`` has a row per label: intercept, then coefficients."""
+    def loss(self, theta: np.ndarray, class_weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The weighted log loss and its gradient. ``theta`` has a row of slots per label."""
         filled = self.sizes > 0
         starts = _starts(self.sizes)[filled]
         margins = theta[:, [INTERCEPT_SLOT]].repeat(len(self.sizes), axis=1)
@@ -99,94 +113,5 @@ class Block:
         return sums
 
 
-def add_summaries(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The summary of two blocks, which need not span the same labels and slots."""
-    total = np.zeros(np.maximum(a.shape, b.shape))
-    for part in (a, b):
-        total[: part.shape[0], : part.shape[1]] += part
-    return total
-
-
-def minimize(
-    losses: Callable[[dict[Fit, Point]], Mapping[Fit, LossAndGradient]],
-    summaries: Mapping[Fit, np.ndarray],
-) -> dict[Fit, np.ndarray]:
-    """The best ``theta`` of each fit. All unfinished fits share each call of ``losses``."""
-    searches = {fit: _search(summary, c=fit[1]) for fit, summary in summaries.items()}
-    points, found = {fit: next(search) for fit, search in searches.items()}, {}
-    while points:
-        for fit, loss in losses(points).items():
-            try:
-                points[fit] = searches[fit].send(loss)
-            except StopIteration as end:
-                found[fit] = end.value
-                del points[fit]
-    return found
-
-
-def _search(summary: np.ndarray, c: float) -> Generator[Point, LossAndGradient, np.ndarray]:
-    """The ``theta`` with the least ``c`` times balanced loss plus half its squared coefficients.
-
-    The search runs on centred features, and with smaller steps for the intercepts, which act on
-    every example. Neither moves the optimum, but together they save most of the passes.
-    """
-    counts = summary[:, INTERCEPT_SLOT]
-    class_weights = counts.mean() / counts
-    centre = class_weights @ summary[:, 1:] / counts.sum()
-    if len(counts) == 2:
-        # Two opposite rows share one binomial coefficient between them, which halves its penalty.
-        c /= 2
-    # Measured: this takes the fewest passes from hundreds up to tens of thousands of examples.
-    intercept_step = (1 + 1.5 * np.sqrt(c * counts.sum())) ** -0.5
-
-    def to_theta(point: np.ndarray) -> np.ndarray:
-        theta = point.reshape(summary.shape).copy()
-        theta[:, 0] = theta[:, 0] * intercept_step - theta[:, 1:] @ centre
-        return theta
-
-    def objective(point: np.ndarray) -> Generator[Point, LossAndGradient, LossAndGradient]:
-        theta = to_theta(point)
-        value, gradient = yield theta, class_weights
-        gradient = c * gradient
-        gradient[:, 1:] += theta[:, 1:] - gradient[:, :1] * centre
-        gradient[:, 0] *= intercept_step
-        return c * value + np.einsum("ij,ij", theta[:, 1:], theta[:, 1:]) / 2, gradient.ravel()
-
-    return to_theta((yield from _lbfgs(objective, np.zeros(summary.size))))
-
-
 def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
-
-
-def _lbfgs(objective: Callable[[np.ndarray], Generator], point: np.ndarray) -> Generator:
-    """Limited-memory BFGS with a backtracking line search (Nocedal, 1980)."""
-    value, gradient = yield from objective(point)
-    history: deque = deque(maxlen=_HISTORY)
-    for _ in range(MAX_ITERATIONS):
-        if gradient @ gradient / 2 <= TOLERANCE * value:
-            break
-        step = _newton_step(gradient, history)
-        while (trial := (yield from objective(point + step)))[0] > value + 1e-4 * (gradient @ step):
-            step /= 2
-        change = trial[1] - gradient
-        if (curvature := step @ change) <= 0:
-            break
-        history.append((step, change, curvature))
-        point, (value, gradient) = point + step, trial
-    return point
-
-
-def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The step that the curvature seen along the recent steps suggests."""
-    if not history:
-        return -gradient / np.linalg.norm(gradient)
-    step, shares = -gradient, []
-    for moved, change, curvature in reversed(history):
-        shares.append(moved @ step / curvature)
-        step -= shares[-1] * change
-    _, change, curvature = history[-1]
-    step *= curvature / (change @ change)
-    for moved, change, curvature in history:
-        step += (shares.pop() - change @ step / curvature) * moved
-    return step

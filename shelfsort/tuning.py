@@ -28,14 +28,19 @@ WORDWISE_CHARS = Size("spark.shelfsort.wordwiseChars", 3_000_000)
 # A stored dictionary with more entries than this is not fetched, but stays a table.
 LISTED_KEYWORDS = Size("spark.shelfsort.listedKeywords", 10_000)
 
+# A key meets so many labels of each of its grams at once, and the others only if they might win.
+HEAD_LABELS = Size("spark.shelfsort.headLabels", 32)
+
 # The most files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Size("spark.shelfsort.filesPerBatch", 1000)
 
 # The most seed text that a group may have for its model to be fitted within one task.
 TASK_MODEL_CHARS = Size("spark.shelfsort.taskModelChars", 1_000_000)
 
-# How many coefficients may be fitted in the same distributed passes. A larger model is alone.
-BATCH_COEFFICIENTS = Size("spark.shelfsort.batchCoefficients", 8 << 20)
+# The most coefficients that the driver fits at a time, at about 200 bytes each. A model with more,
+# or with more than a broadcast may hold, is partitioned into slabs of the second size.
+BATCH_COEFFICIENTS = Size("spark.shelfsort.batchCoefficients", 4 << 20)
+SLAB_COEFFICIENTS = Size("spark.shelfsort.slabCoefficients", 1 << 19)
 
 # The most labelled keys that one model is fitted to. Of more, it gets a seeded, stratified sample.
 MAX_FIT_KEYS = Size("spark.shelfsort.maxFitKeys", 1_000_000)

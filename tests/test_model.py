@@ -3,17 +3,20 @@
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfsort.operators import regression
 from shelfsort.operators.model import TrainingSet
+from shelfsort.operators.softmax import Block
 from shelfsort.operators.training import cross_validate
 from shelfsort.queries import models, streams
 from shelfsort.tuning import (
     BATCH_COEFFICIENTS,
     BROADCAST_BYTES,
     MAX_FIT_KEYS,
+    SLAB_COEFFICIENTS,
     TASK_MODEL_CHARS,
     WORDWISE_CHARS,
 )
@@ -120,6 +123,36 @@ def test_the_plans_for_large_inputs_reach_the_optimum(spark, expected, set_conf,
     assert_optimal(training.fit().predict(training.corpus).collect(), expected.truth)
 
 
+def test_a_model_beyond_the_budget_is_never_broadcast_yet_has_the_same_coefficients(
+    spark, expected, set_conf, monkeypatch
+):
+    def coefficients():
+        sizes = training.large_models()
+        (table,) = regression.fit_large_models(training.blocks, [0.02, 0.1], sizes)
+        return {row[1:3]: row.loadings for row in table.collect() if any(row.loadings)}
+
+    monkeypatch.setattr("shelfsort.operators.corpus.MAX_CHARS_PER_TASK", 1000)
+    training = TrainingSet.of(frame(spark, LABELLED, expected.truth.items()), "label")
+    whole = coefficients()
+
+    ((_, size),) = training.large_models()
+    set_conf(BROADCAST_BYTES.name, 8 * size - 1)
+    set_conf(SLAB_COEFFICIENTS.name, size - 1)
+    monkeypatch.delattr("pyspark.SparkContext.broadcast")
+    partitioned = coefficients()
+    assert partitioned.keys() == whole.keys()
+    assert all(partitioned[key] == pytest.approx(whole[key], abs=1e-8) for key in whole)
+
+
+def test_a_gradient_has_only_the_slots_of_its_block():
+    block = Block(*map(np.array, ([2, 1], [7, 900_000, 7], [0.6, 0.8, 1.0], [0, 1], [5, 6])))
+    examples = regression._merged_blocks([(0, block.to_bytes())])
+    losses = regression._losses(examples, {(0, 1.0): (np.zeros((2, 10**6)), np.ones(2))})
+    loss, gradient = regression._added(losses, losses)[0, 1.0]
+    assert loss == pytest.approx(4 * np.log(2)) and list(gradient.slots) == [0, 7, 900_000]
+    assert gradient.values == pytest.approx(np.array([[0, 0.4, -0.8], [0, -0.4, 0.8]]))
+
+
 def test_no_two_grams_share_a_slot(spark):
     name = "concat_ws(' ', md5(string(id)), base64(unhex(sha2(string(id), 512))))"
     keys = spark.range(6000).selectExpr(f"{name} AS category_key", "string(id % 2) AS label")
@@ -151,10 +184,10 @@ def test_large_models_share_passes_in_bounded_batches(spark, expected, set_conf,
 
     monkeypatch.setattr(regression, "_solve_in_passes", recorded)
     set_conf(TASK_MODEL_CHARS.name, 0)
-    set_conf(BATCH_COEFFICIENTS.name, 4 * 5 * len(brute.Space(list(expected.truth)).df))
     labelled = frame(spark, LABELLED, expected.truth.items())
     keys = labelled.selectExpr("*", "explode(array(1, 2, 3)) AS shop")
     training = TrainingSet.of(keys, "label", by=["shop"])
+    set_conf(BATCH_COEFFICIENTS.name, 4 * 5 * training.vocabulary.totals["slots"])
     rows = training.try_strengths([1.0, 0.5, 1], training.corpus).collect()
     assert batches == [4, 2] and len(rows) == 6 * len(expected.truth)
     for c, own in grouped((row.c_value, row) for row in rows).items():
