@@ -16,6 +16,7 @@ from shelfsort.operators.corpus import DOC, Corpus, gram_counts
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.keywords import keyword_terms
 from shelfsort.operators.lookup import Lookup, measured, with_group_totals
+from shelfsort.operators.maxscore import LabelIndex
 from shelfsort.operators.ordering import top_per_group
 from shelfsort.operators.rules import vote_from_scores
 from shelfsort.operators.terms import SUBSTRINGS, WHOLE_WORDS, find_terms
@@ -76,7 +77,15 @@ def nearest_prototypes(keys: DataFrame, taxonomy: TaxonomyTables, count: int) ->
     corpus = Corpus.of(keys)
     numbered = taxonomy.labels.selectExpr("*", "monotonically_increasing_id() AS label_no")
     labels = Lookup.store(numbered, ["label_no"])
-    in_prototypes = materialize(_prototype_grams(labels.table, taxonomy.keywords))
+    cosines = index_prototypes(corpus, labels, taxonomy.keywords).best(corpus, count)
+    named = cosines.join(measured(labels.table.drop("definition")), "label_no")
+    nearest = top_per_group(named, DOC, "similarity DESC, label_pos, label", count)
+    return nearest.join(corpus.documents, DOC).select(KEY, "place", "label", "similarity")
+
+
+def index_prototypes(corpus: Corpus, labels: Lookup, keywords: DataFrame) -> LabelIndex:
+    """Each ``label_no``'s prototype, in the space of all prototypes and all keys of ``corpus``."""
+    in_prototypes = materialize(_prototype_grams(labels.table, keywords))
     both = document_frequencies(corpus).unionByName(in_prototypes.selectExpr("gram", "1L AS df"))
     idf = smoothed_idf(corpus.size + labels.totals["rows"], "sum(df)")
     weights = materialize(aggregate(both, ["gram"], "sum(df) AS df", f"{idf} AS idf"))
@@ -84,27 +93,8 @@ def nearest_prototypes(keys: DataFrame, taxonomy: TaxonomyTables, count: int) ->
     raw = in_prototypes.join(weights, "gram").selectExpr("*", f"{TERM_WEIGHT} * idf AS raw")
     # Decimal sums do not depend on the order of tasks, so equal prototypes tie exactly.
     length = "sqrt(sum(CAST(raw * raw AS decimal(38, 18)))) AS length"
-    loadings = aggregate(
-        with_group_totals(raw, "label_no", length),
-        ["gram"],
-        "collect_list(struct(label_no, raw / length AS loading)) AS loadings",
-    )
-    vocabulary = Lookup.store(weights.join(loadings, "gram", "left"), ["gram"], uses="df")
-
-    # Under a null label, each gram also adds its square to the key's own length.
-    itself = "(bigint(NULL) AS label_no, raw AS loading)"
-    products = (
-        vocabulary.attach(corpus.grams(DOC), "idf", "loadings")
-        .selectExpr("*", f"{TERM_WEIGHT} * idf AS raw")
-        .selectExpr(DOC, "raw", f"inline(array_append(coalesce(loadings, array()), {itself}))")
-    )
-    norm = f"sqrt(max(if(label_no IS NULL, dot, NULL)) OVER (PARTITION BY {DOC}))"
-    cosines = aggregate(products, [DOC, "label_no"], "sum(raw * loading) AS dot").selectExpr(
-        DOC, "label_no", f"least(1D, dot / {norm}) AS similarity"
-    )
-    named = cosines.join(measured(labels.table.drop("definition")), "label_no")
-    nearest = top_per_group(named, DOC, "similarity DESC, label_pos, label", count)
-    return nearest.join(corpus.documents, DOC).select(KEY, "place", "label", "similarity")
+    postings = with_group_totals(raw, "label_no", length).selectExpr("*", "raw / length AS loading")
+    return LabelIndex.of(weights, postings)
 
 
 def _applying_changes(corpus: Corpus, rules: DataFrame) -> DataFrame:

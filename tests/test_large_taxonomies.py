@@ -11,7 +11,12 @@ from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.diagnostics import sweep_settings
 from shelfsort.operators.evaluation import count_truth
 from shelfsort.operators.keywords import DICTIONARY_SCHEMA
-from shelfsort.operators.large_taxonomies import nearest_prototypes, rule_vote_by_tables
+from shelfsort.operators.large_taxonomies import (
+    index_prototypes,
+    nearest_prototypes,
+    rule_vote_by_tables,
+)
+from shelfsort.operators.lookup import Lookup
 from shelfsort.operators.rules import rule_vote
 from shelfsort.operators.terms import WHOLE_WORDS, pieces_to_try
 from shelfsort.plans.scoring import score_keys
@@ -20,7 +25,7 @@ from shelfsort.queries.decisions import final_decision
 from shelfsort.session import constant_frame
 from shelfsort.settings import THRESHOLDS
 from shelfsort.taxonomy import TaxonomyTables
-from shelfsort.tuning import LISTED_KEYWORDS
+from shelfsort.tuning import BROADCAST_BYTES, HEAD_LABELS, LISTED_KEYWORDS
 from tests import brute_force as brute
 from tests.helpers import assert_rows, frame, key_frame
 
@@ -78,12 +83,38 @@ def test_rules_over_2000_labels_and_1000_rules_equal_brute_force(spark, tables):
     assert_rows(rule_vote_by_tables(key_frame(spark, KEYS), tables), wanted)
 
 
-def test_the_nearest_of_2000_prototypes_equal_brute_force(spark, tables):
-    prototypes, wanted = brute.Prototypes(KEYS, TAXONOMY), []
-    for key in KEYS:
-        ranked = sorted(prototypes.cosines(key).items(), key=lambda item: -item[1])
-        wanted += [(key, at, *item) for at, item in enumerate(ranked[:3], 1) if item[1] > 0]
-    assert_rows(nearest_prototypes(key_frame(spark, KEYS), tables, count=3), wanted)
+def nearest(keys, taxonomy, count):
+    prototypes = brute.Prototypes(keys, taxonomy)
+    for key in keys:
+        ranked = sorted(prototypes.cosines(key).items(), key=lambda item: -round(item[1], 12))
+        yield from ((key, at, *item) for at, item in enumerate(ranked[:count], 1) if item[1] > 0)
+
+
+@pytest.mark.parametrize("head, count, budget", [(32, 3, 1 << 26), (2, 5, 50_000)])
+def test_the_nearest_of_2000_prototypes_equal_brute_force(
+    spark, tables, set_conf, head, count, budget
+):
+    set_conf(HEAD_LABELS.name, head)
+    set_conf(BROADCAST_BYTES.name, budget)
+    found = nearest_prototypes(key_frame(spark, KEYS), tables, count)
+    assert_rows(found, nearest(KEYS, TAXONOMY, count))
+
+
+def test_words_that_all_prototypes_share_do_not_make_a_key_meet_them_all(spark, tables):
+    chance = random.Random(12)
+    texts = [f"{' '.join(chance.sample(WORDS, 4))} and assorted goods" for _ in LABELS]
+    texts[5:45] = [texts[0]] * 40
+    wordy = Taxonomy(LABELS, dict(zip(LABELS, texts)))
+    keys = [f"{one} and {other} goods" for one, other in zip(WORDS[:80], WORDS[80:])] + texts[:1]
+    rows = zip(LABELS, range(len(LABELS)), texts)
+    labels = frame(spark, "label string, label_pos int, definition string", rows)
+    taxonomy = TaxonomyTables(labels, tables.keywords.limit(0), tables.rules)
+    corpus = Corpus.of(key_frame(spark, keys))
+    assert_rows(nearest_prototypes(corpus, taxonomy, count=3), nearest(keys, wordy, 3))
+
+    numbered = Lookup.store(labels.selectExpr("*", "label_pos AS label_no"), ["label_no"])
+    scored, _ = index_prototypes(corpus, numbered, taxonomy.keywords).partial_scores(corpus, 3)
+    assert scored.count() < 0.25 * len(keys) * len(LABELS)
 
 
 def test_a_default_dictionary_that_stays_a_table_decides_alike(catalog, expected, set_conf):
