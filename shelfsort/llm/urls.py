@@ -24,20 +24,26 @@ _LEAST_VARIANCE = 1e-6
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, order: int = 4, block_above: float = 0.5
+    pages: DataFrame,
+    rules: DataFrame,
+    order: int = 4,
+    block_above: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Decide for the whole ``url`` of every row whether to ``allow`` or ``block`` it.
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     fitting rule decides, and of equally long ones a block. A null URL or one without ``://`` has an
-    empty host and path, and is left to the models. A repeated URL counts once in training. If the
-    rules yield no example of one verdict, the models have no opinion: the probability is 0.5.
+    empty host and path, and is left to the models. A repeated URL counts once in training. If there
+    is no example of one verdict, the models have no opinion: the probability is 0.5.
 
     Args:
         pages: Rows with a ``url``, if any.
         rules: Any number of rows of ``RULE_SCHEMA``. One with a null or another verdict is ignored.
         order: The most characters of context that the models use.
         block_above: A URL without a rule is blocked if its probability is higher than this.
+        examples: Rows with a ``url`` and the ``verdict`` that people gave it, which holds where no
+            rule fits and teaches the models too. Of differing verdicts a block counts.
 
     Returns:
         ``pages`` with these columns in place of any namesakes: ``host``, ``path``, the deciding
@@ -47,8 +53,8 @@ def judge_urls(
     if order < 0:
         raise ValueError("order must not be negative.")
     with Scratch(pages.sparkSession) as scratch:
-        distinct = pages.selectExpr(_URL_KEY, "coalesce(url, '') AS url").distinct()
-        urls = _with_folds(_with_rules(scratch.store(distinct).frame, rules), scratch)
+        distinct = scratch.store(_distinct_urls(pages, examples)).frame
+        urls = _with_folds(_with_rules(distinct, rules), scratch)
         grams = _grams(urls, order)
         scored = _gram_ratios(grams, order, scratch).attach(grams, "ratio")
         by = ["url_key", "rule", "verdict", "calibrates"]
@@ -72,8 +78,17 @@ def judge_urls(
     )
 
 
+def _distinct_urls(pages: DataFrame, examples: DataFrame | None) -> DataFrame:
+    """Each URL once, and whether people have ``blocked`` it, if they have judged it at all."""
+    urls = pages.selectExpr("url", "boolean(NULL) AS blocked")
+    if examples is not None:
+        judged = examples.where(f"verdict IN ({literals(_VERDICTS)})")
+        urls = urls.union(judged.selectExpr("url", "verdict = 'block'"))
+    return aggregate(urls, [_URL_KEY, "coalesce(url, '') AS url"], "max(blocked) AS blocked")
+
+
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the ``rule`` that decides each URL, and its ``verdict``."""
+    """Add the ``rule`` that decides each URL, and its ``verdict`` or else that of people."""
     named = rules.selectExpr(f"{ascii_lower('host')} AS domain", "path AS prefix", "verdict")
     valid = measured(named.dropna().where(f"verdict IN ({literals(_VERDICTS)})"))
     depth = named.selectExpr("coalesce(max(array_size(split(domain, '[.]'))), 1)").first()[0]
@@ -89,7 +104,8 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .selectExpr("url_key", "verdict", "domain || prefix AS rule")
     )
     best = aggregate(fitting, ["url_key"], "max(struct(length(rule), verdict, rule)) AS best")
-    return urls.join(best.select("url_key", "best.rule", "best.verdict"), "url_key", "left")
+    verdict = "coalesce(best.verdict, decode(blocked, true, 'block', false, 'allow')) AS verdict"
+    return urls.join(best, "url_key", "left").selectExpr("url_key", "url", "best.rule", verdict)
 
 
 def _with_folds(urls: DataFrame, scratch: Scratch) -> DataFrame:

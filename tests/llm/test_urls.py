@@ -74,3 +74,18 @@ def test_a_tie_blocks_and_one_sided_examples_decide_nothing(results):
     outcomes = {(row.rule, row.verdict, row.block_probability) for row in results["only_blocks"]}
     assert outcomes == {("net/", "block", 0.5), (None, "allow", 0.5)}
     assert results["empty"] == []
+
+
+def test_labelled_urls_teach_what_no_rule_says(spark):
+    def urls(topic, numbers):
+        return [f"https://site{number}.example/{topic}-{number}" for number in numbers]
+
+    labelled = [(url, "block") for url in urls("casino-bonus", range(40))]
+    labelled += [(url, "allow") for url in urls("garden-plants", range(40))]
+    labelled += [(labelled[0][0], "allow"), (None, "maybe"), (None, None)]
+    examples = table(spark, "url string, verdict string", labelled)
+    asked = [*urls("casino-bonus", [0, 1, 77]), *urls("garden-plants", [88])]
+    pages = table(spark, "row bigint, url string", enumerate(asked))
+    rules = table(spark, RULE_SCHEMA, [("allow", "site1.example", "/")])
+    found = sorted(judge_urls(pages, rules, examples=examples).collect())
+    assert [row.verdict for row in found] == ["block", "allow", "block", "allow"]
