@@ -21,6 +21,7 @@ from shelfsort.sources.encodings import choose_encoding, decoded
 from shelfsort.sources.errors import BadEncoding, MalformedFile
 from shelfsort.sources.filesystem import Storage
 from shelfsort.sources.lines import join_lines, read_lines
+from shelfsort.tuning import RECORD_LINES
 
 # So much of the first file is searched for a byte-order mark and the header's line end.
 _HEAD_BYTES = 1 << 18
@@ -70,7 +71,8 @@ def _read_records(
         return BadEncoding(file, f"The bytes are not valid {encoding}; name the encoding.", line)
 
     def unclosed(file: str, line: int) -> MalformedFile:
-        return MalformedFile(file, "A quote is never closed.", line)
+        reason = f"A quote is never closed, or not within {RECORD_LINES.name}."
+        return MalformedFile(file, reason, line)
 
     def records(lines: DataFrame, folder: str) -> DataFrame:
         texts = lines.withColumn("content", decoded("content", encoding))

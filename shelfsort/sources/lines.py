@@ -17,6 +17,7 @@ from shelfsort.functions.sql import aggregate, literal
 from shelfsort.operators.lookup import Lookup, measured
 from shelfsort.session import materialize, written_with_totals
 from shelfsort.sources.errors import RefusedFile
+from shelfsort.tuning import RECORD_LINES
 
 # Makes the error for a file and a line in it.
 Refusal = Callable[[str, int], RefusedFile]
@@ -56,7 +57,7 @@ def join_lines(
         line_end: What stood between two lines.
         folder: A new folder for the lines, which the result reads.
         invalid: The error for the first line whose ``content`` is null.
-        unclosed: The error for a record that is still open at the end of its file.
+        unclosed: The error for a record still open at its file's end or after ``RECORD_LINES``.
 
     Returns:
         Each record's ``file`` and ``content``, without the file's byte-order mark; the number of
@@ -94,10 +95,11 @@ def join_lines(
 
 
 def _join_spans(lines: DataFrame, spans: DataFrame, line_end: str, unclosed: Refusal) -> DataFrame:
+    is_closed = f"partner - place < {RECORD_LINES.get(lines.sparkSession)}"
     covered = spans.selectExpr(
         "place AS record",
-        "if(partner IS NULL, (file, line), NULL) AS flaw",
-        "explode_outer(sequence(place, partner)) AS place",
+        f"if({is_closed}, NULL, (file, line)) AS flaw",
+        f"explode_outer(if({is_closed}, sequence(place, partner), NULL)) AS place",
     )
     members = Lookup.store(covered, ["place"], totals=["min(flaw) AS flaw"])
     if flaw := members.totals["flaw"]:

@@ -31,6 +31,9 @@ LISTED_KEYWORDS = Size("spark.shelfsort.listedKeywords", 10_000)
 # A key meets so many labels of each of its grams at once, and the others only if they might win.
 HEAD_LABELS = Size("spark.shelfsort.headLabels", 32)
 
+# A quote that stays open for more lines of a file than this is refused as a stray one.
+RECORD_LINES = Size("spark.shelfsort.recordLines", 1_000_000)
+
 # The most files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Size("spark.shelfsort.filesPerBatch", 1000)
 

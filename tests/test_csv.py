@@ -11,7 +11,7 @@ import pytest
 from shelfsort.sources.errors import BadEncoding, MalformedFile
 from shelfsort.sources.files import read_table
 from shelfsort.sources.lines import read_lines
-from shelfsort.tuning import BROADCAST_BYTES
+from shelfsort.tuning import BROADCAST_BYTES, RECORD_LINES
 from tests.helpers import SideBySide
 
 # Fields as they stand in a file. Several look like records, or like the end of a quoted field.
@@ -99,6 +99,13 @@ def test_a_damaged_file_is_refused_at_once_by_name_and_line(refusals, case):
         refusals[case]
 
 
+def test_two_stray_quotes_far_apart_are_refused_and_not_joined(spark, set_conf, tmp_path):
+    set_conf(RECORD_LINES.name, 100)
+    (tmp_path / "t.csv").write_text('name\n"Tea\n' + "Mop\n" * 99 + 'Nail 5"\n')
+    with pytest.raises(MalformedFile, match="line 2: .* not within spark.shelfsort.recordLines"):
+        read_table(spark, f"{tmp_path}/t.csv")
+
+
 # In UTF-16, the halves of the first three characters spell a line feed in either byte order.
 WIDE = "\u0a15\u3000\u0a15上🍵"
 ENCODED = {

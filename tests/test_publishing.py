@@ -198,7 +198,9 @@ def test_workbooks_of_any_layout_become_one_typed_table(spark, tmp_path):
 
 
 def test_every_sample_workbook_is_taken_whole_or_set_aside(spark, sample_tables):
-    rows = workbook_ingest(spark, sample_tables).collect()
+    table = workbook_ingest(spark, sample_tables)
+    columns, rows = ", ".join(map(" ".join, table.dtypes)), table.collect()
+    assert columns == f"workbook_id bigint, record_no bigint, status string, {RANGE_LIST_SCHEMA}"
     files = pq.read_table(f"{sample_tables}/category_workbooks.parquet").to_pylist()
     for file in files:
         own = sorted((row for row in rows if row[0] == file["workbook_id"]), key=lambda row: row[1])
