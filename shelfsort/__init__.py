@@ -15,6 +15,7 @@ from shelfsort.plans.run import RunSummary, TargetNotMet, run_classification
 from shelfsort.plans.scoring import classify_without_model
 from shelfsort.session import build_session
 from shelfsort.settings import Settings, SettingsError
+from shelfsort.sources.errors import BadEncoding, MalformedFile, RefusedFile
 from shelfsort.sources.hosted_annotator import HostedAnnotator
 from shelfsort.taxonomy import Adjustment, Exclusion, Keyword, Taxonomy, keywords_from_lists
 
@@ -22,12 +23,15 @@ __all__ = [
     "GROCERY",
     "Adjustment",
     "AnnotationError",
+    "BadEncoding",
     "Classification",
     "Exclusion",
     "HostedAnnotator",
     "Keyword",
     "LiveAnswers",
     "LoggedAnswers",
+    "MalformedFile",
+    "RefusedFile",
     "RunSummary",
     "Settings",
     "SettingsError",
