@@ -125,7 +125,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which one most fully."""
     flagged = flag_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "containment")
+    return flagged.drop("text", "lang", "source", "n_chars")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
