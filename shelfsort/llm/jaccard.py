@@ -26,7 +26,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.functions.sql import aggregate, literal, unpack
 from shelfsort.llm.blocks import Block, Columns, tokenize
@@ -54,8 +54,11 @@ _FIRST_LEADERS, _LEADER_GROWTH = 4.0, 16
 # A sketch has at least so many bits for each shingle that a similar set may lack.
 _SKETCH_BITS = 16
 
-# The comparisons of postings in a tile, and those of postings or shingles that make a task.
-_TILE_COMPARISONS, _TASK_COMPARISONS = 1 << 16, 1 << 21
+# The members of a list that share one copy of its leaders.
+_TILE_MEMBERS = 128
+
+# So many comparisons of postings or of shingles are worth a task.
+_TASK_COMPARISONS = 1 << 21
 
 # Shuffling and sorting a posting costs about as much as so many comparisons.
 _POSTING_COST = 16
@@ -219,7 +222,7 @@ def _choose_leaders(
     comparisons = "(n_early - main.n_early) * n + main.n_early * (n - main.n)"
     share = f"{literal(leaders)} * n / ({comparisons}) AS share"
     load = f"least(share, 1) * ({comparisons}) / n AS load"
-    tiles = f"ceil(least(n, load * n / {_TILE_COMPARISONS})) AS tiles"
+    tiles = f"least(ceil(n / {_TILE_MEMBERS}), {_most_tasks(scratch.spark)}) AS tiles"
     shares = lists.selectExpr("shingle", "plainest", "main.component AS main", share, load, tiles)
     draw = f"pmod(xxhash64(node), {1 << 52}) / {1 << 52}"
     chosen = marked.join(shares, "shingle").selectExpr(
@@ -243,10 +246,13 @@ def _links(lists: Stored, nodes: DataFrame, threshold: Fraction, scratch: Scratc
 
 def _tasks(work: Stored) -> int:
     """Spark would size tasks by their bytes, which here say little about their comparisons."""
-    spark = work.frame.sparkSession
+    worthwhile = 1 + int(work.totals["comparisons"] or 0) // _TASK_COMPARISONS
+    return min(worthwhile, _most_tasks(work.frame.sparkSession))
+
+
+def _most_tasks(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = max(partitions, 4 * spark.sparkContext.defaultParallelism)
-    return min(most, 1 + int(work.totals["comparisons"] or 0) // _TASK_COMPARISONS)
+    return max(partitions, 4 * spark.sparkContext.defaultParallelism)
 
 
 def _candidates(lists: Stored, threshold: Fraction) -> DataFrame:

@@ -93,7 +93,7 @@ def compared(monkeypatch):
 
 
 def test_pages_of_one_template_are_linked_exactly_and_seldom_counted(spark, monkeypatch, compared):
-    monkeypatch.setattr(jaccard, "_TILE_COMPARISONS", 100)
+    monkeypatch.setattr(jaccard, "_TILE_MEMBERS", 8)
     chance = random.Random(10)
     template, fillings = prose(chance, 1286).split(), []
     for _ in range(160):
