@@ -19,7 +19,7 @@ from shelfsort.llm.quality import QualityModel, QualityRules
 from shelfsort.llm.sharding import assign_shards, assign_shards_as_stored, write_shards
 from shelfsort.llm.substrings import remove_repeated_passages
 from shelfsort.llm.urls import judge_urls
-from shelfsort.llm.wrappers import WrapperRules, extract_main_text
+from shelfsort.llm.wrappers import SiteWrappers, WrapperRules, extract_main_text
 
 __all__ = [
     "KatzModel",
@@ -27,6 +27,7 @@ __all__ = [
     "QualityModel",
     "QualityRules",
     "Sentinels",
+    "SiteWrappers",
     "WrapperRules",
     "assign_shards",
     "assign_shards_as_stored",

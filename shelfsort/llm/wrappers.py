@@ -1,6 +1,6 @@
 """The main text of web pages, by a wrapper that is induced from all the pages of each host.
 
-1. Every page is parsed once into a tree and its blocks of text.
+1. Every page is parsed into a tree, and its blocks of text are reduced to hashes and sizes.
 2. A page of each host's most common shape becomes the pivot, and simple tree matching aligns all
    the host's pages with it. That puts each node into a slot: the pivot's node that it was paired
    with, or else a place named after its parent's slot.
@@ -8,7 +8,8 @@
    few variants, is template. One whose text varies is content, unless it is mostly links.
 4. On each page, the region in which the host's content slots weigh most is the article.
 
-A host's pages never meet in one task: they are aligned where they lie, and counted in parts.
+A host's pages never meet in one task: they are aligned where they lie, and counted in parts. No
+text is shuffled or stored for that. Applying the wrappers is then one pass over any pages.
 """
 
 from __future__ import annotations
@@ -17,23 +18,25 @@ import hashlib
 import json
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsort.functions.sql import aggregate, literal, unpack
+from shelfsort.functions.sql import aggregate, literal
 from shelfsort.llm.blocks import arrow_schema
 from shelfsort.llm.columns import disclose, enclose, url_host
-from shelfsort.llm.dom import Tree, match_trees, parse_page
-from shelfsort.llm.scratch import Scratch, store
+from shelfsort.llm.dom import TextBlock, Tree, match_trees, parse_page
+from shelfsort.llm.scratch import Scratch
 from shelfsort.operators.lookup import Lookup
+from shelfsort.sources.fitted import load_fitted, save_fitted
 
-_PARSED = (
-    "struct<tree: string, shape: bigint, nodes: array<int>, texts: array<string>, "
-    "linked: array<int>, version: bigint>"
+_HOST = f"nullif({url_host('url')}, '') AS host"
+_OUTLINE = (
+    "struct<version: bigint, tree: string, shape: bigint, nodes: array<int>, "
+    "hashes: array<bigint>, sizes: array<int>, linked: array<int>>"
 )
 
 # Matching costs the product of two trees' sizes, so only this much of a pivot takes part. Whatever
@@ -43,9 +46,6 @@ _PIVOT_NODES, _PIVOT_DEPTH = 512, 64
 # How many times its text a region counts for if it has a headline or calls itself an article.
 _LANDMARK_BONUS = 3
 
-_HASHES = "transform(texts, text -> xxhash64(text)) AS hashes"
-_SIZES = "transform(texts, text -> length(text)) AS sizes"
-
 
 @dataclass(frozen=True)
 class WrapperRules:
@@ -73,43 +73,66 @@ class WrapperRules:
             raise ValueError("Each share must be above 0 and at most 1.")
 
 
-def extract_main_text(pages: DataFrame, rules: WrapperRules = WrapperRules()) -> DataFrame:
-    """Replace the whole ``html`` of each page by the ``text`` of its article.
+@dataclass(frozen=True)
+class SiteWrappers:
+    """A ``wrapper`` per ``host``: its pivot, its slots' weights and constant blocks, as JSON."""
+
+    rules: WrapperRules
+    wrappers: Lookup
+
+    @classmethod
+    def fit(cls, pages: DataFrame, rules: WrapperRules = WrapperRules()) -> SiteWrappers:
+        """Induce the wrappers from the ``url`` and the whole ``html`` of all ``pages``, if any.
+
+        Pages that show the same text, repeated rows among them, count once, so copies of an article
+        never pass for a template. Among equally common shapes the pivot is chosen by a hash, so
+        partitioning changes nothing. Pages without a host teach nothing.
+        """
+        outline = _per_row(partial(_outline, rules.trust_markup), _OUTLINE, "binary(html)")
+        hosted = pages.selectExpr(_HOST, "html").where("host IS NOT NULL")
+        outlines = hosted.select("host", F.inline(F.array(outline)))
+        with Scratch(pages.sparkSession) as scratch:
+            return cls(rules, _induce(outlines, rules, scratch))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SiteWrappers:
+        """Read wrappers that :meth:`save` wrote."""
+        wrappers, rules = load_fitted(spark, folder, "wrappers")
+        return cls(WrapperRules(**rules), Lookup.store(wrappers, ["host"]))
+
+    def save(self, folder: str) -> None:
+        """Write rules and wrappers to ``folder``, for later crawls with few pages of each host."""
+        save_fitted(self.wrappers.table, folder, "wrappers", **asdict(self.rules))
+
+    def extract(self, pages: DataFrame) -> DataFrame:
+        """Replace the whole ``html`` of each page by the ``text`` of its article.
+
+        Character references are decoded, white space inside a block becomes one space, and blocks
+        are joined in page order by one space. A page of an unknown host, or of none, is judged by
+        its own text. Null or empty ``html`` gives an empty text, broken markup is read as far as it
+        goes, and of equally weighty regions the first wins. Repeated rows get equal texts.
+
+        Returns:
+            Every row of ``pages``, if any, which have a ``url`` and ``html``: all columns but
+            ``html``, with ``text`` and its code points ``n_chars`` in place of any namesakes.
+        """
+        main_text = partial(_main_text, self.rules.trust_markup)
+        text = _per_row(main_text, "string", "wrapper", "binary(input.html)")
+        extracted = self.wrappers.attach(enclose(pages, _HOST), "wrapper").select(
+            F.col("input").dropFields("html").alias("input"), F.explode(F.array(text)).alias("text")
+        )
+        return disclose(extracted, "text", "bigint(length(text)) AS n_chars")
 
-    Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by one space. Pages that show the same text, repeated rows among them,
-    count once, so copies of an article never pass for a template. Among equally common shapes the
-    pivot is chosen by a hash, so partitioning changes nothing. A page without a host is a site of
-    its own. Null or empty ``html`` gives an empty text; broken markup is read as far as it goes.
 
-    Returns:
-        Every row of ``pages``, if any, which have a ``url`` and ``html``: all columns but ``html``,
-        with ``text`` and its number of code points ``n_chars`` in place of any namesakes.
-    """
-    parse = _per_row(partial(_parse, rules.trust_markup), _PARSED, "binary(input.html)")
-    hosted = enclose(pages, f"nullif({url_host('url')}, '') AS host")
-    others = F.col("input").dropFields("html").alias("input")
-    parsed = store(hosted.select(others, "host", F.inline(F.array(parse)))).frame
-    with Scratch(pages.sparkSession) as scratch:
-        wrappers = _induce(parsed, rules, scratch)
-
-    evidence = ("wrapper", "tree", "to_json(array(nodes, hashes, sizes, linked))")
-    judged = (
-        wrappers.attach(parsed, "wrapper")
-        .selectExpr("*", _HASHES, _SIZES)
-        .withColumn("is_main", _per_row(_main_blocks, "array<boolean>", *evidence))
-    )
-    text = "array_join(filter(texts, (text, at) -> is_main[at]), ' ')"
-    joined = judged.selectExpr("input", unpack(f"struct({text})", "text"))
-    return disclose(joined, "text", "bigint(length(text)) AS n_chars")
+def extract_main_text(pages: DataFrame, rules: WrapperRules = WrapperRules()) -> DataFrame:
+    """:meth:`SiteWrappers.extract` with the wrappers that ``pages`` themselves teach."""
+    return SiteWrappers.fit(pages, rules).extract(pages)
 
 
-def _induce(parsed: DataFrame, rules: WrapperRules, scratch: Scratch) -> Lookup:
-    """Each host's ``wrapper``: its pivot, its slots' weights and its constant blocks, as JSON."""
-    hosted = parsed.where("host IS NOT NULL").selectExpr("*", _HASHES, _SIZES)
+def _induce(outlines: DataFrame, rules: WrapperRules, scratch: Scratch) -> Lookup:
     page = "min(struct(tree, shape, nodes, hashes, sizes, linked)) AS page"
-    once = aggregate(hosted, ["host", "version"], page, "count(*) AS uses")
-    versions = scratch.store(once.select("host", "version", "uses", "page.*")).frame
+    once = aggregate(outlines, ["host", "version"], page)
+    versions = scratch.store(once.select("host", "version", "page.*")).frame
     sites = _pivots(versions)
 
     aligned = sites.attach(versions, "pivot", "site_pages").withColumn(
@@ -125,26 +148,25 @@ def _induce(parsed: DataFrame, rules: WrapperRules, scratch: Scratch) -> Lookup:
     wrapper = "to_json(struct(pivot, weights, constants)) AS wrapper"
     known = sites.table.join(_slot_weights(sightings, rules), "host", "left")
     complete = known.join(_constant_blocks(sightings, rules), "host", "left")
-    return Lookup.store(complete.selectExpr("host", "uses", wrapper), ["host"], "uses")
+    return Lookup.store(complete.selectExpr("host", wrapper), ["host"])
 
 
 def _pivots(versions: DataFrame) -> Lookup:
-    """Each host's ``pivot``, its number of distinct ``site_pages``, and that of its rows."""
-    counts = ("count(*) AS pages", "sum(uses) AS uses")
-    shapes = aggregate(versions, ["host", "shape"], *counts, "min(struct(version, tree)) AS first")
+    """Each host's ``pivot`` and its number of distinct ``site_pages``."""
+    first = "min(struct(version, tree)) AS first"
+    shapes = aggregate(versions, ["host", "shape"], "count(*) AS pages", first)
     hosts = aggregate(
         shapes,
         ["host"],
         "max(struct(pages, shape, first)).first.tree AS tree",
         "sum(pages) AS site_pages",
-        "sum(uses) AS uses",
     )
 
     def top(tree: str) -> str:
         return _dump(_load(tree).top(_PIVOT_NODES, _PIVOT_DEPTH))
 
     pivots = hosts.withColumn("pivot", _per_row(top, "string", "tree")).drop("tree")
-    return Lookup.store(pivots, ["host"], "uses")
+    return Lookup.store(pivots, ["host"], "site_pages")
 
 
 def _slot_weights(sightings: DataFrame, rules: WrapperRules) -> DataFrame:
@@ -169,15 +191,27 @@ def _constant_blocks(sightings: DataFrame, rules: WrapperRules) -> DataFrame:
     return aggregate(constant, ["host"], "collect_list(hash) AS constants")
 
 
-def _parse(trust_markup: bool, html: bytes | None) -> dict:
-    """A row of ``_PARSED``. Pages whose unmarked text is the same have the same ``version``."""
+def _parse(trust_markup: bool, html: bytes | None) -> tuple[Tree, list[TextBlock]]:
     tree, blocks = parse_page((html or b"").decode(errors="replace"))
     if not trust_markup:
         tree.marked = [False] * len(tree.marked)
-    shown = "\n".join(block.text for block in blocks if not tree.marked[block.node])
+    return tree, blocks
+
+
+def _outline(trust_markup: bool, html: bytes | None) -> dict:
+    """A value of ``_OUTLINE``. Pages whose unmarked text is the same have the same ``version``."""
+    tree, blocks = _parse(trust_markup, html)
     nodes, texts, linked = zip(*blocks) if blocks else ((), (), ())
-    hashes = {"shape": _hash(repr((tree.labels, tree.parents))), "version": _hash(shown)}
-    return {"tree": _dump(tree), "nodes": nodes, "texts": texts, "linked": linked} | hashes
+    hashes = list(map(_hash, texts))
+    return {
+        "version": _hash(repr([own for own, node in zip(hashes, nodes) if not tree.marked[node]])),
+        "tree": _dump(tree),
+        "shape": _hash(repr((tree.labels, tree.parents))),
+        "nodes": nodes,
+        "hashes": hashes,
+        "sizes": list(map(len, texts)),
+        "linked": linked,
+    }
 
 
 def _align(tree: str, pivot: str) -> list[int]:
@@ -195,20 +229,19 @@ def _slots(tree: Tree, pivot: Tree) -> list[int]:
     return slots
 
 
-def _main_blocks(wrapper: str | None, page: str, blocks: str) -> list[bool]:
-    """Which blocks of a page belong to its article."""
-    known, tree = json.loads(wrapper or "{}"), _load(page)
-    nodes, hashes, sizes, linked = json.loads(blocks)
+def _main_text(trust_markup: bool, wrapper: str | None, html: bytes | None) -> str:
+    known, (tree, blocks) = json.loads(wrapper or "{}"), _parse(trust_markup, html)
     # What the wrapper does not know weighs as much as its unlinked text exceeds its links.
     weights = [0.0] * len(tree.labels)
-    for node, size, in_links in zip(nodes, sizes, linked):
-        weights[node] += size - 2 * in_links
+    for block in blocks:
+        weights[block.node] += len(block.text) - 2 * block.linked
     if "weights" in known:
         slots = map(str, _slots(tree, _load(known["pivot"])))
         weights = list(map(known["weights"].get, slots, weights))
     weights = [0.0 if is_marked else max(own, 0.0) for own, is_marked in zip(weights, tree.marked)]
     region, constants = _article_nodes(tree, weights), set(known.get("constants", ()))
-    return [node in region and own not in constants for node, own in zip(nodes, hashes)]
+    texts = (block.text for block in blocks if block.node in region)
+    return " ".join(text for text in texts if not constants or _hash(text) not in constants)
 
 
 def _article_nodes(tree: Tree, weights: list[float]) -> set[int]:

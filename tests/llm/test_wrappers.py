@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfsort.llm import WrapperRules, extract_main_text
+from shelfsort.llm import SiteWrappers, WrapperRules, extract_main_text
 from shelfsort.llm.dom import Tree, match_trees, parse_page
 from tests.llm import made_up
 from tests.llm.helpers import collected, table
@@ -122,6 +122,17 @@ def test_other_columns_pass_through_and_namesakes_are_replaced(results):
     assert results["empty"] == []
 
 
+def test_saved_wrappers_extract_a_later_crawl_with_one_page_of_each_host(spark, tmp_path):
+    def crawl(pages):
+        return table(spark, SCHEMA, ((at, *page[:2]) for at, page in enumerate(pages)))
+
+    sites = [list(site(host, 25)) for host in LAYOUTS]
+    later = [own.pop() for own in sites] + [("http://new.example/", "<p>unseen", "unseen")]
+    SiteWrappers.fit(crawl(page for own in sites for page in own)).save(str(tmp_path))
+    found = SiteWrappers.load(spark, str(tmp_path)).extract(crawl(later)).collect()
+    assert texts_of(found) == [article for _, _, article in later]
+
+
 @st.composite
 def trees(draw):
     size = draw(st.integers(1, 9))
