@@ -134,6 +134,7 @@ def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | N
     flaw = f"""CASE
         WHEN is_first AND (size(fields) <> {len(cells)} OR array({names}) <> {literal(header)})
         THEN {literal(f"The files need one common header, such as {header}, but this one is: ")}
+        WHEN startswith(text, chr(10)) THEN 'A line ends in CRLF, although others end in CR: '
         WHEN NOT is_first AND ({" OR ".join(losses)})
         THEN 'This record does not fit the columns: ' END || left(text, {_SHOWN_CHARS})"""
     parsed = records.selectExpr(

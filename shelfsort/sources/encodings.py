@@ -15,6 +15,7 @@ _MARKS = {
     codecs.BOM_UTF32_BE: "utf-32-be",
     codecs.BOM_UTF16_LE: "utf-16-le",
     codecs.BOM_UTF16_BE: "utf-16-be",
+    codecs.BOM_UTF8: "utf-8",
 }
 
 # Whole code units with their surrogates in pairs, as patterns over bytes.
@@ -28,13 +29,16 @@ _UNSUPPORTED = ("utf-32", "utf-7", "iso2022", "hz")
 
 
 def choose_encoding(head: bytes, declared: str | None = None) -> str:
-    """The ``declared`` encoding, else that of the byte-order mark in ``head``, else UTF-8."""
+    """The encoding of the byte-order mark in ``head``, else the ``declared`` one, else UTF-8.
+
+    The mark wins, as in browsers: it outlives a declaration that the sender forgot to update.
+    """
     marked = next((name for mark, name in _MARKS.items() if head.startswith(mark)), None)
     try:
-        name = codecs.lookup(declared or marked or "utf-8").name
+        name = codecs.lookup(marked or declared or "utf-8").name
     except LookupError as error:
         raise ValueError(f"There is no encoding called {declared!r}.") from error
-    name = {"utf-8-sig": "utf-8", "utf-16": marked or "utf-16-le"}.get(name, name)
+    name = {"utf-8-sig": "utf-8", "utf-16": "utf-16-le"}.get(name, name)
     if name.startswith(_UNSUPPORTED):
         raise ValueError(f"Text in {name} cannot be read in parallel; convert it to UTF-8.")
     return name

@@ -57,7 +57,7 @@ def read_table(
 
     Args:
         schema: The columns as DDL, for CSV and Parquet. CSV without one is read as text.
-        encoding: That of CSV files. By default a byte-order mark tells it, or else it is UTF-8.
+        encoding: That of CSV files without a byte-order mark; UTF-8 by default.
         infer_types: Give each column of CSV without a schema the narrowest type that holds all its
             values exactly: boolean, bigint, double or string. So ``007`` stays text.
         with_order: Add a last column, of an unused name, that rises along each file and from file

@@ -99,6 +99,12 @@ def test_a_damaged_file_is_refused_at_once_by_name_and_line(refusals, case):
         refusals[case]
 
 
+def test_lone_returns_do_not_mix_with_other_line_ends(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b"name\rTea\r\nMop")
+    with pytest.raises(MalformedFile, match="line 3: A line ends in CRLF"):
+        read_table(spark, f"{tmp_path}/t.csv")
+
+
 def test_two_stray_quotes_far_apart_are_refused_and_not_joined(spark, set_conf, tmp_path):
     set_conf(RECORD_LINES.name, 100)
     (tmp_path / "t.csv").write_text('name\n"Tea\n' + "Mop\n" * 99 + 'Nail 5"\n')
@@ -110,6 +116,7 @@ def test_two_stray_quotes_far_apart_are_refused_and_not_joined(spark, set_conf,
 WIDE = "\u0a15\u3000\u0a15上🍵"
 ENCODED = {
     ("utf-8-sig", None): WIDE,
+    ("utf-8-sig", "cp1252"): "é",
     ("utf-16", None): "上🍵é",
     ("utf-16", "UTF-16"): WIDE,
     ("utf-16-be", "utf-16-be"): WIDE,
