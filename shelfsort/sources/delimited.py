@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfsort.functions.csv import IN_QUOTES, ends_in_quotes, fields_of, null_if_missing, unquoted
-from shelfsort.functions.sql import literal, quoted, unpack, unused_name
+from shelfsort.functions.sql import literal, quoted, unused_name
 from shelfsort.session import new_folder, shared_folder, written_with_totals
 from shelfsort.sources.columns import column_names, lossless_types, narrowest_type
 from shelfsort.sources.encodings import choose_encoding, decoded
@@ -27,6 +27,7 @@ from shelfsort.tuning import RECORD_LINES
 _HEAD_BYTES = 1 << 18
 
 _QUOTED_PART = re.compile(rf'(?<![^,\r\n])"{IN_QUOTES}"')
+_REALIGNED_RANGE_LINES = 1 << 20
 _SHOWN_CHARS = 200
 
 
@@ -90,7 +91,10 @@ def _read_records(
     is_odd = "array(length({0}) % 2, 1 - length({0}) % 2)".format
     whole = join_lines(pieces, is_odd, separator.decode(), f"{work}/pieces", invalid, invalid)
     realigned = whole.selectExpr(
-        "file", "place DIV 1000000 AS start", "place AS id", "encode(content, 'ISO-8859-1') content"
+        "file",
+        f"place DIV {_REALIGNED_RANGE_LINES} AS start",
+        "place AS id",
+        "encode(content, 'ISO-8859-1') AS content",
     )
     return records(realigned, f"{work}/realigned")
 
@@ -122,24 +126,9 @@ def _declared_types(schema: str | None, names: list[str], file: str) -> dict[str
 def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | None]) -> DataFrame:
     """Store a column per field. The same pass checks each record and finds the open ``kinds``."""
     cells = {f"cell_{at}": kind for at, kind in enumerate(kinds.values())}
-    fields = [f"get(fields, {at})" for at in range(len(cells))]
-    beyond = f"slice(fields, {len(cells) + 1}, size(fields))"
-    has_surplus = f"""size(array_except({beyond}, array('', '""'))) > 0"""
-    losses = [f"size(fields) > {len(cells)} AND {has_surplus}"] + [
-        f"try_cast({cell} AS {kind}) IS NULL AND {null_if_missing(cell)} IS NOT NULL"
-        for cell, kind in cells.items()
-        if kind not in (None, "string")
-    ]
-    names = ", ".join(f"coalesce({cell}, '')" for cell in cells)
-    flaw = f"""CASE
-        WHEN is_first AND (size(fields) <> {len(cells)} OR array({names}) <> {literal(header)})
-        THEN {literal(f"The files need one common header, such as {header}, but this one is: ")}
-        WHEN startswith(text, chr(10)) THEN 'A line ends in CRLF, although others end in CR: '
-        WHEN NOT is_first AND ({" OR ".join(losses)})
-        THEN 'This record does not fit the columns: ' END || left(text, {_SHOWN_CHARS})"""
-    parsed = records.selectExpr(
-        "*", *(f"if({f} = '', NULL, {unquoted(f)}) AS {cell}" for f, cell in zip(fields, cells))
-    ).selectExpr("*", f"{flaw} AS reason")
+    fields = {cell: f"get(fields, {at})" for at, cell in enumerate(cells)}
+    texts = (f"if({own} = '', NULL, {unquoted(own)}) AS {cell}" for cell, own in fields.items())
+    parsed = records.selectExpr("*", *texts).selectExpr("*", f"{_objection(cells, header)} reason")
     checked = parsed.selectExpr(
         *(f"if(is_first, NULL, {cell}) AS {cell}" for cell in cells),
         "place",
@@ -161,3 +150,21 @@ def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | N
         *(f"{value(cell)} AS {quoted(name)}" for cell, name in zip(cells, kinds)),
         f"place AS {unused_name('_place', kinds)}",
     )
+
+
+def _objection(cells: dict[str, str | None], header: list[str]) -> str:
+    """Why a record is refused, if it is, given the columns of its ``cells`` and their types."""
+    names = ", ".join(f"coalesce({cell}, '')" for cell in cells)
+    beyond = f"slice(fields, {len(cells) + 1}, size(fields))"
+    has_surplus = f"""size(array_except({beyond}, array('', '""'))) > 0"""
+    losses = [f"size(fields) > {len(cells)} AND {has_surplus}"] + [
+        f"try_cast({cell} AS {kind}) IS NULL AND {null_if_missing(cell)} IS NOT NULL"
+        for cell, kind in cells.items()
+        if kind not in (None, "string")
+    ]
+    return f"""CASE
+        WHEN is_first AND (size(fields) <> {len(cells)} OR array({names}) <> {literal(header)})
+        THEN {literal(f"The files need one common header, such as {header}, but this one is: ")}
+        WHEN startswith(text, chr(10)) THEN 'A line ends in CRLF, although others end in CR: '
+        WHEN NOT is_first AND ({" OR ".join(losses)})
+        THEN 'This record does not fit the columns: ' END || left(text, {_SHOWN_CHARS})"""
