@@ -7,7 +7,7 @@ scan counts phrases of several lengths, and none waits for a whole pass over sho
 
 Counters live in buckets of the fingerprint space, and exist only for phrases that have occurred.
 Each block sends a phrase once per scan, however often it has it. All that the scans share is a
-calendar of fixed size, which tells for each cell of the fingerprint space since when it holds a
+calendar of bounded size, which tells for each cell of the fingerprint space since when it holds a
 frequent phrase. Phrases that share a cell only start some counters needlessly; no count changes.
 """
 
@@ -91,10 +91,11 @@ def frequent_phrases(
     if min(min_count, max_words, shards) < 1 or max_words * shards >= _NEVER:
         raise ValueError(f"All numbers must be positive, and max_words * shards below {_NEVER}.")
     spark = docs.sparkSession
-    cell_bits = max(1, BROADCAST_BYTES.get(spark).bit_length() - 1)
-    cycle = _Cycle(min_count, max_words, shards, cell_bits)
     with Scratch(spark) as scratch:
         blocks = _tokenize(docs, shards, scratch)
+        # About a cell for each phrase that could at most be frequent, as far as a broadcast allows.
+        cells = min(blocks.totals["words"] * max_words // min_count, BROADCAST_BYTES.get(spark))
+        cycle = _Cycle(min_count, max_words, shards, max(1, cells.bit_length() - 1))
         counters, scans = _count(blocks, cycle, scratch)
         words = blocks.frame.selectExpr("inline(arrays_zip(langs, lang_words)) AS (lang, words)")
         totals = store(aggregate(words, ["lang"], "sum(words) AS words"))
