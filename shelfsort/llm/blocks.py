@@ -41,6 +41,9 @@ _PACKED = ("text_hashes", "offsets", "lengths", "vocabulary", "codes")
 # An array's element type, rows and columns; a vector has -1 columns.
 _HEADER = "<cqh"
 
+# In place of a type, announces a dictionary of as many bytes as there are rows, and then the codes.
+_CODED = b"#"
+
 
 @dataclass(frozen=True)
 class Block:
@@ -144,7 +147,14 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def pack(array: np.ndarray) -> bytes:
-    """Compress a vector or matrix. Bytes of equal significance are put together first."""
+    """Compress a vector or matrix. Bytes of equal significance are put together first.
+
+    The bytes of a double look random even if it repeats, so doubles go through a dictionary.
+    """
+    if array.dtype == np.float64:
+        doubles, codes = encode_words(array.ravel().view(np.uint64))
+        listed, coded = pack(doubles), pack(codes.reshape(array.shape))
+        return struct.pack(_HEADER, _CODED, len(listed), 0) + listed + coded
     rows, columns = len(array), array.shape[1] if array.ndim == 2 else -1
     raw = array.ravel().view(np.uint8).reshape(rows, abs(columns) * array.itemsize)
     header = struct.pack(_HEADER, array.dtype.char.encode(), rows, columns)
@@ -154,6 +164,9 @@ def pack(array: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of :func:`pack`."""
     code, rows, columns = struct.unpack_from(_HEADER, packed)
+    if code == _CODED:
+        parts = memoryview(packed)[struct.calcsize(_HEADER) :]
+        return unpack(parts[:rows]).view(np.float64).take(unpack(parts[rows:]))
     kind = np.dtype(code.decode())
     raw = np.empty((rows, abs(columns) * kind.itemsize), np.uint8)
     planes = pa.decompress(memoryview(packed)[struct.calcsize(_HEADER) :], raw.size, "zstd")

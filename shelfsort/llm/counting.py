@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsort.llm.blocks import Block, Columns, arrow_schema, map_rows, pack, unpack
-from shelfsort.llm.scratch import Scratch
+from shelfsort.llm.scratch import Scratch, Stored
 from shelfsort.llm.words import distinct, return_memory
 from shelfsort.tuning import Size
 
@@ -52,11 +53,15 @@ class KeyTable:
 
 @dataclass(frozen=True)
 class Answered:
-    """Blocks, the stored answers to their keys, and any table that answering has left."""
+    """Blocks, the answers to their keys, and any table that answering has left.
+
+    The last two are stored together, in one of the ``turns`` for each part of the key space.
+    """
 
     blocks: DataFrame
     answers: DataFrame
     table: KeyTable
+    turns: list[Stored]
 
     def halves(self) -> list[Answered]:
         """The blocks in two parts, for jobs that need half as much room for their shuffles."""
@@ -71,30 +76,13 @@ class Answered:
 
     def apply(self, use: Callable[[Block, ValuesOf], Columns], schema: str) -> DataFrame:
         """The rows that ``use`` makes of each block and its answers."""
-        return self._each(lambda row, values_of: use(Block.from_row(row), values_of), schema)
-
-    def sum_by_key(self, entries_of: Callable[[Block, ValuesOf], Entries]) -> KeyTable:
-        """The sums of the entries that ``entries_of`` makes of each block and its answers."""
-        bits = self.table.bits
-        hops = hop_bits(self.blocks.sparkSession, bits)
-
-        def expand(row: Columns, values_of: ValuesOf) -> Columns:
-            keys, sums, _ = _sum_entries(*entries_of(Block.from_row(row), values_of))
-            return _packs(row["block"], keys, sums, hops[0])
-
-        packs = self._each(expand, _PACKS)
-        for coarse, fine in zip(hops, hops[1:]):
-            packs = _merge(with_relay(packs, bits - coarse), "relay", fine)
-        return KeyTable(_merge(packs, "bucket", bits).drop("sender"), bits)
-
-    def _each(self, expand: Callable[[Columns, ValuesOf], Columns], schema: str) -> DataFrame:
         result = arrow_schema(schema)
 
         def each(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             def values_of(keys: np.ndarray) -> np.ndarray:
                 return _in_key_order(answers).take(distinct(keys)[1], axis=0)
 
-            rows = pa.table(expand(blocks.to_pylist()[0], values_of), schema=result)
+            rows = pa.table(use(Block.from_row(blocks.to_pylist()[0]), values_of), schema=result)
             return_memory()
             return rows
 
@@ -107,8 +95,37 @@ def bucket_bits(spark: SparkSession, keys: int) -> int:
     return max(_LEAST_BITS, (keys // BUCKET_KEYS.get(spark)).bit_length())
 
 
+def in_turn(keys: np.ndarray, turn_bits: int, turn: int) -> np.ndarray:
+    """Which keys belong to a ``turn``: those whose leading ``turn_bits`` spell its number."""
+    return keys >> np.uint64(64 - turn_bits) == turn
+
+
+def send_entries(rows: DataFrame, entries_of: Callable[[Columns], Entries], bits: int) -> DataFrame:
+    """The entries of each ``block`` among ``rows``, as packs to be :func:`summed` by bucket."""
+    hops = hop_bits(rows.sparkSession, bits)
+
+    def expand(row: Columns) -> Columns:
+        keys, sums, _ = _sum_entries(*entries_of(row))
+        return _packs(row["block"], keys, sums, hops[0])
+
+    packs = map_rows(rows, expand, _PACKS)
+    for coarse, fine in zip(hops, hops[1:]):
+        packs = _merge(with_relay(packs, bits - coarse), "relay", fine)
+    return packs
+
+
+def summed(packs: pa.Table) -> Entries:
+    """The sorted distinct keys of one or more packs, and their summed values."""
+    return _open_packs(packs)[:2]
+
+
 def count_keys(
-    blocks: DataFrame, keys_of: KeysOf, bits: int, scratch: Scratch, keep_table: bool = False
+    blocks: DataFrame,
+    keys_of: KeysOf,
+    bits: int,
+    scratch: Scratch,
+    keep_table: bool = False,
+    turn_bits: int = 1,
 ) -> Answered:
     """Tell each block how often each of its keys occurs in all blocks together."""
 
@@ -120,14 +137,20 @@ def count_keys(
         bucket = _packs(0, keys, counts, bits) | {"sender": [None]}
         return pa.concat_tables([answers, pa.table(bucket, schema=answers.schema)])
 
-    def resolve(packs: DataFrame, half: int) -> DataFrame:
+    def resolve(packs: DataFrame, turn: int) -> DataFrame:
         return packs.groupBy("bucket").applyInArrow(answer, _PACKS)
 
-    return _ask(blocks, keys_of, bits, resolve, scratch)
+    return _ask(blocks, keys_of, bits, turn_bits, resolve, scratch)
 
 
 def look_up(
-    blocks: DataFrame, keys_of: KeysOf, bits: int, table: KeyTable, width: int, scratch: Scratch
+    blocks: DataFrame,
+    keys_of: KeysOf,
+    bits: int,
+    table: KeyTable,
+    width: int,
+    scratch: Scratch,
+    turn_bits: int = 1,
 ) -> Answered:
     """Tell each block the ``width`` values that ``table`` has for its keys; zeros if absent."""
     bits = max(bits, table.bits)
@@ -147,56 +170,59 @@ def look_up(
             found = values.take(np.where(known.take(nearest) == asked, nearest, -1), axis=0)
         return _split_answers(packs, found, places)
 
-    def resolve(packs: DataFrame, half: int) -> DataFrame:
-        part = table.buckets.where(f"bucket {'>=' if half else '<'} {1 << table.bits - 1}")
+    def resolve(packs: DataFrame, turn: int) -> DataFrame:
+        size = 1 << table.bits - turn_bits
+        part = table.buckets.where(f"bucket >= {turn * size} AND bucket < {(turn + 1) * size}")
         if bits > table.bits:
             part = map_rows(part, subdivide, _PACKS)
         pairs = packs.groupBy("bucket").cogroup(part.groupBy("bucket"))
         return pairs.applyInArrow(answer, _PACKS)
 
-    return _ask(blocks, keys_of, bits, resolve, scratch)
+    return _ask(blocks, keys_of, bits, turn_bits, resolve, scratch)
 
 
 def _ask(
     blocks: DataFrame,
     keys_of: KeysOf,
     bits: int,
+    turn_bits: int,
     resolve: Callable[[DataFrame, int], DataFrame],
     scratch: Scratch,
 ) -> Answered:
     """Route all keys to ``resolve`` and store the answers.
 
-    Keys weigh far more than answers, so each half of the key space takes its own turn on disk.
+    Keys weigh far more than answers, so the key space takes ``2 ** turn_bits`` turns on disk.
     """
     hops, resolved = hop_bits(blocks.sparkSession, bits), []
 
     def pass_back(packs: pa.Table, answers: pa.Table) -> pa.Table:
         return _split_answers(packs, _in_key_order(answers), _open_packs(packs)[2])
 
-    def route(packs: DataFrame, hop: int, half: int) -> DataFrame:
+    def route(packs: DataFrame, hop: int, turn: int) -> DataFrame:
         if hops[hop] == bits:
-            resolved.append(scratch.store(resolve(packs, half)).frame)
-            return resolved[-1].where("sender IS NOT NULL").drop("keys")
+            resolved.append(scratch.store(resolve(packs, turn)))
+            return resolved[-1].frame.where("sender IS NOT NULL").drop("keys")
         relayed = scratch.store(with_relay(packs, bits - hops[hop]))
-        answers = route(_merge(relayed.frame, "relay", hops[hop + 1]), hop + 1, half)
+        answers = route(_merge(relayed.frame, "relay", hops[hop + 1]), hop + 1, turn)
         pairs = relayed.frame.groupBy("relay").cogroup(answers.groupBy("sender"))
         passed_back = scratch.store(pairs.applyInArrow(pass_back, _PACKS))
         scratch.release(relayed)
         return passed_back.frame.drop("keys")
 
-    def answers_in(half: int) -> DataFrame:
+    def answers_in(turn: int) -> DataFrame:
         def send(row: Columns) -> Columns:
-            keys = np.sort(keys_of(Block.from_row(row)))
-            keys = np.split(keys, [np.searchsorted(keys, np.uint64(1 << 63))])[half]
+            keys = keys_of(Block.from_row(row))
+            keys = np.sort(keys.take(np.flatnonzero(in_turn(keys, turn_bits, turn))))
             starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
             counts = _narrowed(np.diff(starts, append=len(keys)))
             return _packs(row["block"], keys.take(starts), counts[:, None], hops[0])
 
-        return route(map_rows(blocks, send, _PACKS), 0, half)
+        return route(map_rows(blocks, send, _PACKS), 0, turn)
 
-    answers = answers_in(0).unionByName(answers_in(1))
-    buckets = DataFrame.unionByName(*resolved).where("sender IS NULL").drop("sender")
-    return Answered(blocks, answers, KeyTable(buckets, bits))
+    answers = reduce(DataFrame.unionByName, map(answers_in, range(1 << turn_bits)))
+    stored = reduce(DataFrame.unionByName, (turn.frame for turn in resolved))
+    buckets = stored.where("sender IS NULL").drop("sender")
+    return Answered(blocks, answers, KeyTable(buckets, bits), resolved)
 
 
 def hop_bits(spark: SparkSession, bits: int) -> list[int]:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsort.llm.blocks import Block, Columns, map_rows, pack, tokenize, unpack
+from shelfsort.llm.blocks import BLOCK_SCHEMA, Block, Columns, map_rows, pack, tokenize, unpack
 from shelfsort.llm.counting import (
     TABLE_SCHEMA,
     Entries,
@@ -24,7 +24,10 @@ from shelfsort.llm.counting import (
     ValuesOf,
     bucket_bits,
     count_keys,
+    in_turn,
     look_up,
+    send_entries,
+    summed,
 )
 from shelfsort.llm.scratch import Scratch, Stored, frugal, store
 from shelfsort.llm.words import chain, first_positions, ranges
@@ -41,6 +44,7 @@ _START, _END = 0x243F6A8885A308D0, 0x13198A2E03707340
 _LEAST_DISCOUNT = 0.01
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_COUNTED = f"{BLOCK_SCHEMA}, counts binary"
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,21 @@ class KatzSummary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. ``ngrams`` has the count and log10 backoff weight of every n-gram."""
+    """A fitted model.
+
+    Attributes:
+        ngrams: The count and the log10 backoff weight of every n-gram.
+        training_scores: What :meth:`score` returns for the training rows. Fitting has their counts
+            at hand, so a corpus that scores itself need not look them up again.
+    """
 
     summary: KatzSummary
     ngrams: KeyTable
+    training_scores: DataFrame
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, trusted_above: int = 5, folder: str | None = None
+        cls, docs: DataFrame, order: int = 3, trusted_above: int = 5, folder: str | None = None
     ) -> KatzModel:
         """Learn from the whole texts of ``docs``, with A-Z lower-cased, and write the model.
 
@@ -95,13 +106,24 @@ class KatzModel:
             corpus = tokenize(docs, scratch, lower=True)
             tokens = corpus.totals["words"] + corpus.totals["passages"]
             keys_of, bits = partial(_occurrences, order), _bits(corpus, order)
-            counted = count_keys(corpus.frame, keys_of, bits, scratch, keep_table=True)
+            turn_bits = _turn_bits(bits, order)
+            counted = count_keys(corpus.frame, keys_of, bits, scratch, True, turn_bits)
             summary = _summarize(counted.table, order, trusted_above, tokens)
-            masses = scratch.store(counted.sum_by_key(partial(_context_masses, summary)).buckets)
+            halves = (own.apply(partial(_with_counts, order), _COUNTED) for own in counted.halves())
+            blocks = DataFrame.unionByName(*(scratch.store(half).frame for half in halves))
             scratch.release(corpus)
-            pairs = counted.table.buckets.groupBy("bucket").cogroup(masses.frame.groupBy("bucket"))
+
+            senders = blocks.selectExpr("*", "xxhash64(text_hashes) AS block")
             with frugal(spark):
-                pairs.applyInArrow(_with_backoff, TABLE_SCHEMA).write.parquet(f"{folder}/ngrams")
+                scores = map_rows(blocks, partial(_training_scores, summary), _SCORES)
+                scores.write.parquet(f"{folder}/training_scores")
+                for turn, counts in enumerate(counted.turns):
+                    masses_of = partial(_context_masses, summary, turn_bits, turn)
+                    masses = send_entries(senders, masses_of, bits).groupBy("bucket")
+                    pairs = counts.frame.where("sender IS NULL").groupBy("bucket").cogroup(masses)
+                    weighted = pairs.applyInArrow(_with_backoff, TABLE_SCHEMA)
+                    weighted.write.parquet(f"{folder}/ngrams", mode="append")
+                    scratch.release(counts)
         Storage(spark).write_json(f"{folder}/summary.json", asdict(summary))
         return cls.load(spark, folder)
 
@@ -112,7 +134,8 @@ class KatzModel:
         if record is None:
             raise FileNotFoundError(f"There is no complete model in {folder}.")
         buckets = spark.read.schema(TABLE_SCHEMA).parquet(f"{folder}/ngrams")
-        return cls(KatzSummary(**record), KeyTable(buckets, record["bits"]))
+        scores = spark.read.schema(_SCORES).parquet(f"{folder}/training_scores")
+        return cls(KatzSummary(**record), KeyTable(buckets, record["bits"]), scores)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score all words of each text and then its end. A null text is an empty one.
@@ -126,8 +149,9 @@ class KatzModel:
         with Scratch(spark) as scratch:
             corpus = tokenize(docs, scratch, lower=True)
             keys_of, bits = partial(_keys, order), _bits(corpus, order)
-            answered = look_up(corpus.frame, keys_of, bits, self.ngrams, 2, scratch)
-            score = partial(_scores, self.summary)
+            turn_bits = _turn_bits(self.ngrams.bits, order)
+            answered = look_up(corpus.frame, keys_of, bits, self.ngrams, 2, scratch, turn_bits)
+            score = partial(_looked_up_scores, self.summary)
             first, second = (store(half.apply(score, _SCORES)).frame for half in answered.halves())
         return first.unionByName(second)
 
@@ -157,39 +181,45 @@ class _Grams:
     Attributes:
         starts: Where each text's start is.
         codes: Each token's place among the distinct ones.
-        keys: By length, the keys of the distinct tokens, then those of each token's longer n-grams.
-            An n-gram that would reach back beyond its text's start gets the key of the start.
-        unfit: By length, the tokens at which that is so.
+        unfit: By length, the tokens whose n-gram would reach back beyond their text's start.
     """
 
     def __init__(self, block: Block, order: int):
         framed, vocabulary = block.lengths + 2, len(block.vocabulary)
         self.starts = first_positions(framed)
-        self.codes = np.full(framed.sum(), vocabulary + 1)
-        self.codes[self.starts] = vocabulary
-        self.codes[ranges(self.starts + 1, block.lengths)] = block.codes
-        unigrams = np.append(block.vocabulary, np.array([_START, _END], np.uint64))
-        self.keys, self.unfit = [_tagged(unigrams, 1)], [self.starts[:0]]
-        tokens = grams = unigrams.take(self.codes)
-        for length in range(2, order + 1):
+        bounds = np.append(0, block.lengths.cumsum()).repeat(2)[1:-1]
+        self.codes = np.insert(block.codes, bounds, vocabulary + np.arange(len(bounds)) % 2)
+        self.unfit = [ranges(self.starts, framed.clip(max=level)) for level in range(order)]
+        self._unigrams = np.append(block.vocabulary, np.array([_START, _END], np.uint64))
+
+    def keys(self, longest: int) -> list[np.ndarray]:
+        """The keys of the distinct tokens, then of each token's longer n-grams or else a start."""
+        keys = [_tagged(self._unigrams, 1)]
+        tokens = grams = self._unigrams.take(self.codes)
+        for length in range(2, longest + 1):
             grams = chain(np.roll(grams, 1), tokens)
-            self.unfit.append(ranges(self.starts, framed.clip(max=length - 1)))
-            self.keys.append(_tagged(grams, length))
-            self.keys[-1][self.unfit[-1]] = _START | 1
+            keys.append(_tagged(grams, length))
+            keys[-1][self.unfit[length - 1]] = _START | 1
+        return keys
 
-    def token_keys(self, level: int) -> np.ndarray:
-        """The key of each token's n-gram of length ``level + 1``."""
-        return self.keys[level] if level else self.keys[0].take(self.codes)
+    def token_keys(self, longest: int) -> list[np.ndarray]:
+        """By length, the key of each token's n-gram."""
+        unigrams, *longer = self.keys(longest)
+        return [unigrams.take(self.codes), *longer][:longest]
 
-    def look_up(self, values_of: ValuesOf) -> list[list[np.ndarray]]:
-        """For each column of the table and each length, each token's value; 0 where unfit."""
-        cuts = np.cumsum([len(keys) for keys in self.keys])[:-1]
-        columns = [np.split(column, cuts) for column in values_of(np.concatenate(self.keys)).T]
-        for levels in columns:
-            levels[0] = levels[0].take(self.codes)
-            for values, unfit in zip(levels, self.unfit):
-                values[unfit] = 0
-        return columns
+    def by_token(self, values: np.ndarray) -> list[np.ndarray]:
+        """By length, each token's entry among the ``values`` of all keys; 0 where unfit."""
+        cuts = len(self._unigrams) + len(self.codes) * np.arange(len(self.unfit) - 1)
+        levels = np.split(values, cuts)
+        levels[0] = levels[0].take(self.codes)
+        for own, unfit in zip(levels, self.unfit):
+            own[unfit] = 0
+        return levels
+
+
+def _turn_bits(bits: int, order: int) -> int:
+    """A longer model weighs more, and takes more turns on disk; each has eight buckets at least."""
+    return min(bits - 3, order)
 
 
 def _bits(corpus: Stored, order: int) -> int:
@@ -203,12 +233,12 @@ def _tagged(fingerprints: np.ndarray, length: int) -> np.ndarray:
 
 
 def _keys(order: int, block: Block) -> np.ndarray:
-    return np.concatenate(_Grams(block, order).keys)
+    return np.concatenate(_Grams(block, order).keys(order))
 
 
 def _occurrences(order: int, block: Block) -> np.ndarray:
     grams = _Grams(block, order)
-    return np.concatenate([np.delete(grams.token_keys(n), grams.unfit[n]) for n in range(order)])
+    return np.concatenate(list(map(np.delete, grams.token_keys(order), grams.unfit)))
 
 
 def _summarize(counts: KeyTable, order: int, trusted_above: int, tokens: int) -> KatzSummary:
@@ -238,52 +268,64 @@ def _discount(discounts: list[float], counts: np.ndarray) -> np.ndarray:
     return np.take(discounts, counts.astype(np.int64), mode="clip")
 
 
-def _share(summary: KatzSummary, counts: list[np.ndarray], level: int) -> np.ndarray:
-    """The discounted share that each n-gram of length ``level + 1`` has of its context's count."""
-    context = np.maximum(np.roll(counts[level - 1], 1) if level else summary.tokens, 1)
-    return (counts[level] - _discount(summary.discounts[level], counts[level])) / context
+def _share(
+    summary: KatzSummary, counts: list[np.ndarray], level: int, at: np.ndarray
+) -> np.ndarray:
+    """The discounted share that the seen n-grams ``at`` some tokens have of their contexts."""
+    own = counts[level].take(at)
+    context = counts[level - 1].take(at - 1) if level else summary.tokens
+    return (own - _discount(summary.discounts[level], own)) / context
+
+
+def _with_counts(order: int, block: Block, values_of: ValuesOf) -> Columns:
+    """A row of ``_COUNTED``, which later passes can read without a shuffle."""
+    return block.to_columns() | {"counts": [pack(values_of(_keys(order, block))[:, 0])]}
 
 
-def _context_masses(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Entries:
+def _context_masses(summary: KatzSummary, turn_bits: int, turn: int, row: Columns) -> Entries:
     """By context, the count freed and the mass that the shorter context gives to its seen words.
 
     Each of an n-gram's r occurrences contributes 1/r, so every distinct n-gram counts once.
     """
-    grams = _Grams(block, summary.order)
-    (counts,) = grams.look_up(values_of)
+    grams = _Grams(Block.from_row(row), summary.order)
+    counts = grams.by_token(unpack(row["counts"]))
     contexts, masses = [np.zeros(0, np.uint64)], [np.zeros((2, 0))]
-    for level in range(1, summary.order):
-        freed = _discount(summary.discounts[level], counts[level])
-        both = np.array([freed, _share(summary, counts, level - 1)]) / np.maximum(counts[level], 1)
-        both[:, grams.unfit[level]] = 0
-        if level == 1:
-            # Single words have codes, by which they are summed without a sort.
-            codes, words = np.roll(grams.codes, 1), grams.keys[0]
-            contexts.append(words)
-            masses.append(np.array([np.bincount(codes, mass, len(words)) for mass in both]))
-        else:
-            contexts.append(np.roll(grams.keys[level - 1], 1))
-            masses.append(both)
+    for level, keys in enumerate(grams.token_keys(summary.order - 1), start=1):
+        at = 1 + np.flatnonzero(in_turn(keys[:-1], turn_bits, turn) & (counts[level][1:] > 0))
+        seen = counts[level].take(at)
+        freed = _discount(summary.discounts[level], seen)
+        contexts.append(keys.take(at - 1))
+        masses.append(np.array([freed, _share(summary, counts, level - 1, at)]) / seen)
     return np.concatenate(contexts), np.hstack(masses).T
 
 
-def _with_backoff(counts: pa.Table, contexts: pa.Table) -> pa.Table:
+def _with_backoff(counts: pa.Table, masses: pa.Table) -> pa.Table:
     """Add to the counts of one bucket each n-gram's log10 backoff weight as a context."""
     (bucket,) = counts.to_pylist()
     keys, seen = unpack(bucket["keys"]), unpack(bucket["values"])[:, 0]
     weights = np.zeros(len(keys))
-    for row in contexts.to_pylist():
-        freed, covered = unpack(row["values"]).T
-        places, is_context = np.searchsorted(keys, unpack(row["keys"])), freed > 0
+    if len(masses):
+        contexts, sums = summed(masses)
+        places, (freed, covered) = np.searchsorted(keys, contexts), sums.T
         weight = freed / seen[places] / np.maximum(1 - covered, np.finfo(float).eps)
-        weights[places[is_context]] = np.log10(weight[is_context])
+        weights[places] = np.log10(weight)
     values = pack(np.column_stack([seen, weights]))
     return counts.select(["bucket", "keys"]).append_column("values", pa.array([values]))
 
 
-def _scores(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Columns:
+def _training_scores(summary: KatzSummary, row: Columns) -> Columns:
+    """Every n-gram of a training text has been seen, so no backoff weight ever counts."""
+    counts = unpack(row["counts"])
+    return _scores(summary, Block.from_row(row), counts, np.zeros_like(counts))
+
+
+def _looked_up_scores(summary: KatzSummary, block: Block, values_of: ValuesOf) -> Columns:
+    return _scores(summary, block, *values_of(_keys(summary.order, block)).T)
+
+
+def _scores(summary: KatzSummary, block: Block, seen: np.ndarray, weights: np.ndarray) -> Columns:
     grams = _Grams(block, summary.order)
-    counts, backoff = grams.look_up(values_of)
+    counts, backoff = grams.by_token(seen), grams.by_token(weights)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         values[grams.starts] = 0
@@ -304,8 +346,10 @@ def _log_probability(
 ) -> np.ndarray:
     """Katz's recursion for every token, given at most ``level`` tokens before it."""
     if level:
-        unseen = _log_probability(summary, counts, backoff, level - 1)
-        unseen += np.roll(backoff[level - 1], 1)
+        logs = _log_probability(summary, counts, backoff, level - 1)
+        logs += np.roll(backoff[level - 1], 1)
     else:
-        unseen = np.full(len(counts[0]), np.log10(summary.unknown))
-    return np.log10(_share(summary, counts, level), out=unseen, where=counts[level] > 0)
+        logs = np.full(len(counts[0]), np.log10(summary.unknown))
+    seen = np.flatnonzero(counts[level])
+    logs[seen] = np.log10(_share(summary, counts, level, seen))
+    return logs

@@ -80,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model of six sevenths of the corpus."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=7)
     model = KatzModel.fit(docs.where(f"NOT {held_out}"), order=3)
-    return model.score(docs).selectExpr(
+    return model.training_scores.union(model.score(docs.where(held_out))).selectExpr(
         "doc_id",
         f"{held_out} AS held_out",
         "n_tokens",

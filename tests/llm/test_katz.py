@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shelfsort.llm import KatzModel
+from shelfsort.llm.counting import BUCKET_KEYS
 from shelfsort.llm.katz import good_turing_discounts
 from tests.helpers import SideBySide
 from tests.llm import brute_force as brute
@@ -19,21 +20,28 @@ TRAINING = "row % 4 = 0 AND coalesce(length(text), 0) < 9000"
 LETTERS = "abcdefgh"
 
 
+def is_training(row):
+    return row.row % 4 == 0 and len(row.text or "") < 9000
+
+
 def fit_and_score(training, docs, order):
     model = KatzModel.fit(training, order)
-    return model.summary, model.score(docs).collect()
+    return model, model.score(docs).collect()
 
 
 @pytest.fixture(scope="module")
 def results(spark, cramped, docs, rows):
     chance = random.Random(4)
     tight = table(cramped, DOC_SCHEMA, rows)
+    in_turns = table(spark.newSession(), DOC_SCHEMA, rows)
+    in_turns.sparkSession.conf.set(BUCKET_KEYS.name, 1500)
     texts = [" ".join(chance.choices(LETTERS, range(1, 9), k=at % 9)) for at in range(40)]
     probes = [f"{first} {second}" for first in ["", *LETTERS] for second in ["", "?", *LETTERS]]
     cases = {
         1: (docs.where(TRAINING), docs, 1),
         2: (docs.where(TRAINING), docs, 2),
         3: (tight.where(TRAINING), tight, 3),
+        4: (in_turns.where(TRAINING), in_turns, 4),
         "letters": (*(table(spark, PLAIN, enumerate(own)) for own in (texts, probes)), 2),
         "untrained": (docs.limit(0), docs, 2),
         "empty": (docs.limit(0), docs.limit(0), 2),
@@ -41,10 +49,12 @@ def results(spark, cramped, docs, rows):
     return SideBySide(lambda case: fit_and_score(*cases[case]), cases)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_the_plain_recursion(results, rows, order):
-    summary, found = results[order]
-    training = [row.text for row in rows if row.row % 4 == 0 and len(row.text or "") < 9000]
+    fitted, found = results[order]
+    summary = fitted.summary
+    assert order < 4 or summary.bits > 4
+    training = [row.text for row in rows if is_training(row)]
     model = brute.Katz(training, order, summary.discounts)
     for length, discounts in enumerate(summary.discounts):
         contexts = (seen for context, seen in model.followers.items() if len(context) == length)
@@ -63,14 +73,16 @@ def test_scores_equal_the_plain_recursion(results, rows, order):
     def in_order(scores):
         return sorted(scores, key=lambda row: (str(row[:3]), row[4]))
 
+    found = found + fitted.training_scores.collect()
+    wanted += [want for row, want in zip(rows, wanted) if is_training(row)]
     for got, want in zip(in_order(found), in_order(wanted), strict=True):
         assert got[:3] == want[:3] and got[3:] == pytest.approx(want[3:], rel=1e-9)
 
 
 def test_the_probabilities_after_every_context_sum_to_one(results):
     """Those sums fix the chance of an end after an unknown word, which is also known directly."""
-    summary, found = results["letters"]
-    chances = [10**row.score for row in sorted(found)]
+    fitted, found = results["letters"]
+    summary, chances = fitted.summary, [10**row.score for row in sorted(found)]
     width = len(LETTERS) + 2
     table_of_pairs = [chances[at : at + width] for at in range(0, len(chances), width)]
     # With x[w] = 1 / P(end | w): P(first | start) = P(first) x[first] = sum of P(first w) x[w].
