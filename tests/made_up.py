@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfsort.sources.catalog import SCHEMAS
+from shelfsort.sources.xlsx import write_sheet
 
 GOODS = {
     "Food": ["rye bread", "peach", "noodle", "noodles", "goat cheese", "fudge", "chutney", "steak"],
@@ -73,6 +74,7 @@ CONFIGS = [
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
@@ -111,6 +113,7 @@ def tables():
         "category_files": _files(chance, named),
         "annotation_requests": requests,
         "annotation_replies": replies,
+        "category_workbooks": [(0, b""), (1, write_sheet([["category_name"], ["Mop"]]))],
         "run_configs": [(number, *config) for number, config in enumerate(CONFIGS)],
         **_taxonomies(),
     }
