@@ -63,15 +63,15 @@ class Answered:
     table: KeyTable
     turns: list[Stored]
 
-    def halves(self) -> list[Answered]:
-        """The blocks in two parts, for jobs that need half as much room for their shuffles."""
+    def parts(self, count: int) -> list[Answered]:
+        """The blocks in so many parts, for jobs that then need less room for their shuffles."""
         return [
             replace(
                 self,
-                blocks=self.blocks.where(f"xxhash64(block) {side} 0"),
-                answers=self.answers.where(f"xxhash64(sender) {side} 0"),
+                blocks=self.blocks.where(f"pmod(xxhash64(block), {count}) = {part}"),
+                answers=self.answers.where(f"pmod(xxhash64(sender), {count}) = {part}"),
             )
-            for side in ("<", ">=")
+            for part in range(count)
         ]
 
     def apply(self, use: Callable[[Block, ValuesOf], Columns], schema: str) -> DataFrame:

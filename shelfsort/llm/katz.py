@@ -109,8 +109,9 @@ class KatzModel:
             turn_bits = _turn_bits(bits, order)
             counted = count_keys(corpus.frame, keys_of, bits, scratch, True, turn_bits)
             summary = _summarize(counted.table, order, trusted_above, tokens)
-            halves = (own.apply(partial(_with_counts, order), _COUNTED) for own in counted.halves())
-            blocks = DataFrame.unionByName(*(scratch.store(half).frame for half in halves))
+            with_counts = partial(_with_counts, order)
+            parts = (part.apply(with_counts, _COUNTED) for part in counted.parts(turn_bits + 1))
+            blocks = reduce(DataFrame.union, (scratch.store(part).frame for part in parts))
             scratch.release(corpus)
 
             senders = blocks.selectExpr("*", "xxhash64(text_hashes) AS block")
@@ -152,7 +153,7 @@ class KatzModel:
             turn_bits = _turn_bits(self.ngrams.bits, order)
             answered = look_up(corpus.frame, keys_of, bits, self.ngrams, 2, scratch, turn_bits)
             score = partial(_looked_up_scores, self.summary)
-            first, second = (store(half.apply(score, _SCORES)).frame for half in answered.halves())
+            first, second = (store(half.apply(score, _SCORES)).frame for half in answered.parts(2))
         return first.unionByName(second)
 
 
