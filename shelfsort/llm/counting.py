@@ -97,7 +97,8 @@ def bucket_bits(spark: SparkSession, keys: int) -> int:
 
 def in_turn(keys: np.ndarray, turn_bits: int, turn: int) -> np.ndarray:
     """Which keys belong to a ``turn``: those whose leading ``turn_bits`` spell its number."""
-    return keys >> np.uint64(64 - turn_bits) == turn
+    size = 1 << 64 - turn_bits
+    return (keys >= turn * size) & (keys <= (turn + 1) * size - 1)
 
 
 def send_entries(rows: DataFrame, entries_of: Callable[[Columns], Entries], bits: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,9 @@ _START, _END = 0x243F6A8885A308D0, 0x13198A2E03707340
 # Even a trusted count gives up this much, so that no context rules any word out.
 _LEAST_DISCOUNT = 0.01
 
+# Keys are computed for so many tokens at a time, which fit the processor's cache.
+_CACHED_TOKENS = 1 << 15
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTED = f"{BLOCK_SCHEMA}, counts binary"
 
@@ -193,23 +196,25 @@ class _Grams:
         self.unfit = [ranges(self.starts, framed.clip(max=level)) for level in range(order)]
         self._unigrams = np.append(block.vocabulary, np.array([_START, _END], np.uint64))
 
-    def keys(self, longest: int) -> list[np.ndarray]:
-        """The keys of the distinct tokens, then of each token's longer n-grams or else a start."""
-        keys = [_tagged(self._unigrams, 1)]
-        tokens = grams = self._unigrams.take(self.codes)
-        for length in range(2, longest + 1):
-            grams = chain(np.roll(grams, 1), tokens)
-            keys.append(_tagged(grams, length))
-            keys[-1][self.unfit[length - 1]] = _START | 1
+    def distinct_keys(self) -> np.ndarray:
+        """The keys of the distinct tokens, and then those of each token's longer n-grams."""
+        return np.append(_tagged(self._unigrams, 1), self.token_keys(len(self.unfit))[1:])
+
+    def token_keys(self, longest: int) -> np.ndarray:
+        """A row per length with the key of each token's n-gram; one of length 0 where unfit."""
+        keys = np.empty((longest, len(self.codes)), np.uint64)
+        for first in range(0, len(self.codes), _CACHED_TOKENS):
+            lead, end = min(first, longest), first + _CACHED_TOKENS
+            tokens = grams = self._unigrams.take(self.codes[first - lead : end])
+            for level, row in enumerate(keys):
+                grams = chain(np.roll(grams, 1), tokens) if level else grams
+                row[first:end] = _tagged(grams[lead:], level + 1)
+        for row, unfit in zip(keys, self.unfit):
+            row[unfit] = _START
         return keys
 
-    def token_keys(self, longest: int) -> list[np.ndarray]:
-        """By length, the key of each token's n-gram."""
-        unigrams, *longer = self.keys(longest)
-        return [unigrams.take(self.codes), *longer][:longest]
-
     def by_token(self, values: np.ndarray) -> list[np.ndarray]:
-        """By length, each token's entry among the ``values`` of all keys; 0 where unfit."""
+        """By length, each token's entry in the ``values`` of the distinct keys; 0 where unfit."""
         cuts = len(self._unigrams) + len(self.codes) * np.arange(len(self.unfit) - 1)
         levels = np.split(values, cuts)
         levels[0] = levels[0].take(self.codes)
@@ -234,12 +239,11 @@ def _tagged(fingerprints: np.ndarray, length: int) -> np.ndarray:
 
 
 def _keys(order: int, block: Block) -> np.ndarray:
-    return np.concatenate(_Grams(block, order).keys(order))
+    return _Grams(block, order).distinct_keys()
 
 
 def _occurrences(order: int, block: Block) -> np.ndarray:
-    grams = _Grams(block, order)
-    return np.concatenate(list(map(np.delete, grams.token_keys(order), grams.unfit)))
+    return _Grams(block, order).token_keys(order).ravel()
 
 
 def _summarize(counts: KeyTable, order: int, trusted_above: int, tokens: int) -> KatzSummary:
@@ -255,7 +259,7 @@ def _summarize(counts: KeyTable, order: int, trusted_above: int, tokens: int) ->
 
     tallies = map_rows(counts.buckets, tally, "length bigint, count bigint, ngrams bigint")
     frequencies: list[dict[int, int]] = [{} for _ in range(order)]
-    totals = tallies.where("ngrams > 0").groupBy("length", "count").sum("ngrams")
+    totals = tallies.where("ngrams > 0 AND length > 0").groupBy("length", "count").sum("ngrams")
     for length, count, ngrams in totals.collect():
         frequencies[length - 1][count] = ngrams
     discounts = [good_turing_discounts(own, trusted_above) for own in frequencies]
