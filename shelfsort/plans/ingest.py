@@ -18,6 +18,7 @@ from shelfsort.operators.keys import find_category_column
 from shelfsort.session import run_concurrently
 from shelfsort.sources.errors import BadEncoding, RefusedFile
 from shelfsort.sources.files import format_of, read_table, with_missing_as_null, write_table
+from shelfsort.sources.filesystem import escape_pattern
 from shelfsort.sources.workbooks import Sheets, cell_under
 
 
@@ -58,7 +59,7 @@ def ingest(
     rows = _read_cleaned(spark, path, **options)
     column = find_category_column(rows, untyped=format_of(path) == "csv")
     write_table(rows, table_path, kind="parquet")
-    return spark.read.schema(rows.schema).parquet(table_path), column
+    return spark.read.schema(rows.schema).parquet(escape_pattern(table_path)), column
 
 
 def publish_deliveries(

@@ -7,26 +7,22 @@ byte ranges, the lines are joined into records, and the records are cut with pat
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfsort.functions.csv import IN_QUOTES, ends_in_quotes, fields_of, null_if_missing, unquoted
-from shelfsort.functions.sql import literal, quoted, unused_name
+from shelfsort.functions.csv import ends_in_quotes, fields_of, null_if_missing, unquoted
+from shelfsort.functions.sql import literal, literals, quoted, unused_name
 from shelfsort.session import new_folder, shared_folder, written_with_totals
 from shelfsort.sources.columns import column_names, lossless_types, narrowest_type
 from shelfsort.sources.encodings import choose_encoding, decoded
 from shelfsort.sources.errors import BadEncoding, MalformedFile
 from shelfsort.sources.filesystem import Storage
-from shelfsort.sources.lines import join_lines, read_lines
+from shelfsort.sources.lines import LINE_ENDS, Refusal, join_lines, read_lines, split_lines
+from shelfsort.sources.listing import Dialect, TextFiles
 from shelfsort.tuning import RECORD_LINES
 
-# So much of the first file is searched for a byte-order mark and the header's line end.
-_HEAD_BYTES = 1 << 18
-
-_QUOTED_PART = re.compile(rf'(?<![^,\r\n])"{IN_QUOTES}"')
 _REALIGNED_RANGE_LINES = 1 << 20
 _SHOWN_CHARS = 200
 
@@ -40,94 +36,109 @@ def read_csv(
 ) -> DataFrame:
     """Parse and check the files once into the shared folder, and return their records from there.
 
-    All files share one header and one encoding. Their lines end in LF and CRLF, in any mixture, or
-    all in CR. Empty lines are skipped and short records are padded with nulls. An empty field is
-    null unless it is quoted. A last, extra column rises with the order of the records.
+    All files share one header, but each has the encoding of its own byte-order mark, if it has one.
+    Lines end in LF, CRLF or CR, in any mixture. Empty lines are skipped and short records are
+    padded with nulls. An empty field is null unless it is quoted. Subfolders are read too, and
+    those called ``name=value`` add a column, which the ``schema`` may leave out. A last, extra
+    column rises with the order of the records.
 
     Raises:
         BadEncoding: For bytes that are no text in the encoding.
         MalformedFile: For an unclosed quote, a missing or differing header, a value beyond the
             header's columns, or one that the ``schema`` cannot hold.
     """
+    files = TextFiles.find(spark, paths, encoding)
+    if not files.by_dialect:
+        raise MalformedFile(paths[0], "There is no header.")
     with Storage(spark).work_folder(shared_folder(spark), "lines") as work:
-        records = _with_fields(_read_records(spark, paths, encoding, work))
+        records = _with_fields(_read_records(spark, files, partial(_invalid, encoding), work))
         cells = f"transform(fields, field -> {unquoted('field')}) AS cells"
-        header = records.where("is_first").selectExpr("file", cells).first()
+        header = records.where("is_first").selectExpr("file", "line", cells).first()
         if header is None:
             raise MalformedFile(paths[0], "There is no header.")
-        names = column_names(header.cells)
-        declared = _declared_types(schema, names, header.file)
-        kinds = declared or dict.fromkeys(names, None if infer_types else "string")
-        return _store_cells(records, header.cells, kinds)
+        if "\0" in "".join(header.cells):
+            reason = "The header has zero bytes, as in UTF-16 without a mark; name the encoding."
+            raise BadEncoding(header.file, reason, header.line)
+        names = column_names([*header.cells, *files.folder_columns])
+        kinds = _declared_types(schema, names, len(header.cells), header.file)
+        kinds |= dict.fromkeys(names[len(kinds) :], None if infer_types else "string")
+        return _store_cells(records, header.cells, list(files.folder_columns.values()), kinds)
 
 
-def _read_records(
-    spark: SparkSession, paths: list[str], declared: str | None, work: str
-) -> DataFrame:
+def _read_records(spark: SparkSession, files: TextFiles, invalid: Refusal, work: str) -> DataFrame:
     """The decoded text of every record, as :func:`join_lines` returns it."""
-    encoding, line_end = _sniff(spark, paths, declared)
-    separator = line_end.encode(encoding)
-
-    def invalid(file: str, line: int) -> BadEncoding:
-        return BadEncoding(file, f"The bytes are not valid {encoding}; name the encoding.", line)
-
-    def unclosed(file: str, line: int) -> MalformedFile:
-        reason = f"A quote is never closed, or not within {RECORD_LINES.name}."
-        return MalformedFile(file, reason, line)
 
-    def records(lines: DataFrame, folder: str) -> DataFrame:
-        texts = lines.withColumn("content", decoded("content", encoding))
-        return join_lines(texts, ends_in_quotes, line_end, folder, invalid, unclosed)
+    def records(pieces: dict[Dialect, DataFrame], folder: str) -> DataFrame:
+        texts = (
+            own.withColumn("content", decoded("content", dialect.encoding))
+            for dialect, own in pieces.items()
+        )
+        lines = split_lines(reduce(DataFrame.union, texts))
+        return join_lines(lines, ends_in_quotes, folder, invalid, _unclosed)
 
-    lines = read_lines(spark, paths, separator)
+    cut = {own: read_lines(spark, paths, own.separator) for own, paths in files.by_dialect.items()}
+    wide = [dialect for dialect in cut if len(dialect.separator) > 1]
     try:
-        return records(lines, f"{work}/lines")
+        return records(cut, f"{work}/lines")
     except BadEncoding:
-        if len(separator) == 1:
+        if not wide:
             raise
-    # In UTF-16 the halves of two neighbouring characters can look like a line end. Such a cut
-    # leaves an odd number of bytes before it, which is undone just like an open quote.
-    pieces = lines.selectExpr("* EXCEPT (content)", "decode(content, 'ISO-8859-1') AS content")
+    for at, dialect in enumerate(wide):
+        cut[dialect] = _realigned(cut[dialect], invalid, f"{work}/pieces-{at}")
+    return records(cut, f"{work}/realigned")
+
+
+def _realigned(pieces: DataFrame, invalid: Refusal, folder: str) -> DataFrame:
+    """In UTF-16 the halves of two neighbouring characters can look like a line end.
+
+    Such a cut leaves an odd number of bytes before it, which is undone just like an open quote.
+    """
+    spelled = pieces.selectExpr("file", "start", "decode(content, 'ISO-8859-1') AS content")
     is_odd = "array(length({0}) % 2, 1 - length({0}) % 2)".format
-    whole = join_lines(pieces, is_odd, separator.decode(), f"{work}/pieces", invalid, invalid)
-    realigned = whole.selectExpr(
+    whole = join_lines(spelled, is_odd, folder, invalid, invalid).selectExpr(
         "file",
         f"place DIV {_REALIGNED_RANGE_LINES} AS start",
-        "place AS id",
         "encode(content, 'ISO-8859-1') AS content",
+        "place",
     )
-    return records(realigned, f"{work}/realigned")
+    return whole.repartition("file", "start").sortWithinPartitions("place").drop("place")
+
 
+def _invalid(declared: str | None, file: str, line: int) -> BadEncoding:
+    expected = f"{choose_encoding(b'', declared)}, or not what a byte-order mark announces"
+    return BadEncoding(file, f"The bytes are not valid {expected}; name the encoding.", line)
 
-def _sniff(spark: SparkSession, paths: list[str], declared: str | None) -> tuple[str, str]:
-    """The files' encoding and the character that ends their lines, from the head of one of them."""
-    file = spark.read.text(paths).select("_metadata.file_path").first()
-    head = Storage(spark).read_head(unquote(file[0]), _HEAD_BYTES) if file else b""
-    encoding = choose_encoding(head, declared)
-    bare = _QUOTED_PART.sub("", head.decode(encoding, "replace").lstrip("\N{BYTE ORDER MARK}"))
-    first_end = re.search("\r+\n?|\n", bare)
-    return encoding, first_end[0][-1] if first_end else "\n"
+
+def _unclosed(file: str, line: int) -> MalformedFile:
+    return MalformedFile(file, f"A quote is never closed, or not within {RECORD_LINES.name}.", line)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """The records that are not empty, with their ``text`` and its ``fields``."""
-    text = r"if(endswith(content, '\r'), left(content, length(content) - 1), content) AS text"
-    filled = records.where(r"content NOT IN ('', '\r')").selectExpr("* EXCEPT (content)", text)
+    """The records that are not empty, with their ``text`` up to the line end and its ``fields``."""
+    size = r"octet_length(content) - if(endswith(content, '\r\n'), 2, 1)"
+    filled = records.where(f"content NOT IN ({literals(LINE_ENDS)})").selectExpr(
+        "* EXCEPT (content)", f"string(substring(binary(content), 1, {size})) AS text"
+    )
     return filled.selectExpr("*", f"{fields_of('text')} AS fields")
 
 
-def _declared_types(schema: str | None, names: list[str], file: str) -> dict[str, str]:
+def _declared_types(schema: str | None, names: list[str], width: int, file: str) -> dict[str, str]:
+    """The types in a ``schema``, which must have at least the first ``width`` of the ``names``."""
     columns = StructType.fromDDL(schema).fields if schema else []
-    if columns and [column.name.lower() for column in columns] != list(map(str.lower, names)):
+    expected = [name.lower() for name in names[: max(width, len(columns))]]
+    if columns and [column.name.lower() for column in columns] != expected:
         raise MalformedFile(file, f"The header {names} does not match the columns {schema}.")
     return {column.name: column.dataType.simpleString() for column in columns}
 
 
-def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | None]) -> DataFrame:
+def _store_cells(
+    records: DataFrame, header: list[str], folder_values: list[str], kinds: dict[str, str | None]
+) -> DataFrame:
     """Store a column per field. The same pass checks each record and finds the open ``kinds``."""
     cells = {f"cell_{at}": kind for at, kind in enumerate(kinds.values())}
-    fields = {cell: f"get(fields, {at})" for at, cell in enumerate(cells)}
-    texts = (f"if({own} = '', NULL, {unquoted(own)}) AS {cell}" for cell, own in fields.items())
+    fields = (f"get(fields, {at})" for at in range(len(header)))
+    values = [f"if({field} = '', NULL, {unquoted(field)})" for field in fields] + folder_values
+    texts = (f"{text} AS {cell}" for text, cell in zip(values, cells))
     parsed = records.selectExpr("*", *texts).selectExpr("*", f"{_objection(cells, header)} reason")
     checked = parsed.selectExpr(
         *(f"if(is_first, NULL, {cell}) AS {cell}" for cell in cells),
@@ -154,16 +165,17 @@ def _store_cells(records: DataFrame, header: list[str], kinds: dict[str, str | N
 
 def _objection(cells: dict[str, str | None], header: list[str]) -> str:
     """Why a record is refused, if it is, given the columns of its ``cells`` and their types."""
-    names = ", ".join(f"coalesce({cell}, '')" for cell in cells)
-    beyond = f"slice(fields, {len(cells) + 1}, size(fields))"
+    width = len(header)
+    names = ", ".join(f"coalesce({cell}, '')" for cell in list(cells)[:width])
+    beyond = f"slice(fields, {width + 1}, size(fields))"
     has_surplus = f"""size(array_except({beyond}, array('', '""'))) > 0"""
-    losses = [f"size(fields) > {len(cells)} AND {has_surplus}"] + [
+    losses = [f"size(fields) > {width} AND {has_surplus}"] + [
         f"try_cast({cell} AS {kind}) IS NULL AND {null_if_missing(cell)} IS NOT NULL"
         for cell, kind in cells.items()
         if kind not in (None, "string")
     ]
     return f"""CASE
-        WHEN is_first AND (size(fields) <> {len(cells)} OR array({names}) <> {literal(header)})
+        WHEN is_first AND (size(fields) <> {width} OR array({names}) <> {literal(header)})
         THEN {literal(f"The files need one common header, such as {header}, but this one is: ")}
         WHEN startswith(text, chr(10)) THEN 'A line ends in CRLF, although others end in CR: '
         WHEN NOT is_first AND ({" OR ".join(losses)})

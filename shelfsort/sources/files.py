@@ -11,7 +11,7 @@ from shelfsort.functions.csv import null_if_missing
 from shelfsort.functions.sql import quoted, unused_name
 from shelfsort.operators.ordering import with_places
 from shelfsort.sources.delimited import read_csv
-from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.filesystem import Storage, escape_pattern
 from shelfsort.sources.publishing import PublishedFolder
 from shelfsort.sources.workbooks import read_workbooks, write_workbooks
 
@@ -21,7 +21,12 @@ FORMATS = {".parquet": "parquet", ".csv": "csv", ".xlsx": "workbook", ".xls": "w
 _MAX_ORDERED_PARTS = 100_000
 
 # RFC 4180: quotes are doubled, backslashes are plain text and padding belongs to the value.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Spark's default would cut times to milliseconds.
 _CSV_TIMES = {
@@ -56,6 +61,7 @@ def read_table(
     """Read a file or a folder of files. A damaged CSV file or workbook is refused at once.
 
     Args:
+        path: Means itself if it exists, and is else taken as a pattern such as ``in/*.csv``.
         schema: The columns as DDL, for CSV and Parquet. CSV without one is read as text.
         encoding: That of CSV files without a byte-order mark; UTF-8 by default.
         infer_types: Give each column of CSV without a schema the narrowest type that holds all its
@@ -64,12 +70,15 @@ def read_table(
             to file in the order of their names.
     """
     kind, paths = format_of(path), PublishedFolder(spark, path).locations()
+    storage = Storage(spark)
+    _check_readable(storage, paths[0])
     if kind == "workbook":
         rows = read_workbooks(spark, paths)
     elif kind == "csv":
         rows = read_csv(spark, paths, schema, encoding, infer_types)
     else:
-        rows = (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+        reader = spark.read.schema(schema) if schema else spark.read
+        rows = reader.parquet(*map(storage.pattern, paths))
         return _in_file_order(rows) if with_order else rows
     return rows if with_order else rows.drop(rows.columns[-1])
 
@@ -102,7 +111,9 @@ def write_table(
         elif kind == "parquet":
             rows.write.parquet(folder)
         else:
-            rows.write.options(**_CSV_DIALECT, **_CSV_TIMES).csv(folder, header=True)
+            # A lone empty field would be an empty line, which is no record.
+            null = '""' if len(rows.columns) == 1 else ""
+            rows.write.options(**_CSV_DIALECT, **_CSV_TIMES, nullValue=null).csv(folder)
 
     PublishedFolder(rows.sparkSession, path).publish(write)
 
@@ -110,7 +121,7 @@ def write_table(
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new ``path`` and return them as read from there."""
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_pattern(path))
 
 
 def with_missing_as_null(rows: DataFrame, *columns: str | None) -> DataFrame:
@@ -119,6 +130,13 @@ def with_missing_as_null(rows: DataFrame, *columns: str | None) -> DataFrame:
     return rows.withColumns({name: F.expr(null_if_missing(quoted(name))) for name in texts})
 
 
+def _check_readable(storage: Storage, path: str) -> None:
+    if not storage.matches_any(path):
+        raise FileNotFoundError(f"There is no file or folder {path}.")
+    if posixpath.basename(path).startswith(("_", ".")) and not storage.is_folder(path):
+        raise ValueError(f"Spark passes over {path}, whose name begins with _ or a dot; rename it.")
+
+
 def _in_file_order(parquet: DataFrame) -> DataFrame:
     file, place = (unused_name(name, parquet.columns) for name in ("_file", "_place"))
     metadata = parquet.metadataColumn("_metadata")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,11 @@ from typing import Any, Literal
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """What Spark's readers must be given to find just ``path``, as they take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """Access through the session's Hadoop configuration, so local, HDFS and object paths work."""
 
@@ -29,6 +35,16 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def pattern(self, path: str) -> str:
+        """``path`` for Spark's readers. A name like ``export[1].csv`` means itself if it exists."""
+        escaped = escape_pattern(path)
+        return escaped if escaped == path or self.exists(path) else path
+
+    def matches_any(self, path: str) -> bool:
+        """Whether ``path`` exists, or is a pattern that something fits."""
+        system, location = self._locate(self.pattern(path))
+        return bool(system.globStatus(location))
+
     def is_folder(self, path: str) -> bool:
         """Whether there is a folder at ``path``."""
         system, location = self._locate(path)

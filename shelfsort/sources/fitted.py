@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.filesystem import Storage, escape_pattern
 
 
 def save_fitted(table: DataFrame, folder: str, kind: str, **details: Any) -> None:
@@ -28,4 +28,4 @@ def load_fitted(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame,
     if header is None:
         raise FileNotFoundError(f"No fitted {kind} in {folder}; fit and save one first.")
     reader = spark.read.schema(StructType.fromJson(header["schema"]))
-    return reader.parquet(f"{folder}/{header['table']}"), header["details"]
+    return reader.parquet(escape_pattern(f"{folder}/{header['table']}")), header["details"]

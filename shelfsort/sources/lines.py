@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsort.functions.sql import aggregate, literal
+from shelfsort.functions.sql import aggregate, literal, literals
 from shelfsort.operators.lookup import Lookup, measured
 from shelfsort.session import materialize, written_with_totals
 from shelfsort.sources.errors import RefusedFile
@@ -22,39 +22,43 @@ from shelfsort.tuning import RECORD_LINES
 # Makes the error for a file and a line in it.
 Refusal = Callable[[str, int], RefusedFile]
 
+LINE_ENDS = ("\n", "\r\n", "\r")
+
 _RANGE = ["file", "start"]
 _BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 
-def read_lines(spark: SparkSession, paths: list[str], line_end: bytes) -> DataFrame:
-    """The bytes of every line as ``content``, with its ``file`` and the ``start`` of its range.
+def read_lines(spark: SparkSession, patterns: list[str], separator: bytes) -> DataFrame:
+    """The files cut after each ``separator``, in order, with one more of it at each file's end.
 
-    Within a range, ``id`` counts up.
+    A piece's bytes are its ``content``, beside its ``file`` and the ``start`` of its range.
     """
-    return spark.read.text(paths, lineSep=line_end.decode()).selectExpr(
+    pieces = spark.read.text(patterns, lineSep=separator.decode(), recursiveFileLookup=True)
+    return pieces.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS id",
-        "binary(value) AS content",
+        f"concat(binary(value), X'{separator.hex()}') AS content",
     )
 
 
+def split_lines(pieces: DataFrame) -> DataFrame:
+    """Cut the text ``content`` after every LF, CRLF and lone CR that is still inside it."""
+    one_line = literal(r"\A[^\r\n]*+\r?+\n?+\z")
+    line = literal(r"([^\r\n]*+(?:\r\n?|\n))")
+    lines = f"if(content RLIKE {one_line}, array(content), regexp_extract_all(content, {line}))"
+    return pieces.selectExpr(*_RANGE, f"explode_outer({lines}) AS content")
+
+
 def join_lines(
-    lines: DataFrame,
-    step: Callable[[str], str],
-    line_end: str,
-    folder: str,
-    invalid: Refusal,
-    unclosed: Refusal,
+    lines: DataFrame, step: Callable[[str], str], folder: str, invalid: Refusal, unclosed: Refusal
 ) -> DataFrame:
     """Join each line that leaves a record open with the lines up to the one that closes it.
 
     The files are read just once, so it does no harm if Spark would divide them differently later.
 
     Args:
-        lines: Rows as from :func:`read_lines`, with text as their ``content``.
+        lines: Rows as from :func:`read_lines`, still in order, with text as their ``content``.
         step: Gives an array of the states after a text, when entered closed and when entered open.
-        line_end: What stood between two lines.
         folder: A new folder for the lines, which the result reads.
         invalid: The error for the first line whose ``content`` is null.
         unclosed: The error for a record still open at its file's end or after ``RECORD_LINES``.
@@ -66,13 +70,14 @@ def join_lines(
     """
     # Only a file's first line loses its mark, and no line knows yet whether it is the first.
     unmarked = f"if(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), NULL)"
-    stepped = lines.selectExpr("*", f"{unmarked} AS unmarked", f"{step('content')} AS step")
+    counted = lines.selectExpr("*", "monotonically_increasing_id() AS id")
+    stepped = counted.selectExpr("*", f"{unmarked} AS unmarked", f"{step('content')} AS step")
     flat = stepped.selectExpr(
         "* EXCEPT (step)",
         "step[0] AS if_closed",
         "step[1] AS if_open",
         f"if(unmarked IS NULL, NULL, {step('unmarked')}[0]) AS if_first",
-        r"coalesce(unmarked, content) IN ('', '\r') AS is_empty",
+        f"coalesce(unmarked, content) IN ({literals(LINE_ENDS)}) AS is_empty",
     )
     opens = "max(greatest(if_closed, if_first)) AS opens"
     stored, totals = written_with_totals(flat, folder, opens)
@@ -91,10 +96,10 @@ def join_lines(
     steps = placed.where("if_closed = 1 OR if_open = 0 OR if_first = 1").selectExpr(
         *_RANGE, "place", "line", f"array({if_closed}, if_open) AS step"
     )
-    return _join_spans(records, _spans(_edges(steps)), line_end, unclosed)
+    return _join_spans(records, _spans(_edges(steps)), unclosed)
 
 
-def _join_spans(lines: DataFrame, spans: DataFrame, line_end: str, unclosed: Refusal) -> DataFrame:
+def _join_spans(lines: DataFrame, spans: DataFrame, unclosed: Refusal) -> DataFrame:
     is_closed = f"partner - place < {RECORD_LINES.get(lines.sparkSession)}"
     covered = spans.selectExpr(
         "place AS record",
@@ -108,7 +113,7 @@ def _join_spans(lines: DataFrame, spans: DataFrame, line_end: str, unclosed: Ref
     joined = aggregate(
         lines.join(shared, "place"),
         ["file", "record AS place"],
-        f"array_join({in_order}.content, {literal(line_end)}) AS content",
+        f"array_join({in_order}.content, '') AS content",
         "min(line) AS line",
         "any(is_first) AS is_first",
     )

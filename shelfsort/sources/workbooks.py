@@ -82,11 +82,12 @@ def cell_under(name: str, names: str = "names") -> str:
 def read_workbooks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The first sheets of all workbooks at ``paths`` as one table, columns matched by their header.
 
-    A column is typed if all its cells in all files agree, and text otherwise. A last, extra column
-    rises with the order of the records. Files in the old binary ``.xls`` format need the optional
-    ``xlrd`` package on the executors.
+    Subfolders are read too. A column is typed if all its cells in all files agree, and text
+    otherwise. A last, extra column rises with the order of the records. Files in the old binary
+    ``.xls`` format need the optional ``xlrd`` package on the executors.
     """
-    files = spark.read.format("binaryFile").load(paths, pathGlobFilter="[!~]*.[xX][lL][sS]*")
+    reader = spark.read.options(pathGlobFilter="[!~]*.[xX][lL][sS]*", recursiveFileLookup=True)
+    files = reader.load(list(map(Storage(spark).pattern, paths)), "binaryFile")
     sheets = Sheets.unpack(files.selectExpr("path AS file", "content"))
     if flaw := sheets.files.totals["flaw"]:
         raise MalformedFile(flaw.file, f"Cannot read the workbook: {flaw.error}")

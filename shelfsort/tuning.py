@@ -34,6 +34,9 @@ HEAD_LABELS = Size("spark.shelfsort.headLabels", 32)
 # A quote that stays open for more lines of a file than this is refused as a stray one.
 RECORD_LINES = Size("spark.shelfsort.recordLines", 1_000_000)
 
+# The beginnings of more files than this are looked at by tasks, and not by the driver.
+DRIVER_FILES = Size("spark.shelfsort.driverFiles", 256)
+
 # The most files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Size("spark.shelfsort.filesPerBatch", 1000)
 

@@ -11,6 +11,7 @@ import pytest
 from shelfsort.sources.errors import BadEncoding, MalformedFile
 from shelfsort.sources.files import read_table
 from shelfsort.sources.lines import read_lines
+from shelfsort.sources.listing import TextFiles
 from shelfsort.tuning import BROADCAST_BYTES, RECORD_LINES
 from tests.helpers import SideBySide
 
@@ -20,6 +21,8 @@ FIELDS = [
     '",\n,"', '"x"y"', '"é\n緑"', '"end\r"', '"' + "long\n" * 40 + '"',
 ]
 
+ENDS = ["\n", "\r\n", "\r", "\r\r\n", "\n\r"]
+
 
 def in_order(spark, path, **options):
     table = read_table(spark, str(path), with_order=True, **options)
@@ -42,7 +45,7 @@ def tangled(tmp_path_factory):
     """One file full of quoted line breaks and stray quotes, and its records by Python's reader."""
     chance = random.Random(3)
     records = (",".join([str(at), *chance.choices(FIELDS, k=2)]) for at in range(70))
-    text = '\n"the\nid",a,b\n' + "".join(own + chance.choice(["\n", "\r\n"]) for own in records)
+    text = '\n"the\nid",a,b\n' + "".join(own + chance.choice(ENDS) for own in records)
     (path := tmp_path_factory.mktemp("csv") / "tangled 100%.csv").write_bytes(text.encode())
     return path, list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
 
@@ -74,7 +77,7 @@ DAMAGED = {
     "surplus token": (b'a,b\n"x\n",1\ntea,1,N/A\n', MalformedFile, "line 4: This record"),
     "latin": (b"a,b\ntea,1\ncaf\xe9,2\n", BadEncoding, "line 3: The bytes are not valid utf-8"),
     "surrogate": (b"a,b\n\xed\xa0\x80,1\n", BadEncoding, "line 2"),
-    "other encoding": ("a,b\n".encode("utf-16"), BadEncoding, "line 1"),
+    "false mark": (b"\xff\xfea,b\ntea,1", BadEncoding, "line 1: .* byte-order mark"),
     "other header": (b"a,b,c\n", MalformedFile, "line 1: The files need one common header"),
 }
 
@@ -99,10 +102,18 @@ def test_a_damaged_file_is_refused_at_once_by_name_and_line(refusals, case):
         refusals[case]
 
 
-def test_lone_returns_do_not_mix_with_other_line_ends(spark, tmp_path):
-    (tmp_path / "t.csv").write_bytes(b"name\rTea\r\nMop")
-    with pytest.raises(MalformedFile, match="line 3: A line ends in CRLF"):
-        read_table(spark, f"{tmp_path}/t.csv")
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16"])
+def test_a_file_of_lone_returns_is_divided_too_and_may_have_other_ends(
+    spark, divide, tmp_path, encoding
+):
+    chance = random.Random(5)
+    records = (",".join([*chance.choices(FIELDS[:-1], k=2), str(at)]) for at in range(60))
+    text = "a,b,c\r" + "x,y,z\r" * 400 + "".join(own + chance.choice(ENDS) for own in records)
+    (path := tmp_path / "t.csv").write_bytes(text.encode(encoding))
+    divide(9)
+    assert [own.line_end for own in TextFiles.find(spark, [str(path)]).by_dialect] == ["\r"]
+    wanted = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+    assert without_nulls(in_order(spark, path)) == wanted
 
 
 def test_two_stray_quotes_far_apart_are_refused_and_not_joined(spark, set_conf, tmp_path):
@@ -161,6 +172,7 @@ def test_wide_text_may_be_divided_inside_a_character(spark, divide, tmp_path, en
         ("a\nb\n".encode("utf-16") + b"c", None),
         ("a\n\ud83c\n".encode("utf-16", "surrogatepass"), None),
         (b"a\n\x97\n", "shift_jis"),
+        ("a,b\n1,2\n".encode("utf-16-le"), None),
     ],
 )
 def test_bytes_that_the_encoding_does_not_define_are_refused(spark, tmp_path, content, encoding):
