@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements that make up running text. Like siblings of this kind are one node, however many.
-_PROSE = frozenset(
-    "p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption caption summary".split()
+_PROSE = _HEADINGS.union(
+    "p pre blockquote ul ol li dl dt dd figure figcaption caption summary".split()
 )
 
 # Elements that divide a page. Each is a node of its own.
@@ -46,12 +48,21 @@ _MARKUP = re.compile(
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _UNSEEN = re.compile(r"""display\s*:\s*none|\shidden(?:=|\s*$|\s+[\w-]+=)""", re.IGNORECASE)
+_TARGET = re.compile(r"""\shref\s*=\s*["']?(#?)""", re.IGNORECASE)
+_IS_ANCHOR = re.compile(r"\s(?:name|id)\s*=", re.IGNORECASE)
 _IS_ADVERT = re.compile(rf"\b(?:{_ADVERT_WORDS})\b")
 _IS_FURNITURE = re.compile(rf"\b(?:{_FURNITURE_WORDS})\b")
 
+# Names that tell an element's state or subject, such as ``has-ads`` or ``category-social``, and not
+# what it is. They also change from page to page.
+_MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no)[-_A-Z][\w-]*+|[\w-]++(?:(?<=abled)|(?<=-free)))"
+    r"|\s(?:category|tag|topic)-[\w-]*+"
+)
+
 # No character has so long a number, and converting a huge one would fail.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}+;?")
 
@@ -102,6 +113,21 @@ class Tree:
         """Whether the node is a paragraph, heading, list or the like."""
         return self.tag(node) in _PROSE
 
+    def kinds(self, other: Tree) -> list[str]:
+        """What each node's partner in ``other`` must have in common with it, mostly the label.
+
+        Sites name the element around an article after that article. So of a label that ``other``
+        lacks, only the tag counts if the node holds a headline.
+        """
+        own = set(self.labels).difference(other.labels)
+        if not own:
+            return self.labels
+        headlines = self.totals([self.tag(node) == "h1" for node in range(len(self.labels))])
+        return [
+            f"{self.tag(node)} *" if label in own and headlines[node] else label
+            for node, label in enumerate(self.labels)
+        ]
+
     def top(self, max_nodes: int, max_depth: int) -> Tree:
         """The nodes nearest the root."""
         children, depths = self.children(), {0: 0}
@@ -131,10 +157,11 @@ def parse_page(html: str) -> tuple[Tree, list[TextBlock]]:
 def match_trees(tree: Tree, other: Tree) -> dict[int, int]:
     """The best pairing of nodes of ``tree`` with nodes of ``other`` that keeps parents and order.
 
-    Only nodes with equal labels are paired. A pair scores 1, or 2 if its texts are equal too, which
-    tells a menu from the bare ``div`` next to it.
+    Only nodes of equal :meth:`Tree.kinds` are paired. A pair scores 1, or 2 if its texts are equal
+    too, which tells a menu from the bare ``div`` next to it.
     """
     ours, theirs = tree.children(), other.children()
+    our_kinds, their_kinds = tree.kinds(other), other.kinds(tree)
 
     def match(node: int, partner: int) -> tuple[int, tuple | None]:
         """The score of two subtrees, and their pairs of children as a linked list."""
@@ -143,7 +170,7 @@ def match_trees(tree: Tree, other: Tree) -> dict[int, int]:
             row = best[:1]
             for at, candidate in enumerate(theirs[partner]):
                 choice = best[at + 1] if best[at + 1][0] >= row[at][0] else row[at]
-                if tree.labels[child] == other.labels[candidate]:
+                if our_kinds[child] == their_kinds[candidate]:
                     score, below = match(child, candidate)
                     if best[at][0] + score > choice[0]:
                         choice = best[at][0] + score, (child, candidate, below, best[at][1])
@@ -159,6 +186,15 @@ def match_trees(tree: Tree, other: Tree) -> dict[int, int]:
     return pairs
 
 
+def _names(tag: str, attributes: str) -> str:
+    """The words by which an element says what it is. A heading's id only repeats its text."""
+    named = _NAMES.findall(attributes)
+    values = [value for kind, value in named if tag not in _HEADINGS or kind.lower() != "id"]
+    if not values:
+        return ""
+    return " ".join(_NAME_WORD.findall(_MODIFIER.sub(" ", " ".join(values)))).lower()
+
+
 class _TreeBuilder:
     """Follows the tags of one page. Inline elements leave no trace but links and adverts."""
 
@@ -166,6 +202,7 @@ class _TreeBuilder:
         self.tree, self.blocks = Tree(["body"], [0], [0], [False]), []
         self.stack, self.open = [("", 0)], Counter()
         self.prose_nodes: dict[tuple[int, str, bool], int] = {}
+        self.headers_in_main: set[int] = set()
         self.texts, self.linked, self.link_depth = [], 0, 0
 
     def add_text(self, text: str) -> None:
@@ -179,19 +216,21 @@ class _TreeBuilder:
         if tag in _VOID or tag in ("html", "head", "body"):
             self.texts.append(" " if tag in ("br", "hr") else "")
             return
-        names = " ".join(_NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))).lower()
-        is_unseen = bool(_UNSEEN.search(attributes))
+        names, is_unseen = _names(tag, attributes), bool(_UNSEEN.search(attributes))
         if tag in _PROSE or tag in _LAYOUT or tag in _FURNITURE:
             while self.stack[-1][0] in _ENDED_BY.get(tag, ("p",)):
                 self._close()
+            claims = {*_IS_FURNITURE.findall(names), *_FURNITURE.intersection([tag])}
             # The header of an article holds its headline, not the site's.
-            claims = f"{tag} {names}".replace("header", "" if self.open["article"] else "header")
-            is_furniture = (tag in _FURNITURE and tag != "header") or _IS_FURNITURE.search(claims)
-            self._open(tag, names, is_unseen or bool(is_furniture))
+            is_header = claims == {"header"} and not is_unseen
+            is_marked = not self.open["article"] if is_header else is_unseen or bool(claims)
+            self._open(tag, names, is_marked)
+            if is_header and self.open["main"]:
+                self.headers_in_main.add(self.stack[-1][1])
         elif is_unseen or _IS_ADVERT.search(names) or self.open[tag]:
             self._open(tag, names, True)
         elif tag == "a":
-            self.link_depth = len(self.stack)
+            self.link_depth = len(self.stack) if self._leads_away(attributes) else 0
 
     def end(self, tag: str) -> None:
         if self.open[tag]:
@@ -203,7 +242,7 @@ class _TreeBuilder:
             self.link_depth = 0
 
     def finish(self) -> tuple[Tree, list[TextBlock]]:
-        """A mark on what holds the headline and most text, such as ``has-sidebar``, is void."""
+        """A mark is void on what holds the headline, if that has most text or heads ``main``."""
         self._end_block()
         tree, sizes = self.tree, [0] * len(self.tree.labels)
         for block in self.blocks:
@@ -211,10 +250,17 @@ class _TreeBuilder:
         sizes = tree.totals(sizes)
         landmarks = tree.totals([tree.tag(node) in ("h1", "main") for node in range(len(sizes))])
         for node, parent in enumerate(tree.parents):
-            wraps_page = landmarks[node] > 0 and 2 * sizes[node] > sizes[0]
-            tree.marked[node] = tree.marked[parent] or (tree.marked[node] and not wraps_page)
+            is_central = 2 * sizes[node] > sizes[0] or node in self.headers_in_main
+            is_void = landmarks[node] > 0 and is_central
+            tree.marked[node] = tree.marked[parent] or (tree.marked[node] and not is_void)
         return tree, self.blocks
 
+    def _leads_away(self, attributes: str) -> bool:
+        """Whether an ``a`` is a link, and neither a mere anchor nor a heading's own address."""
+        if target := _TARGET.search(attributes):
+            return not (target[1] and self.stack[-1][0] in _HEADINGS)
+        return not _IS_ANCHOR.search(attributes)
+
     def _open(self, tag: str, names: str, is_marked: bool) -> None:
         self._end_block()
         parent, label, node = self.stack[-1][1], f"{tag} {names}".strip(), len(self.tree.labels)

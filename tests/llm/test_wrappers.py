@@ -34,6 +34,10 @@ LAYOUTS = {
         '<h1><a href="/">{title}</a></h1></header><span class="adSlot">{remark}</span>{body}'
         '<section id="comments"><p>{remark}</p></section></article><aside>{remark}</aside></div>'
     ),
+    "named.example": (
+        '<div class="top">{legal}</div><div id="story-{slug}" class="post tag-ads tag-{slug}">'
+        '<h1 id="{slug}">{title}</h1><div>{advert}</div><div class="text has-comments">{body}'
+    ),
 }
 
 # Made-up markup, each the only page of its site, and the text that it shows.
@@ -47,6 +51,12 @@ SINGLE_PAGES = [
     ("<title>T</title><nav>menu</nav><footer>foot</footer>", ""),
     ("</div>stray</p>ends<p hidden>no</p><svg/><p>shown<!-- open", "stray ends shown"),
     ("<ul><li>one<li>two</ul><form>Name<button>Send</button></form>", "one two"),
+    ('<h1>T</h1><div class="entry hasAds share-enabled"><p>kept</div>', "T kept"),
+    ('<article class="post category-social"><h2>T</h2><p>kept<p class="category-nav">no', "T kept"),
+    ("<header><h1>Site</h1></header><main><header><h1>T</h1></header><p>kept too", "T kept too"),
+    ("<main><header>Section</header><h1>T</h1><p>kept</main>", "T kept"),
+    ('<p>one<h2 id="related-work">two</h2><p>three<div id="related">no</div>', "one two three"),
+    ('<h2><a href="#a">Part</a></h2><a name="a"><p>kept<ul><li><a href="#a">Top</a>', "Part kept"),
     ("<p>&#" + "9" * 5000 + ";", "�"),
     ("<div>" * 5000 + "deep", "deep"),
     ("<p>long text</p>" * 30_000, " ".join(["long text"] * 30_000)),
@@ -65,6 +75,7 @@ def site(host, size, seed=0):
             advert=chance.choice(adverts),
             links="".join(f"<a href='/'>{made_up.prose(chance, 3)}</a> " for _ in range(90)),
             remark=made_up.prose(chance, 20),
+            slug="s" * (at + 1),
             title=title,
             body="".join(f"<p>{html.escape(text)}</p>" for text in paragraphs),
         )
