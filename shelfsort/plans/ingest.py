@@ -17,7 +17,13 @@ from shelfsort.functions.sql import literal, quoted
 from shelfsort.operators.keys import find_category_column
 from shelfsort.session import run_concurrently
 from shelfsort.sources.errors import BadEncoding, RefusedFile
-from shelfsort.sources.files import format_of, read_table, with_missing_as_null, write_table
+from shelfsort.sources.files import (
+    format_of,
+    read_table,
+    staged_table,
+    with_missing_as_null,
+    write_table,
+)
 from shelfsort.sources.filesystem import escape_pattern
 from shelfsort.sources.workbooks import Sheets, cell_under
 
@@ -113,19 +119,18 @@ def ingest_workbooks(
             ``error``, or ``no_category_column``, or ``no_records``.
 
     Returns:
-        The table and the quarantine, each published in place of an earlier one.
+        The table and the quarantine, which replace earlier ones once both are written.
     """
     spark, sheets = workbooks.sparkSession, Sheets.unpack(workbooks.hint("rebalance"))
     reason = f"""CASE WHEN error IS NOT NULL THEN 'unreadable'
         WHEN array_position(header, {literal(category_column)}) = 0 THEN 'no_category_column'
         WHEN n_records = 0 THEN 'no_records' END"""
     unusable = sheets.files.table.selectExpr("file", f"{reason} AS reason", "error")
-    write_table(unusable.where("reason IS NOT NULL"), quarantine_path)
-
     records = sheets.files.attach(sheets.records, "header", "n_records", "error")
     values = map(_typed_cell, StructType.fromDDL(schema))
     usable = records.where(f"{reason} IS NULL").selectExpr("file", "record_no", *values)
-    write_table(usable, table_path)
+    with staged_table(unusable.where("reason IS NOT NULL"), quarantine_path):
+        write_table(usable, table_path)
     return read_table(spark, table_path), read_table(spark, quarantine_path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import permutations
@@ -24,8 +25,8 @@ from shelfsort.sources.files import (
     default_output_path,
     format_of,
     read_table,
+    staged_table,
     with_missing_as_null,
-    write_table,
 )
 from shelfsort.sources.filesystem import Storage
 from shelfsort.taxonomy import Taxonomy
@@ -94,8 +95,9 @@ def run_classification(
 ) -> RunSummary:
     """Classify the table at ``input_path`` and write it, by default beside the input.
 
-    Arguments and input files are checked before anything is written. Output and artifacts replace
-    those of an earlier run, and the summary comes last, so a run that has one is complete.
+    Arguments and input files are checked before anything is written. The output and the table of
+    votes replace those of an earlier run only once both are written and the model is saved. The
+    summary comes last, so a run that has one is complete.
 
     Args:
         config: Settings, or the path of a YAML file with some of them.
@@ -133,17 +135,17 @@ def run_classification(
         annotation_folder=artifacts.annotation_path,
     )
     suffix = "parquet" if format_of(output_path) == "parquet" else "csv"
-    _, _, model_metrics, eval_metrics, counts = run_concurrently(
-        spark,
-        [
-            partial(write_table, result.rows, output_path, order_by=order_by),
-            partial(_write_predictions, result, artifacts.predictions_path(suffix)),
+    output = staged_table(result.rows, output_path, order_by=order_by)
+    predictions = staged_table(_sorted_votes(result), artifacts.predictions_path(suffix))
+    with ExitStack() as staged:
+        actions = [
+            partial(staged.enter_context, output),
+            partial(staged.enter_context, predictions),
             partial(_save_model, result, artifacts),
             partial(_evaluate, result, taxonomy, artifacts),
             partial(_count_decisions, result),
-        ],
-        parallelism=5,
-    )
+        ]
+        _, _, model_metrics, eval_metrics, counts = run_concurrently(spark, actions, len(actions))
 
     target_met = None
     if eval_metrics and target_accuracy is not None:
@@ -194,9 +196,9 @@ def _prepare(
     return with_missing_as_null(rows, column, label_column), column
 
 
-def _write_predictions(result: Classification, path: str) -> None:
+def _sorted_votes(result: Classification) -> DataFrame:
     votes = result.keys.selectExpr(f"{KEY} AS _{KEY}", *VOTE_COLUMNS)
-    write_table(votes.orderBy(f"_{KEY}"), path)
+    return votes.orderBy(f"_{KEY}")
 
 
 def _save_model(result: Classification, artifacts: Artifacts) -> dict[str, float]:

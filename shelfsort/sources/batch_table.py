@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsort.session import constant_frame
-from shelfsort.sources.filesystem import Storage
+from shelfsort.sources.filesystem import Storage, escape_pattern
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class BatchTable:
     def _read(self, parts: list[str], where: str) -> DataFrame:
         if not parts:
             return constant_frame(self.spark, [], self.schema)
-        paths = (f"{self.folder}/{part}" for part in parts)
+        paths = (escape_pattern(f"{self.folder}/{part}") for part in parts)
         rows = self.spark.read.schema(self.schema).parquet(*paths).where(where)
         return self.merge(rows).selectExpr(*rows.columns) if self.merge else rows
 

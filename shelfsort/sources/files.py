@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +101,18 @@ def write_table(
     With ``order_by``, that column is left out, and the parts in the order of their names hold the
     rows in its order. That costs one shuffle.
     """
+    with staged_table(rows, path, kind, order_by):
+        pass
+
+
+def staged_table(
+    rows: DataFrame, path: str, kind: str | None = None, order_by: str | None = None
+) -> AbstractContextManager[None]:
+    """:func:`write_table` in two steps: entering writes the files, and leaving publishes them.
+
+    An error in the context discards them instead. So of tables that belong together, none replaces
+    its predecessor before all are written.
+    """
     kind = kind or format_of(path)
     check_replaceable(rows.sparkSession, path)
     if order_by:
@@ -115,7 +128,7 @@ def write_table(
             null = '""' if len(rows.columns) == 1 else ""
             rows.write.options(**_CSV_DIALECT, **_CSV_TIMES, nullValue=null).csv(folder)
 
-    PublishedFolder(rows.sparkSession, path).publish(write)
+    return PublishedFolder(rows.sparkSession, path).staged(write)
 
 
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -9,8 +9,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, Literal
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# The schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate_in_arrow(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """A path with its scheme as a file system and a path in that, for tasks, which have no JVM."""
+    scheme, authority, path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?/(.*)", qualified).groups()
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
+    system, base = pyarrow.fs.FileSystem.from_uri(root)
+    return system, f"{base.rstrip('/')}/{path}"
+
 
 def escape_pattern(path: str) -> str:
     """What Spark's readers must be given to find just ``path``, as they take it for a pattern."""

@@ -7,17 +7,13 @@ soon as it is written, which suits the results of slow calls that cost money.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from typing import Any
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsort.sources.filesystem import Storage
-
-# The schemes that Hadoop and Arrow name differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from shelfsort.sources.filesystem import Storage, escape_pattern, locate_in_arrow
 
 _CLOSED = "_closed"
 
@@ -30,10 +26,7 @@ class Journal:
     """
 
     def __init__(self, folder: str):
-        scheme, authority, path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?/(.*)", folder).groups()
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-        self._files, base = pyarrow.fs.FileSystem.from_uri(root)
-        self._folder = f"{base.rstrip('/')}/{path}"
+        self._files, self._folder = locate_in_arrow(folder)
         self._files.create_dir(self._folder)
 
     @property
@@ -66,4 +59,4 @@ def close_journal(spark: SparkSession, folder: str) -> None:
 
 def read_journal(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All entries as a table."""
-    return spark.read.json(folder, schema, mode="FAILFAST")
+    return spark.read.json(escape_pattern(folder), schema, mode="FAILFAST")

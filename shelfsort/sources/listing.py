@@ -15,12 +15,11 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from shelfsort.functions.sql import literal
 from shelfsort.sources.encodings import choose_encoding
-from shelfsort.sources.filesystem import Storage, escape_pattern
+from shelfsort.sources.filesystem import Storage, escape_pattern, locate_in_arrow
 from shelfsort.tuning import DRIVER_FILES
 
 _HEAD_BYTES = 1 << 16
@@ -103,7 +102,7 @@ def _sniff_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if uri.endswith(_HADOOP_CODECS):
             continue
         try:
-            system, path = FileSystem.from_uri(uri)
+            system, path = locate_in_arrow(unquote(uri))
             with system.open_input_stream(path) as stream:
                 mark, line_end = _signs(stream.read(_HEAD_BYTES))
         except (OSError, pa.ArrowException):

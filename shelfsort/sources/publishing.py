@@ -5,14 +5,16 @@ commit the swap, which is two renames: the old table out, the new one in. A writ
 them leaves the journal, which tells readers where the new table lies and lets the next writer
 finish. Replaced tables stay in the hidden folder until their owner removes them.
 
-A table may have one writer at a time.
+Of two writers that overlap, the slower one is refused. That is no lock: two swaps in the same
+moment can still disturb each other.
 """
 
 from __future__ import annotations
 
 import posixpath
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,10 @@ from shelfsort.sources.filesystem import Storage
 _REPLACED = "replaced-"
 
 
+class Overtaken(OSError):
+    """A table was not published, as that would have undone another writer's work."""
+
+
 class PublishedFolder:
     """The table at ``path`` together with its journal and its earlier versions."""
 
@@ -33,9 +39,23 @@ class PublishedFolder:
 
     def publish(self, write: Callable[[str], object]) -> None:
         """Have ``write`` fill the new folder that it is given, and make that the table."""
+        with self.staged(write):
+            pass
+
+    @contextmanager
+    def staged(self, write: Callable[[str], object]) -> Iterator[None]:
+        """Like :meth:`publish`, but swap only when the context ends, and only if it ends well.
+
+        Raises:
+            Overtaken: If another writer has replaced the table in the meantime.
+        """
         self.recover()
+        version = self._swap()["version"]
         with self._storage.work_folder(self._home, "staged", keep_on="success") as staged:
             write(staged)
+            yield
+            if self._swap()["version"] != version:
+                raise Overtaken(f"Another writer has replaced {self.path} since this one began.")
         self._swap_in(posixpath.basename(staged))
 
     def roll_back(self) -> None:

@@ -13,9 +13,9 @@ from shelfsort import run_classification
 from shelfsort.plans.ingest import Delivery, ingest, ingest_workbooks, publish_deliveries
 from shelfsort.queries.uploads import RANGE_LIST_SCHEMA, workbook_ingest
 from shelfsort.sources.errors import MalformedFile
-from shelfsort.sources.files import read_table, write_table
+from shelfsort.sources.files import read_table, staged_table, write_table
 from shelfsort.sources.filesystem import Storage
-from shelfsort.sources.publishing import PublishedFolder
+from shelfsort.sources.publishing import Overtaken, PublishedFolder
 from shelfsort.sources.xlsx import read_first_sheet, write_sheet
 from shelfsort.tuning import BROADCAST_BYTES
 from tests.helpers import assert_rows
@@ -113,6 +113,39 @@ def test_a_refused_input_touches_neither_output_nor_artifacts(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_writer_that_was_overtaken_does_not_undo_the_newer_table(spark, tmp_path):
+    published = PublishedFolder(spark, f"{tmp_path}/t.parquet")
+    with pytest.raises(Overtaken), published.staged(three_parts("slow")):
+        published.publish(three_parts("fast"))
+    assert content(published) == ["fast"] * 3
+    assert not list(tmp_path.rglob("*slow"))
+
+
+def test_staged_tables_appear_only_when_all_are_written(spark, tmp_path):
+    one, other = (f"{tmp_path}/{name}.parquet" for name in ("one", "other"))
+    with pytest.raises(PySparkException), staged_table(spark.range(1), one):
+        write_table(spark.range(9).where("assert_true(id < 8) IS NULL"), other)
+    assert not list(tmp_path.rglob("part-*"))
+    with staged_table(spark.range(1), one), staged_table(spark.range(2), other):
+        assert not list(tmp_path.glob("*.parquet"))
+    assert [len(pq.read_table(path)) for path in (one, other)] == [1, 2]
+
+
+def test_a_run_that_fails_late_leaves_the_earlier_output_and_votes(spark, tmp_path, monkeypatch):
+    def full_disk(*arguments):
+        raise OSError("No space is left.")
+
+    tables = [f"{tmp_path}/out.parquet", f"{tmp_path}/records/unique_category_predictions.parquet"]
+    for path in tables:
+        PublishedFolder(spark, path).publish(three_parts("old"))
+    (source := tmp_path / "in.csv").write_text("name\nTea\n")
+    monkeypatch.setattr("shelfsort.plans.run._save_model", full_disk)
+    with pytest.raises(OSError, match="No space"):
+        run_classification(spark, str(source), tables[0], artifacts_dir=f"{tmp_path}/records")
+    assert [content(PublishedFolder(spark, path)) for path in tables] == [["old"] * 3] * 2
+    assert len(list(tmp_path.rglob("part-*"))) == 6
+
+
 def test_only_sound_deliveries_replace_the_table(spark, tmp_path):
     def deliver(name, content, **options):
         (tmp_path / name).write_bytes(content)
