@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import permutations
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,7 +179,8 @@ def _check_paths(spark: SparkSession, input_path: str, output_path: str, artifac
         storage.qualify(path).rstrip("/") + "/" for path in (input_path, output_path, artifacts)
     )
     nested = [*permutations((source, output)), (records, output)]
-    if any(inner.startswith(outer) for inner, outer in nested):
+    fits_pattern = PurePosixPath(output).match(source) and not storage.exists(input_path)
+    if fits_pattern or any(inner.startswith(outer) for inner, outer in nested):
         raise ValueError(f"The output {output_path} overlaps the input or holds the artifacts.")
     check_replaceable(spark, output_path)
 

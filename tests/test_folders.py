@@ -115,6 +115,12 @@ def test_a_run_works_in_a_folder_that_looks_like_a_pattern(spark, tmp_path):
     assert TextModel.load(spark, f"{folder}/records/model").is_trained
 
 
+def test_an_output_that_the_next_run_would_take_for_input_is_refused(spark, tmp_path):
+    fill(tmp_path, {"may.csv": b"name\nTea\n"})
+    with pytest.raises(ValueError, match="overlaps the input"):
+        run_classification(spark, f"{tmp_path}/*.csv", artifacts_dir=f"{tmp_path}/records")
+
+
 @pytest.mark.parametrize("name", ["t.csv", "*.parquet", "t.xlsx"])
 def test_a_missing_input_is_told(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="no file or folder"):
