@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import aggregate, literal
 from shelfsort.operators.corpus import DOC, Corpus
+from shelfsort.operators.fingerprints import scramble
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
 from shelfsort.operators.ordering import top_per_group
@@ -167,8 +168,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _signatures(matrices: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The min-hashes and sketch of each row, from random numbers drawn once per distinct gram."""
     grams = np.unique(np.concatenate([matrix["gram"].ravel() for matrix in matrices]))
-    salts = _scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
-    noise = _scramble(grams[:, None] ^ salts)
+    salts = scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
+    noise = scramble(grams[:, None] ^ salts)
     high_bits = (noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32)
     waits = -np.log((high_bits + 1).astype(np.float32) / 2**24)
     bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
@@ -198,10 +199,3 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     is_shared = (offered[places] == wanted) & (b["gram"][places] == a["gram"])
     dots = np.bincount(pairs, a["weight"] * b["weight"][places] * is_shared, len(vectors))
     return pa.array(dots.clip(max=1.0))
-
-
-def _scramble(numbers: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, which turns related integers into unrelated ones."""
-    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> np.uint64(31))

@@ -1,7 +1,10 @@
 """Building small frames and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from shelfsort.session import constant_frame, materialize
 
@@ -25,6 +28,23 @@ def run_jobs(spark, folder, jobs):
     return SideBySide(lambda job: materialize(job(spark, folder)), jobs)
 
 
+@contextmanager
+def traffic(spark):
+    """Afterwards holds the bytes that the block's jobs have ``shuffled`` and sent ``to_driver``."""
+    context, group, sent = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sent
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        attempt = store.lastStageAttempt(stage)
+        sent.update(shuffled=attempt.shuffleWriteBytes(), to_driver=attempt.resultSize())
+
+
 def frame(spark, schema, rows):
     """A DataFrame of ``rows``, given as tuples in the order of a flat DDL ``schema``."""
     names = [column.split()[0] for column in schema.split(", ")]

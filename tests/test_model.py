@@ -22,7 +22,7 @@ from shelfsort.tuning import (
 )
 from tests import brute_force as brute
 from tests.expected import grouped
-from tests.helpers import frame, run_jobs
+from tests.helpers import frame, run_jobs, traffic
 
 LABELLED = "category_key string, label string"
 
@@ -144,6 +144,39 @@ def test_a_model_beyond_the_budget_is_never_broadcast_yet_has_the_same_coefficie
     assert all(partitioned[key] == pytest.approx(whole[key], abs=1e-8) for key in whole)
 
 
+def coded_names(spark, count):
+    """Made-up labelled names that share few grams, so that a few of them make a large model."""
+    name = "concat_ws(' ', md5(string(id % 5)), base64(unhex(sha2(string(id), 384))))"
+    return spark.range(count).selectExpr(f"{name} AS category_key", "string(id % 5) AS label")
+
+
+def assert_fitted_without_the_driver(spark, training, c_values):
+    """All passes together send the driver less than a single copy of the coefficients."""
+    sizes = list(training.large_models())
+    with traffic(spark) as sent:
+        (table,) = regression.fit_large_models(training.blocks, c_values, sizes)
+    assert 0 < sent["to_driver"] < 8 * len(c_values) * sum(size for _, size in sizes)
+    assert table.count() == len(c_values) * (training.vocabulary.totals["rows"] + len(sizes))
+
+
+def test_many_fits_of_modest_models_stay_on_the_executors(spark):
+    folds = coded_names(spark, 240).selectExpr("*", "explode(array(0, 1, 2)) AS fold")
+    training = TrainingSet.of(folds, "label", by=["fold"])
+    assert_fitted_without_the_driver(spark, training, [0.1, 1.0, 10.0])
+
+
+def test_slots_that_are_alike_in_every_example_share_a_column():
+    entries = ([4, 3, 0], [1, 2, 3, 4, 1, 3, 4], [0.5, 0.5, 0.5, 0.5, 0.6, 0.6, 0.2])
+    block = Block(*map(np.array, (*entries, [0, 1, 1], [5, 6, 7])))
+    columns, folded = block.folded()
+    assert list(columns) == [0, 1, 2, 1, 3] and list(folded.sizes) == [3, 2, 0]
+    theta = np.sin(np.arange(10)).reshape(2, 5)
+    loss, gradient = folded.loss(theta @ np.eye(4)[columns], np.ones(2))
+    wanted_loss, wanted_gradient = block.loss(theta, np.ones(2))
+    assert loss == pytest.approx(wanted_loss)
+    assert gradient[:, columns] == pytest.approx(wanted_gradient)
+
+
 def test_a_gradient_has_only_the_slots_of_its_block():
     block = Block(*map(np.array, ([2, 1], [7, 900_000, 7], [0.6, 0.8, 1.0], [0, 1], [5, 6])))
     examples = regression._merged_blocks([(0, block.to_bytes())])
