@@ -165,6 +165,26 @@ def test_many_fits_of_modest_models_stay_on_the_executors(spark):
     assert_fitted_without_the_driver(spark, training, [0.1, 1.0, 10.0])
 
 
+def test_groups_of_uneven_sizes_reach_their_optima_on_the_executors(
+    spark, expected, set_conf, monkeypatch
+):
+    set_conf(TASK_MODEL_CHARS.name, 0)
+    set_conf("spark.shelfsort.driverCoefficients", 0)
+    set_conf(SLAB_COEFFICIENTS.name, 5000)
+    monkeypatch.delattr("pyspark.SparkContext.broadcast")
+    shops = {
+        "large": expected.truth,
+        "two labels": {f"{word} {at}": word for word in ("tea", "soap") for at in range(7)},
+        "no grams": {" " * at: "ab"[at % 3 == 0] for at in range(1, 14)},
+    }
+    rows = [(shop, *example) for shop, examples in shops.items() for example in examples.items()]
+    training = TrainingSet.of(frame(spark, f"shop string, {LABELLED}", rows), "label", by=["shop"])
+    found = grouped((row.shop, row) for row in training.fit().predict(training.corpus).collect())
+    for shop, examples in shops.items():
+        assert len(found[shop]) == len(examples)
+        assert_optimal(found[shop], examples)
+
+
 def test_slots_that_are_alike_in_every_example_share_a_column():
     entries = ([4, 3, 0], [1, 2, 3, 4, 1, 3, 4], [0.5, 0.5, 0.5, 0.5, 0.6, 0.6, 0.2])
     block = Block(*map(np.array, (*entries, [0, 1, 1], [5, 6, 7])))
