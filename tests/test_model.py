@@ -165,6 +165,10 @@ def test_many_fits_of_modest_models_stay_on_the_executors(spark):
     assert_fitted_without_the_driver(spark, training, [0.1, 1.0, 10.0])
 
 
+def test_a_single_large_model_stays_on_the_executors(spark):
+    assert_fitted_without_the_driver(spark, TrainingSet.of(coded_names(spark, 900), "label"), [1.0])
+
+
 def test_groups_of_uneven_sizes_reach_their_optima_on_the_executors(
     spark, expected, set_conf, monkeypatch
 ):
