@@ -3,7 +3,8 @@
 Every key gets weighted min-hashes (Moulton and Jiang, 2018) and a sign sketch (Charikar, 2002).
 Keys meet if they agree on one band of min-hashes. Labelled keys with equal vectors count as one. A
 crowded bucket is split by further hashes, and a crowd that even all of them cannot part is searched
-whole. The sketches discard far pairs inside the join, and the rest are measured exactly.
+whole. The sketches discard far pairs inside the join, and the rest are measured exactly. A pair
+travels with its labelled key's text, which is dozens of times smaller than that key's vector.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from itertools import batched, chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsort.functions.sql import aggregate, literal
+from shelfsort.functions.text import grams_of, padded
 from shelfsort.operators.corpus import DOC, Corpus
 from shelfsort.operators.fingerprints import scramble
 from shelfsort.operators.keys import KEY
@@ -38,7 +40,8 @@ _PAIRS_PER_SLICE = 1 << 20
 _SKETCH_SLACK = 14
 
 _SIGNED_SCHEMA = (
-    f"{DOC} bigint, norm double, vector binary, hashes array<int>, sketch array<bigint>"
+    f"{DOC} bigint, is_known boolean, norm double, vector binary, hashes array<int>, "
+    "sketch array<bigint>"
 )
 _ENTRY = np.dtype([("gram", np.uint64), ("weight", np.float64)])
 
@@ -51,25 +54,29 @@ def nearest_labelled(
     A key without a neighbour of at least ``min_similarity`` has no row. The search is approximate:
     it may return a neighbour slightly farther than the best, or miss one near the limit.
     """
-    corpus = Corpus.of(keys.selectExpr(KEY, f"{label} AS label"))
+    corpus = Corpus.of(keys.selectExpr(KEY, f"{label} AS label", f"isnotnull({label}) AS is_known"))
     coded = fit_vocabulary(corpus).selectExpr("*", "xxhash64(gram) AS code")
-    weights = gram_weights(corpus, Lookup.store(coded, ["gram"], uses="df"), "code")
-    signed = weights.mapInArrow(_sign, _SIGNED_SCHEMA)
-    signed = materialize(signed.join(corpus.documents.hint("shuffle_hash"), DOC))
-    distinct = top_per_group(signed.where("label IS NOT NULL"), "vector", KEY, 1).drop("place")
-    documents = signed.where("label IS NULL").unionByName(materialize(distinct))
-
-    known = documents.where("label IS NOT NULL").selectExpr(
+    weights = gram_weights(corpus, Lookup.store(coded, ["gram"], uses="df"), "code", "is_known")
+    # The vectors of labelled keys are only compared for equality, which their digests allow.
+    shortened = F.expr("if(is_known, unhex(sha2(vector, 256)), vector)")
+    signed = materialize(weights.mapInArrow(_sign, _SIGNED_SCHEMA).withColumn("vector", shortened))
+    names = corpus.documents.drop("is_known").hint("shuffle_hash")
+    distinct = top_per_group(signed.where("is_known").join(names, DOC), "vector", KEY, 1)
+    labelled, queries = materialize(distinct), signed.where("NOT is_known")
+    documents = queries.unionByName(labelled.select(*queries.columns))
+
+    known = labelled.selectExpr(
         f"{DOC} AS neighbour",
         f"{KEY} AS neighbour_key",
         "label AS neighbour_label",
-        "vector AS other",
+        "norm AS neighbour_norm",
     )
     pairs = materialize(_promising_pairs(_buckets(documents, bucket_size), min_similarity))
     asked_for = known.join(aggregate(pairs, ["neighbour"], "count(*) AS uses"), "neighbour")
     both = Lookup.store(asked_for, ["neighbour"], "uses").attach(pairs, *known.columns[1:])
-    cosine = F.arrow_udf(_cosines, "double")("vector", "other").alias("similarity")
-    measured = both.join(documents.where("label IS NULL").hint("merge"), DOC).select(
+    sides = (_gram_codes(KEY), "norm", _gram_codes("neighbour_key"), "neighbour_norm")
+    cosine = F.arrow_udf(_cosines, "double")("vector", *sides).alias("similarity")
+    measured = both.join(queries.join(names, DOC).hint("merge"), DOC).select(
         DOC, F.struct(cosine, "neighbour_key", "neighbour_label", KEY).alias("pair")
     )
     best = aggregate(measured, [DOC], "max(pair) AS pair").selectExpr("pair.*")
@@ -86,7 +93,7 @@ def _buckets(documents: DataFrame, bucket_size: int) -> DataFrame:
     """
     members = documents.selectExpr(
         DOC,
-        "label IS NOT NULL AS is_known",
+        "is_known",
         "norm",
         "sketch",
         "concat(hashes, hashes) AS hashes",
@@ -132,31 +139,43 @@ def _promising_pairs(buckets: DataFrame, min_similarity: float) -> DataFrame:
         .join(known.hint("merge"), ["bucket", "slice"])
         .selectExpr(DOC, "neighbour", f"{distance} AS distance")
         .where(f"distance <= {at_limit + _SKETCH_SLACK}")
-        .distinct()
     )
-    ranked = close.selectExpr("*", f"min(distance) OVER (PARTITION BY {DOC}) AS nearest")
+    likely = close.mapInArrow(_drop_outdone, close.schema).repartition(DOC).distinct()
+    ranked = likely.selectExpr("*", f"min(distance) OVER (PARTITION BY {DOC}) AS nearest")
     return ranked.where(f"distance <= nearest + {_SKETCH_SLACK}").selectExpr(DOC, "neighbour")
 
 
+def _drop_outdone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spare the shuffle those pairs that a nearer one in the same batch already rules out."""
+    for batch in batches:
+        _, firsts, keys = np.unique(batch[DOC].to_numpy(), return_index=True, return_inverse=True)
+        distances = batch["distance"].to_numpy()
+        nearest = distances[firsts]
+        np.minimum.at(nearest, keys, distances)
+        yield batch.filter(distances <= nearest[keys] + _SKETCH_SLACK)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document with grams as its ``vector``, sorted by gram, its ``hashes`` and ``sketch``."""
+    """Each document with grams: its raw ``vector``, sorted by gram, ``hashes`` and ``sketch``."""
     if not (vectors := UnitVectors.gather(batches)):
         return
     owners = np.arange(len(vectors.sizes)).repeat(vectors.sizes)
     order = np.lexsort([vectors.features.view(np.uint64), owners])
     entries = np.empty(len(order), _ENTRY)
-    entries["gram"], entries["weight"] = vectors.features[order], vectors.weights[order]
+    entries["gram"], entries["weight"] = vectors.features[order], vectors.raw_weights[order]
     starts = np.cumsum(vectors.sizes) - vectors.sizes
     by_size = np.argsort(vectors.sizes, kind="stable")[np.count_nonzero(vectors.sizes == 0) :]
     for chunk in map(np.array, batched(by_size, _ROWS_PER_BATCH)):
         # The vectors of one size form a matrix, which is signed as a whole.
         groups = np.split(chunk, np.flatnonzero(np.diff(vectors.sizes[chunk])) + 1)
         matrices = [entries[starts[own, None] + np.arange(vectors.sizes[own[0]])] for own in groups]
-        hashes, sketches = map(np.concatenate, zip(*_signatures(matrices)))
+        norms = [vectors.norms[own, None] for own in groups]
+        hashes, sketches = map(np.concatenate, zip(*_signatures(matrices, norms)))
         packed = (matrix.view(f"V{matrix[0].nbytes}").ravel().tolist() for matrix in matrices)
         yield pa.record_batch(
             {
                 DOC: vectors.column(DOC)[chunk],
+                "is_known": vectors.column("is_known")[chunk],
                 "norm": vectors.norms[chunk],
                 "vector": list(chain.from_iterable(packed)),
                 "hashes": list(hashes),
@@ -165,7 +184,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _signatures(matrices: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _signatures(
+    matrices: list[np.ndarray], norms: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The min-hashes and sketch of each row, from random numbers drawn once per distinct gram."""
     grams = np.unique(np.concatenate([matrix["gram"].ravel() for matrix in matrices]))
     salts = scramble(np.arange(1, _HASHES + _SKETCH_WORDS + 1, dtype=np.uint64))
@@ -173,8 +194,9 @@ def _signatures(matrices: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
     high_bits = (noise[:, :_HASHES] >> np.uint64(40)).astype(np.int32)
     waits = -np.log((high_bits + 1).astype(np.float32) / 2**24)
     bits = np.unpackbits(noise[:, _HASHES:].copy().view(np.uint8), axis=1)
-    for matrix in matrices:
-        rows, weights = np.searchsorted(grams, matrix["gram"]), matrix["weight"].astype(np.float32)
+    for matrix, lengths in zip(matrices, norms):
+        rows = np.searchsorted(grams, matrix["gram"])
+        weights = (matrix["weight"] / lengths).astype(np.float32)
         # Grams race with exponential waits; a gram wins as often as its squared weight says.
         winners = (waits[rows] / np.square(weights)[..., None]).argmin(axis=1)
         votes = (weights[:, None] @ bits[rows])[:, 0]
@@ -183,19 +205,37 @@ def _signatures(matrices: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.nda
         yield hashes.astype(np.int32), sketches.view(np.int64)
 
 
-def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
-    """The dot products of a batch of pairs, by one search among the entries of them all."""
+def _gram_codes(key: str) -> Column:
+    """The code of each gram of ``key``, with repeats."""
+    return F.expr(f"transform({grams_of(padded(key))}, gram -> xxhash64(gram))")
+
+
+def _cosines(
+    vectors: pa.Array, codes: pa.Array, norms: pa.Array, others: pa.Array, other_norms: pa.Array
+) -> pa.Array:
+    """The cosines of a batch of pairs, from the first keys' raw vectors and both keys' gram codes.
+
+    A shared gram has the same idf in both keys, so its two weights differ only by its counts.
+    """
     shift = np.uint64(len(vectors).bit_length())
 
-    def entries_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), b"")
-        entries = np.frombuffer(whole[0].as_buffer(), _ENTRY)
-        sizes = pc.binary_length(column).to_numpy() // _ENTRY.itemsize
-        pairs = np.arange(len(column)).repeat(sizes)
-        return entries, pairs, pairs.view(np.uint64) << 64 - shift | entries["gram"] >> shift
-
-    (a, pairs, wanted), (b, _, offered) = entries_of(vectors), entries_of(others)
-    places = np.searchsorted(offered, wanted).clip(max=len(b) - 1)
-    is_shared = (offered[places] == wanted) & (b["gram"][places] == a["gram"])
-    dots = np.bincount(pairs, a["weight"] * b["weight"][places] * is_shared, len(vectors))
-    return pa.array(dots.clip(max=1.0))
+    def tagged(sizes: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.arange(len(sizes)).repeat(sizes)
+        return pairs, pairs.view(np.uint64) << 64 - shift | grams >> shift
+
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), b"")
+    entries = np.frombuffer(whole[0].as_buffer(), _ENTRY)
+    sizes = pc.binary_length(vectors).to_numpy() // _ENTRY.itemsize
+    pairs, offered = tagged(sizes, entries["gram"])
+
+    def term_weights(column: pa.Array) -> np.ndarray:
+        grams = column.flatten().to_numpy().view(np.uint64)
+        _, wanted = tagged(column.value_lengths().to_numpy(), grams)
+        places = np.searchsorted(offered, wanted).clip(max=len(entries) - 1)
+        is_shared = (offered[places] == wanted) & (entries["gram"][places] == grams)
+        counts = np.bincount(places[is_shared], minlength=len(entries))
+        return (counts > 0) + np.log(counts.clip(min=1))
+
+    theirs = entries["weight"] * (term_weights(others) / term_weights(codes))
+    a, b = entries["weight"] / norms.to_numpy()[pairs], theirs / other_norms.to_numpy()[pairs]
+    return pa.array(np.bincount(pairs, a * b, len(vectors)).clip(max=1.0))

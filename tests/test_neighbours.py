@@ -8,7 +8,7 @@ from shelfsort.operators.neighbours import nearest_labelled
 from shelfsort.queries.prototypes import approx_nearest_labelled_name
 from tests import brute_force as brute
 from tests.expected import Facts
-from tests.helpers import frame
+from tests.helpers import frame, traffic
 
 
 def assert_finds_near_best(result, truth, queries):
@@ -65,3 +65,15 @@ def test_a_crowd_that_hashes_cannot_part_is_searched_whole(spark, monkeypatch):
     keys = frame(spark, "category_key string, truth string", rows)
     found = nearest_labelled(keys, "truth", bucket_size=2)
     assert sorted(row[:2] for row in found.collect()) == [(key.upper(), key) for key in truth]
+
+
+def test_pairs_are_measured_without_shuffling_a_vector_for_each(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    common = " ".join(f"{number * 7919:x}" for number in range(100))
+    truth = {f"{common} {'go ' * (at % 3)}x{at}": "Food" for at in range(60)}
+    queries = [f"{common} {'go ' * (at % 4)}y{at}" for at in range(60)]
+    rows = [*truth.items(), *((key, None) for key in queries)]
+    keys = frame(spark, "category_key string, truth string", rows)
+    with traffic(spark) as sent:
+        assert_finds_near_best(nearest_labelled(keys, "truth"), truth, queries)
+    assert 0 < sent["shuffled"] < 2 * len(common) * len(truth) * len(queries)
