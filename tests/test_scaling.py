@@ -6,16 +6,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfsort.operators.corpus import Corpus
 from shelfsort.operators.keys import KEY
 from shelfsort.operators.lookup import Lookup
 from shelfsort.operators.ordering import in_key_order, in_random_order
 from shelfsort.operators.sketches import distinct_key_cube, frequent_keys
-from shelfsort.queries import annotation, decisions, inputs, rules
-from shelfsort.session import collect_bounded, shared_folder
-from shelfsort.tuning import BROADCAST_BYTES
+from shelfsort.operators.tfidf import with_dot_products
+from shelfsort.queries import annotation, decisions, inputs, models, rules
+from shelfsort.session import collect_bounded, materialize, shared_folder
+from shelfsort.tuning import BROADCAST_BYTES, WORDWISE_CHARS
 from tests import brute_force as brute
 from tests.expected import grouped, month
-from tests.helpers import assert_rows, key_frame
+from tests.helpers import assert_rows, key_frame, traffic
 
 
 def plan_of(result, capsys):
@@ -39,6 +41,37 @@ def test_a_large_lookup_keeps_the_hot_key_spread_out(spark, set_conf, uses):
     assert max(Counter(row.task for row in found).values()) < 1000
 
 
+def test_scoring_by_words_keeps_the_rare_ones_off_the_driver(spark, set_conf):
+    def describe(grams):
+        idf = "nullif(pmod(hash(gram), 7), 0) / 2 AS idf"
+        return grams.selectExpr("*", idf, "array(sin(hash(gram)), cos(hash(gram))) AS loadings")
+
+    # Made-up names, each with a word of its own. In every third one, grams repeat.
+    name = "concat_ws(' ', 'green tea', id, if(id % 3 = 0, 'teas', NULL))"
+    corpus = Corpus.of(spark.range(50_000).selectExpr(f"{name} AS {KEY}"))
+    by_grams = with_dot_products(corpus, describe, width=2)
+    set_conf(WORDWISE_CHARS.name, 0)
+    with traffic(spark) as sent:
+        by_words = materialize(with_dot_products(corpus, describe, width=2))
+    assert 0 < sent["to_driver"] < 16 * corpus.size
+    flat = (KEY, "_dots[0]", "_dots[1]", "norm", "unseen_grams")
+    assert_rows(by_words.selectExpr(*flat), by_grams.selectExpr(*flat).collect())
+
+
+def test_seeds_reach_their_retailers_without_passing_the_driver(spark, catalog, tmp_path):
+    for table in ("taxonomy_keywords", "taxonomy_labels"):
+        catalog.table(table).write.parquet(f"{tmp_path}/{table}.parquet")
+    # Made-up names, of which the retailers share only one.
+    name = "if(id < 3, 'tea', concat_ws(' ', 'tea', id DIV 250, id % 250)) AS category_name"
+    rows = spark.range(60_000).selectExpr("string(id % 3) AS retailer", name)
+    rows.write.parquet(f"{tmp_path}/category_rows.parquet")
+    guards = models.training_guards(spark, str(tmp_path))
+    with traffic(spark) as sent:
+        found = {row.retailer: row.n_seeds for row in guards.collect()}
+    assert found == dict.fromkeys("012", 20_000)
+    assert 0 < sent["to_driver"] < 6 * 60_000
+
+
 def test_positions_are_gapless_across_many_partitions(spark, set_conf, expected):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     keys = key_frame(spark, expected.keys).selectExpr("*", f"length({KEY}) % 2 AS odd")
