@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsort.operators import regression
 from shelfsort.operators.model import TrainingSet
 from shelfsort.operators.softmax import Block
-from shelfsort.operators.training import cross_validate
+from shelfsort.operators.training import cross_validate, self_train
 from shelfsort.queries import models, streams
 from shelfsort.tuning import (
     BATCH_COEFFICIENTS,
@@ -169,6 +169,19 @@ def test_a_single_large_model_stays_on_the_executors(spark):
     assert_fitted_without_the_driver(spark, TrainingSet.of(coded_names(spark, 900), "label"), [1.0])
 
 
+def test_self_training_on_many_names_of_few_words_stays_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr("shelfsort.operators.corpus.MAX_CHARS_PER_TASK", 16_000)
+    # Made-up names that fill 13 tasks, with a model of about 180,000 coefficients.
+    name = "concat_ws(' ', md5(string(-id % 5)), md5(string(id DIV 5 + 1))) AS category_key"
+    seeds = ("id % 7 > 0 AS is_seed", "string(id % 5) AS seed_label", "1D AS seed_confidence")
+    seeded = spark.range(3000).selectExpr(name, *seeds)
+    with traffic(spark) as sent:
+        labelled = self_train(seeded, max_steps=1)
+    assert 0 < sent["to_driver"] < 3 * 8 * 180_000
+    wanted = {(row.category_key, row.seed_label) for row in seeded.collect()}
+    assert {(row.category_key, row.label) for row in labelled.collect()} == wanted
+
+
 def test_groups_of_uneven_sizes_reach_their_optima_on_the_executors(
     spark, expected, set_conf, monkeypatch
 ):
